@@ -35,6 +35,17 @@ def random_forest() -> Estimator:
 ESTIMATORS: dict[str, Callable[[], Estimator]] = {"logistic": logistic_regression, "forest": random_forest}
 
 
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """Detach the training summary, which would otherwise travel to every scoring task.
+
+    A two-class summary holds the session, and Spark 4.1 cannot serialise a session that has ever
+    observed a metric.
+    """
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return model
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model with its encoder and class labels. ``model`` is None if there was nothing to learn from."""
@@ -54,7 +65,8 @@ class Classifier:
             scored = rows.selectExpr("*", "CAST(array() AS array<double>) probabilities", "CAST(array() AS array<int>) leaves")
         else:
             output = self.model.transform(self.encoder.layout.with_vector(self.encoder.encode(rows)))
-            results = [F.slice(vector_to_array("probability"), 1, len(self.labels)).alias("probabilities")]
+            padded = F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(self.labels)))
+            results = [F.slice(padded, 1, len(self.labels)).alias("probabilities")]
             if "leaves" in output.columns:
                 results.append(vector_to_array("leaves").cast("array<int>").alias("leaves"))
             scored = output.select(*map(quoted, rows.columns), *results)
@@ -100,8 +112,9 @@ class TrainingSet:
         counts = encoder.categories.counts(label)
         labels = list(counts if labels is None else labels)
         row_count = sum(counts.get(name, 0) for name in labels)
-        # Declaring the classes keeps one that has no training row in the probabilities.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(labels))}}
+        # Declaring the classes saves MLlib a pass. It takes the last one for granted, so that one must occur.
+        last_class = max((number for number, name in enumerate(labels) if name in counts), default=0)
+        classes = {"ml_attr": {"type": "nominal", "num_vals": last_class + 1}}
         encoded = (
             encoder.encode(training)
             .select(*encoder.layout.columns, index_in(label, labels).cast("double").alias("label", metadata=classes))
@@ -115,4 +128,5 @@ class TrainingSet:
         if not self.row_count:
             log.warning("No training rows for %s; the classifier will predict nothing.", self.label)
             return Classifier(self.encoder, self.label, self.labels, None)
-        return Classifier(self.encoder, self.label, self.labels, estimator.fit(self.examples))
+        model = _without_summary(estimator.fit(self.examples), self.examples.sparkSession)
+        return Classifier(self.encoder, self.label, self.labels, model)

@@ -115,7 +115,7 @@ class FeatureEncoder:
         columns = [*spec.one_hot, *spec.ordinal, *also_index]
         if spec.ordinal:
             return cls(spec, CategoryTable.fit(training, columns).with_ordinal_codes(spec.ordinal))
-        return cls(spec, index_categories(training, columns))
+        return cls(spec, index_categories(training, columns, None if also_index else spec.cap))
 
     @property
     def layout(self) -> VectorLayout:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.parsing import is_blank, number_kind
 from tallyhouse.functions.recoding import value_at
-from tallyhouse.operators.profiling import count_by, long_form, union_all
+from tallyhouse.operators.profiling import aggregate_columns, count_by, long_form, union_all
 from tallyhouse.operators.rollup import commonest
 from tallyhouse.sources.landing import HEADER_LINE
 from tallyhouse.sources.scratch import materialize
@@ -37,6 +37,22 @@ def cast_failures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def incomplete_rows(rows: DataFrame) -> DataFrame:
+    """What each column costs when incomplete rows are dropped.
+
+    Of ``row_count`` rows, ``missing_rows`` have a null or NaN in the column, and ``sole_cause_rows``
+    have one nowhere else, so mending or leaving out this column alone would bring them back.
+    """
+    gaps = {
+        quoted(name): "{0} IS NULL OR isnan({0})" if data_type in ("float", "double") else "{0} IS NULL"
+        for name, data_type in rows.dtypes
+    }
+    flags = rows.selectExpr(*(f"{test.format(name)} AS {name}" for name, test in gaps.items()))
+    figures = {"row_count": "count(*)", "missing_rows": "count_if({0})", "sole_cause_rows": "count_if({0} AND _gaps = 1)"}
+    counted = flags.withColumn("_gaps", F.expr(" + ".join(f"int({name})" for name in gaps)))
+    return aggregate_columns(counted, rows.columns, figures).drop("ordinal")
+
+
 class KeyColumn(NamedTuple):
     """One end of a link between tables."""
 

@@ -46,7 +46,7 @@ def estimate_cardinality(rows: DataFrame, columns: Sequence[str], precision: int
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float, error: float) -> DataFrame:
-    """The values of text columns that fill at least ``share`` of the rows, with a ``count_estimate``.
+    """The non-null values of text columns that fill at least ``share`` of the rows, with a ``count_estimate``.
 
     Every such value is returned, and none that fills less than ``share - error``. Estimates are off
     by less than ``error`` times the exact ``row_count``. These bounds hold for any input.
@@ -60,7 +60,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float, error
         sketches.groupBy("column_name")
         .agg(F.sum("row_count").alias("row_count"), F.expr("approx_top_k_combine(sketch) AS sketch"))
         .selectExpr("column_name", "row_count", f"inline(approx_top_k_estimate(sketch, {most_possible}))")
-        .where(F.col("count") >= F.col("row_count") * (share - error / 2))
+        .where(F.isnotnull("item") & (F.col("count") >= F.col("row_count") * (share - error / 2)))
         .selectExpr("column_name", "item AS category", "count AS count_estimate", "row_count")
     )
 

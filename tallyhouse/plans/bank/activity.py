@@ -55,6 +55,26 @@ def account_totals_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame
     return account_activity(latest).join(delivered, "account_id").join(bank["accounts"].select("account_id"), "account_id")
 
 
+def account_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active account's credits, debits and their balance, where the profile adds both directions together.
+
+    ``uncounted_rows`` are its transactions without a known direction or a usable amount.
+    """
+    bank = Bank.from_parquet(spark, data_dir)
+    counted = "direction IN ('credit', 'debit') AND amount IS NOT NULL AND NOT isnan(amount)"
+    flows = (
+        cast_columns(bank["transactions"], {"amount": "double"})
+        .groupBy("account_id")
+        .agg(
+            F.expr(f"sum(if({counted} AND direction = 'credit', amount, 0)) AS credit_total"),
+            F.expr(f"sum(if({counted} AND direction = 'debit', amount, 0)) AS debit_total"),
+            F.expr(f"count(*) - count_if({counted}) AS uncounted_rows"),
+        )
+    )
+    known = flows.join(bank["accounts"].select("account_id"), "account_id")
+    return known.withColumn("net_flow", F.col("credit_total") - F.col("debit_total"))
+
+
 def standing_orders_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All standing orders, numbered in one order by account as text (1, 10, 2; null first) and then by order."""
     orders = read_table(spark, data_dir, "bank_orders")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.profiling import cleaning_report, with_share
-from tallyhouse.operators.quality import KeyColumn, broken_links
+from tallyhouse.operators.quality import KeyColumn, broken_links, incomplete_rows
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.plans.bank.extracts import Bank
 from tallyhouse.plans.bank.profile import (
@@ -18,6 +18,7 @@ from tallyhouse.plans.bank.profile import (
     is_borrower,
     loans_per_label,
     to_model_input,
+    typed_profile,
 )
 from tallyhouse.sources.scratch import checkpoint
 
@@ -45,6 +46,11 @@ def account_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_profile(profile, to_model_input(profile))
 
 
+def account_cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which profile columns keep accounts out of the models, and how many each one alone is to blame for."""
+    return incomplete_rows(typed_profile(build_profile(Bank.from_parquet(spark, data_dir))))
+
+
 def top_accounts_by_amount(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The profile rows that moved the most money. NaN totals come first and null ones last."""
     profile = build_profile(Bank.from_parquet(spark, data_dir)).select(*PROFILE_KEY, *ACTIVITY, "usage", "region")

@@ -87,11 +87,15 @@ def build_profile(bank: Bank, transactions: DataFrame | None = None) -> DataFram
     return with_district(profile, bank).select(*WIDE_COLUMNS)
 
 
-def to_model_input(profile: DataFrame) -> DataFrame:
-    """The complete profile rows, with the measures and ``account_number`` as doubles."""
+def typed_profile(profile: DataFrame) -> DataFrame:
+    """The profile with its measures and ``account_number`` as doubles; null where they are unreadable."""
     numbered = profile.selectExpr("account_id", "account_id AS account_number", *WIDE_COLUMNS[1:])
-    texts = dict.fromkeys(["account_number", *DISTRICT_FIGURES], "double")
-    return drop_incomplete(cast_columns(numbered, texts).withColumn("transaction_count", F.expr("double(transaction_count)")))
+    return cast_columns(numbered, dict.fromkeys(["account_number", *MEASURES], "double"))
+
+
+def to_model_input(profile: DataFrame) -> DataFrame:
+    """The typed profile rows that have no null or NaN."""
+    return drop_incomplete(typed_profile(profile))
 
 
 def run_account_profile(

@@ -71,10 +71,15 @@ def _held_out_scores(spark: SparkSession, data_dir: str, model: str) -> DataFram
     return prepare_training(training).fit(ESTIMATORS[model]()).score(test)
 
 
-def reliability_classification(spark: SparkSession, data_dir: str, borrowers_only: bool = False) -> DataFrame:
+def reliability_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two models on one split: each held-out account's true and predicted class, and the AUC."""
-    rows = modelling_rows(spark, data_dir)
-    trials = try_both_models(*sides(rows.where(is_borrower()) if borrowers_only else rows))
+    trials = try_both_models(*sides(modelling_rows(spark, data_dir)))
+    return union_all(trial.predictions() for trial in trials)
+
+
+def borrower_reliability_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison on borrowers alone, so that the models must tell the four loan outcomes apart."""
+    trials = try_both_models(*sides(modelling_rows(spark, data_dir).where(is_borrower())))
     return union_all(trial.predictions() for trial in trials)
 
 
@@ -98,6 +103,19 @@ def reliability_confusion_counts(spark: SparkSession, data_dir: str) -> DataFram
     return small_table(spark, cells, "model string, actual string, predicted string, row_count long, actual_rows long")
 
 
+def reliability_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's held-out precision, recall and F1 per label, which show a rare class that it never finds."""
+    report = []
+    for model, classifier, _, confusion in try_both_models(*sides(modelling_rows(spark, data_dir))):
+        for number, label in enumerate(classifier.labels):
+            actual, predicted = confusion.actual_rows(number), confusion.predicted_rows(number)
+            hits = confusion.cells[number, number]
+            ratios = share(hits, predicted), share(hits, actual), share(2 * hits, actual + predicted)
+            report.append((model, label, actual, predicted, *ratios))
+    counts = "model string, reliability string, actual_rows long, predicted_rows long"
+    return small_table(spark, report, f"{counts}, precision double, recall double, f1 double")
+
+
 def reliability_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Rate both models on every fold, learning everything afresh, so that the choice rests on no lucky split.
 

@@ -1,6 +1,6 @@
 """The bank reports in DuckDB SQL, written for plainness rather than scale. The tests compare the two."""
 
-from tallyhouse.plans.sql import bucket, number, profile_sections, side
+from tallyhouse.plans.sql import bucket, for_each, number, profile_sections, side
 
 _DISTRICT_FIGURES = ("average_salary", "entrepreneurs", "inhabitants", "urbanisation", "unemployment", "crimes")
 _MEASURES = ("transaction_count", "total_amount", *_DISTRICT_FIGURES)
@@ -86,6 +86,23 @@ UNION ALL SELECT 'rows', NULL, 'non_borrowers', count(*) FROM profile WHERE reli
 UNION ALL SELECT 'rows', NULL, 'borrowers', count(*) FROM profile WHERE reliability != 'No se presto'
 UNION ALL {profile_sections("model_input", ["account_id", "reliability", "usage", "region"], _MEASURES)}"""
 
+_TEXT_GAPS = for_each(
+    ["account_id", "reliability", "usage", "region"],
+    "SELECT account_id, reliability, '{0}' AS column_name, {0} IS NULL AS missing FROM typed",
+)
+_NUMBER_GAPS = for_each(
+    ["account_number", *_MEASURES], "SELECT account_id, reliability, '{0}', coalesce(isnan({0}), true) FROM typed"
+)
+
+ACCOUNT_CLEANING_LOSS = f"""{_MODEL_INPUT}, gaps AS (
+    SELECT *, sum(missing::INT) OVER (PARTITION BY account_id, reliability) AS row_gaps
+    FROM ({_TEXT_GAPS} UNION ALL {_NUMBER_GAPS})
+)
+SELECT column_name, count(missing) AS row_count, count(*) FILTER (missing) AS missing_rows,
+       count(*) FILTER (missing AND row_gaps = 1) AS sole_cause_rows
+FROM (SELECT unnest({["account_id", "reliability", "usage", "region", "account_number", *_MEASURES]}) AS column_name)
+LEFT JOIN gaps USING (column_name) GROUP BY column_name"""
+
 TOP_ACCOUNTS_BY_AMOUNT = f"""{_PROFILE}
 SELECT row_number() OVER (ORDER BY total_amount DESC NULLS LAST, account_id, reliability)::INT AS place,
        account_id, reliability, transaction_count, total_amount, usage, region
@@ -143,6 +160,14 @@ SELECT account_id, count(*) FILTER (kept) AS transaction_count, sum(value) FILTE
        count(*) AS delivered_rows
 FROM versions JOIN bank_accounts USING (account_id) GROUP BY account_id HAVING bool_or(kept)"""
 
+ACCOUNT_NET_FLOW = f"""
+SELECT account_id, coalesce(sum(value) FILTER (direction = 'credit'), 0) AS credit_total,
+       coalesce(sum(value) FILTER (direction = 'debit'), 0) AS debit_total,
+       count(*) - count(value) FILTER (direction IN ('credit', 'debit')) AS uncounted_rows,
+       credit_total - debit_total AS net_flow
+FROM (SELECT *, nullif({number("amount")}, 'NaN') AS value FROM bank_transactions)
+JOIN bank_accounts USING (account_id) GROUP BY account_id"""
+
 STANDING_ORDERS_SORTED = """
 SELECT row_number() OVER (ORDER BY account_id NULLS FIRST, order_id) AS place, * FROM bank_orders"""
 

@@ -1 +1,15 @@
 """Checks on arriving data that span the three cases."""
+
+from tallyhouse.plans.intake.checks import (
+    cast_failure_report,
+    catalog_column_report,
+    landing_file_validation,
+    run_file_validation,
+)
+
+__all__ = [
+    "cast_failure_report",
+    "catalog_column_report",
+    "landing_file_validation",
+    "run_file_validation",
+]

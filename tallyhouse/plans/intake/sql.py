@@ -14,23 +14,21 @@ CATALOG_COLUMN_REPORT = for_each(
 )
 
 
-def _texts(table: str, columns: list[str]) -> str:
-    return for_each(columns, f"SELECT '{table}' AS table_name, '{{0}}' AS column_name, {{0}} AS text FROM {table}")
+def _failures(table: str, columns: list[str]) -> str:
+    report = f"""
+    SELECT '{table}' AS table_name, '{{0}}' AS column_name, count(*) - count(text) AS null_count,
+           count(*) FILTER (isnan(x)) AS nan_count, count(*) FILTER (NOT isnan(x)) AS number_count,
+           count(text) - count(x) AS unreadable_count,
+           first(text ORDER BY n DESC, text) FILTER (text IS NOT NULL AND x IS NULL) AS commonest_unreadable
+    FROM (SELECT {{0}} AS text, {number("text")} AS x, count(*) OVER (PARTITION BY text) AS n FROM {table})"""
+    return for_each(columns, report)
 
 
 CAST_FAILURE_REPORT = f"""
-WITH texts AS (
-    {_texts("subscribers", ["monthly_charges"])}
-    UNION ALL {_texts("bank_transactions", ["amount"])}
-    UNION ALL {_texts("bank_districts", ["a4", "a10", "a11", "a13", "a14", "a16"])}
-    UNION ALL {_texts("shoe_ledger", ["pares", "t_cajas", "total_usd", "desc_usd", "pago_usd"])}
-), readings AS (
-    SELECT *, {number("text")} AS x, count(*) OVER (PARTITION BY table_name, column_name, text) AS n FROM texts
-)
-SELECT table_name, column_name, count(*) - count(text) AS null_count, count(*) FILTER (isnan(x)) AS nan_count,
-       count(*) FILTER (NOT isnan(x)) AS number_count, count(text) - count(x) AS unreadable_count,
-       first(text ORDER BY n DESC, text) FILTER (text IS NOT NULL AND x IS NULL) AS commonest_unreadable
-FROM readings GROUP BY table_name, column_name"""
+{_failures("subscribers", ["monthly_charges"])}
+UNION ALL {_failures("bank_transactions", ["amount"])}
+UNION ALL {_failures("bank_districts", ["a4", "a10", "a11", "a13", "a14", "a16"])}
+UNION ALL {_failures("shoe_ledger", ["pares", "t_cajas", "total_usd", "desc_usd", "pago_usd"])}"""
 
 LANDING_FILE_VALIDATION = f"""
 WITH measured AS (

@@ -11,7 +11,7 @@ from tallyhouse.operators.profiling import long_form
 from tallyhouse.operators.segmentation import KMeansSettings, PointSet, fit_centres
 from tallyhouse.operators.silhouette import grouping_silhouette
 from tallyhouse.operators.splitting import sides
-from tallyhouse.plans.sales.features import LINE_FEATURES, split_lines
+from tallyhouse.plans.sales.features import FEATURE_CATEGORIES, LINE_FEATURES, split_lines
 from tallyhouse.plans.sales.ledger import MEASURES, read_clean_lines, run_ledger_cleaning
 from tallyhouse.plans.sales.profile import client_purchase_profile
 from tallyhouse.sources.delimited import COMMA, Dialect
@@ -36,6 +36,16 @@ def run_ledger_segmentation(spark: SparkSession, ledger_file: str, output_dir: s
     return segment_lines(run_ledger_cleaning(spark, ledger_file, output_dir, dialect).lines)
 
 
+def ledger_capped_segmentation(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
+    """Segment sales lines on vectors that do not grow with the ledger, and assign and rate the held-out ones.
+
+    Every category column, the client included, is one-hot over its ``cap`` commonest values. Without
+    the client's ordinal code, which dwarfs all else, the segments follow what was sold and paid.
+    """
+    spec = FeatureSpec(one_hot=FEATURE_CATEGORIES, numeric=MEASURES, cap=cap)
+    return segment_lines(materialize(read_clean_lines(spark, data_dir)), spec)
+
+
 def ledger_segment_profiles(spark: SparkSession, data_dir: str, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
     """Explain the segments by their lines and payments in every material, colour, item, brand and warehouse."""
     lines = materialize(split_lines(read_clean_lines(spark, data_dir)))

@@ -5,8 +5,11 @@ from tallyhouse.sources.tables import USAGE_MEASURES
 
 _CHARGE = number("monthly_charges", "FLOAT")
 
-_MEASURES = f"""
-WITH measures AS ({for_each(USAGE_MEASURES, "SELECT '{0}' AS measure, churn, {0}::DOUBLE AS x FROM call_usage")})"""
+# NaN is told by its text, since DuckDB may answer isnan() from Parquet statistics, which leave NaN out.
+_KNOWN_VALUES = """
+    SELECT '{0}' AS measure, churn, CASE WHEN {0}::VARCHAR NOT LIKE '%nan' THEN {0}::DOUBLE END AS x FROM call_usage"""
+
+_MEASURES = f"WITH measures AS ({for_each(USAGE_MEASURES, _KNOWN_VALUES)})"
 
 
 def _bin(bins: int) -> str:
@@ -75,7 +78,7 @@ FROM call_usage GROUP BY state, churn"""
 USAGE_SUMMARY_BY_CHURN = f"""{_MEASURES}
 SELECT churn, measure, count(x) AS value_count, count(*) - count(x) AS missing_count, avg(x) AS mean,
        stddev_samp(x) AS stddev, min(x) AS min_value, max(x) AS max_value
-FROM (SELECT * REPLACE (CASE WHEN NOT isnan(x) THEN x END AS x) FROM measures) GROUP BY churn, measure"""
+FROM measures GROUP BY churn, measure"""
 
 USAGE_HISTOGRAMS_BY_CHURN = f"""{_MEASURES}, ranged AS (
     SELECT *, min(x) OVER (PARTITION BY measure) AS lo, max(x) OVER (PARTITION BY measure) AS hi
@@ -88,16 +91,15 @@ FROM (SELECT *, {_bin(10)} AS bin FROM ranged) GROUP BY ALL"""
 CHURN_MEASURE_AUC = f"""{_MEASURES}, ranked AS (
     SELECT measure, churn,
            rank() OVER (PARTITION BY measure ORDER BY x) + (count(*) OVER (PARTITION BY measure, x) - 1) / 2 AS midrank
-    FROM measures WHERE churn IN ('yes', 'no') AND NOT isnan(x)
+    FROM measures WHERE churn IN ('yes', 'no') AND x IS NOT NULL
 )
 SELECT measure, count(*) FILTER (churn = 'yes') AS positives, count(*) FILTER (churn = 'no') AS negatives,
        (sum(midrank) FILTER (churn = 'yes') - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
 FROM (SELECT unnest({list(USAGE_MEASURES)}) AS measure) LEFT JOIN ranked USING (measure) GROUP BY measure"""
 
-CHURN_ROC_CURVE = """
-WITH scored AS (
-    SELECT total_day_minutes AS score, churn, row_number() OVER (ORDER BY total_day_minutes DESC) AS place
-    FROM call_usage WHERE churn IN ('yes', 'no') AND NOT isnan(total_day_minutes)
+CHURN_ROC_CURVE = f"""{_MEASURES}, scored AS (
+    SELECT x::FLOAT AS score, churn, row_number() OVER (ORDER BY x DESC) AS place
+    FROM measures WHERE measure = 'total_day_minutes' AND churn IN ('yes', 'no') AND x IS NOT NULL
 ), steps AS (
     SELECT unnest(range(1, 101))::INT AS step, count(*) AS row_count FROM scored
 )

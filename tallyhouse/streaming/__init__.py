@@ -4,3 +4,30 @@ No row may be dropped for being late, so there is no watermark. Running totals l
 table itself rather than in executor state: each batch is rolled up on its own and merged in under
 its batch number, which makes a batch that is replayed after a stop count once.
 """
+
+from tallyhouse.streaming.bank import (
+    read_account_profile,
+    read_monthly_activity,
+    start_account_profile,
+    start_monthly_activity,
+)
+from tallyhouse.streaming.sales import (
+    read_cleaning_summary,
+    read_ledger_segments,
+    start_ledger_cleaning,
+    start_ledger_segments,
+)
+from tallyhouse.streaming.telecom import read_churn_by_state, start_churn_by_state
+
+__all__ = [
+    "read_account_profile",
+    "read_churn_by_state",
+    "read_cleaning_summary",
+    "read_ledger_segments",
+    "read_monthly_activity",
+    "start_account_profile",
+    "start_churn_by_state",
+    "start_ledger_cleaning",
+    "start_ledger_segments",
+    "start_monthly_activity",
+]

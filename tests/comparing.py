@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -55,3 +57,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns = [(name, _spark_type(str(data_type))) for name, data_type in zip(expected.columns, expected.types)]
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
     assert_rows(result, expected.fetchall())
+
+
+def sql_rows(sql: str, data_dir: str) -> list[dict]:
+    """The rows of a statement, by column name."""
+    result = run_sql(sql, data_dir)
+    return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
