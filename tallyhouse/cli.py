@@ -54,7 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         defaults: dict[str, object] = {"output_dir": None}
         for parameter in _parameters(function):
-            defaults |= asdict(parameter.default) if is_dataclass(parameter.default) else {parameter.name: parameter.default}
+            default = parameter.default
+            defaults |= asdict(default) if is_dataclass(default) else {parameter.name: default}
         for option, default in defaults.items():
             _add_option(command, option, default)
     return parser

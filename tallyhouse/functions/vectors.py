@@ -1,13 +1,11 @@
-"""One-hot blocks, sparse vectors and distances."""
+"""One-hot blocks and distances."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import quoted
 
@@ -18,16 +16,6 @@ def one_hot(index: str, size: int) -> Column:
     return F.expr(f"slice(concat({zeros_before}, array(1D), array_repeat(0D, {size})), 1, {size})")
 
 
-def sparse_vector(width: int, slots: Column, entries: Column) -> Column:
-    """An MLlib sparse vector from rising slots and their entries.
-
-    Parsing the vector's stored form is the one way to build it inside the JVM without the
-    description of every single slot that ``VectorAssembler`` puts into the schema.
-    """
-    stored = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"), slots.alias("indices"), entries.alias("values"))
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
-
-
 def squared_distance(coordinates: Sequence[str], point: Sequence[float]) -> Column:
     """The squared Euclidean distance from each row to a fixed point, in double precision."""
     terms = [f"pow({quoted(name)} - ({float(value)!r}D), 2)" for name, value in zip(coordinates, point, strict=True)]

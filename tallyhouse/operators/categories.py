@@ -23,6 +23,9 @@ from tallyhouse.sources.tables import one_row_each, small_table
 
 MAX_LISTED_CATEGORIES = 256
 
+# Searching a list for each row beats a hash join only as long as the list is this short.
+_MAX_SEARCHED_CATEGORIES = 16
+
 INDEX_SCHEMA = "column_name string, category string, row_count bigint, category_index bigint"
 
 
@@ -80,7 +83,11 @@ class CategoryList(CategoryIndex):
         return self._counts[name]
 
     def _find(self, rows: DataFrame, source: str, target: str) -> DataFrame:
-        return rows.withColumn(target, index_in(source, list(self._counts[source])))
+        categories = list(self._counts[source])
+        if len(categories) <= _MAX_SEARCHED_CATEGORIES:
+            return rows.withColumn(target, index_in(source, categories))
+        longest = {source: max(len(category.encode()) for category in categories)}
+        return CategoryTable(self.table(), self.sizes, longest)._find(rows, source, target)
 
 
 class CategoryTable(CategoryIndex):

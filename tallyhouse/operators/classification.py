@@ -17,7 +17,6 @@ from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.recoding import index_in, value_at
 from tallyhouse.operators.features import FeatureEncoder, FeatureSpec, arrange_for_fit
 from tallyhouse.sources.files import read_note, write_note
-from tallyhouse.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +61,8 @@ class Classifier:
         a label that training lacked.
         """
         if self.model is None:
-            scored = rows.selectExpr("*", "CAST(array() AS array<double>) probabilities", "CAST(array() AS array<int>) leaves")
+            nothing = {"probabilities": F.array().cast("array<double>"), "leaves": F.array().cast("array<int>")}
+            scored = rows.withColumns(nothing)
         else:
             output = self.model.transform(self.encoder.layout.with_vector(self.encoder.encode(rows)))
             padded = F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(self.labels)))
@@ -120,8 +120,8 @@ class TrainingSet:
             .select(*encoder.layout.columns, index_in(label, labels).cast("double").alias("label", metadata=classes))
             .where(F.isnotnull("label"))
         )
-        examples = encoder.layout.with_vector(arrange_for_fit(encoded, row_count)).select("label", "features")
-        return cls(encoder, label, labels, row_count, checkpoint(examples))
+        examples = encoder.layout.with_vector(arrange_for_fit(encoded, row_count), reused=True)
+        return cls(encoder, label, labels, row_count, examples)
 
     def fit(self, estimator: Estimator) -> Classifier:
         """Fit an MLlib classifier that gives probabilities."""

@@ -8,17 +8,20 @@ from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.columns import column, quoted
-from tallyhouse.functions.vectors import one_hot, sparse_vector
+from tallyhouse.functions.vectors import one_hot
 from tallyhouse.operators.categories import INDEX_SCHEMA, CategoryIndex, CategoryTable, index_categories
 from tallyhouse.operators.profiling import summary_statistics
 from tallyhouse.sources.files import read_note, write_note
+from tallyhouse.sources.scratch import checkpoint, materialize
 
 # Wider vectors are handed to MLlib in sparse form.
-MAX_DENSE_WIDTH = 128
+MAX_DENSE_WIDTH = 256
 
 # An iterative fit starts all its tasks anew on every pass, so they should be neither tiny nor huge.
 MIN_ROWS_PER_TASK = 15_000
@@ -78,28 +81,34 @@ class VectorLayout:
         numbers = F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in self.numbers) + ")")
         return F.concat(*(one_hot(name, size) for name, size in self.blocks), numbers)
 
-    def with_sparse(self, encoded: DataFrame) -> DataFrame:
-        """Add the vector's non-zero ``entries`` and their rising ``slots``, from 0."""
-        pairs, start = [], 0
+    def sparse(self) -> tuple[Column, Column]:
+        """The rising ``slots`` of the vector's non-zero values, from 0, and those ``entries``."""
+        slots, entries, start = [], [], 0
         for name, size in self.blocks:
-            pairs.append((f"{start}L + {quoted(name)}", f"{quoted(name)} < {size}"))
+            slots.append(f"{start}L + {quoted(name)}")
+            entries.append(f"double({quoted(name)} < {size})")
             start += size
-        pairs += [(f"{start + place}L", quoted(name)) for place, name in enumerate(self.numbers)]
-        cells = ", ".join(f"struct({slot} AS slot, double({entry}) AS entry)" for slot, entry in pairs)
+        slots += [f"{start + place}L" for place in range(len(self.numbers))]
+        entries += [f"double({quoted(name)})" for name in self.numbers]
+        used_slots = ", ".join(f"if({entry} = 0, -1L, {slot})" for slot, entry in zip(slots, entries))
         return (
-            encoded.withColumn("_cells", F.expr(f"filter(array({cells}), cell -> cell.entry != 0)"))
-            .withColumns({"slots": F.col("_cells.slot"), "entries": F.col("_cells.entry")})
-            .drop("_cells")
+            F.expr(f"array_remove(array({used_slots}), -1L) AS slots"),
+            F.expr(f"array_remove(array({', '.join(entries)}), 0D) AS entries"),
         )
 
-    def with_vector(self, encoded: DataFrame) -> DataFrame:
-        """Add ``features``, the MLlib vector. Its declared width spares MLlib a job to find that out."""
+    def with_vector(self, encoded: DataFrame, reused: bool = False) -> DataFrame:
+        """Add ``features``, the MLlib vector. Rows that will be ``reused`` are computed once and stored.
+
+        Sparse vectors are always stored: they are written in the form that MLlib gives them in Parquet
+        and read back as vectors. ``VectorAssembler`` would describe every single slot in the schema.
+        """
+        known_width = {"ml_attr": {"num_attrs": self.width}}
         if self.width <= MAX_DENSE_WIDTH:
-            rows, vector = encoded, array_to_vector(self.dense())
-        else:
-            rows, vector = self.with_sparse(encoded), sparse_vector(self.width, F.col("slots"), F.col("entries"))
-        features = vector.alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
-        return rows.select(*map(quoted, encoded.columns), features)
+            rows = encoded.select("*", array_to_vector(self.dense()).alias("features", metadata=known_width))
+            return checkpoint(rows) if reused else rows
+        stored_form = F.struct(F.lit(0), F.lit(self.width), *self.sparse()).cast(VectorUDT.sqlType().simpleString())
+        schema = StructType([*encoded.schema, StructField("features", VectorUDT(), metadata=known_width)])
+        return materialize(encoded.withColumn("features", stored_form), read_as=schema)
 
 
 @dataclass(frozen=True)
@@ -157,8 +166,6 @@ def arrange_for_fit(rows: DataFrame, row_count: int) -> DataFrame:
 
 def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by its distance from the mean in sample deviations; 0 if it does not vary."""
-    scaled = {
-        summary.column_name: (column(summary.column_name) - summary.mean) / summary.stddev if summary.stddev else F.lit(0.0)
-        for summary in summary_statistics(rows, columns).collect()
-    }
+    moments = summary_statistics(rows, columns).select("column_name", "mean", "stddev").collect()
+    scaled = {name: (column(name) - mean) / stddev if stddev else F.lit(0.0) for name, mean, stddev in moments}
     return rows.withColumns(scaled)

@@ -52,7 +52,7 @@ def area_under_roc(rows: DataFrame, positive: str | Column, score: str, by: Sequ
         .withColumns({"range": F.spark_partition_id(), "wins": F.expr("0.5D * positives * negatives")})
     )
     totals = _join_ranges(_join_ranges(scores, [*groups, "range"], "score"), groups, "range")
-    return totals.selectExpr(*groups, "positives", "negatives", "try_divide(wins, double(positives) * negatives) AS auc")
+    return totals.withColumn("auc", F.expr("try_divide(wins, double(positives) * negatives)")).drop("wins")
 
 
 def with_auc(rows: DataFrame, positive: str | Column, score: str) -> DataFrame:
@@ -66,9 +66,11 @@ def roc_curve(rows: DataFrame, positive: str | Column, score: str, steps: int) -
     The ``threshold`` of a step is exactly the score at that share of the rows, from the highest
     down. The two rates are the shares of positives and of negatives that score at least as much.
     """
-    running = with_running_counts(_outcomes_per_score(rows, positive, score), [F.desc("score")], ["positives", "negatives"])
+    scores = _outcomes_per_score(rows, positive, score)
     return (
-        running.selectExpr("*", "positives_overall + negatives_overall row_count", "positives_so_far + negatives_so_far seen")
+        with_running_counts(scores, [F.desc("score")], ["positives", "negatives"])
+        .withColumn("row_count", F.expr("positives_overall + negatives_overall"))
+        .withColumn("seen", F.expr("positives_so_far + negatives_so_far"))
         .withColumn("first_step", F.expr(f"int({steps} * (seen - positives - negatives) div row_count) + 1"))
         .withColumn("last_step", F.expr(f"int({steps} * seen div row_count)"))
         .where("first_step <= last_step")
@@ -97,7 +99,8 @@ class ConfusionMatrix:
     @classmethod
     def of(cls, scored: DataFrame, weight: str | None = None) -> ConfusionMatrix:
         """Count rows by ``label_index`` and ``predicted_index``. Only one row per pair of classes is collected."""
-        counts = scored.groupBy("label_index", "predicted_index").agg(F.sum(weight) if weight else F.count("*")).collect()
+        size = F.sum(weight) if weight else F.count("*")
+        counts = scored.groupBy("label_index", "predicted_index").agg(size).collect()
         cells = Counter({(actual, predicted): count for actual, predicted, count in counts if actual is not None})
         return cls(cells, sum(count for actual, _, count in counts if actual is None))
 

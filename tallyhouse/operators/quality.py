@@ -48,7 +48,11 @@ def incomplete_rows(rows: DataFrame) -> DataFrame:
         for name, data_type in rows.dtypes
     }
     flags = rows.selectExpr(*(f"{test.format(name)} AS {name}" for name, test in gaps.items()))
-    figures = {"row_count": "count(*)", "missing_rows": "count_if({0})", "sole_cause_rows": "count_if({0} AND _gaps = 1)"}
+    figures = {
+        "row_count": "count(*)",
+        "missing_rows": "count_if({0})",
+        "sole_cause_rows": "count_if({0} AND _gaps = 1)",
+    }
     counted = flags.withColumn("_gaps", F.expr(" + ".join(f"int({name})" for name in gaps)))
     return aggregate_columns(counted, rows.columns, figures).drop("ordinal")
 
@@ -114,7 +118,8 @@ def check_line_widths(lines: DataFrame, fields: Column) -> WidthCheck:
         .withColumn("reason", reason)
     )
     tallies = [
-        F.expr(f"sum(if(reason = '{kind}', row_count, 0)) AS {kind}_lines") for kind in ("good", "short", "long", "blank")
+        F.expr(f"sum(if(reason = '{kind}', row_count, 0)) AS {kind}_lines")
+        for kind in ("good", "short", "long", "blank")
     ]
     report = (
         verdicts.groupBy(*file, "header_fields")

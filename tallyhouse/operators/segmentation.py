@@ -1,7 +1,8 @@
 """Segmenting rows with k-means on their feature vectors.
 
-MLlib does the fit as long as the centres are small enough to broadcast. Beyond that width the same
-iterations run as joins, on ``WideCentres``; no category is dropped in either case.
+MLlib does the whole fit as long as the centres are small enough to broadcast. Beyond that width it
+does the early iterations, on the numbers and the commonest categories, and the last ones run on all
+slots as joins (``WideCentres``). Either way the centres, assignments and ratings cover every category.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.centres import Centres
 from tallyhouse.operators.features import FeatureEncoder, FeatureSpec, VectorLayout, arrange_for_fit
 from tallyhouse.operators.wide_centres import WideCentres
@@ -24,11 +26,13 @@ from tallyhouse.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-# A dense centre of this many slots takes 4 MB.
-MAX_BROADCAST_WIDTH = 500_000
+# A dense centre of this many slots takes 2 MB.
+MAX_BROADCAST_WIDTH = 250_000
 
-# A wider fit draws its starting segments from the numbers and this many categories per block.
-_STARTING_CATEGORIES = 1_000
+# A wider fit starts on this many categories per block. Each one left out is on under 0.01% of the rows
+# and hardly moves a centre, so only the last iterations are worth the shuffles that it takes to see them.
+OUTLINE_CATEGORIES = 10_000
+MIN_FULL_ITERATIONS = 2
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,9 @@ class KMeansSettings:
         return KMeans(k=self.k, seed=self.seed, maxIter=self.iterations, predictionCol="segment")
 
 
+FIVE_SEGMENTS = KMeansSettings()
+
+
 @dataclass(frozen=True)
 class Segmenter(ABC):
     """Fitted centres with their encoder."""
@@ -56,8 +63,10 @@ class Segmenter(ABC):
 
     def assign_and_rate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each row's keys and ``segment``, with the mean ``silhouette`` of these rows on all of them."""
-        assigned = checkpoint(self.assign(rows).select(*keys, *self.encoder.layout.columns, "segment"))
-        return assigned.select(*keys, "segment", F.lit(self.silhouette(assigned)).cast("double").alias("silhouette"))
+        needed = dict.fromkeys(map(quoted, [*keys, *self.encoder.spec.columns]))
+        assigned = checkpoint(self.assign(rows.select(*needed)))
+        silhouette = F.lit(self.silhouette(assigned)).cast("double")
+        return assigned.select(*map(quoted, keys), "segment", silhouette.alias("silhouette"))
 
     @abstractmethod
     def _assign(self, encoded: DataFrame) -> DataFrame:
@@ -77,13 +86,13 @@ class _BroadcastSegmenter(Segmenter):
     model: KMeansModel
 
     def _assign(self, encoded: DataFrame) -> DataFrame:
-        return self.model.transform(self.encoder.layout.with_vector(encoded)).drop("features")
+        return self.model.transform(self.encoder.layout.with_vector(encoded))
 
     def silhouette(self, assigned: DataFrame) -> float | None:
         first, last = assigned.agg(F.min("segment"), F.max("segment")).first()
         if first == last:
             return None
-        return ClusteringEvaluator(predictionCol="segment").evaluate(self.encoder.layout.with_vector(assigned))
+        return ClusteringEvaluator(predictionCol="segment").evaluate(assigned)
 
     def cost(self, rows: DataFrame) -> float:
         vectors = self.encoder.layout.with_vector(self.encoder.encode(rows))
@@ -133,12 +142,12 @@ class PointSet:
         """Learn the categories from the training rows and encode them."""
         encoder = FeatureEncoder.fit(training, spec)
         row_count = training.count()
-        points = arrange_for_fit(encoder.encode(training).select(*encoder.layout.columns), row_count)
-        if encoder.layout.width <= MAX_BROADCAST_WIDTH:
-            points = encoder.layout.with_vector(points)
-        return cls(encoder, row_count, checkpoint(points))
+        layout = encoder.layout
+        for_mllib = layout if layout.width <= MAX_BROADCAST_WIDTH else layout.capped(OUTLINE_CATEGORIES)
+        points = arrange_for_fit(encoder.encode(training).select(*layout.columns), row_count)
+        return cls(encoder, row_count, for_mllib.with_vector(points, reused=True))
 
-    def fit(self, settings: KMeansSettings = KMeansSettings()) -> Segmenter:
+    def fit(self, settings: KMeansSettings = FIVE_SEGMENTS) -> Segmenter:
         """Fit the centres. There are fewer than ``k`` if there are fewer different points."""
         layout = self.encoder.layout
         if not self.row_count:
@@ -146,9 +155,10 @@ class PointSet:
             return _UnfittedSegmenter(self.encoder)
         if layout.width <= MAX_BROADCAST_WIDTH:
             return _BroadcastSegmenter(self.encoder, settings.estimator().fit(self.points))
-        outline = layout.capped(_STARTING_CATEGORIES).with_vector(self.points)
-        start = settings.estimator().setMaxIter(0).fit(outline).transform(outline)
-        return _JoinSegmenter(self.encoder, WideCentres.of(start, layout).refined(self.points, settings.iterations - 1))
+        outline = settings.estimator().setMaxIter(max(settings.iterations - MIN_FULL_ITERATIONS, 0)).fit(self.points)
+        centres = WideCentres.of(outline.transform(self.points), layout)
+        iterations_left = settings.iterations - outline.summary.numIter - 1
+        return _JoinSegmenter(self.encoder, centres.refined(self.points, iterations_left))
 
     def total_cost(self) -> float:
         """The cost of a single segment: the sum of the points' squared distances to their mean."""
@@ -156,11 +166,11 @@ class PointSet:
         return float(sum(centre.row_count * centre.spread for centre in whole.centres.values()))
 
 
-def fit_centres(rows: DataFrame, coordinates: Sequence[str], settings: KMeansSettings = KMeansSettings()) -> Centres:
+def fit_centres(rows: DataFrame, coordinates: Sequence[str], settings: KMeansSettings = FIVE_SEGMENTS) -> Centres:
     """The k-means centres of rows with numeric features only, for ``assign_nearest``; none without rows."""
     layout = VectorLayout(blocks=(), numbers=coordinates)
     row_count = rows.count()
     if not row_count:
         return []
-    points = checkpoint(layout.with_vector(arrange_for_fit(rows.select(*layout.columns), row_count)).select("features"))
+    points = layout.with_vector(arrange_for_fit(rows.select(*layout.columns), row_count), reused=True)
     return [centre.tolist() for centre in settings.estimator().fit(points).clusterCenters()]

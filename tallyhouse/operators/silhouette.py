@@ -5,10 +5,12 @@ mean plus the group's spread, the mean squared distance of its own rows to that
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -45,42 +47,51 @@ def _pages(groups: Iterable[Row]) -> Iterator[list[Row]]:
 
 
 def _distances_to(page: Broadcast):
-    """A vectorised function for ``own`` and ``other`` among a page of groups; null where the page cannot tell."""
+    """A vectorised function for ``own`` and ``other`` among a page of groups; null where the page cannot tell.
 
-    @F.pandas_udf("own double, other double")
-    def distances(category: pd.Series, position: pd.DataFrame) -> pd.DataFrame:
-        names, sizes, means, spreads = page.value
-        points = position.to_numpy(float)
-        home = names.get_indexer(category)
-        to_home = ((points - means[home]) ** 2).sum(axis=1) + spreads[home]
-        companions = np.where((home >= 0) & (sizes[home] > 1), sizes[home] - 1, np.nan)
+    Its helpers are nested so that they travel with it, and executors need no copy of this package.
+    """
+
+    def candidates(points: np.ndarray, means: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+        """Rule out each group that two others beat everywhere in the points' bounding box."""
+        below, above = points.min(axis=0) - means, means - points.max(axis=0)
+        at_least = (np.maximum(below, above).clip(min=0) ** 2).sum(axis=1) + spreads
+        at_most = (np.minimum(below, above) ** 2).sum(axis=1) + spreads
+        return np.flatnonzero(at_least <= np.partition(np.append(at_most, np.inf), 1)[1])
 
-        other = np.empty(len(points))
+    def nearest_other(points: np.ndarray, home: np.ndarray, means: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+        nearest = np.empty(len(points))
         along_widest_axis = np.argsort(points[:, np.ptp(points, axis=0).argmax()])
         for block in np.array_split(along_widest_axis, math.ceil(len(points) / _POINTS_PER_BLOCK)):
-            # A group can be skipped if two others are nearer to every corner of the block's bounding box.
-            below, above = points[block].min(axis=0) - means, means - points[block].max(axis=0)
-            at_least = (np.maximum(below, above).clip(min=0) ** 2).sum(axis=1) + spreads
-            at_most = (np.minimum(below, above) ** 2).sum(axis=1) + spreads
-            near = np.flatnonzero(at_least <= np.partition(np.append(at_most, np.inf), 1)[1])
-            to_near = ((points[block, None] - means[near]) ** 2).sum(axis=2) + spreads[near]
-            other[block] = np.where(home[block, None] == near, np.inf, to_near).min(axis=1)
-        other[np.isinf(other)] = np.nan
-        return pd.DataFrame({"own": to_home * sizes[home] / companions, "other": other})
+            near = candidates(points[block], means, spreads)
+            to_near = sum(np.subtract.outer(*axis) ** 2 for axis in zip(means[near].T, points[block].T))
+            nearest[block] = np.where(near[:, None] == home[block], np.inf, to_near + spreads[near, None]).min(axis=0)
+        return nearest
+
+    @F.arrow_udf("own double, other double")
+    def distances(category: pa.Array, position: pa.Array) -> pa.Array:
+        names, sizes, means, spreads = page.value
+        points = np.column_stack([axis.to_numpy() for axis in position.flatten()])
+        home = pc.index_in(category, names).fill_null(-1).to_numpy()
+        to_home = ((points - means[home]) ** 2).sum(axis=1) + spreads[home]
+        own = to_home * sizes[home] / np.where((home >= 0) & (sizes[home] > 1), sizes[home] - 1, np.nan)
+        found = [own, nearest_other(points, home, means, spreads)]
+        return pa.StructArray.from_arrays([pa.array(one, mask=~np.isfinite(one)) for one in found], ["own", "other"])
 
     return distances
 
 
-def _compare_with(points: DataFrame, grouping: str, place: int, groups: Sequence[Row]) -> DataFrame:
-    """Update ``own_<place>`` and ``other_<place>`` with what these groups of one grouping show."""
-    _, names, *moments = zip(*groups)
-    page = points.sparkSession.sparkContext.broadcast((pd.Index(names), *map(np.array, moments)))
-    own, other = f"own_{place}", f"other_{place}"
-    return (
-        points.withColumn("_found", _distances_to(page)(quoted(grouping), "_position"))
-        .withColumns({own: F.coalesce(own, "_found.own"), other: F.least(other, "_found.other")})
-        .drop("_found")
-    )
+def _compare_with(points: DataFrame, groupings: Sequence[str], page: Sequence[Row]) -> DataFrame:
+    """Update each grouping's ``own_<place>`` and ``other_<place>`` with what a page of groups shows."""
+    updates = {}
+    for place, grouping in enumerate(groupings):
+        if groups := [group for group in page if group.column_name == grouping]:
+            _, names, *moments = zip(*groups)
+            shared = points.sparkSession.sparkContext.broadcast((pa.array(names), *map(np.array, moments)))
+            found = _distances_to(shared)(quoted(grouping), "_position")
+            updates[f"own_{place}"] = F.coalesce(f"own_{place}", found["own"])
+            updates[f"other_{place}"] = F.least(f"other_{place}", found["other"])
+    return points.withColumns(updates)
 
 
 def grouping_silhouette(rows: DataFrame, groupings: Sequence[str], coordinates: Sequence[str]) -> DataFrame:
@@ -106,19 +117,16 @@ def grouping_silhouette(rows: DataFrame, groupings: Sequence[str], coordinates:
         f"struct({', '.join(axes)}) AS _position",
         *(f"double(NULL) AS {distance}_{place}" for place in places for distance in ("own", "other")),
     )
-    group_counts = [0] * len(groupings)
+    group_counts: Counter[str] = Counter()
     for number, page in enumerate(_pages(groups.toLocalIterator())):
-        if number:
-            points = materialize(points)
-        for place, grouping in enumerate(groupings):
-            if members := [group for group in page if group.column_name == grouping]:
-                group_counts[place] += len(members)
-                points = _compare_with(points, grouping, place, members)
+        group_counts.update(group.column_name for group in page)
+        points = _compare_with(materialize(points) if number else points, groupings, page)
 
     scores = [F.avg(silhouette_score(F.col(f"own_{place}"), F.col(f"other_{place}"))) for place in places]
     row_count, *means = points.agg(F.count("*"), *scores).first()
     report = [
-        (grouping, group_count, row_count, mean if group_count > 1 else None)
-        for grouping, group_count, mean in zip(groupings, group_counts, means)
+        (grouping, group_counts[grouping], row_count, mean if group_counts[grouping] > 1 else None)
+        for grouping, mean in zip(groupings, means)
     ]
-    return small_table(rows.sparkSession, report, "column_name string, group_count long, row_count long, silhouette double")
+    schema = "column_name string, group_count bigint, row_count bigint, silhouette double"
+    return small_table(rows.sparkSession, report, schema)

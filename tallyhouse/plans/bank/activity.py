@@ -10,13 +10,14 @@ from tallyhouse.operators.ranking import with_position
 from tallyhouse.operators.rollup import count_and_total, greatest_per_key
 from tallyhouse.operators.sketches import estimate_percentiles
 from tallyhouse.plans.bank.extracts import Bank
-from tallyhouse.plans.bank.profile import account_activity, with_district
+from tallyhouse.plans.bank.profile import account_activity, of_known_accounts, with_district
 from tallyhouse.sources.tables import read_table
 
 AMOUNT_PERCENTILES = (1, 25, 50, 75, 90, 99)
 
 
 def _holders_and_cards(bank: Bank) -> DataFrame:
+    """Both joins add at most one row to a disposition, so adaptive execution can split a hot holder's."""
     known_holders = bank["holders"].selectExpr("holder_id", "holder_id AS known_holder")
     cards = bank["cards"].groupBy("disp_id").agg(F.count("*").alias("cards"))
     return (
@@ -52,7 +53,7 @@ def account_totals_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame
     versions = cast_columns(bank["transactions"], {"amount": "double"})
     latest = greatest_per_key(versions, ["trans_id"], ["delivery_no", "amount", "account_id"])
     delivered = bank["transactions"].groupBy("account_id").agg(F.count("*").alias("delivered_rows"))
-    return account_activity(latest).join(delivered, "account_id").join(bank["accounts"].select("account_id"), "account_id")
+    return of_known_accounts(account_activity(latest).join(delivered, "account_id"), bank)
 
 
 def account_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,7 @@ def account_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"count(*) - count_if({counted}) AS uncounted_rows"),
         )
     )
-    known = flows.join(bank["accounts"].select("account_id"), "account_id")
-    return known.withColumn("net_flow", F.col("credit_total") - F.col("debit_total"))
+    return of_known_accounts(flows, bank).withColumn("net_flow", F.col("credit_total") - F.col("debit_total"))
 
 
 def standing_orders_sorted(spark: SparkSession, data_dir: str) -> DataFrame:

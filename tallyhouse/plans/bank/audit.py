@@ -17,6 +17,7 @@ from tallyhouse.plans.bank.profile import (
     build_profile,
     is_borrower,
     loans_per_label,
+    of_known_accounts,
     to_model_input,
     typed_profile,
 )
@@ -81,12 +82,10 @@ def loan_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("loan_count").alias("loan_count"), F.count("*").alias("label_count"))
         .where(F.col("loan_count") > 1)
     )
-    return (
-        repeat_borrowers.join(bank["accounts"].select("account_id"), "account_id")
-        .join(account_activity(bank["transactions"]), "account_id")
-        .selectExpr(
-            "*", "transaction_count * (loan_count - 1) AS excess_count", "total_amount * (loan_count - 1) AS excess_amount"
-        )
+    audited = of_known_accounts(repeat_borrowers, bank).join(account_activity(bank["transactions"]), "account_id")
+    extra_loans = F.col("loan_count") - 1
+    return audited.withColumns(
+        {"excess_count": F.col("transaction_count") * extra_loans, "excess_amount": F.col("total_amount") * extra_loans}
     )
 
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.classification import ESTIMATORS
 from tallyhouse.operators.profiling import union_all
@@ -27,6 +30,41 @@ STAGES = ("profile", "model_input", "audit", "training", "test", "logistic", "fo
 STAGE_METRICS = {"logistic": "auc", "forest": "auc", "segments": "silhouette"}
 
 
+class _Stages:
+    """The stored outputs of one run, a table per stage."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self._tables = {name: StoredTable(spark, f"{output_dir}/{name}") for name in STAGES}
+
+    def is_done(self, name: str) -> bool:
+        return self._tables[name].exists()
+
+    def run(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The stage's stored rows, computed and stored first unless an earlier attempt finished them."""
+        if self.is_done(name):
+            log.info("Stage %s is already done.", name)
+            return self._tables[name].read()
+        log.info("Running stage %s.", name)
+        return self._tables[name].replace(compute())
+
+    def summary(self, name: str) -> DataFrame:
+        metric = F.max(STAGE_METRICS[name]) if name in STAGE_METRICS else F.lit(None).cast("double")
+        rows = self._tables[name].read()
+        return rows.agg(F.lit(name).alias("stage"), F.count("*").alias("row_count"), metric.alias("metric"))
+
+
+def _classify(stages: _Stages, training: DataFrame, test: DataFrame) -> None:
+    pending = [model for model in ESTIMATORS if not stages.is_done(model)]
+    if not pending:
+        return
+    prepared = prepare_training(training)
+
+    def fit_and_store(model: str) -> None:
+        stages.run(model, lambda: try_model(model, prepared, test).predictions())
+
+    run_concurrently(training.sparkSession, fit_and_store, pending)
+
+
 def run_modelling(
     spark: SparkSession,
     input_dir: str,
@@ -40,37 +78,19 @@ def run_modelling(
     whose table is complete is not done again, so the same call resumes a stopped run; new extracts
     need a new ``output_dir``. Returns each stage's number of stored rows and its metric.
     """
+    bank = Bank.from_files(spark, input_dir, dialect, file_names)
+    view = define_view(build_profile(bank), "account_profile_wide")
 
-    def table(name: str) -> StoredTable:
-        return StoredTable(spark, f"{output_dir}/{name}")
-
-    def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        stored = table(name)
-        log.info("Stage %s: %s.", name, "already done" if stored.exists() else "running")
-        return stored.read() if stored.exists() else stored.replace(compute())
-
-    view = define_view(build_profile(Bank.from_files(spark, input_dir, dialect, file_names)), "account_profile_wide")
-    profile = stage("profile", lambda: view)
-    model_input = stage("model_input", lambda: to_model_input(profile))
+    stages = _Stages(spark, output_dir)
+    profile = stages.run("profile", lambda: view)
+    model_input = stages.run("model_input", lambda: to_model_input(profile))
     training_side, test_side = sides(split_accounts(model_input))
-    training = stage("training", lambda: training_side)
-    test = stage("test", lambda: test_side)
-
-    def classify() -> None:
-        if pending := [model for model in ESTIMATORS if not table(model).exists()]:
-            prepared = prepare_training(training)
-            run_concurrently(spark, lambda model: stage(model, try_model(model, prepared, test).predictions), pending)
-
-    independent = [
-        classify,
-        lambda: stage("audit", lambda: audit_profile(profile, model_input)),
-        lambda: stage("segments", lambda: segment_non_borrowers(training, test)),
+    training = stages.run("training", lambda: training_side)
+    test = stages.run("test", lambda: test_side)
+    independent_steps = [
+        partial(_classify, stages, training, test),
+        partial(stages.run, "audit", lambda: audit_profile(profile, model_input)),
+        partial(stages.run, "segments", lambda: segment_non_borrowers(training, test)),
     ]
-    run_concurrently(spark, lambda step: step(), independent)
-
-    return union_all(
-        table(name)
-        .read()
-        .selectExpr(f"'{name}' AS stage", "count(*) AS row_count", f"double(max({STAGE_METRICS.get(name, 'NULL')})) AS metric")
-        for name in STAGES
-    )
+    run_concurrently(spark, call, independent_steps)
+    return union_all(map(stages.summary, STAGES))

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import all_of
+from tallyhouse.functions.parsing import is_number
 from tallyhouse.functions.recoding import recode
 from tallyhouse.operators.cleaning import cast_columns, drop_incomplete
 from tallyhouse.operators.rollup import count_and_total
@@ -57,6 +59,11 @@ def loans_per_label(bank: Bank) -> DataFrame:
     return bank["loans"].groupBy("account_id", reliability).agg(F.count("*").alias("loan_count"))
 
 
+def of_known_accounts(totals: DataFrame, bank: Bank) -> DataFrame:
+    """Keep the rolled-up rows whose account is in the account extract."""
+    return totals.join(bank["accounts"], "account_id", "left_semi")
+
+
 def with_district(rows: DataFrame, bank: Bank) -> DataFrame:
     """Add the region and figures of each row's ``district_id``; null where the district is unknown."""
     figures = (f"{source} AS {name}" for name, source in DISTRICT_FIGURES.items())
@@ -94,8 +101,11 @@ def typed_profile(profile: DataFrame) -> DataFrame:
 
 
 def to_model_input(profile: DataFrame) -> DataFrame:
-    """The typed profile rows that have no null or NaN."""
-    return drop_incomplete(typed_profile(profile))
+    """The typed profile rows that have no null or NaN.
+
+    They are picked while they are still text, as Spark would repeat the casts in a later filter.
+    """
+    return typed_profile(drop_incomplete(profile).where(all_of(map(is_number, ["account_id", *MEASURES]))))
 
 
 def run_account_profile(

@@ -46,4 +46,5 @@ def account_profile_merge(spark: SparkSession, data_dir: str, output_dir: str |
     untouched = F.col("merge_no") != newest
     outcome = F.when(untouched, "unchanged").when(F.col("previous_count") == 0, "inserted").otherwise("updated")
     previous_count = F.when(untouched, F.col("transaction_count")).otherwise(F.col("previous_count"))
-    return profile.read().select(*PROFILE_KEY, *ACTIVITY, previous_count.alias("previous_count"), outcome.alias("outcome"))
+    outcomes = profile.read().withColumns({"previous_count": previous_count, "outcome": outcome})
+    return outcomes.select(*PROFILE_KEY, *ACTIVITY, "previous_count", "outcome")

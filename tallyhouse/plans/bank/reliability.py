@@ -56,7 +56,7 @@ def try_model(model: str, training: TrainingSet, test: DataFrame) -> Trial:
     scored = classifier.score(test)
     confusion = ConfusionMatrix.of(scored)
     level = logging.WARNING if confusion.skipped else logging.INFO
-    log.log(level, "%s: rated %d test rows, left out %d for an unseen label.", model, confusion.scored, confusion.skipped)
+    log.log(level, "%s: left out %d test rows whose label training lacks.", model, confusion.skipped)
     return Trial(model, classifier, scored, confusion)
 
 
@@ -133,7 +133,8 @@ def reliability_cross_validation(spark: SparkSession, data_dir: str, folds: int
         for model, _, _, confusion in trials:
             test_rows = confusion.scored + confusion.skipped
             baseline, accuracy = share(confusion.actual_rows(0), test_rows), share(confusion.correct, test_rows)
-            report.append((model, fold, all_rows - test_rows, test_rows, baseline, accuracy, confusion.class_number_auc()))
+            auc = confusion.class_number_auc()
+            report.append((model, fold, all_rows - test_rows, test_rows, baseline, accuracy, auc))
     schema = "model string, fold int, training_rows long, test_rows long, baseline double, accuracy double, auc double"
     return small_table(spark, report, schema)
 
@@ -143,11 +144,13 @@ def reliability_baseline_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = modelling_rows(spark, data_dir)
     training, _ = sides(rows)
     labels = list(index_categories(training, ["reliability"]).counts("reliability"))
-    cells = rows.groupBy(*ACCOUNT_CATEGORIES, index_in("reliability", labels).alias("label_index")).agg(*rows_per_side())
+    classed = rows.withColumn("label_index", index_in("reliability", labels))
+    cells = classed.groupBy(*ACCOUNT_CATEGORIES, "label_index").agg(*rows_per_side())
     commonest = F.expr("min(if(training_rows > 0, struct(-training_rows, label_index), NULL))")
     prediction = F.zeroifnull(commonest.over(Window.partitionBy(*ACCOUNT_CATEGORIES))["label_index"])
     confusion = ConfusionMatrix.of(cells.withColumn("predicted_index", prediction), weight="test_rows")
-    figures = (confusion.scored, confusion.skipped, share(confusion.correct, confusion.scored), confusion.class_number_auc())
+    accuracy = share(confusion.correct, confusion.scored)
+    figures = (confusion.scored, confusion.skipped, accuracy, confusion.class_number_auc())
     return small_table(spark, [figures], "scored_rows long, skipped_rows long, accuracy double, auc double")
 
 
@@ -166,5 +169,5 @@ def reliability_feature_importance(spark: SparkSession, data_dir: str) -> DataFr
         (place, feature, importance, *reliance.get(feature, (None, None)), feature == "account_number")
         for place, (feature, importance) in enumerate(ranked, start=1)
     ]
-    schema = "place int, feature string, importance double, changed_share double, accuracy_drop double, is_identifier boolean"
-    return small_table(spark, report, schema)
+    figures = "importance double, changed_share double, accuracy_drop double"
+    return small_table(spark, report, f"place int, feature string, {figures}, is_identifier boolean")

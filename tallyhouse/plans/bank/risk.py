@@ -53,4 +53,5 @@ def non_borrower_risk_scoring(spark: SparkSession, data_dir: str, output_dir: st
     training, _ = borrower_sides(rows)
     model_dir = fresh_path(output_path(spark, output_dir, "risk_models"), "model")
     fit_risk_model(training).save(spark, model_dir)
-    return StoredTable(spark, output_path(spark, output_dir, "prospect_scores")).replace(score_prospects(rows, model_dir))
+    scores = StoredTable(spark, output_path(spark, output_dir, "prospect_scores"))
+    return scores.replace(score_prospects(rows, model_dir))

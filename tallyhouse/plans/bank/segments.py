@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.centres import assign_nearest
 from tallyhouse.operators.features import standardize
-from tallyhouse.operators.segmentation import KMeansSettings, PointSet, fit_centres
+from tallyhouse.operators.segmentation import FIVE_SEGMENTS, KMeansSettings, PointSet, fit_centres
 from tallyhouse.operators.splitting import sides
 from tallyhouse.plans.bank.features import ACCOUNT_FEATURES, modelling_rows
 from tallyhouse.plans.bank.profile import MEASURES, is_borrower
@@ -29,21 +29,25 @@ def _non_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling_rows(spark, data_dir).where(~is_borrower())
 
 
-def segment_non_borrowers(training: DataFrame, test: DataFrame, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
+def segment_non_borrowers(training: DataFrame, test: DataFrame, settings: KMeansSettings = FIVE_SEGMENTS) -> DataFrame:
     """Fit segments on the non-borrowers among the training rows, then assign and rate those among the test rows."""
     segmenter = PointSet.prepare(training.where(~is_borrower()), ACCOUNT_FEATURES).fit(settings)
     return segmenter.assign_and_rate(test.where(~is_borrower()), ["account_id"])
 
 
-def non_borrower_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each held-out non-borrower's segment, out of five, with the silhouette of the result.
+def non_borrower_segmentation(
+    spark: SparkSession, data_dir: str, settings: KMeansSettings = FIVE_SEGMENTS
+) -> DataFrame:
+    """Each held-out non-borrower's segment, with the silhouette of the result.
 
     The features are unscaled, so money moved and district size all but decide the segments.
     """
-    return segment_non_borrowers(*sides(modelling_rows(spark, data_dir)))
+    return segment_non_borrowers(*sides(modelling_rows(spark, data_dir)), settings)
 
 
-def non_borrower_segment_profiles(spark: SparkSession, data_dir: str, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
+def non_borrower_segment_profiles(
+    spark: SparkSession, data_dir: str, settings: KMeansSettings = FIVE_SEGMENTS
+) -> DataFrame:
     """Each segment's size and mean activity, money moved, local salary and population, over all non-borrowers."""
     rows = _non_borrowers(spark, data_dir)
     training, _ = sides(rows)
@@ -57,10 +61,13 @@ def non_borrower_segment_profiles(spark: SparkSession, data_dir: str, settings:
     return small_table(spark, report, f"segment int, account_count long, {means}, all_accounts long")
 
 
-def non_borrower_standardized_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def non_borrower_standardized_segments(
+    spark: SparkSession, data_dir: str, settings: KMeansSettings = FIVE_SEGMENTS
+) -> DataFrame:
     """Segment all non-borrowers on standardised measures, so that no wide-ranging column decides alone."""
     rows = standardize(_non_borrowers(spark, data_dir), MEASURES)
-    return assign_nearest(rows, MEASURES, fit_centres(rows, MEASURES)).select("account_id", "segment", "squared_distance")
+    assigned = assign_nearest(rows, MEASURES, fit_centres(rows, MEASURES, settings))
+    return assigned.select("account_id", "segment", "squared_distance")
 
 
 def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 9)) -> DataFrame:
@@ -76,5 +83,5 @@ def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int
     _, best = min(((-silhouette, k) for k, _, silhouette in ratings if silhouette is not None), default=(None, None))
     shared = (points.row_count, test.count(), points.total_cost())
     report = [(k, *shared, cost, silhouette, k == best) for k, cost, silhouette in ratings]
-    schema = "k int, training_rows long, test_rows long, total_cost double, cost double, silhouette double, best boolean"
-    return small_table(spark, report, schema)
+    figures = "total_cost double, cost double, silhouette double"
+    return small_table(spark, report, f"k int, training_rows long, test_rows long, {figures}, best boolean")

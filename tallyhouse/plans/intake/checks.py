@@ -39,13 +39,15 @@ def catalog_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def describe(name: str) -> DataFrame:
         return _labelled(describe_columns(register_parquet(spark, name, table_path(data_dir, name))), name)
 
-    return union_all(run_concurrently(spark, describe, DESCRIBED_TABLES)).withColumn("column_name", F.lower("column_name"))
+    report = union_all(run_concurrently(spark, describe, DESCRIBED_TABLES))
+    return report.withColumn("column_name", F.lower("column_name"))
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each text column that is read as a number, how many values turn null, and the commonest culprit."""
     return union_all(
-        _labelled(cast_failures(read_table(spark, data_dir, name), columns), name) for name, columns in NUMERIC_TEXT.items()
+        _labelled(cast_failures(read_table(spark, data_dir, name), columns), name)
+        for name, columns in NUMERIC_TEXT.items()
     )
 
 

@@ -48,7 +48,10 @@ def client_ordinal_code(spark: SparkSession, data_dir: str) -> DataFrame:
     training, _ = sides(lines)
     codes = CategoryTable.fit(training, ["cliente"]).ordinal_codes("cliente")
     known = codes.table().selectExpr(
-        "category AS cliente", "row_count AS training_count", "frequency_index AS client_index", "category_index AS client_code"
+        "category AS cliente",
+        "row_count AS training_count",
+        "frequency_index AS client_index",
+        "category_index AS client_code",
     )
     unseen = {"training_count": 0, "client_index": codes.sizes["cliente"], "client_code": codes.sizes["cliente"]}
     return lines.select("cliente").distinct().join(known, "cliente", "left").fillna(unseen)
@@ -71,4 +74,4 @@ def ledger_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     training, _ = sides(lines)
     encoder = FeatureEncoder.fit(training, LINE_FEATURES)
     width = F.lit(encoder.layout.width).cast("bigint").alias("width")
-    return encoder.layout.with_sparse(encoder.encode(lines)).select("line_id", "side", width, "slots", "entries")
+    return encoder.encode(lines).select("line_id", "side", width, *encoder.layout.sparse())

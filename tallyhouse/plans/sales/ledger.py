@@ -27,7 +27,13 @@ FILE_HEADERS = {
 }
 
 # The ledger table's numeric text columns, and their names once they are typed.
-NUMBERS = {"pares": "pares", "t_cajas": "total_cajas", "total_usd": "total", "desc_usd": "descuento", "pago_usd": "pago"}
+NUMBERS = {
+    "pares": "pares",
+    "t_cajas": "total_cajas",
+    "total_usd": "total",
+    "desc_usd": "descuento",
+    "pago_usd": "pago",
+}
 
 CATEGORIES = ("codigo", "material", "color", "item", "marca", "almacen", "boleta", "cliente")
 MEASURES = ("pares", "total_cajas", "pago")
@@ -87,7 +93,9 @@ def register_ledger(spark: SparkSession, ledger_file: str, dialect: Dialect = CO
     return cast_columns(ledger, {"line_id": "bigint"})
 
 
-def run_ledger_cleaning(spark: SparkSession, ledger_file: str, output_dir: str, dialect: Dialect = COMMA) -> CleanedLedger:
+def run_ledger_cleaning(
+    spark: SparkSession, ledger_file: str, output_dir: str, dialect: Dialect = COMMA
+) -> CleanedLedger:
     """From the sales file to the stored table ``clean_lines``, in one scan. A rerun replaces the table."""
     counts = Observation()
     ledger = register_ledger(spark, ledger_file, dialect).observe(

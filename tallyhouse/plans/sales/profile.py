@@ -47,7 +47,8 @@ def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of categories in each column, to size the one-hot features before encoding."""
-    return estimate_cardinality(read_clean_lines(spark, data_dir), CATEGORIES).withColumnRenamed("row_count", "line_count")
+    estimates = estimate_cardinality(read_clean_lines(spark, data_dir), CATEGORIES)
+    return estimates.withColumnRenamed("row_count", "line_count")
 
 
 def ledger_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.005, error: float = 0.001) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.centres import Centres, assign_nearest, refine_centres
 from tallyhouse.operators.features import FeatureSpec, standardize
 from tallyhouse.operators.profiling import long_form
-from tallyhouse.operators.segmentation import KMeansSettings, PointSet, fit_centres
+from tallyhouse.operators.segmentation import FIVE_SEGMENTS, KMeansSettings, PointSet, fit_centres
 from tallyhouse.operators.silhouette import grouping_silhouette
 from tallyhouse.operators.splitting import sides
 from tallyhouse.plans.sales.features import FEATURE_CATEGORIES, LINE_FEATURES, split_lines
@@ -25,28 +25,36 @@ NATURAL_GROUPINGS = ("almacen", "marca", "item", "material")
 CLIENT_MEASURES = ("line_count", "receipt_count", "total_pairs", "total_payment")
 
 
-def segment_lines(lines: DataFrame, spec: FeatureSpec = LINE_FEATURES, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
+def segment_lines(lines: DataFrame, spec: FeatureSpec, settings: KMeansSettings) -> DataFrame:
     """Split clean lines, fit encoders and centres on the training side, then assign and rate the test side."""
     training, test = sides(split_lines(lines))
     return PointSet.prepare(training, spec).fit(settings).assign_and_rate(test, ["line_id"])
 
 
-def run_ledger_segmentation(spark: SparkSession, ledger_file: str, output_dir: str, dialect: Dialect = COMMA) -> DataFrame:
-    """From the sales file to each held-out line's segment, out of five, and the silhouette of the result."""
-    return segment_lines(run_ledger_cleaning(spark, ledger_file, output_dir, dialect).lines)
+def run_ledger_segmentation(
+    spark: SparkSession,
+    ledger_file: str,
+    output_dir: str,
+    dialect: Dialect = COMMA,
+    settings: KMeansSettings = FIVE_SEGMENTS,
+) -> DataFrame:
+    """From the sales file to each held-out line's segment and the silhouette of the result."""
+    return segment_lines(run_ledger_cleaning(spark, ledger_file, output_dir, dialect).lines, LINE_FEATURES, settings)
 
 
-def ledger_capped_segmentation(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
+def ledger_capped_segmentation(
+    spark: SparkSession, data_dir: str, cap: int = 100, settings: KMeansSettings = FIVE_SEGMENTS
+) -> DataFrame:
     """Segment sales lines on vectors that do not grow with the ledger, and assign and rate the held-out ones.
 
     Every category column, the client included, is one-hot over its ``cap`` commonest values. Without
     the client's ordinal code, which dwarfs all else, the segments follow what was sold and paid.
     """
     spec = FeatureSpec(one_hot=FEATURE_CATEGORIES, numeric=MEASURES, cap=cap)
-    return segment_lines(materialize(read_clean_lines(spark, data_dir)), spec)
+    return segment_lines(materialize(read_clean_lines(spark, data_dir)), spec, settings)
 
 
-def ledger_segment_profiles(spark: SparkSession, data_dir: str, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
+def ledger_segment_profiles(spark: SparkSession, data_dir: str, settings: KMeansSettings = FIVE_SEGMENTS) -> DataFrame:
     """Explain the segments by their lines and payments in every material, colour, item, brand and warehouse."""
     lines = materialize(split_lines(read_clean_lines(spark, data_dir)))
     training, _ = sides(lines)
@@ -79,13 +87,14 @@ def ledger_grouping_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.withColumnRenamed("row_count", "line_count")
 
 
-def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_segments(spark: SparkSession, data_dir: str, settings: KMeansSettings = FIVE_SEGMENTS) -> DataFrame:
     """Segment clients, rather than single lines, by how often and how much they buy.
 
     The measures enter as standardised logarithms, or the walk-in client would claim a scale of its own.
     """
     logarithms = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in CLIENT_MEASURES}
     features = list(logarithms)
-    clients = standardize(checkpoint(client_purchase_profile(spark, data_dir).drop("top_brand").withColumns(logarithms)), features)
-    assigned = assign_nearest(clients, features, fit_centres(clients, features))
+    profiles = checkpoint(client_purchase_profile(spark, data_dir).select("cliente", *CLIENT_MEASURES))
+    clients = standardize(profiles.withColumns(logarithms), features)
+    assigned = assign_nearest(clients, features, fit_centres(clients, features, settings))
     return assigned.select("cliente", "line_count", "total_payment", "segment")

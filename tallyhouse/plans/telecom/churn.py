@@ -20,6 +20,7 @@ from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import USAGE_MEASURES, one_row_each, read_table
 
 NO_YES = ("no", "yes")
+_FLOAT_MAX = 3.4028235e38
 
 CHURN_FEATURES = FeatureSpec(one_hot=("state", "international_plan", "voice_mail_plan"), numeric=USAGE_MEASURES)
 
@@ -51,7 +52,9 @@ def churn_measure_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return every_measure.fillna(0, ["positives", "negatives"])
 
 
-def churn_roc_curve(spark: SparkSession, data_dir: str, score: str = "total_day_minutes", steps: int = 100) -> DataFrame:
+def churn_roc_curve(
+    spark: SparkSession, data_dir: str, score: str = "total_day_minutes", steps: int = 100
+) -> DataFrame:
     """The ROC curve of daytime minutes as a churn score, from which to choose a threshold for retention calls."""
     return roc_curve(_labelled_usage(spark, data_dir), _churned(), score, steps)
 
@@ -63,18 +66,19 @@ def churn_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def churn_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each held-out phone line's probability of leaving under logistic regression and a forest, with their AUCs."""
-    complete = drop_incomplete(_labelled_usage(spark, data_dir)).where(all_of(map(is_finite, USAGE_MEASURES)))
-    training, test = sides(split_by_key(complete, "account"))
-    prepared = TrainingSet.prepare(training, CHURN_FEATURES, "churn", NO_YES)
+    """Each held-out phone line's probability of leaving under logistic regression and a forest, with their AUCs.
+
+    No model can learn from an infinite measure; a held-out line with one is scored at the largest float.
+    """
+    training, test = sides(split_by_key(drop_incomplete(_labelled_usage(spark, data_dir)), "account"))
+    finite = training.where(all_of(map(is_finite, USAGE_MEASURES)))
+    prepared = TrainingSet.prepare(finite, CHURN_FEATURES, "churn", NO_YES)
+    clamped = {name: F.expr(f"least(greatest({name}, -{_FLOAT_MAX}), {_FLOAT_MAX})") for name in USAGE_MEASURES}
 
     def held_out_scores(model: str) -> DataFrame:
-        scores = prepared.fit(ESTIMATORS[model]()).score(test).select(
-            F.lit(model).alias("model"),
-            "account",
-            _churned().alias("churned"),
-            F.get("probabilities", NO_YES.index("yes")).alias("probability"),
-        )
+        scored = prepared.fit(ESTIMATORS[model]()).score(test.withColumns(clamped))
+        probability = F.get("probabilities", NO_YES.index("yes")).alias("probability")
+        scores = scored.select(F.lit(model).alias("model"), "account", _churned().alias("churned"), probability)
         return with_auc(checkpoint(scores), "churned", "probability")
 
     return union_all(run_concurrently(spark, held_out_scores, ESTIMATORS))

@@ -15,7 +15,11 @@ from tallyhouse.sources.landing import first_header, parse_records
 from tallyhouse.sources.tables import SCHEMAS, read_table, small_table
 
 # Other spellings of the headers that the jobs need, as older exports have them.
-SUBSCRIBER_HEADERS = {"customerID": "customer_id", "SeniorCitizen": "senior_citizen", "MonthlyCharges": "monthly_charges"}
+SUBSCRIBER_HEADERS = {
+    "customerID": "customer_id",
+    "SeniorCitizen": "senior_citizen",
+    "MonthlyCharges": "monthly_charges",
+}
 
 USAGE_SCHEMA = SCHEMAS["call_usage"]
 

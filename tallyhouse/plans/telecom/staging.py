@@ -29,7 +29,9 @@ def stage_subscribers(subscribers: DataFrame, output_dir: str) -> DataFrame:
     return spark.table(STAGING_TABLE)
 
 
-def run_subscriber_staging(spark: SparkSession, subscriber_file: str, output_dir: str, dialect: Dialect = COMMA) -> DataFrame:
+def run_subscriber_staging(
+    spark: SparkSession, subscriber_file: str, output_dir: str, dialect: Dialect = COMMA
+) -> DataFrame:
     """From the subscriber file to the table ``subscriber_staging``. An unreadable charge is null; its row stays."""
     return stage_subscribers(register_subscribers(spark, subscriber_file, dialect), output_dir)
 
@@ -75,8 +77,10 @@ def apply_delivery(current: StoredTable, quarantine: StoredTable, subscribers: D
     """Upsert one delivery, once, and set its rows without a customer aside. A late one undoes no later one."""
     delivery = subscribers.where(F.col("delivery_no") == delivery_no)
     quarantine.append(delivery.where(F.isnull("customer_id")), str(delivery_no))
+    later = F.expr("if(new.last_delivery > old.last_delivery, new, old)")
     when_matched = {
-        **{name: F.expr(f"if(new.last_delivery > old.last_delivery, new.{name}, old.{name})") for name in ("gender", "charge")},
+        "gender": later["gender"],
+        "charge": later["charge"],
         "first_delivery": F.least("old.first_delivery", "new.first_delivery"),
         "last_delivery": F.greatest("old.last_delivery", "new.last_delivery"),
     }

@@ -68,7 +68,8 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """The folders of replaced and abandoned writes, which no new reader needs."""
         live = {version.number for version in self._live()}
-        return [self._folder(number) for number in self._begun() if number not in live and number < max(live, default=0)]
+        newest = max(live, default=0)
+        return [self._folder(number) for number in self._begun() if number < newest and number not in live]
 
     def read(self) -> DataFrame:
         """The table as it stood when this object was made or last wrote to it."""
@@ -120,10 +121,10 @@ class StoredTable:
             .select(_VERSION, record.alias("new"), F.lead(record).over(self._newest_first()).alias("old"))
             .where(f"{_VERSION} = {incoming}")
         )
-        updated = {
-            name: F.when(F.isnotnull("old"), value).otherwise(F.col("new")[name]) for name, value in when_matched.items()
-        }
-        return paired.select([updated.get(name, F.col("new")[name]).alias(name) for name in rows.columns])
+        values = {name: F.col("new")[name] for name in rows.columns}
+        for name, updated in when_matched.items():
+            values[name] = F.when(F.isnull("old"), values[name]).otherwise(updated)
+        return paired.select([value.alias(name) for name, value in values.items()])
 
     def _newest_first(self) -> WindowSpec:
         return Window.partitionBy(*self._key).orderBy(F.desc(_VERSION))

@@ -12,9 +12,11 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import constant
 
+_CALL_PERIODS = ("day", "eve", "night", "intl")
+
 USAGE_MEASURES = (
     "number_vmail_messages",
-    *(f"total_{period}_{unit}" for period in ("day", "eve", "night", "intl") for unit in ("minutes", "calls", "charge")),
+    *(f"total_{period}_{unit}" for period in _CALL_PERIODS for unit in ("minutes", "calls", "charge")),
     "number_customer_service_calls",
 )
 

@@ -17,7 +17,8 @@ from tallyhouse.streaming.runner import Pace, start, watch
 
 def cleaning_tables(spark: SparkSession, output_dir: str) -> tuple[StoredTable, StoredTable]:
     """The table of clean lines and the quarantine that ``start_ledger_cleaning`` appends to."""
-    return StoredTable(spark, f"{output_dir}/live_ledger/clean"), StoredTable(spark, f"{output_dir}/live_ledger/rejected")
+    folder = f"{output_dir}/live_ledger"
+    return StoredTable(spark, f"{folder}/clean"), StoredTable(spark, f"{folder}/rejected")
 
 
 def start_ledger_cleaning(spark: SparkSession, inbox: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:

@@ -21,7 +21,8 @@ def by_falling_frequency(values: Iterable[str]) -> list[str]:
 def design(rows: Sequence[Mapping], training: Sequence[Mapping], one_hot: Sequence[str], numeric: Sequence[str]):
     """The feature matrix of rows, with the categories of the training rows."""
     slots = [(name, value) for name in one_hot for value in by_falling_frequency(row[name] for row in training)]
-    return np.array([[row[name] == value for name, value in slots] + [row[name] for name in numeric] for row in rows], float)
+    vectors = [[row[name] == value for name, value in slots] + [row[name] for name in numeric] for row in rows]
+    return np.array(vectors, float)
 
 
 def auc(positive: Sequence[bool], scores: Sequence[float]) -> float | None:

@@ -36,7 +36,7 @@ def test_many_categories_stay_in_a_table(table, receipts, as_if_large, cap, kind
     assert_rows(index.encode(rows, ["x"]), [(value, numbers.get(value, len(numbers))) for value in receipts])
 
 
-def test_a_table_too_large_to_broadcast_is_joined_without_gathering_the_hot_key(table, receipts, as_if_large, monkeypatch):
+def test_a_table_too_large_to_broadcast_gathers_no_hot_key(table, receipts, as_if_large, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 700)
     index = CategoryTable.fit(table("x string", zip(receipts)), ["x"])
     values = [*receipts, "unseen", *[None] * 300]

@@ -82,4 +82,5 @@ def test_coefficients_of_a_two_by_two_table_are_its_log_odds(table):
 @pytest.mark.parametrize("second", ["x", "1", "0", "int(outcome = 'yes')"])
 def test_coefficients_without_a_unique_maximum_do_not_fail(table, second):
     rows = table("x int, outcome string", [(number % 5, "yes" if number % 3 else "no") for number in range(30)])
-    assert logistic_coefficients(rows.withColumn("y", F.expr(second)), ["x", "y"], "outcome", ("no", "yes")).count() == 3
+    report = logistic_coefficients(rows.withColumn("y", F.expr(second)), ["x", "y"], "outcome", ("no", "yes"))
+    assert report.count() == 3

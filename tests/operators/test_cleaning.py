@@ -14,7 +14,7 @@ def test_rename_ignores_case_and_absent_names_and_can_swap(table):
 
 
 def test_cast_keeps_names_order_and_rows(table):
-    rows = table("a string, b string, c string", [("1.5", "x", "7"), ("?", "y", "3000000000")]).toDF("T.cajas", "b", "c")
+    rows = table("`T.cajas` string, b string, c string", [("1.5", "x", "7"), ("?", "y", "3000000000")])
     typed = cast_columns(rows, {"T.cajas": "float", "c": "int"})
     assert typed.dtypes == [("T.cajas", "float"), ("b", "string"), ("c", "int")]
     assert_rows(typed, [(1.5, "x", 7), (None, "y", None)])

@@ -2,10 +2,11 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import features
-from tallyhouse.operators.features import FeatureEncoder, FeatureSpec, arrange_for_fit, standardize
+from tallyhouse.operators.features import Block, FeatureEncoder, FeatureSpec, VectorLayout, arrange_for_fit, standardize
 from tests.comparing import assert_rows
 
 SALES = "id int, product string, client string, pairs float"
@@ -16,9 +17,9 @@ def vectors(encoder, rows):
     return encoder.layout.with_vector(encoder.encode(rows)).select("id", vector_to_array("features"))
 
 
-@pytest.mark.parametrize("products", [4, 200])
+@pytest.mark.parametrize("products", [4, 300])
 def test_vectors_equal_those_of_the_mllib_stages(table, products):
-    sales = [(number, f"p{number**2 % products}{number % products}", f"c{number % 23}", number % 3) for number in range(260)]
+    sales = [(number, f"p{number % products}", f"c{number % 23}", number % 3) for number in range(330)]
     training = table(SALES, sales)
     rows = training.union(table(SALES, [(-1, "unseen", "unseen", 0.5)]))
     stages = [
@@ -34,9 +35,16 @@ def test_vectors_equal_those_of_the_mllib_stages(table, products):
 def test_the_sparse_form_lists_only_non_zero_entries(table):
     training = table(SALES, [(1, "", "x", 2.0), (2, "", "x", 0.0), (3, "b", "y", -1.0)])
     encoder = FeatureEncoder.fit(training, SPEC)
-    rows = encoder.layout.with_sparse(encoder.encode(training.union(table(SALES, [(4, "new", "x", 0.0)]))))
+    rows = encoder.encode(training.union(table(SALES, [(4, "new", "x", 0.0)])))
     expected = [(1, [0, 3], [1.0, 2.0]), (2, [0], [1.0]), (3, [1, 2, 3], [1.0, 1.0, -1.0]), (4, [], [])]
-    assert_rows(rows.select("id", "slots", "entries"), expected)
+    assert_rows(rows.select("id", *encoder.layout.sparse()), expected)
+
+
+def test_a_sparse_vector_keeps_every_bit(table):
+    layout = VectorLayout([Block("place", 1000)], ["x", "y"])
+    rows = table("place bigint, x double, y double", [(7, 0.1 + 0.2, -1e-300), (1000, 0.0, -0.0)])
+    expected = {7: SparseVector(1002, [7, 1000, 1001], [1.0, 0.1 + 0.2, -1e-300]), 1000: SparseVector(1002, [], [])}
+    assert dict(layout.with_vector(rows).select("place", "features").collect()) == expected
 
 
 def test_a_cap_treats_rare_categories_as_unseen(table):

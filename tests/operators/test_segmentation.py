@@ -38,6 +38,7 @@ def frame(table, lines):
 def either_way(request, monkeypatch):
     if request.param == "joined":
         monkeypatch.setattr(segmentation, "MAX_BROADCAST_WIDTH", 2)
+        monkeypatch.setattr(segmentation, "OUTLINE_CATEGORIES", 2)
 
 
 def test_blobs_are_recovered_and_rated_exactly(table, either_way):
@@ -50,7 +51,8 @@ def test_blobs_are_recovered_and_rated_exactly(table, either_way):
     known, held_out = (brute_force.design(rows, training, SPEC.one_hot, SPEC.numeric) for rows in (training, test))
     assert rated[0].silhouette == pytest.approx(brute_force.silhouette(held_out, [row.segment for row in rated]))
     assert points.total_cost() == pytest.approx(brute_force.scatter(known))
-    assert segmenter.cost(frame(table, training)) == pytest.approx(sum(brute_force.scatter(known[blob::3]) for blob in range(3)))
+    within_blobs = sum(brute_force.scatter(known[blob::3]) for blob in range(3))
+    assert segmenter.cost(frame(table, training)) == pytest.approx(within_blobs)
 
 
 def test_identical_points_make_one_segment_without_a_silhouette(table, either_way):
@@ -70,12 +72,14 @@ def test_iterations_by_join_equal_those_on_dense_vectors(table, as_if_large, mon
     lines = blobs(240, gap=0.2)
     encoder = FeatureEncoder.fit(frame(table, lines), SPEC)
     points = encoder.encode(frame(table, lines)).checkpoint()
-    centres = WideCentres.of(points.withColumn("segment", F.col("id") % 3), encoder.layout).refined(points, iterations=2)
+    start = WideCentres.of(points.withColumn("segment", F.col("id") % 3), encoder.layout)
+    centres = start.refined(points, iterations=2)
 
     dense = brute_force.design(lines, lines, SPEC.one_hot, SPEC.numeric)
     segments = np.arange(len(lines)) % 3
     for _ in range(3):
-        segments, distances = brute_force.nearest(dense, [dense[segments == segment].mean(axis=0) for segment in range(3)])
+        means = [dense[segments == segment].mean(axis=0) for segment in range(3)]
+        segments, distances = brute_force.nearest(dense, means)
     assigned = centres.assign(points).select("id", "segment", "squared_distance")
     assert_rows(assigned, zip(range(len(lines)), segments.tolist(), distances.tolist()))
 

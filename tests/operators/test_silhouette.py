@@ -23,8 +23,11 @@ def test_any_number_of_passes_equals_the_comparison_of_all_pairs(table, monkeypa
         "mixed": [dice.choice(["a", "b", ""]) if number > 9 else f"alone {number}" for number in range(len(points))],
         "single": ["all"] * len(points),
     }
-    rows = table("bands string, mixed string, single string, x double, y double", zip(*groupings.values(), *zip(*points)))
-    expected = [(name, len(set(values)), 2500, brute_force.silhouette(points, values)) for name, values in groupings.items()]
+    records = zip(*groupings.values(), *zip(*points))
+    rows = table("bands string, mixed string, single string, x double, y double", records)
+    expected = [
+        (name, len(set(values)), 2500, brute_force.silhouette(points, values)) for name, values in groupings.items()
+    ]
     assert_rows(grouping_silhouette(rows.repartition(2), list(groupings), ["x", "y"]), expected)
 
 

@@ -44,7 +44,8 @@ def test_percentiles_are_values_near_the_true_rank(table):
     for kind, percentile, count, estimate in estimates:
         values, slack = sorted(groups[kind]), 0.001 * count + 1
         assert count == len(values) and estimate in values
-        assert bisect_left(values, estimate) + 1 - slack <= percentile * count / 100 <= bisect_right(values, estimate) + slack
+        first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+        assert first - slack <= percentile * count / 100 <= last + slack
 
 
 def test_sketches_of_nothing(table):

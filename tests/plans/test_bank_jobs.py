@@ -38,7 +38,8 @@ def test_profile_of_accounts_worked_by_hand(spark, tmp_path):
         ("6", 1, None, "No se presto", None, None, None, None),
     ]
     for _ in range(2):
-        assert_rows(bank.run_account_profile(spark, str(tmp_path), file_names={"bank_transactions": "movements.txt"}), expected)
+        profile = bank.run_account_profile(spark, str(tmp_path), file_names={"bank_transactions": "movements.txt"})
+        assert_rows(profile, expected)
     assert_rows(spark.table("account_profile"), expected)
 
 
@@ -75,7 +76,7 @@ def test_a_stopped_or_repeated_merge_counts_nothing_twice_and_needs_no_old_deliv
 
 def test_amount_quantiles_stand_near_their_ranks(spark, any_dir):
     amounts = f"SELECT channel, {number('amount')} AS x FROM bank_transactions"
-    channels = sql_rows(f"SELECT channel, list(x ORDER BY x) AS xs FROM ({amounts}) WHERE isfinite(x) GROUP BY 1", any_dir)
+    channels = sql_rows(f"SELECT channel, list(x ORDER BY x) xs FROM ({amounts}) WHERE isfinite(x) GROUP BY 1", any_dir)
     ordered = {row["channel"]: row["xs"] for row in channels}
     estimates = bank.transaction_amount_quantiles(spark, any_dir).collect()
     assert len(estimates) == 6 * len(ordered)

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -91,9 +92,11 @@ def test_confusion_counts_and_class_metrics_follow_from_the_predictions(spark, s
     assert_rows(bank.reliability_confusion_counts(spark, sample_dir), counts)
 
     metrics = []
-    for model, label in ((model, label) for model in MODELS for label in labels):
-        hits, given, have = cells[model, label, label], sum(cells[model, other, label] for other in labels), actual[label]
-        metrics.append((model, label, have, given, hits / given if given else None, hits / have, 2 * hits / (have + given)))
+    for model, label in product(MODELS, labels):
+        hits, have = cells[model, label, label], actual[label]
+        given = sum(cells[model, other, label] for other in labels)
+        precision = hits / given if given else None
+        metrics.append((model, label, have, given, precision, hits / have, 2 * hits / (have + given)))
     assert_rows(bank.reliability_class_metrics(spark, sample_dir), metrics)
 
 
@@ -179,11 +182,13 @@ def test_segment_profiles_add_up_and_explain_the_variance(spark, sample_dir, acc
 
 
 def test_standardised_segments_are_compact(spark, sample_dir, accounts):
-    points = brute_force.standardized(np.transpose([accounts.cohort(borrowers=False).values(name) for name in MEASURES]))
+    prospects = accounts.cohort(borrowers=False)
+    points = brute_force.standardized(np.transpose([prospects.values(name) for name in MEASURES]))
     rows = sorted(bank.non_borrower_standardized_segments(spark, sample_dir).collect())
     unexplained = brute_force.unexplained_share(points, [row.segment for row in rows])
     assert unexplained <= 0.6
-    assert sum(row.squared_distance for row in rows) == pytest.approx(unexplained * brute_force.scatter(points), rel=0.01)
+    cost = sum(row.squared_distance for row in rows)
+    assert cost == pytest.approx(unexplained * brute_force.scatter(points), rel=0.01)
 
 
 def test_the_sweep_marks_the_best_silhouette(spark, sample_dir, accounts):

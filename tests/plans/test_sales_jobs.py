@@ -38,7 +38,8 @@ def test_an_export_without_line_numbers_gets_them(spark, rough_dir, tmp_path):
 
 
 def test_landed_sales_keep_incomplete_lines(spark, tmp_path):
-    write_lines(tmp_path / "ledger 1.csv", "FECHA DE INGRESO,T.cajas,Pago($)", '?,"a, é"' + "," * 12 + ' 2 ,NaN,$3,"1,5",-1e2')
+    line = '?,"a, é"' + "," * 12 + ' 2 ,NaN,$3,"1,5",-1e2'
+    write_lines(tmp_path / "ledger 1.csv", "FECHA DE INGRESO,T.cajas,Pago($)", line)
     lines = sales.load_ledger_files(spark, str(tmp_path))
     assert lines.columns[-5:] == ["pares", "total_cajas", "total", "descuento", "pago"]
     assert_rows(lines, [("?", "a, é", *[None] * 11, 2.0, math.nan, None, None, -100.0)])
@@ -53,8 +54,9 @@ def test_the_quarantine_holds_all_other_lines_whole(spark, rough_dir, tmp_path):
 
 def test_sketches_of_the_ledger_keep_their_bounds(spark, any_dir):
     lines = sql_rows(sql.CLEAN_LINES, any_dir)
-    exact = [(name, len(lines), pytest.approx(len({line[name] for line in lines}), rel=0.05, abs=2)) for name in CATEGORIES]
-    assert sorted(sales.ledger_approx_cardinality(spark, any_dir).collect()) == sorted(exact)
+    sizes = {name: len({line[name] for line in lines}) for name in sorted(CATEGORIES)}
+    expected = [(name, len(lines), pytest.approx(size, rel=0.05, abs=2)) for name, size in sizes.items()]
+    assert sorted(sales.ledger_approx_cardinality(spark, any_dir).collect()) == expected
 
     counts = Counter((name, line[name]) for line in lines for name in ("codigo", "boleta", "cliente"))
     found = {row[:2]: row.count_estimate for row in sales.ledger_frequent_values(spark, any_dir).collect()}
@@ -79,7 +81,8 @@ def test_from_the_sales_file_to_an_exact_silhouette(spark, rough_dir, tmp_path,
     points = np.zeros((len(held_out), held_out[0]["width"]))
     for point, line in zip(points, held_out):
         point[line["slots"]] = line["entries"]
-    rows = sorted(sales.run_ledger_segmentation(spark, write_ledger_file(rough_dir, tmp_path), f"{tmp_path}/out").collect())
+    ledger_file = write_ledger_file(rough_dir, tmp_path)
+    rows = sorted(sales.run_ledger_segmentation(spark, ledger_file, str(tmp_path / "output")).collect())
     assert [row.line_id for row in rows] == [line["line_id"] for line in held_out]
     silhouette = brute_force.silhouette(points, [row.segment for row in rows])
     assert silhouette >= 0.35 and [row.silhouette for row in rows] == pytest.approx([silhouette] * len(rows))
@@ -87,9 +90,11 @@ def test_from_the_sales_file_to_an_exact_silhouette(spark, rough_dir, tmp_path,
 
 def test_capped_segments_are_rated_on_the_capped_vectors(spark, rough_dir):
     lines = sql_rows(f"{sql.CLEAN_LINES} ORDER BY line_id", rough_dir)
-    training, test = ([line for line in lines if (brute_force.bucket(line["line_id"]) < 70) == side] for side in (True, False))
+    training = [line for line in lines if brute_force.bucket(line["line_id"]) < 70]
+    test = [line for line in lines if brute_force.bucket(line["line_id"]) >= 70]
     kept = {name: brute_force.by_falling_frequency(line[name] for line in training)[:5] for name in FEATURE_CATEGORIES}
-    points = [[*(line[name] == value for name in kept for value in kept[name]), *map(line.get, MEASURES)] for line in test]
+    slots = [(name, value) for name in kept for value in kept[name]]
+    points = [[line[name] == value for name, value in slots] + [line[name] for name in MEASURES] for line in test]
     rows = sorted(sales.ledger_capped_segmentation(spark, rough_dir, cap=5).collect())
     assert [row.line_id for row in rows] == [line["line_id"] for line in test]
     assert rows[0].silhouette == pytest.approx(brute_force.silhouette(points, [row.segment for row in rows]))
@@ -118,7 +123,8 @@ def test_segment_profiles_add_up_in_both_directions(spark, any_dir):
 def test_client_segments_are_compact(spark, request, extracts):
     data_dir = request.getfixturevalue(extracts)
     clients = sql_rows(f"{sql.CLIENT_PURCHASE_PROFILE} ORDER BY cliente", data_dir)
-    points = brute_force.standardized(np.log1p([[max(client[name], 0) for name in CLIENT_MEASURES] for client in clients]))
+    measures = [[max(client[name], 0) for name in CLIENT_MEASURES] for client in clients]
+    points = brute_force.standardized(np.log1p(measures))
     rows = sorted(sales.client_segments(spark, data_dir).collect())
     assert [row[:2] for row in rows] == [(client["cliente"], client["line_count"]) for client in clients]
     assert brute_force.unexplained_share(points, [row.segment for row in rows]) <= 0.4

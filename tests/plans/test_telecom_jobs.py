@@ -33,7 +33,8 @@ def test_staging_twice_leaves_the_same_rows(spark, subscriber_file, tmp_path):
 
 def test_the_churn_profile_worked_by_hand(spark, subscriber_file, tmp_path):
     middle = "," * 20
-    usage_file = write_lines(tmp_path / "usage.csv", "any header", f"QA{middle}yes", f"QA{middle}yes", f"{middle}no", "QB")
+    lines = [f"QA{middle}yes", f"QA{middle}yes", f"{middle}no", "QB"]
+    usage_file = write_lines(tmp_path / "usage.csv", "any header", *lines)
     expected = [
         *(("gender", value, None, count) for value, count in [("Female", 3), ("male ", 1), (None, 1)]),
         *(("senior_citizen", value, None, count) for value, count in [("0", 3), ("1", 1), (None, 1)]),
@@ -66,7 +67,8 @@ def test_each_landed_file_is_appended_once_across_stops_and_reruns(spark, rough_
 
 def test_upserts_survive_a_stop_a_late_delivery_and_a_rerun(spark, rough_dir, tmp_path):
     subscribers, output = read_rows(rough_dir, "subscribers"), str(tmp_path / "output")
-    earlier_dir = write_extracts(tmp_path / "earlier", subscribers=[row for row in subscribers if row["delivery_no"] != 2])
+    on_time = [row for row in subscribers if row["delivery_no"] != 2]
+    earlier_dir = write_extracts(tmp_path / "earlier", subscribers=on_time)
     telecom.subscriber_staging_upsert(spark, earlier_dir, output)
     with stop_before_commit("2", "current_subscribers"), pytest.raises(Stop):
         telecom.subscriber_staging_upsert(spark, rough_dir, output)
@@ -83,7 +85,7 @@ def test_the_coefficients_zero_the_gradient_of_the_likelihood(spark, any_dir):
     usable = [
         {**row, "international_plan": row["international_plan"] == "yes"}
         for row in read_rows(any_dir, "call_usage")
-        if row["churn"] in NO_YES and row["international_plan"] in NO_YES and all(is_known(row[term]) for term in ODDS_TERMS)
+        if {row["churn"], row["international_plan"]} <= set(NO_YES) and all(is_known(row[term]) for term in ODDS_TERMS)
     ]
     report = {row.term: row for row in telecom.churn_logistic_coefficients(spark, any_dir).collect()}
     assert [row.row_count for row in report.values()] == [len(usable)] * 7
@@ -94,8 +96,9 @@ def test_the_coefficients_zero_the_gradient_of_the_likelihood(spark, any_dir):
 
 
 def test_both_models_score_every_held_out_line(spark, any_dir):
-    complete = [row for row in read_rows(any_dir, "call_usage") if row["churn"] in NO_YES and all(map(is_known, row.values()))]
-    held_out = sorted((row["account"], row["churn"] == "yes") for row in complete if brute_force.bucket(row["account"]) >= 70)
+    complete = [row for row in read_rows(any_dir, "call_usage") if all(map(is_known, row.values()))]
+    labelled = [(row["account"], row["churn"] == "yes") for row in complete if row["churn"] in NO_YES]
+    held_out = sorted((account, churned) for account, churned in labelled if brute_force.bucket(account) >= 70)
     scores = telecom.churn_classification(spark, any_dir).collect()
     for model in ("logistic", "forest"):
         rows = [row for row in scores if row.model == model]

@@ -36,7 +36,8 @@ def test_a_write_that_stops_before_its_marker_does_not_count(spark, tmp_path):
 def test_upsert_writes_only_the_changed_rows(spark, table, tmp_path):
     stored = StoredTable(spark, str(tmp_path), key=["key"])
     stored.upsert(table(TOTALS, [("a", 1.0, "old"), ("b", None, "old"), ("c", 3.0, "old"), (None, 4.0, "old")]), "1")
-    stored.upsert(table(TOTALS, [("a", None, None), ("b", None, "new"), (None, 1.0, "new"), ("d", 5.0, "new")]), "2", added_up(["total"]))
+    changes = table(TOTALS, [("a", None, None), ("b", None, "new"), (None, 1.0, "new"), ("d", 5.0, "new")])
+    stored.upsert(changes, "2", added_up(["total"]))
     expected = [("a", 1.0, None), ("b", None, "new"), ("c", 3.0, "old"), (None, 5.0, "new"), ("d", 5.0, "new")]
     assert_rows(stored.read(), expected)
     assert spark.read.parquet(f"{tmp_path}/table_version=2").count() == 4

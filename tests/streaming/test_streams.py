@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -51,15 +52,14 @@ def month_of(text: str | None) -> str | None:
 
 def test_the_streamed_profile_equals_the_batch_one(spark, rough_dir, inbox, output):
     deliver(inbox, rough_dir, "bank_transactions", 0, 1, 2)
-    run_with_a_stop(lambda: streaming.start_account_profile(spark, inbox, rough_dir, output, FILE_BY_FILE), "live_profile")
+    start = partial(streaming.start_account_profile, spark, inbox, rough_dir, output, FILE_BY_FILE)
+    run_with_a_stop(start, "live_profile")
     narrow = f"SELECT {', '.join(NARROW_COLUMNS)} FROM ({ACCOUNT_PROFILE_WIDE})"
     assert_matches_sql(streaming.read_account_profile(spark, output), narrow, rough_dir)
 
 
 def test_late_rows_revise_their_month_and_a_replayed_batch_counts_once(spark, rough_dir, inbox, output):
-    def start():
-        return streaming.start_monthly_activity(spark, inbox, rough_dir, output, FILE_BY_FILE)
-
+    start = partial(streaming.start_monthly_activity, spark, inbox, rough_dir, output, FILE_BY_FILE)
     deliver(inbox, rough_dir, "bank_transactions", 0, 1)
     with stop_after_commit("1"), pytest.raises(StreamingQueryException):
         start().awaitTermination()
@@ -81,15 +81,17 @@ def test_landed_usage_is_counted_once_on_top_of_the_loaded_rows(spark, rough_dir
     middle = "," * 20
     write_lines(tmp_path / "in box" / "usage 1.csv", "state,churn", f"QA{middle}yes", "  ", f"{middle}no")
     write_lines(tmp_path / "in box" / "usage 2.txt", "State,Churn", f'"QA"{middle}yes,surplus', "NEW")
-    run_with_a_stop(lambda: streaming.start_churn_by_state(spark, inbox, rough_dir, output, FILE_BY_FILE), "churn_by_state")
+    start = partial(streaming.start_churn_by_state, spark, inbox, rough_dir, output, FILE_BY_FILE)
+    run_with_a_stop(start, "churn_by_state")
     landed = Counter({("QA", "yes"): 2, (None, "no"): 1, ("NEW", None): 1})
     counts = landed + Counter((row["state"], row["churn"]) for row in read_rows(rough_dir, "call_usage"))
-    assert_rows(streaming.read_churn_by_state(spark, output), [(*cell, count, landed[cell]) for cell, count in counts.items()])
+    expected = [(*cell, count, landed[cell]) for cell, count in counts.items()]
+    assert_rows(streaming.read_churn_by_state(spark, output), expected)
 
 
 def test_a_stop_between_table_and_quarantine_loses_and_repeats_no_line(spark, rough_dir, inbox, output):
     deliver(inbox, rough_dir, "shoe_ledger", 0, 1, 2)
-    run_with_a_stop(lambda: streaming.start_ledger_cleaning(spark, inbox, output, FILE_BY_FILE), "rejected")
+    run_with_a_stop(partial(streaming.start_ledger_cleaning, spark, inbox, output, FILE_BY_FILE), "rejected")
     clean, rejected = (table.read() for table in cleaning_tables(spark, output))
     ledger = read_rows(rough_dir, "shoe_ledger")
     assert_matches_sql(clean, CLEAN_LINES, rough_dir)
