@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column, constant
+from tallyhouse.functions.columns import column, constant, quoted
 from tallyhouse.functions.recoding import index_in
 from tallyhouse.operators.lookup import look_up
 from tallyhouse.operators.profiling import frequencies, long_form, union_all
@@ -54,13 +54,14 @@ class CategoryIndex(ABC):
     def _find(self, rows: DataFrame, source: str, target: str) -> DataFrame:
         """Add the number of each row's category, or null."""
 
-    def encode(self, rows: DataFrame, columns: Sequence[str], suffix: str = "_index") -> DataFrame:
-        """Add ``<column><suffix>`` for each column. Null and unknown values get the column's size."""
+    def encode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``<column>_index`` for each column. Null and unknown values get the column's size."""
+        numbers = {}
         for source in columns:
-            target = source + suffix
-            number = F.coalesce(column(target).cast("bigint"), F.lit(self.sizes[source]))
-            rows = self._find(rows, source, target).withColumn(target, number)
-        return rows
+            target = f"{source}_index"
+            rows = self._find(rows, source, target)
+            numbers[target] = F.expr(f"coalesce({quoted(target)}, {self.sizes[source]}L)")
+        return rows.withColumns(numbers)
 
 
 class CategoryList(CategoryIndex):

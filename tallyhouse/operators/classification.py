@@ -109,6 +109,8 @@ class TrainingSet:
         Classes are numbered by falling frequency, unless ``labels`` fixes them and their order.
         """
         encoder = FeatureEncoder.fit(training, spec, also_index=[label])
+        if not encoder.layout.can_broadcast:
+            raise ValueError(f"{encoder.layout.width} slots are too many for a classifier; give the features a cap.")
         counts = encoder.categories.counts(label)
         labels = list(counts if labels is None else labels)
         row_count = sum(counts.get(name, 0) for name in labels)

@@ -23,6 +23,9 @@ from tallyhouse.sources.scratch import checkpoint, materialize
 # Wider vectors are handed to MLlib in sparse form.
 MAX_DENSE_WIDTH = 256
 
+# MLlib broadcasts a dense vector per centre or class. One of this many slots takes 2 MB.
+MAX_BROADCAST_WIDTH = 250_000
+
 # An iterative fit starts all its tasks anew on every pass, so they should be neither tiny nor huge.
 MIN_ROWS_PER_TASK = 15_000
 MAX_ROWS_PER_TASK = 1_000_000
@@ -67,6 +70,11 @@ class VectorLayout:
         """The length of the vector."""
         return sum(block.size for block in self.blocks) + len(self.numbers)
 
+    @property
+    def can_broadcast(self) -> bool:
+        """Whether a model with a weight for every slot is small enough for MLlib to send to every task."""
+        return self.width <= MAX_BROADCAST_WIDTH
+
     @property
     def columns(self) -> list[str]:
         """The encoded columns that the vector is made from, quoted."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import column, quoted
+
 BROADCAST_BYTES = 32 << 20
 _HASH_ENTRY_BYTES = 64
 
@@ -19,18 +21,16 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str, size: int
     the rest follow in a shuffle join. Rows that already have their value are scattered through that
     join, so only rare keys are ever brought together.
     """
-
-    def entries(ranks: str, value: str) -> DataFrame:
-        return table.where(ranks).selectExpr("key AS _key", f"value AS {value}")
-
     head_size = BROADCAST_BYTES // (entry_bytes + _HASH_ENTRY_BYTES)
-    found = rows.withColumn("_key", key).join(F.broadcast(entries(f"rank < {head_size}", "_head")), "_key", "left")
+    head = F.broadcast(table.where(f"rank < {head_size}").selectExpr("key AS _head_key", f"value AS {quoted(name)}"))
+    found = rows.join(head, key == F.col("_head_key"), "left").drop("_head_key")
     if size <= head_size:
-        return found.withColumnRenamed("_head", name).drop("_key")
+        return found
 
     # Unlike a random salt, the number of the input partition is the same when a task is retried.
     # The table's side is a hash because Spark would fold a constant out of the shuffle key.
-    salt = F.when(F.isnull("_head") & F.isnotnull("_key"), F.hash("_key")).otherwise(F.spark_partition_id())
-    tail = entries(f"rank >= {head_size}", "_tail").withColumn("_salt", F.hash("_key"))
-    joined = found.withColumn("_salt", salt).join(tail, ["_key", "_salt"], "left")
-    return joined.withColumn(name, F.coalesce("_head", "_tail")).drop("_key", "_salt", "_head", "_tail")
+    salt = F.when(column(name).isNull() & key.isNotNull(), F.hash(key)).otherwise(F.spark_partition_id())
+    tail = table.where(f"rank >= {head_size}").selectExpr("key AS _tail_key", "value AS _tail_value")
+    matches = (key == F.col("_tail_key")) & (F.col("_salt") == F.hash("_tail_key"))
+    joined = found.withColumn("_salt", salt).join(tail, matches, "left")
+    return joined.withColumn(name, F.coalesce(quoted(name), "_tail_value")).drop("_salt", "_tail_key", "_tail_value")

@@ -26,10 +26,7 @@ from tallyhouse.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-# A dense centre of this many slots takes 2 MB.
-MAX_BROADCAST_WIDTH = 250_000
-
-# A wider fit starts on this many categories per block. Each one left out is on under 0.01% of the rows
+# A wide fit starts on this many categories per block. Each one left out is on under 0.01% of the rows
 # and hardly moves a centre, so only the last iterations are worth the shuffles that it takes to see them.
 OUTLINE_CATEGORIES = 10_000
 MIN_FULL_ITERATIONS = 2
@@ -143,7 +140,7 @@ class PointSet:
         encoder = FeatureEncoder.fit(training, spec)
         row_count = training.count()
         layout = encoder.layout
-        for_mllib = layout if layout.width <= MAX_BROADCAST_WIDTH else layout.capped(OUTLINE_CATEGORIES)
+        for_mllib = layout if layout.can_broadcast else layout.capped(OUTLINE_CATEGORIES)
         points = arrange_for_fit(encoder.encode(training).select(*layout.columns), row_count)
         return cls(encoder, row_count, for_mllib.with_vector(points, reused=True))
 
@@ -153,7 +150,7 @@ class PointSet:
         if not self.row_count:
             log.warning("No training rows; no row will get a segment.")
             return _UnfittedSegmenter(self.encoder)
-        if layout.width <= MAX_BROADCAST_WIDTH:
+        if layout.can_broadcast:
             return _BroadcastSegmenter(self.encoder, settings.estimator().fit(self.points))
         outline = settings.estimator().setMaxIter(max(settings.iterations - MIN_FULL_ITERATIONS, 0)).fit(self.points)
         centres = WideCentres.of(outline.transform(self.points), layout)

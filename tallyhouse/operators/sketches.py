@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import constant, quoted
+from tallyhouse.functions.columns import column, constant, quoted
 from tallyhouse.functions.parsing import is_finite
 from tallyhouse.operators.profiling import aggregate_columns, union_all
 from tallyhouse.sources.tables import one_row_each
@@ -65,20 +65,46 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float, error
     )
 
 
+def _merged_at_once(values: DataFrame, groups: Sequence[str], shares: list[float], error: float) -> DataFrame:
+    """Per group, the ``value_count`` and the ``_marks``: its values at the given shares."""
+    marks = F.percentile_approx("_value", constant(shares, "array<double>"), math.ceil(10 / error))
+    return values.groupBy(*groups).agg(F.count("_value").alias("value_count"), marks.alias("_marks"))
+
+
+def _merged_in_two_steps(values: DataFrame, groups: Sequence[str], shares: list[float], error: float) -> DataFrame:
+    """The same for many input splits, whose summaries Spark would merge in one task per group.
+
+    Each merge group hands on evenly spaced marks, which stand for equal shares of its values. Their
+    spacing takes half of the error, and their number does not depend on the data.
+    """
+    steps = math.ceil(2 / error)
+    even_shares = [step / steps for step in range(1, steps + 1)]
+    weighted = (
+        _merged_at_once(values.withColumn("_group", _merge_group()), [*groups, "_group"], even_shares, error)
+        .withColumn("_value", F.explode("_marks"))
+        .groupBy(*groups, "_value")
+        .agg(F.sum("value_count").alias("_weight"))
+    )
+    whole = Window.partitionBy(*groups)
+    reach = F.sum("_weight").over(whole.orderBy("_value")) / F.sum("_weight").over(whole)
+    marks = F.array(*(F.min(F.when(F.col("_reach") >= share, F.col("_value"))) for share in shares))
+    value_count = F.expr(f"sum(_weight) div {steps} AS value_count")
+    return weighted.withColumn("_reach", reach).groupBy(*groups).agg(value_count, marks.alias("_marks"))
+
+
 def estimate_percentiles(
-    rows: DataFrame, value: str, percentiles: Sequence[int], by: Sequence[str] = (), accuracy: int = 10_000
+    rows: DataFrame, value: str, percentiles: Sequence[int], by: Sequence[str] = (), error: float = 0.001
 ) -> DataFrame:
     """One row per group and ``percentile``, with the exact ``value_count`` of its finite values.
 
-    The estimate is one of the group's values, within ``value_count / accuracy`` places of the true one.
+    The estimate is one of the group's values, within ``error * value_count`` places of the true one.
     """
     groups = [quoted(name) for name in by]
-    estimates = F.percentile_approx(quoted(value), [percentile / 100 for percentile in percentiles], accuracy)
+    values = rows.select(*groups, F.when(is_finite(value), column(value)).alias("_value"))
+    merged = _merged_in_two_steps if values.rdd.getNumPartitions() > MERGE_GROUPS else _merged_at_once
     percentile = F.get(constant(list(percentiles), "array<int>"), "_place")
     return (
-        rows.where(is_finite(value))
-        .groupBy(*groups)
-        .agg(F.count("*").alias("value_count"), estimates.alias("_estimates"))
-        .select(*groups, "value_count", F.posexplode("_estimates").alias("_place", value))
+        merged(values, groups, [percent / 100 for percent in percentiles], error)
+        .select(*groups, "value_count", F.posexplode("_marks").alias("_place", value))
         .select(*groups, percentile.alias("percentile"), "value_count", quoted(value))
     )

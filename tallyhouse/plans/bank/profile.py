@@ -70,7 +70,23 @@ def with_district(rows: DataFrame, bank: Bank) -> DataFrame:
     return rows.join(bank["districts"].selectExpr("a1 AS district_id", "a3 AS region", *figures), "district_id", "left")
 
 
-def build_profile(bank: Bank, transactions: DataFrame | None = None) -> DataFrame:
+def account_attributes(bank: Bank) -> DataFrame:
+    """All of the profile that does not come from transactions: one row per account and reliability label.
+
+    ``pairings`` is the number of the account's loans with that label, and 1 if it has no loan.
+    """
+    labelled = bank["accounts"].join(loans_per_label(bank), "account_id", "left")
+    return with_district(labelled, bank).select(
+        "account_id",
+        F.coalesce("loan_count", F.lit(1)).alias("pairings"),
+        F.coalesce("reliability", F.lit(NEVER_BORROWED)).alias("reliability"),
+        recode("frequency", USAGE_LABELS).alias("usage"),
+        "region",
+        *DISTRICT_FIGURES,
+    )
+
+
+def profile_of(transactions: DataFrame, attributes: DataFrame) -> DataFrame:
     """One row per known account with transactions and per reliability label, with the ``WIDE_COLUMNS``.
 
     The figures are those of pairing every transaction with every loan of its account, so two loans
@@ -78,20 +94,13 @@ def build_profile(bank: Bank, transactions: DataFrame | None = None) -> DataFram
     transactions and loans are each rolled up first and their counts multiplied, which keeps the
     largest table, and its busiest account, out of every join.
     """
-    loans = F.coalesce("loan_count", F.lit(1))
-    profile = (
-        account_activity(bank["transactions"] if transactions is None else transactions)
-        .join(bank["accounts"].select("account_id", "district_id", "frequency"), "account_id")
-        .join(loans_per_label(bank), "account_id", "left")
-        .withColumns(
-            {
-                **{figure: F.col(figure) * loans for figure in ACTIVITY},
-                "reliability": F.coalesce("reliability", F.lit(NEVER_BORROWED)),
-                "usage": recode("frequency", USAGE_LABELS),
-            }
-        )
-    )
-    return with_district(profile, bank).select(*WIDE_COLUMNS)
+    paired = {figure: F.col(figure) * F.col("pairings") for figure in ACTIVITY}
+    return account_activity(transactions).join(attributes, "account_id").withColumns(paired).select(*WIDE_COLUMNS)
+
+
+def build_profile(bank: Bank) -> DataFrame:
+    """The profile of all the bank's transactions."""
+    return profile_of(bank["transactions"], account_attributes(bank))
 
 
 def typed_profile(profile: DataFrame) -> DataFrame:

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.bank.extracts import Bank
-from tallyhouse.plans.bank.profile import ACTIVITY, PROFILE_KEY, build_profile
+from tallyhouse.plans.bank.profile import ACTIVITY, PROFILE_KEY, account_attributes, profile_of
 from tallyhouse.sources.scratch import output_path
 from tallyhouse.sources.stored import StoredTable, added_up
 
 
-def merge_transactions(profile: StoredTable, bank: Bank, transactions: DataFrame, merge_no: int) -> None:
+def merge_transactions(profile: StoredTable, transactions: DataFrame, attributes: DataFrame, merge_no: int) -> None:
     """Add transactions to the stored profile, unless the merge of this number is already in it.
 
     Each row keeps the ``merge_no`` that last changed it and its ``previous_count`` before that.
     Transactions count under the loans that their account has at the time of the merge.
     """
-    changes = build_profile(bank, transactions).selectExpr("*", "0L AS previous_count", f"{merge_no}L AS merge_no")
+    changes = profile_of(transactions, attributes).selectExpr("*", "0L AS previous_count", f"{merge_no}L AS merge_no")
     profile.upsert(changes, str(merge_no), {**added_up(ACTIVITY), "previous_count": F.col("old.transaction_count")})
 
 
@@ -29,7 +29,7 @@ def merge_deliveries(profile: StoredTable, bank: Bank, through: int) -> None:
         if merged_through >= through:
             return
         fresh = fresh.where(F.col("delivery_no") > merged_through)
-    merge_transactions(profile, bank, fresh, through)
+    merge_transactions(profile, fresh, account_attributes(bank), through)
 
 
 def account_profile_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from tallyhouse.plans.telecom.churn import (
     churn_measure_auc,
     churn_roc_curve,
 )
-from tallyhouse.plans.telecom.extracts import load_usage_files, subscriber_file_inference
+from tallyhouse.plans.telecom.extracts import load_subscriber_files, load_usage_files, subscriber_file_inference
 from tallyhouse.plans.telecom.profile import (
     churn_share_by_state,
     monthly_charge_histogram,
@@ -27,6 +27,7 @@ __all__ = [
     "churn_measure_auc",
     "churn_roc_curve",
     "churn_share_by_state",
+    "load_subscriber_files",
     "load_usage_files",
     "monthly_charge_histogram",
     "run_churn_profile",

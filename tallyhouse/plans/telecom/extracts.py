@@ -10,7 +10,7 @@ from tallyhouse.operators.cleaning import cast_columns, rename_columns
 from tallyhouse.operators.inference import infer_types
 from tallyhouse.operators.profiling import describe_columns
 from tallyhouse.sources.catalog import register_delimited
-from tallyhouse.sources.delimited import COMMA, Dialect, read_declared
+from tallyhouse.sources.delimited import COMMA, Dialect, read_declared, read_inferred
 from tallyhouse.sources.landing import first_header, parse_records
 from tallyhouse.sources.tables import SCHEMAS, read_table, small_table
 
@@ -34,6 +34,11 @@ def register_usage(spark: SparkSession, path: str, dialect: Dialect = COMMA) ->
     return register_delimited(spark, "call_usage", path, dialect, USAGE_SCHEMA)
 
 
+def load_subscriber_files(spark: SparkSession, path: str, dialect: Dialect = COMMA) -> DataFrame:
+    """Read subscriber files with the types that all their values allow; one bad value keeps a column text."""
+    return rename_columns(read_inferred(spark, path, dialect), SUBSCRIBER_HEADERS)
+
+
 def load_usage_files(spark: SparkSession, path: str, dialect: Dialect = COMMA) -> DataFrame:
     """Read usage files with the declared 21 columns. They bind by position, because the headers vary."""
     return read_declared(spark, path, USAGE_SCHEMA, dialect)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -56,6 +57,7 @@ class StoredTable:
         self._key = [quoted(name) for name in key]
         self._compact_after = compact_after
         self._versions = [_Version.from_marker(name) for name in list_names(spark, f"{path}/_versions")]
+        self._free_numbers = count(max(self._begun(), default=0) + 1)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -149,7 +151,7 @@ class StoredTable:
         return reader.parquet(*(self._folder(version.number) for version in live)).select(*map(quoted, schema.names))
 
     def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
-        version = _Version(max(self._begun(), default=0) + 1, kind, label)
+        version = _Version(next(self._free_numbers), kind, label)
         rows.write.partitionBy(*partition_by).parquet(self._folder(version.number))
         write_note(self.spark, f"{self.path}/_versions/{version.marker}", rows.schema.json())
         self._versions.append(version)

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.parsing import to_month, to_number
 from tallyhouse.plans.bank.extracts import Bank
-from tallyhouse.plans.bank.profile import ACTIVITY, NARROW_COLUMNS, PROFILE_KEY, with_district
+from tallyhouse.plans.bank.profile import ACTIVITY, NARROW_COLUMNS, PROFILE_KEY, account_attributes, with_district
 from tallyhouse.plans.bank.refresh import merge_transactions
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable, added_up
 from tallyhouse.streaming.runner import Pace, start, watch
 
@@ -27,12 +28,13 @@ def start_account_profile(
 ) -> StreamingQuery:
     """Upsert the accounts that each batch of transactions changes into a stored profile.
 
-    Accounts, loans and districts are read from ``data_dir`` and taken to stand still.
+    Accounts, loans and districts are read from ``data_dir`` and joined once, when the stream starts.
     """
-    bank, profile = Bank.from_parquet(spark, data_dir), _profile_table(spark, output_dir)
+    attributes = materialize(account_attributes(Bank.from_parquet(spark, data_dir)))
+    profile = _profile_table(spark, output_dir)
 
     def merge(transactions: DataFrame, batch_no: int) -> None:
-        merge_transactions(profile, bank, transactions, batch_no)
+        merge_transactions(profile, transactions, attributes, batch_no)
 
     return start(watch(spark, inbox, "bank_transactions", pace).writeStream.foreachBatch(merge), profile.path, pace)
 
@@ -42,7 +44,7 @@ def read_account_profile(spark: SparkSession, output_dir: str) -> DataFrame:
     return _profile_table(spark, output_dir).read().select(*NARROW_COLUMNS)
 
 
-def monthly_activity(bank: Bank, transactions: DataFrame) -> DataFrame:
+def monthly_activity(transactions: DataFrame, account_regions: DataFrame) -> DataFrame:
     """Transactions of known accounts by the month in which they were booked and by region; either may be null.
 
     They are rolled up by account and month before the join, so a busy account is no hot key in it.
@@ -53,7 +55,7 @@ def monthly_activity(bank: Bank, transactions: DataFrame) -> DataFrame:
         F.max("delivery_no").alias("last_delivery"),
     )
     return (
-        with_district(per_account.join(bank["accounts"], "account_id"), bank)
+        per_account.join(account_regions, "account_id")
         .groupBy("booked_month", "region")
         .agg(*(F.sum(figure).alias(figure) for figure in ACTIVITY), F.max("last_delivery").alias("last_delivery"))
     )
@@ -64,10 +66,11 @@ def start_monthly_activity(
 ) -> StreamingQuery:
     """Keep monthly counts and totals per region current. A late row revises the month that it was booked in."""
     bank, months = Bank.from_parquet(spark, data_dir), _months_table(spark, output_dir)
+    account_regions = materialize(with_district(bank["accounts"], bank).select("account_id", "region"))
     revision = {**added_up(ACTIVITY), "last_delivery": F.greatest("old.last_delivery", "new.last_delivery")}
 
     def merge(transactions: DataFrame, batch_no: int) -> None:
-        months.upsert(monthly_activity(bank, transactions), str(batch_no), revision)
+        months.upsert(monthly_activity(transactions, account_regions), str(batch_no), revision)
 
     return start(watch(spark, inbox, "bank_transactions", pace).writeStream.foreachBatch(merge), months.path, pace)
 

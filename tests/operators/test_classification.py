@@ -1,10 +1,12 @@
 import math
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import features
 from tallyhouse.operators.classification import ESTIMATORS, Classifier, TrainingSet, random_forest
 from tallyhouse.operators.explanation import held_out_reliance, impurity_importance, logistic_coefficients
 from tallyhouse.operators.features import FeatureSpec
@@ -55,6 +57,15 @@ def test_without_training_rows_nothing_is_predicted_and_no_row_is_lost(table):
     assert_rows(classifier.score(table(CASES, separable(3, 1))).select("predicted", "probabilities"), [(None, [])])
 
 
+def test_features_too_wide_to_broadcast_need_a_cap(table, monkeypatch):
+    monkeypatch.setattr(features, "MAX_BROADCAST_WIDTH", 4)
+    rows = table(CASES, separable(1, 40))
+    with pytest.raises(ValueError, match="cap"):
+        TrainingSet.prepare(rows, SPEC, "outcome")
+    capped = TrainingSet.prepare(rows, replace(SPEC, cap=2), "outcome")
+    assert (capped.encoder.layout.width, len(capped.labels)) == (4, 3)
+
+
 def test_two_classes_can_be_scored_after_the_session_has_observed_a_metric(spark, table):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     rows = table(CASES, separable(1, 40)).repartition(2)

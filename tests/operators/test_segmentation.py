@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import lookup, segmentation
+from tallyhouse.operators import features, lookup, segmentation
 from tallyhouse.operators.centres import assign_nearest, refine_centres
 from tallyhouse.operators.features import FeatureEncoder, FeatureSpec
 from tallyhouse.operators.segmentation import KMeansSettings, PointSet, fit_centres
@@ -37,7 +37,7 @@ def frame(table, lines):
 @pytest.fixture(params=["broadcast", "joined"])
 def either_way(request, monkeypatch):
     if request.param == "joined":
-        monkeypatch.setattr(segmentation, "MAX_BROADCAST_WIDTH", 2)
+        monkeypatch.setattr(features, "MAX_BROADCAST_WIDTH", 2)
         monkeypatch.setattr(segmentation, "OUTLINE_CATEGORIES", 2)
 
 

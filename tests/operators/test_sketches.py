@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from tallyhouse.operators import sketches
 from tallyhouse.operators.sketches import estimate_cardinality, estimate_percentiles, frequent_values
 from tests.comparing import assert_rows
 
@@ -34,7 +35,9 @@ def test_frequent_values_keep_their_bounds(table, long_tail, partitions):
     assert all(abs(row.count_estimate - counts[row.category]) <= 100 and row.row_count == 100_000 for row in found)
 
 
-def test_percentiles_are_values_near_the_true_rank(table):
+@pytest.mark.parametrize("merge_groups", [sketches.MERGE_GROUPS, 3])
+def test_percentiles_are_values_near_the_true_rank(table, monkeypatch, merge_groups):
+    monkeypatch.setattr(sketches, "MERGE_GROUPS", merge_groups)
     dice = random.Random(8)
     groups = {"long": [dice.lognormvariate(3, 2) for _ in range(60_000)], None: [7.0] * 50 + [1.0], "one": [2.5]}
     unusable = [("long", math.nan), ("long", math.inf), ("none", None)]

@@ -45,6 +45,11 @@ def test_the_churn_profile_worked_by_hand(spark, subscriber_file, tmp_path):
         assert_rows(telecom.run_churn_profile(spark, subscriber_file, usage_file, str(tmp_path / "output")), expected)
 
 
+def test_subscriber_files_load_with_inferred_types(spark, subscriber_file):
+    types = dict(telecom.load_subscriber_files(spark, subscriber_file).dtypes)
+    assert types == {"customer_id": "string", "gender": "string", "senior_citizen": "int", "monthly_charges": "string"}
+
+
 def test_usage_files_bind_by_position(spark, tmp_path):
     write_lines(tmp_path / "usage 1.csv", "churn,state", ' QA,T1,020,,no,"",?, 2 ,16777217' + ",1" * 11 + ",yes")
     expected = (" QA", "T1", "020", None, "no", None, None, 2.0, 16777216.0, *[1.0] * 11, "yes")
@@ -105,3 +110,12 @@ def test_both_models_score_every_held_out_line(spark, any_dir):
         assert sorted((row.account, row.churned) for row in rows) == held_out
         auc = brute_force.auc([row.churned for row in rows], [row.probability for row in rows])
         assert all(0 <= row.probability <= 1 and row.auc == pytest.approx(auc) and row.auc >= 0.7 for row in rows)
+
+
+def test_infinite_measures_cost_no_held_out_line(spark, rough_dir, tmp_path):
+    usage = [row for row in read_rows(rough_dir, "call_usage") if all(map(is_known, row.values()))]
+    for row in usage[::10]:
+        row["total_eve_minutes"], row["total_day_calls"] = math.inf, -math.inf
+    held_out = [row for row in usage if row["churn"] in NO_YES and brute_force.bucket(row["account"]) >= 70]
+    scores = telecom.churn_classification(spark, write_extracts(tmp_path, call_usage=usage)).collect()
+    assert len(scores) == 2 * len(held_out) and all(0 <= row.probability <= 1 for row in scores)
