@@ -23,8 +23,8 @@ from tallyhouse.sources.scratch import checkpoint, materialize
 # Wider vectors are handed to MLlib in sparse form.
 MAX_DENSE_WIDTH = 256
 
-# MLlib broadcasts a dense vector per centre or class. One of this many slots takes 2 MB.
-MAX_BROADCAST_WIDTH = 250_000
+# MLlib broadcasts a dense vector per centre or class. One of this many slots takes 4 MB.
+MAX_BROADCAST_WIDTH = 500_000
 
 # An iterative fit starts all its tasks anew on every pass, so they should be neither tiny nor huge.
 MIN_ROWS_PER_TASK = 15_000

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, quoted
 from tallyhouse.operators.ranking import with_running_counts
+from tallyhouse.sources.scratch import checkpoint
 
 
 def _outcomes_per_score(rows: DataFrame, positive: str | Column, score: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -56,8 +57,9 @@ def area_under_roc(rows: DataFrame, positive: str | Column, score: str, by: Sequ
 
 
 def with_auc(rows: DataFrame, positive: str | Column, score: str) -> DataFrame:
-    """Put the ``auc`` of all these rows on each of them."""
-    return rows.withColumn("auc", F.lit(area_under_roc(rows, positive, score).first().auc).cast("double"))
+    """Put the ``auc`` of all these rows on each of them. They are stored first, so a model scores them only once."""
+    scored = checkpoint(rows)
+    return scored.withColumn("auc", F.lit(area_under_roc(scored, positive, score).first().auc).cast("double"))
 
 
 def roc_curve(rows: DataFrame, positive: str | Column, score: str, steps: int) -> DataFrame:

@@ -41,8 +41,8 @@ class KMeansSettings:
     iterations: int = 20
 
     def estimator(self) -> KMeans:
-        """The MLlib estimator, which names its output ``segment``."""
-        return KMeans(k=self.k, seed=self.seed, maxIter=self.iterations, predictionCol="segment")
+        """The MLlib estimator. Its block solver is avoided, as that fails on fewer than ``k`` different points."""
+        return KMeans(k=self.k, seed=self.seed, maxIter=self.iterations, solver="row", predictionCol="segment")
 
 
 FIVE_SEGMENTS = KMeansSettings()

@@ -8,7 +8,7 @@ categories' shares to work out its distances, and gets them by a join.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, constant, quoted
-from tallyhouse.functions.vectors import squared_distance
 from tallyhouse.operators.centres import pick_nearest
 from tallyhouse.operators.features import VectorLayout
 from tallyhouse.operators.lookup import look_up
@@ -94,9 +93,7 @@ class WideCentres:
         """The mean silhouette of the rows that these are the means of; None with fewer than two segments."""
         if len(self.centres) < 2:
             return None
-        centres = [self.centres.get(segment) for segment in self._segments()]
-        spreads = constant([centre and centre.spread for centre in centres], "array<double>")
-        size = F.get(constant([centre and centre.row_count for centre in centres], "array<bigint>"), "segment")
+        spreads, size = self._as_array()["spread"], F.get(self._as_array(), "segment")["row_count"]
         own = F.try_divide(F.get("_to_members", "segment") * size, size - 1)
         other = F.array_min(F.filter("_to_members", lambda _, segment: segment != F.col("segment")))
         return (
@@ -109,6 +106,12 @@ class WideCentres:
     def _segments(self) -> range:
         return range(max(self.centres) + 1)
 
+    def _as_array(self) -> Column:
+        """The centres by segment number; null for a segment without rows."""
+        fields = {segment: centre._asdict() for segment, centre in self.centres.items()}
+        record = "struct<row_count bigint, numbers array<double>, squared_shares double, spread double>"
+        return constant([fields.get(segment) for segment in self._segments()], f"array<{record}>")
+
     def _with_distances(self, rows: DataFrame) -> DataFrame:
         members = F.array(*(F.expr(f"sum(if(segment = {segment}, members, 0))") for segment in self._segments()))
         found = []
@@ -122,15 +125,19 @@ class WideCentres:
             found.append(f"_members_{block}")
             known_index = F.when(column(name) < size, column(name))
             rows = look_up(rows, known_index, table, found[-1], size, 8 * len(self._segments()))
-        distances = F.array(*(self._distance(segment, found) for segment in self._segments()))
-        return rows.withColumn("_distances", distances).drop(*found)
-
-    def _distance(self, segment: int, members: Sequence[str]) -> Column:
-        """Over the one-hot slots, |x - c|^2 is the row's ones, plus |c|^2, less twice its categories' shares."""
-        centre = self.centres.get(segment)
-        if centre is None:
-            return F.lit(None)
-        ones = " + ".join(["0", *(f"int({quoted(name)} < {size})" for name, size in self.layout.blocks)])
-        alike = " + ".join(["0", *(f"coalesce({name}[{segment}], 0)" for name in members)])
-        over_blocks = F.expr(f"greatest(0, {ones} + {centre.squared_shares!r}D - 2 * ({alike}) / {centre.row_count})")
-        return squared_distance(self.layout.numbers, centre.numbers) + over_blocks
+        return rows.withColumn("_distances", F.transform(self._as_array(), self._distance(found))).drop(*found)
+
+    def _distance(self, members: Sequence[str]) -> Callable[[Column, Column], Column]:
+        """Over the one-hot slots, |x - c|^2 is the row's ones, plus |c|^2, less twice its categories' shares.
+
+        It is mapped over the centres because, unrolled, it grows into a method too long for the JVM to compile.
+        """
+        ones = sum((column(name) < size).cast("int") for name, size in self.layout.blocks)
+
+        def distance(centre: Column, segment: Column) -> Column:
+            alike = sum(F.coalesce(F.get(name, segment), F.lit(0)) for name in members)
+            over_blocks = F.abs(ones + centre["squared_shares"] - 2 * alike / centre["row_count"])
+            gaps = (column(name) - centre["numbers"][place] for place, name in enumerate(self.layout.numbers))
+            return over_blocks + sum(gap**2 for gap in gaps)
+
+        return distance

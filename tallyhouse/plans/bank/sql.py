@@ -46,7 +46,8 @@ _MODEL_INPUT = f"""{_PROFILE}, typed AS (
 
 
 def _categories(name: str, rows: str) -> str:
-    return f"(SELECT list({name} ORDER BY n DESC, {name}) FROM (SELECT {name}, count(*) AS n FROM {rows} GROUP BY 1))"
+    counts = f"SELECT {name}, count(*) AS n FROM {rows} GROUP BY {name}"
+    return f"(SELECT coalesce(list({name} ORDER BY n DESC, {name}), []) FROM ({counts}))"
 
 
 def _link(source: str, key: str, target: str, target_key: str) -> str:

@@ -16,7 +16,6 @@ from tallyhouse.operators.metrics import area_under_roc, roc_curve, with_auc
 from tallyhouse.operators.profiling import long_form, union_all
 from tallyhouse.operators.splitting import sides, split_by_key
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import USAGE_MEASURES, one_row_each, read_table
 
 NO_YES = ("no", "yes")
@@ -79,6 +78,6 @@ def churn_classification(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = prepared.fit(ESTIMATORS[model]()).score(test.withColumns(clamped))
         probability = F.get("probabilities", NO_YES.index("yes")).alias("probability")
         scores = scored.select(F.lit(model).alias("model"), "account", _churned().alias("churned"), probability)
-        return with_auc(checkpoint(scores), "churned", "probability")
+        return with_auc(scores, "churned", "probability")
 
     return union_all(run_concurrently(spark, held_out_scores, ESTIMATORS))

@@ -61,6 +61,13 @@ def test_identical_points_make_one_segment_without_a_silhouette(table, either_wa
     assert_rows(rated, [(number, 0, None) for number in range(4)])
 
 
+def test_fewer_points_than_segments_give_a_centre_each(table):
+    names = [f"x{axis}" for axis in range(30)]
+    points = [[1.0] * 30, [2.0] * 30]
+    rows = table(", ".join(f"{name} double" for name in names), points * 3)
+    assert sorted(fit_centres(rows, names)) == points
+
+
 def test_without_training_rows_no_row_gets_a_segment(table):
     nothing, row = table(LINES, []), table(LINES, [(1, "r", "a", 1.0)])
     assert_rows(PointSet.prepare(nothing, SPEC).fit().assign_and_rate(row, ["id"]), [(1, None, None)])
