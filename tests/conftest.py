@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.tables import small_table
 from tests.extracts import rough_extracts, write_extracts
+from tests.running import AS_IF_LARGE, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -57,19 +59,11 @@ def table(spark):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan small tables like large ones: no automatic broadcasts, and shuffles that stay in many partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    """Plan small tables like large ones."""
+    configure(AS_IF_LARGE)

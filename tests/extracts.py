@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallyhouse.sources.tables import SCHEMAS, USAGE_MEASURES, file_fields, table_path
+from tests.brute_force import bucket
 
 Rows = Sequence[Mapping[str, object]]
 
@@ -221,3 +222,36 @@ def rough_extracts(seed: int = 11) -> dict[str, Rows]:
         landed += _landed(dice, feed, extract, tables[extract], ",")
     dice.shuffle(landed)
     return {**tables, "landing_lines": landed}
+
+
+def learnable_bank(seed: int = 3) -> dict[str, Rows]:
+    """Bank extracts in which busy accounts borrow and unemployment spoils loans, with odd rows among them.
+
+    Status B and the last district's region occur among held-out accounts only.
+    """
+    dice = _Dice(seed)
+    figures = [{f"a{place}": dice.uniform(1, 9) for place in range(4, 17)} for _ in range(13)]
+    figures[0]["a4"] = 1e5
+    regions = ["north", "", " "] * 4 + ["held out"]
+    districts = [
+        {"a1": str(number), "a3": regions[number], **{name: f"{value:.2f}" for name, value in district.items()}}
+        for number, district in enumerate(figures)
+    ]
+    accounts, loans, transactions = [{"account_id": "41", "frequency": "INTERNAL"}], [], []
+    for number in range(100, 1500):
+        account, held_out, activity = str(number), bucket(number) >= 70, dice.randint(1, 12)
+        district = 12 if held_out and number % 50 == 0 else dice.skewed(0, dice.randrange(12))
+        frequency = dice.text("POPLATEK MESICNE", "POPLATEK TYDNE")
+        accounts.append({"account_id": account, "district_id": str(district), "frequency": frequency})
+        transactions += [{"account_id": account, "amount": dice.number(dice.uniform(5, 99))} for _ in range(activity)]
+        for _ in range((dice.gauss(activity, 2) > 7) * dice.mostly(1, [2])):
+            spoilt = dice.gauss(figures[district]["a13"], 2) > 5
+            status = dice.choice("DDB" if held_out else "D") if spoilt else dice.text("A", "C", "C")
+            loans.append({"loan_id": len(loans), "account_id": account, "status": status})
+    transactions += [{"account_id": "41", "amount": "1"}] * (len(transactions) // 2)
+    return {
+        "bank_districts": districts,
+        "bank_accounts": accounts,
+        "bank_loans": loans,
+        "bank_transactions": [{**row, "trans_id": number, "delivery_no": 1} for number, row in enumerate(transactions)],
+    }

@@ -11,11 +11,31 @@ from tallyhouse.plans.bank.features import ACCOUNT_FEATURES
 from tallyhouse.plans.bank.profile import MEASURES, NEVER_BORROWED
 from tallyhouse.plans.bank.segments import SEGMENT_MEANS
 from tests import brute_force
-from tests.comparing import assert_rows, sql_rows
+from tests.comparing import sql_rows
+from tests.extracts import learnable_bank, write_extracts
+from tests.running import run_each
 
 MODELS = ("logistic", "forest")
 RISKY = ("Inconfiable", "Dudoso")
 
+# Every model report, with its number of rows on empty extracts.
+ROWS_WITHOUT_DATA = {
+    bank.reliability_cross_validation: 10,
+    bank.reliability_classification: 0,
+    bank.borrower_reliability_classification: 0,
+    bank.reliability_logistic_scores: 0,
+    bank.reliability_forest_scores: 0,
+    bank.reliability_confusion_counts: 0,
+    bank.reliability_class_metrics: 0,
+    bank.reliability_feature_importance: 11,
+    bank.borrower_risk_scores: 0,
+    bank.non_borrower_risk_scoring: 0,
+    bank.non_borrower_segmentation: 0,
+    bank.non_borrower_segment_profiles: 5,
+    bank.non_borrower_standardized_segments: 0,
+    bank.segment_count_sweep: 7,
+}
+
 
 class Accounts(NamedTuple):
     """Model input worked out without Spark, in key order."""
@@ -55,41 +75,80 @@ def risk_by_maximum_likelihood(training: Accounts, queried: Accounts):
 
 
 @pytest.fixture(scope="module")
-def accounts(sample_dir):
-    return Accounts.read(sample_dir)
+def built_dir(tmp_path_factory):
+    return write_extracts(tmp_path_factory.mktemp("learnable"), **learnable_bank())
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "built_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
-def predictions(spark, sample_dir):
-    return sorted(bank.reliability_classification(spark, sample_dir).collect())
+def accounts(data_dir):
+    return Accounts.read(data_dir)
+
+
+@pytest.fixture(scope="module")
+def rows_of(spark, data_dir):
+    """The sorted rows of a model report."""
+    results = run_each(lambda report: sorted(report(spark, data_dir).collect()), ROWS_WITHOUT_DATA)
+    return lambda report: results[report].result()
 
 
 def check_predictions(predictions, accounts: Accounts) -> None:
     training, test = accounts.sides()
+    labels = training.labels()
+    rated = test.where(lambda row: row["reliability"] in labels)
     for model in MODELS:
         rows = [row for row in predictions if row.model == model]
-        assert [(row.account_id, row.reliability) for row in rows] == test.keys()
-        assert [row.label_index for row in rows] == list(map(training.labels().index, test.values("reliability")))
+        assert [(row.account_id, row.reliability) for row in rows] == rated.keys()
+        assert [row.label_index for row in rows] == list(map(labels.index, rated.values("reliability")))
         auc = brute_force.auc([row.label_index > 0 for row in rows], [row.predicted_index for row in rows])
         assert [row.auc for row in rows] == pytest.approx([auc] * len(rows))
 
 
-def test_both_models_rate_every_held_out_account(predictions, accounts):
+def check_forest_scores(rows, accounts: Accounts) -> None:
+    training, test = accounts.sides()
+    assert [(row.account_id, row.reliability) for row in rows] == test.keys()
+    labels, by_leaves = training.labels(), {}
+    for row in rows:
+        assert len(row.leaves) == 10 and set(row.leaves) <= set(range(64))
+        assert sum(row.probabilities) == pytest.approx(1)
+        assert row.predicted == labels[np.argmax(row.probabilities)]
+        assert by_leaves.setdefault(tuple(row.leaves), row.probabilities) == row.probabilities
+
+
+def check_segments(rows, accounts: Accounts) -> None:
+    training, test = accounts.cohort(borrowers=False).sides()
+    assert [row.account_id for row in rows] == test.values("account_id")
+    silhouette = brute_force.silhouette(test.design(training), [row.segment for row in rows])
+    assert silhouette >= 0.35 and [row.silhouette for row in rows] == pytest.approx([silhouette] * len(rows))
+
+
+def mean_error(actual, expected, queried: Accounts, training: Accounts) -> float:
+    """Rows of an unseen region are left out: training does not determine their maximum-likelihood probability."""
+    determined = np.isin(queried.values("region"), training.values("region"))
+    return np.abs(actual - expected)[determined].mean()
+
+
+def test_both_models_rate_every_held_out_account_with_a_known_label(rows_of, accounts):
+    predictions = rows_of(bank.reliability_classification)
     check_predictions(predictions, accounts)
     assert min(row.auc for row in predictions) >= 0.6
 
 
-def test_borrowers_alone_can_be_classified_from_rough_extracts(spark, rough_dir):
-    predictions = sorted(bank.borrower_reliability_classification(spark, rough_dir).collect())
-    check_predictions(predictions, Accounts.read(rough_dir).cohort(borrowers=True))
+def test_borrowers_can_be_classified_alone(rows_of, accounts):
+    check_predictions(rows_of(bank.borrower_reliability_classification), accounts.cohort(borrowers=True))
 
 
-def test_confusion_counts_and_class_metrics_follow_from_the_predictions(spark, sample_dir, predictions, accounts):
+def test_confusion_counts_and_class_metrics_follow_from_the_predictions(rows_of, accounts):
     training, test = accounts.sides()
     labels, actual = training.labels(), Counter(test.values("reliability"))
+    predictions = rows_of(bank.reliability_classification)
     cells = Counter((row.model, row.reliability, labels[row.predicted_index]) for row in predictions)
-    counts = [(model, a, b, cells[model, a, b], actual[a]) for model in MODELS for a in labels for b in labels]
-    assert_rows(bank.reliability_confusion_counts(spark, sample_dir), counts)
+    counts = [(model, a, b, cells[model, a, b], actual[a]) for model, a, b in product(MODELS, labels, labels)]
+    assert rows_of(bank.reliability_confusion_counts) == sorted(counts)
 
     metrics = []
     for model, label in product(MODELS, labels):
@@ -97,33 +156,25 @@ def test_confusion_counts_and_class_metrics_follow_from_the_predictions(spark, s
         given = sum(cells[model, other, label] for other in labels)
         precision = hits / given if given else None
         metrics.append((model, label, have, given, precision, hits / have, 2 * hits / (have + given)))
-    assert_rows(bank.reliability_class_metrics(spark, sample_dir), metrics)
+    assert rows_of(bank.reliability_class_metrics) == sorted(metrics)
 
 
-def test_logistic_probabilities_are_those_of_maximum_likelihood(spark, sample_dir, accounts):
+def test_logistic_probabilities_are_those_of_maximum_likelihood(rows_of, accounts):
     training, test = accounts.sides()
-    rows = sorted(bank.reliability_logistic_scores(spark, sample_dir).collect())
-    classes = list(map(training.labels().index, training.values("reliability")))
+    rows, labels = rows_of(bank.reliability_logistic_scores), training.labels()
+    classes = list(map(labels.index, training.values("reliability")))
     expected = brute_force.maximum_likelihood_probabilities(training.design(training), classes, test.design(training))
-    assert np.abs([row.probabilities for row in rows] - expected).mean() < 0.002
-    assert [row.predicted for row in rows] == [training.labels()[np.argmax(row.probabilities)] for row in rows]
+    assert mean_error([row.probabilities for row in rows], expected, test, training) < 0.002
+    assert [row.predicted for row in rows] == [labels[np.argmax(row.probabilities)] for row in rows]
 
 
-def test_the_forest_reaches_one_leaf_per_tree(spark, rough_dir):
-    training, test = Accounts.read(rough_dir).sides()
-    rows = sorted(bank.reliability_forest_scores(spark, rough_dir).collect())
-    assert [(row.account_id, row.reliability) for row in rows] == test.keys()
-    by_leaves = {}
-    for row in rows:
-        assert len(row.leaves) == 10 and set(row.leaves) <= set(range(64))
-        assert sum(row.probabilities) == pytest.approx(1)
-        assert row.predicted == training.labels()[np.argmax(row.probabilities)]
-        assert by_leaves.setdefault(tuple(row.leaves), row.probabilities) == row.probabilities
+def test_the_forest_reaches_one_leaf_per_tree(rows_of, accounts):
+    check_forest_scores(rows_of(bank.reliability_forest_scores), accounts)
 
 
-def test_cross_validation_beats_the_baseline_over_the_folds(spark, sample_dir, accounts):
-    report = bank.reliability_cross_validation(spark, sample_dir).collect()
-    assert sorted(row[:2] for row in report) == sorted((model, fold) for model in MODELS for fold in range(5))
+def test_cross_validation_beats_the_baseline_over_the_folds(rows_of, accounts):
+    report = rows_of(bank.reliability_cross_validation)
+    assert [row[:2] for row in report] == sorted(product(MODELS, range(5)))
     for row in report:
         test = accounts.where(lambda account: brute_force.bucket(account["account_id"]) % 5 == row.fold)
         assert (row.training_rows, row.test_rows) == (len(accounts.rows) - len(test.rows), len(test.rows))
@@ -133,8 +184,8 @@ def test_cross_validation_beats_the_baseline_over_the_folds(spark, sample_dir, a
         assert accuracy > baseline and auc >= 0.63
 
 
-def test_activity_rather_than_the_account_number_drives_the_forest(spark, sample_dir):
-    ranking = sorted(bank.reliability_feature_importance(spark, sample_dir).collect())
+def test_activity_rather_than_the_account_number_drives_the_forest(rows_of):
+    ranking = rows_of(bank.reliability_feature_importance)
     assert sorted(row.feature for row in ranking) == sorted(ACCOUNT_FEATURES.columns)
     assert sum(row.importance for row in ranking) == pytest.approx(1)
     assert ranking[0].feature in ("transaction_count", "total_amount")
@@ -142,38 +193,31 @@ def test_activity_rather_than_the_account_number_drives_the_forest(spark, sample
     assert identifier.changed_share < ranking[0].changed_share
 
 
-def test_borrower_risk_is_learned_from_training_borrowers(spark, sample_dir, accounts):
+def test_borrower_risk_is_learned_from_training_borrowers(rows_of, accounts):
     training, test = accounts.cohort(borrowers=True).sides()
-    rows = sorted(bank.borrower_risk_scores(spark, sample_dir).collect())
+    rows = rows_of(bank.borrower_risk_scores)
     assert [row.risky for row in rows] == [label in RISKY for label in test.values("reliability")]
-    assert np.abs([row.risk for row in rows] - risk_by_maximum_likelihood(training, test)).mean() < 0.002
+    assert mean_error([row.risk for row in rows], risk_by_maximum_likelihood(training, test), test, training) < 0.002
     auc = brute_force.auc([row.risky for row in rows], [row.risk for row in rows])
     assert auc >= 0.7 and [row.auc for row in rows] == pytest.approx([auc] * len(rows))
 
 
-def test_the_saved_risk_model_scores_every_prospect(spark, sample_dir, accounts, tmp_path):
+def test_the_saved_risk_model_scores_every_prospect(rows_of, accounts):
     training, _ = accounts.cohort(borrowers=True).sides()
-    prospects = accounts.cohort(borrowers=False)
-    rows = sorted(bank.non_borrower_risk_scoring(spark, sample_dir, str(tmp_path)).collect())
+    prospects, rows = accounts.cohort(borrowers=False), rows_of(bank.non_borrower_risk_scoring)
     assert [row.account_id for row in rows] == prospects.values("account_id")
-    assert np.abs([row.risk for row in rows] - risk_by_maximum_likelihood(training, prospects)).mean() < 0.002
+    expected = risk_by_maximum_likelihood(training, prospects)
+    assert mean_error([row.risk for row in rows], expected, prospects, training) < 0.002
     assert all(row.flagged == (row.risk > 0.5) for row in rows)
-    assert len(list(tmp_path.glob("risk_models/*/classifier.json"))) == 1
 
 
-@pytest.mark.parametrize("extracts", ["sample_dir", "rough_dir"])
-def test_held_out_non_borrowers_get_a_segment_and_an_exact_silhouette(spark, request, extracts):
-    data_dir = request.getfixturevalue(extracts)
-    training, test = Accounts.read(data_dir).cohort(borrowers=False).sides()
-    rows = sorted(bank.non_borrower_segmentation(spark, data_dir).collect())
-    assert [row.account_id for row in rows] == test.values("account_id")
-    silhouette = brute_force.silhouette(test.design(training), [row.segment for row in rows])
-    assert silhouette >= 0.35 and [row.silhouette for row in rows] == pytest.approx([silhouette] * len(rows))
+def test_held_out_non_borrowers_get_a_segment_and_an_exact_silhouette(rows_of, accounts):
+    check_segments(rows_of(bank.non_borrower_segmentation), accounts)
 
 
-def test_segment_profiles_add_up_and_explain_the_variance(spark, sample_dir, accounts):
+def test_segment_profiles_add_up_and_explain_the_variance(rows_of, accounts):
     everyone = np.array([accounts.cohort(borrowers=False).values(name) for name in SEGMENT_MEANS.values()]).T
-    rows = sorted(bank.non_borrower_segment_profiles(spark, sample_dir).collect())
+    rows = rows_of(bank.non_borrower_segment_profiles)
     sizes = np.array([row.account_count for row in rows])
     means = np.array([[row[name] for name in SEGMENT_MEANS] for row in rows])
     assert [(row.segment, row.all_accounts) for row in rows] == [(segment, len(everyone)) for segment in range(5)]
@@ -181,19 +225,19 @@ def test_segment_profiles_add_up_and_explain_the_variance(spark, sample_dir, acc
     assert sizes @ ((means - everyone.mean(axis=0)) ** 2).sum(axis=1) >= 0.7 * brute_force.scatter(everyone)
 
 
-def test_standardised_segments_are_compact(spark, sample_dir, accounts):
+def test_standardised_segments_are_compact(rows_of, accounts):
     prospects = accounts.cohort(borrowers=False)
     points = brute_force.standardized(np.transpose([prospects.values(name) for name in MEASURES]))
-    rows = sorted(bank.non_borrower_standardized_segments(spark, sample_dir).collect())
+    rows = rows_of(bank.non_borrower_standardized_segments)
     unexplained = brute_force.unexplained_share(points, [row.segment for row in rows])
     assert unexplained <= 0.6
     cost = sum(row.squared_distance for row in rows)
     assert cost == pytest.approx(unexplained * brute_force.scatter(points), rel=0.01)
 
 
-def test_the_sweep_marks_the_best_silhouette(spark, sample_dir, accounts):
+def test_the_sweep_marks_the_best_silhouette(rows_of, accounts):
     training, test = accounts.cohort(borrowers=False).sides()
-    rows = sorted(bank.segment_count_sweep(spark, sample_dir).collect())
+    rows = rows_of(bank.segment_count_sweep)
     total_cost = pytest.approx(brute_force.scatter(training.design(training)))
     assert [row[:4] for row in rows] == [(k, len(training.rows), len(test.rows), total_cost) for k in range(2, 9)]
     assert all(row.cost < (0.3 if row.k >= 5 else 1) * row.total_cost for row in rows)
@@ -201,21 +245,17 @@ def test_the_sweep_marks_the_best_silhouette(spark, sample_dir, accounts):
     assert best.silhouette == max(row.silhouette for row in rows) >= 0.6
 
 
-@pytest.mark.parametrize(
-    ("report", "rows"),
-    [
-        (bank.reliability_classification, 0),
-        (bank.reliability_forest_scores, 0),
-        (bank.reliability_confusion_counts, 0),
-        (bank.reliability_cross_validation, 10),
-        (bank.reliability_feature_importance, 11),
-        (bank.borrower_risk_scores, 0),
-        (bank.non_borrower_risk_scoring, 0),
-        (bank.non_borrower_segmentation, 0),
-        (bank.non_borrower_segment_profiles, 5),
-        (bank.non_borrower_standardized_segments, 0),
-        (bank.segment_count_sweep, 7),
-    ],
-)
-def test_empty_extracts_fail_no_model(spark, empty_dir, report, rows):
-    assert len(report(spark, empty_dir).collect()) == rows
+def test_extracts_with_nothing_to_learn_still_give_whole_results(spark, rough_dir, tmp_path):
+    accounts = Accounts.read(rough_dir)
+    borrowers = sorted(bank.borrower_reliability_classification(spark, rough_dir).collect())
+    check_predictions(borrowers, accounts.cohort(borrowers=True))
+    check_forest_scores(sorted(bank.reliability_forest_scores(spark, rough_dir).collect()), accounts)
+    check_segments(sorted(bank.non_borrower_segmentation(spark, rough_dir).collect()), accounts)
+    scores = bank.non_borrower_risk_scoring(spark, rough_dir, str(tmp_path))
+    assert scores.count() == len(accounts.cohort(borrowers=False).rows)
+    assert len(list(tmp_path.glob("risk_models/*/classifier.json"))) == 1
+
+
+def test_empty_extracts_fail_no_model(spark, empty_dir):
+    sizes = run_each(lambda report: len(report(spark, empty_dir).collect()), ROWS_WITHOUT_DATA)
+    assert {report: size.result() for report, size in sizes.items()} == ROWS_WITHOUT_DATA

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.plans import bank, sales, telecom
 from tests.comparing import plan_of
+from tests.extracts import write_extracts
 
 
 def scanned_columns(plan: str) -> list[list[str]]:
@@ -45,3 +46,26 @@ def test_one_scan_and_few_shuffles(spark, sample_dir, as_if_large, report, most_
 def test_the_orphan_report_joins_nothing_and_reads_only_keys(spark, sample_dir):
     plan = plan_of(bank.bank_orphan_report(spark, sample_dir))
     assert "Join" not in plan and {len(columns) for columns in scanned_columns(plan)} == {1}
+
+
+def test_the_dispositions_of_a_hot_holder_are_split_among_tasks(spark, tmp_path, as_if_large, configure):
+    data_dir = write_extracts(
+        tmp_path,
+        bank_accounts=[{"account_id": "1"}],
+        bank_holders=[{"holder_id": 0}],
+        bank_cards=[{"card_id": 1, "disp_id": 1}],
+        bank_dispositions=[
+            {"disp_id": number, "holder_id": number if number % 3 else 0, "account_id": str(number)}
+            for number in range(30_000)
+        ],
+    )
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    holdings = bank.account_holdings_profile(spark, data_dir)
+    assert [(row.holder_count, row.card_count) for row in holdings.collect()] == [(0, 1)]
+    assert "SortMergeJoin(skew=true)" in plan_of(holdings)

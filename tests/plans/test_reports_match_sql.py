@@ -8,28 +8,35 @@ from tallyhouse.plans.intake import sql as intake_sql
 from tallyhouse.plans.sales import sql as sales_sql
 from tallyhouse.plans.telecom import sql as telecom_sql
 from tests.comparing import assert_matches_sql, plan_of
+from tests.running import AS_IF_LARGE, changed_settings, run_each
 
-STATED_REPORTS = [
-    pytest.param(getattr(package, name), getattr(statements, name.upper()), id=name)
+STATED_REPORTS = {
+    name: (getattr(package, name), getattr(statements, name.upper()))
     for package, statements in [(telecom, telecom_sql), (bank, bank_sql), (sales, sales_sql), (intake, intake_sql)]
     for name in package.__all__
     if hasattr(statements, name.upper())
-]
+}
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-@pytest.mark.parametrize(("report", "sql"), STATED_REPORTS)
-def test_on_realistic_extracts(spark, sample_dir, report, sql):
-    assert_matches_sql(report(spark, sample_dir), sql, sample_dir)
 
+@pytest.fixture(scope="module", params=["sample_dir", "rough_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The outcome of each selected report on one data set. The rough one is planned as if it were large."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
 
-@pytest.mark.parametrize(("report", "sql"), STATED_REPORTS)
-def test_on_rough_extracts_planned_like_large_ones(spark, rough_dir, as_if_large, report, sql):
-    result = report(spark, rough_dir)
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
-    assert_matches_sql(result, sql, rough_dir)
+    def compare(name: str) -> None:
+        report, sql = STATED_REPORTS[name]
+        result = report(spark, data_dir)
+        plan = plan_of(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_matches_sql(result, sql, data_dir)
 
+    with changed_settings(spark, AS_IF_LARGE if request.param == "rough_dir" else {}):
+        return run_each(compare, selected)
 
-@pytest.mark.parametrize(("report", "sql"), STATED_REPORTS)
-def test_on_empty_extracts(spark, empty_dir, report, sql):
-    assert_matches_sql(report(spark, empty_dir), sql, empty_dir)
+
+@pytest.mark.parametrize("name", STATED_REPORTS)
+def test_report_matches_its_sql(comparisons, name):
+    comparisons[name].result()
