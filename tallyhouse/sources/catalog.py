@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.cleaning import bind_by_position
 from tallyhouse.sources.delimited import COMMA, Dialect
-from tallyhouse.sources.files import make_fresh_folder
+from tallyhouse.sources.files import existing_path, make_fresh_folder
 
 
 def _drop_definition(spark: SparkSession, name: str) -> None:
@@ -24,9 +24,11 @@ def _drop_definition(spark: SparkSession, name: str) -> None:
 
 
 def _register(spark: SparkSession, name: str, path: str, source: str, schema: str | None, **options: str) -> DataFrame:
+    # The catalog would look for a relative path in the warehouse, and read a missing one as an empty table.
+    location = existing_path(spark, path)
     _drop_definition(spark, name)
     declared = StructType.fromDDL(schema) if schema else None
-    return spark.catalog.createTable(quoted(name), path, source, declared, **options)
+    return spark.catalog.createTable(quoted(name), location, source, declared, **options)
 
 
 def register_delimited(

@@ -14,6 +14,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def existing_path(spark: SparkSession, path: str) -> str:
+    """The full form of a path or pattern, which must match something."""
+    file_system, location = _locate(spark, path)
+    if not file_system.globStatus(location):
+        raise FileNotFoundError(path)
+    return file_system.makeQualified(location).toString()
+
+
 def fresh_path(parent: str, prefix: str) -> str:
     """A path under ``parent`` that no run has used. Such paths sort by the time they were made."""
     return f"{parent}/{prefix}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"

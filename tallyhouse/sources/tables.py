@@ -60,7 +60,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an extract with its declared schema, which spares a job that would look it up."""
+    """Read an extract with its declared schema, which spares a job. A column that its files lack is null."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,13 @@ def test_registering_replaces_tables_and_views_but_no_file(spark, tmp_path):
     assert Path(old).read_text() == "a\n1\n"
 
 
+def test_a_relative_path_is_found_and_a_missing_one_replaces_nothing(spark, tmp_path):
+    register_delimited(spark, "relative", os.path.relpath(write_lines(tmp_path / "a file.csv", "a", "1")))
+    with pytest.raises(FileNotFoundError):
+        register_delimited(spark, "relative", str(tmp_path / "missing.csv"), schema="a string")
+    assert_rows(spark.table("relative"), [("1",)])
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     spark.range(3).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="managed"):
