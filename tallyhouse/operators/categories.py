@@ -102,7 +102,12 @@ class CategoryTable(CategoryIndex):
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> CategoryTable:
         """Count and number the categories of all columns with one scan and one sort."""
-        placed = with_position(_category_counts(rows, columns), ["column_name", *_commonest_first()])
+        return cls.from_counts(_category_counts(rows, columns), columns)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> CategoryTable:
+        """Number categories that are already counted, as ``column_name``, ``category`` and ``row_count``."""
+        placed = with_position(counts, ["column_name", *_commonest_first()])
         sizes, longest = cls._measure(placed, columns)
         in_order = sorted(sizes)
         first_places = dict(zip(in_order, accumulate((sizes[name] for name in in_order), initial=1)))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.categories import CategoryTable, index_categories, unseen_categories
+from tallyhouse.operators.categories import CategoryTable, count_by_side, index_categories, unseen_categories
 from tallyhouse.operators.features import FeatureEncoder, FeatureSpec
 from tallyhouse.operators.splitting import sides, split_at_random, split_by_key
 from tallyhouse.plans.sales.ledger import MEASURES, read_clean_lines
 from tallyhouse.plans.sales.profile import LONG_TAILED_CATEGORIES
+from tallyhouse.sources.scratch import checkpoint
 
 LINE_FEATURES = FeatureSpec(
     one_hot=("codigo", "material", "color", "item", "boleta", "marca"), ordinal=("cliente",), numeric=MEASURES
@@ -44,17 +45,13 @@ def client_ordinal_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A client that training never saw gets the number of training clients for both.
     """
-    lines = split_lines(read_clean_lines(spark, data_dir))
-    training, _ = sides(lines)
-    codes = CategoryTable.fit(training, ["cliente"]).ordinal_codes("cliente")
-    known = codes.table().selectExpr(
-        "category AS cliente",
-        "row_count AS training_count",
-        "frequency_index AS client_index",
-        "category_index AS client_code",
-    )
-    unseen = {"training_count": 0, "client_index": codes.sizes["cliente"], "client_code": codes.sizes["cliente"]}
-    return lines.select("cliente").distinct().join(known, "cliente", "left").fillna(unseen)
+    clients = checkpoint(count_by_side(split_lines(read_clean_lines(spark, data_dir)), ["cliente"]))
+    in_training = clients.where("training_rows > 0").selectExpr("column_name", "category", "training_rows AS row_count")
+    codes = CategoryTable.from_counts(in_training, ["cliente"]).ordinal_codes("cliente")
+    known = codes.table().select("category", "row_count", "frequency_index", "category_index")
+    beyond_last = F.lit(codes.sizes["cliente"])
+    unseen = clients.where("training_rows = 0").select("category", "training_rows", beyond_last, beyond_last)
+    return known.union(unseen).toDF("cliente", "training_count", "client_index", "client_code")
 
 
 def ledger_capped_encoding(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import RequiredFields, cast_columns, rename_columns
@@ -96,12 +96,12 @@ def register_ledger(spark: SparkSession, ledger_file: str, dialect: Dialect = CO
 def run_ledger_cleaning(
     spark: SparkSession, ledger_file: str, output_dir: str, dialect: Dialect = COMMA
 ) -> CleanedLedger:
-    """From the sales file to the stored table ``clean_lines``, in one scan. A rerun replaces the table."""
-    counts = Observation()
-    ledger = register_ledger(spark, ledger_file, dialect).observe(
-        counts, F.count("*").alias("lines_before"), F.count_if(REQUIRED.are_met()).alias("lines_after")
-    )
-    cleaned = CleanedLedger(StoredTable(spark, f"{output_dir}/clean_lines").replace(clean_lines(ledger)), **counts.get)
+    """From the sales file to the stored table ``clean_lines``. A rerun replaces the table."""
+    ledger = register_ledger(spark, ledger_file, dialect)
+    lines = StoredTable(spark, f"{output_dir}/clean_lines").replace(clean_lines(ledger))
+    # Counting parses no field. Observing the write would be cheaper still, but in Spark 4.1 that
+    # breaks the caller's own two-class MLlib models for the rest of the session.
+    cleaned = CleanedLedger(lines, ledger.count(), lines.count())
     log.info("The ledger has %d lines before cleaning and %d after.", cleaned.lines_before, cleaned.lines_after)
     return cleaned
 

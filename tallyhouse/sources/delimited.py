@@ -1,7 +1,7 @@
 """Scans of delimited files with a header: as all text, with a declared schema, or with inferred types.
 
 A path names one file or a folder of them, with any extension and at any depth. Values arrive as
-written, untrimmed. An empty field is null, blank lines are skipped, and no line fails a scan.
+written, untrimmed. An empty field is null, blank lines are skipped, and ragged lines are kept.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.cleaning import cast_columns
 from tallyhouse.operators.inference import infer_types
 
+# The parser fails on a line with more fields. Spark's own limit is within reach of one long unquoted memo.
+MAX_FIELDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -33,6 +36,7 @@ class Dialect:
             "sep": self.separator,
             "escape": '"',
             "mode": "PERMISSIVE",
+            "maxColumns": str(MAX_FIELDS),
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
         }

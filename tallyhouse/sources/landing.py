@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import field_count, is_blank
 from tallyhouse.sources.delimited import Dialect, text_schema
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import small_table
 
 HEADER_LINE = 1
 
@@ -56,8 +57,9 @@ def parse_records(lines: DataFrame, names: Sequence[str], dialect: Dialect) -> D
 
 def first_header(lines: DataFrame, dialect: Dialect) -> list[str | None]:
     """The header fields of the first file by name, as written; none if no file has a header."""
-    header = lines.where(F.col("line_no") == HEADER_LINE).orderBy("file_name").limit(1)
-    width = header.select(field_count("raw_line", dialect.separator)).first()
-    if width is None:
+    found = lines.where(F.col("line_no") == HEADER_LINE).orderBy("file_name").select("raw_line").take(1)
+    if not found:
         return []
-    return list(header.select(_fields([f"field_{place}" for place in range(width[0])], dialect)).first()[0])
+    header = small_table(lines.sparkSession, found, "raw_line string")
+    (width,) = header.select(field_count("raw_line", dialect.separator)).first()
+    return list(header.select(_fields([f"field_{place}" for place in range(width)], dialect)).first()[0])
