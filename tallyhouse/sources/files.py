@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -56,21 +57,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small, new text file that appears whole or not at all."""
+@contextmanager
+def drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a hidden path to write to. If that succeeds, it becomes ``path``, which must be new."""
     file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, fresh_path(posixpath.dirname(path), ".draft"))
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    if file_system.exists(location):
         raise FileExistsError(path)
+    draft = fresh_path(location.getParent().toString() or ".", ".draft")
+    yield draft
+    if not file_system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"Cannot rename {draft} to {path}.")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small, new text file that appears whole or not at all."""
+    with drafted(spark, path) as draft:
+        file_system, location = _locate(spark, draft)
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())

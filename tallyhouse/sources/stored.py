@@ -6,10 +6,11 @@ import json
 from collections.abc import Mapping, Sequence
 from itertools import count
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhouse.functions.columns import all_of, quoted
 from tallyhouse.sources.files import list_names, read_note, write_note
@@ -32,17 +33,17 @@ class _Version(NamedTuple):
     @classmethod
     def from_marker(cls, name: str) -> _Version:
         number, kind, label = name.split("-", 2)
-        return cls(int(number), kind, label)
+        return cls(int(number), kind, unquote(label))
 
     @property
     def marker(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.label}"
+        return f"{self.number:010d}-{self.kind}-{quote(self.label, safe='')}"
 
 
 class StoredTable:
     """A Parquet table in a folder, for one writer at a time.
 
-    Each write goes to a new subfolder and counts only once its marker, which holds the schema, has
+    Each write goes to a new subfolder and counts only once its marker, which holds schema and key, has
     appeared in ``_versions``. Readers therefore always see the last complete state. A write that
     carries a label, such as a delivery or batch number, is skipped if that label is already there.
     Nothing is ever deleted; ``superseded`` names the folders that a retention policy may remove.
@@ -54,10 +55,15 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = 16):
         self.spark = spark
         self.path = path
-        self._key = [quoted(name) for name in key]
+        self._key = list(key)
+        self._schema = StructType()
         self._compact_after = compact_after
         self._versions = [_Version.from_marker(name) for name in list_names(spark, f"{path}/_versions")]
         self._free_numbers = count(max(self._begun(), default=0) + 1)
+        if self._versions:
+            described = json.loads(read_note(spark, self._marker_path(self._versions[-1])))
+            self._key = described["key"] or self._key
+            self._schema = StructType.fromJson(described["schema"])
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -115,7 +121,8 @@ class StoredTable:
 
     def _merged(self, rows: DataFrame, when_matched: Mapping[str, Column]) -> DataFrame:
         stored = self._scan()
-        touched = stored.join(rows, all_of(stored[name].eqNullSafe(rows[name]) for name in self._key), "left_semi")
+        same_key = all_of(stored[name].eqNullSafe(rows[name]) for name in map(quoted, self._key))
+        touched = stored.join(rows, same_key, "left_semi")
         incoming = self._versions[-1].number + 1
         record = F.struct(*map(quoted, rows.columns))
         paired = (
@@ -129,7 +136,7 @@ class StoredTable:
         return paired.select([value.alias(name) for name, value in values.items()])
 
     def _newest_first(self) -> WindowSpec:
-        return Window.partitionBy(*self._key).orderBy(F.desc(_VERSION))
+        return Window.partitionBy(*map(quoted, self._key)).orderBy(F.desc(_VERSION))
 
     def _live(self) -> list[_Version]:
         wholes = [place for place, version in enumerate(self._versions) if version.kind == "whole"]
@@ -142,16 +149,21 @@ class StoredTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_VERSION}={number}"
 
+    def _marker_path(self, version: _Version) -> str:
+        return f"{self.path}/_versions/{version.marker}"
+
     def _scan(self) -> DataFrame:
-        live = self._live()
-        if not live:
+        if not self.exists():
             raise FileNotFoundError(f"No finished write in {self.path}.")
-        schema = StructType.fromJson(json.loads(read_note(self.spark, f"{self.path}/_versions/{live[-1].marker}")))
-        reader = self.spark.read.schema(schema.add(_VERSION, "integer")).option("basePath", self.path)
-        return reader.parquet(*(self._folder(version.number) for version in live)).select(*map(quoted, schema.names))
+        schema = StructType([*self._schema, StructField(_VERSION, IntegerType())])
+        folders = (self._folder(version.number) for version in self._live())
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(*map(quoted, schema.names))
 
     def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
         version = _Version(next(self._free_numbers), kind, label)
         rows.write.partitionBy(*partition_by).parquet(self._folder(version.number))
-        write_note(self.spark, f"{self.path}/_versions/{version.marker}", rows.schema.json())
+        description = {"key": self._key, "schema": rows.schema.jsonValue()}
+        write_note(self.spark, self._marker_path(version), json.dumps(description))
         self._versions.append(version)
+        self._schema = rows.schema

@@ -1,7 +1,47 @@
-from tallyhouse.plans import intake
+import pytest
+
+from tallyhouse.plans import intake, sales
+from tallyhouse.sources.delimited import SEMICOLON
 from tallyhouse.sources.stored import StoredTable
-from tests.comparing import assert_rows
-from tests.extracts import write_lines
+from tallyhouse.sources.tables import file_fields, read_table
+from tests.comparing import assert_rows, plan_of
+from tests.extracts import read_rows, write_delimited, write_lines
+
+
+def as_a_file_delivers(rows) -> list[list]:
+    return [[None if value == "" else value for value in row.values()] for row in rows]
+
+
+def test_imported_deliveries_read_back_as_one_partitioned_extract(spark, rough_dir, tmp_path):
+    extract, data_dir = "bank_transactions", str(tmp_path / "tables")
+    transactions, fields = read_rows(rough_dir, extract), file_fields(extract)
+    for delivery in {row["delivery_no"] for row in transactions}:
+        rows = ([row[name] for name in fields] for row in transactions if row["delivery_no"] == delivery)
+        path = write_delimited(tmp_path / f"month {delivery}.asc", [name.upper() for name in fields], rows, ";")
+        intake.run_import(spark, extract, path, data_dir, SEMICOLON, delivery)
+    with pytest.raises(FileExistsError):
+        intake.run_import(spark, extract, path, data_dir, SEMICOLON, delivery)
+    with pytest.raises(ValueError, match="separator"):
+        intake.run_import(spark, extract, path, data_dir, delivery_no=77)
+    imported = read_table(spark, data_dir, extract)
+    assert_rows(imported, as_a_file_delivers(transactions))
+    assert "PartitionFilters" in plan_of(imported.where("delivery_no = 9"))
+
+
+def test_usage_is_imported_by_position(spark, rough_dir, tmp_path):
+    usage = [row for row in read_rows(rough_dir, "call_usage") if all(value == value for value in row.values())]
+    path = write_delimited(tmp_path / "usage.csv", ["some", "other", "header"], (row.values() for row in usage))
+    intake.run_import(spark, "call_usage", path, str(tmp_path))
+    assert_rows(read_table(spark, str(tmp_path), "call_usage"), as_a_file_delivers(usage))
+
+
+def test_an_imported_sales_export_feeds_the_reports(spark, tmp_path):
+    path = write_lines(tmp_path / "sales.csv", "Codigo,Total($),Pago($),Other", "small,1,?,x", "large,20,18,x")
+    report = intake.run_import(spark, "shoe_ledger", path, str(tmp_path))
+    filled = report.where("filled_count > 0").select("column_name")
+    assert_rows(filled, [("line_id",), ("codigo",), ("total_usd",), ("pago_usd",)])
+    top = sales.top_ledger_lines(spark, str(tmp_path)).select("place", "line_id", "codigo", "pago")
+    assert_rows(top, [(1, 1, "large", 18.0), (2, 0, "small", None)])
 
 
 def test_misfit_lines_of_real_files_go_to_the_quarantine(spark, tmp_path):

@@ -24,6 +24,11 @@ def test_a_label_is_written_once(spark, tmp_path):
     assert (reopened.labels(), reopened.read().count()) == (["day-1", "day-2"], 4)
 
 
+def test_a_label_may_be_any_text(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).append(spark.range(2), "in box/12:00 é%.csv")
+    assert StoredTable(spark, str(tmp_path)).labels() == ["in box/12:00 é%.csv"]
+
+
 def test_a_write_that_stops_before_its_marker_does_not_count(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).append(spark.range(2), "first")
     with stop_before_commit("second"), pytest.raises(Stop):
@@ -40,6 +45,7 @@ def test_upsert_writes_only_the_changed_rows(spark, table, tmp_path):
     stored.upsert(changes, "2", added_up(["total"]))
     expected = [("a", 1.0, None), ("b", None, "new"), ("c", 3.0, "old"), (None, 5.0, "new"), ("d", 5.0, "new")]
     assert_rows(stored.read(), expected)
+    assert_rows(StoredTable(spark, str(tmp_path)).read(), expected)
     assert spark.read.parquet(f"{tmp_path}/table_version=2").count() == 4
 
 
