@@ -45,6 +45,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder under ``parent`` that is removed again when the block ends."""
+    own_folder = make_fresh_folder(spark, parent, prefix)
+    try:
+        yield own_folder
+    finally:
+        file_system, location = _locate(spark, own_folder)
+        file_system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

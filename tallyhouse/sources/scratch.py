@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import make_temporary_folder
+from tallyhouse.sources.files import make_temporary_folder, short_lived_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PREFIX = "tallyhouse"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return make_temporary_folder(spark, shared_folder(spark), "tallyhouse")
+    return make_temporary_folder(spark, shared_folder(spark), _PREFIX)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -36,11 +39,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, folder: str, read_as: StructType) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(read_as).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """Compute rows once into Parquet, for results that are then read by the column or in part."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
+    """Compute rows once into Parquet. Spark then knows their size, and can read them by the column or in part."""
+    return _written(rows, scratch_folder(rows.sparkSession), read_as or rows.schema)
+
+
+@contextmanager
+def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for one block, so that a stream does not fill the scratch space."""
+    with short_lived_folder(rows.sparkSession, shared_folder(rows.sparkSession), _PREFIX) as folder:
+        yield _written(rows, folder, rows.schema)
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:

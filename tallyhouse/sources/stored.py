@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhouse.functions.columns import all_of, quoted
 from tallyhouse.sources.files import list_names, read_note, write_note
+from tallyhouse.sources.scratch import briefly_materialized
 
 _VERSION = "table_version"
 
@@ -109,13 +110,9 @@ class StoredTable:
         if not self.exists():
             self._write(rows, "whole", label)
             return
-        rows = rows.persist()
-        try:
-            # With their true size known, Spark broadcasts a few changed keys instead of shuffling the table.
-            rows.count()
-            self._write(self._merged(rows, when_matched or {}), "changes", label)
-        finally:
-            rows.unpersist()
+        # With their true size known, Spark broadcasts a few changed keys instead of shuffling the table.
+        with briefly_materialized(rows) as changes:
+            self._write(self._merged(changes, when_matched or {}), "changes", label)
         if len(self._live()) > self._compact_after:
             self.replace(self.read())
 

@@ -19,7 +19,7 @@ def long_tail():
     return values
 
 
-def test_cardinality_is_close_and_ignores_null(table, long_tail):
+def test_cardinality_is_close_and_ignores_null(table, long_tail, as_if_large):
     rows = table("wide string, narrow string", [(value, value and value[:1]) for value in long_tail]).repartition(7)
     report = {name: figures for name, *figures in estimate_cardinality(rows, rows.columns).collect()}
     assert report["wide"] == [100_000, pytest.approx(len(set(long_tail)) - 1, rel=0.03)]
@@ -27,7 +27,7 @@ def test_cardinality_is_close_and_ignores_null(table, long_tail):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_frequent_values_keep_their_bounds(table, long_tail, partitions):
+def test_frequent_values_keep_their_bounds(table, long_tail, as_if_large, partitions):
     rows = table("x string, void string", [(value, None) for value in long_tail]).repartition(partitions)
     found = frequent_values(rows, rows.columns, share=0.005, error=0.001).collect()
     counts = Counter(long_tail)

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from tallyhouse.sources.files import list_names, read_note, write_note
-from tallyhouse.sources.scratch import checkpoint, materialize, shared_folder
+from tallyhouse.sources.scratch import briefly_materialized, checkpoint, materialize, shared_folder
 from tests.comparing import assert_rows
 from tests.extracts import write_lines
 
@@ -30,6 +30,13 @@ def test_kept_rows_no_longer_depend_on_their_source(spark, tmp_path, keep):
     assert_rows(kept, [("before",)])
 
 
+def test_briefly_materialized_rows_leave_nothing_behind(spark):
+    with briefly_materialized(spark.range(3)) as rows:
+        folder = rows.inputFiles()[0].rpartition("/")[0]
+        assert rows.count() == 3 and list_names(spark, folder)
+    assert not list_names(spark, folder)
+
+
 def test_a_note_is_never_overwritten(spark, tmp_path):
     write_note(spark, f"{tmp_path}/note", "señal")
     with pytest.raises(FileExistsError):
