@@ -71,9 +71,9 @@ def is_blank(line: str | Column) -> Column:
 
 
 def field_count(line: str | Column, separator: str) -> Column:
-    """The number of fields in a delimited line. Separators inside a quoted field do not count."""
-    escaped = re.escape(separator)
+    """The number of fields in a line. A separator, which is one character, does not count inside quotes."""
+    line, other = column(line), f"[^{re.escape(separator)}]"
     # Possessive quantifiers keep the matcher from recursing once per character of a long field.
-    quoted_field = rf'(?<![^{escaped}])"[^"]*+(?:""[^"]*+)*+"(?![^{escaped}])'
-    unquoted = F.regexp_replace(column(line), quoted_field, "")
-    return F.regexp_count(unquoted, F.lit(escaped)) + 1
+    quoted_field = f'"(?<!{other}")[^"]*+(?:""[^"]*+)*+"(?!{other})'
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, quoted_field, "")).otherwise(line)
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(separator))) + 1

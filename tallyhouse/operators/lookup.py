@@ -10,6 +10,8 @@ from tallyhouse.functions.columns import column, quoted
 BROADCAST_BYTES = 32 << 20
 _HASH_ENTRY_BYTES = 64
 
+SALTS = 4096
+
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str, size: int, entry_bytes: int) -> DataFrame:
     """Add as ``name`` the ``value`` that the table holds for each row's key; null if it has none.
@@ -34,3 +36,14 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str, size: int
     matches = (key == F.col("_tail_key")) & (F.col("_salt") == F.hash("_tail_key"))
     joined = found.withColumn("_salt", salt).join(tail, matches, "left")
     return joined.withColumn(name, F.coalesce(quoted(name), "_tail_value")).drop("_salt", "_tail_key", "_tail_value")
+
+
+def salted_left_join(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left-join a table with unique keys to rows whose hot keys are not known beforehand.
+
+    The rows are salted by their ``row_id``. An entry of the table is copied only for the salts that
+    its key really has, so a hot key is split up to ``SALTS`` ways and a rare one costs nothing extra.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(quoted(row_id)), F.lit(SALTS)))
+    copies = salted.select(quoted(key), "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

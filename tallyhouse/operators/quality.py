@@ -13,13 +13,10 @@ from tallyhouse.functions.parsing import is_blank, number_kind
 from tallyhouse.functions.recoding import value_at
 from tallyhouse.operators.profiling import aggregate_columns, count_by, long_form, union_all
 from tallyhouse.operators.rollup import commonest
-from tallyhouse.sources.landing import HEADER_LINE
+from tallyhouse.sources.landing import HEADER_LINE, with_block
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import one_row_each
 
-# A file's lines are matched with their verdict in blocks of this many, so a huge file is no hot join key.
-LINES_PER_BLOCK = 1_000_000
-
 
 def cast_failures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column, how many values are null, NaN, numbers and unreadable, and the commonest unreadable one."""
@@ -108,7 +105,7 @@ def check_line_widths(lines: DataFrame, fields: Column) -> WidthCheck:
     file = ["file_name", "feed"]
     shape = [*file, "block", "role", "fields"]
     role = F.when(F.col("line_no") == HEADER_LINE, "header").when(is_blank("raw_line"), "blank").otherwise("record")
-    measured = lines.withColumns({"block": F.expr(f"line_no div {LINES_PER_BLOCK}"), "role": role, "fields": fields})
+    measured = with_block(lines).withColumns({"role": role, "fields": fields})
     reason = F.expr("""CASE WHEN role != 'record' THEN role
                             WHEN fields < header_fields THEN 'short'
                             WHEN fields > header_fields THEN 'long' ELSE 'good' END""")

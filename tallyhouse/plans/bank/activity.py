@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import cast_columns
+from tallyhouse.operators.lookup import salted_left_join
 from tallyhouse.operators.ranking import with_position
 from tallyhouse.operators.rollup import count_and_total, greatest_per_key
 from tallyhouse.operators.sketches import estimate_percentiles
@@ -17,13 +18,11 @@ AMOUNT_PERCENTILES = (1, 25, 50, 75, 90, 99)
 
 
 def _holders_and_cards(bank: Bank) -> DataFrame:
-    """Both joins add at most one row to a disposition, so adaptive execution can split a hot holder's."""
     known_holders = bank["holders"].selectExpr("holder_id", "holder_id AS known_holder")
     cards = bank["cards"].groupBy("disp_id").agg(F.count("*").alias("cards"))
     return (
-        bank["dispositions"]
+        salted_left_join(bank["dispositions"], known_holders, "holder_id", row_id="disp_id")
         .join(cards, "disp_id", "left")
-        .join(known_holders, "holder_id", "left")
         .groupBy("account_id")
         .agg(F.count_distinct("known_holder").alias("holder_count"), F.sum("cards").alias("card_count"))
     )

@@ -65,7 +65,10 @@ def of_known_accounts(totals: DataFrame, bank: Bank) -> DataFrame:
 
 
 def with_district(rows: DataFrame, bank: Bank) -> DataFrame:
-    """Add the region and figures of each row's ``district_id``; null where the district is unknown."""
+    """Add the region and figures of each row's ``district_id``; null where the district is unknown.
+
+    The district list does not grow with the bank. Spark sees that from its file size and broadcasts it.
+    """
     figures = (f"{source} AS {name}" for name, source in DISTRICT_FIGURES.items())
     return rows.join(bank["districts"].selectExpr("a1 AS district_id", "a3 AS region", *figures), "district_id", "left")
 

@@ -11,7 +11,7 @@ from tallyhouse.operators.rollup import greatest_per_key
 from tallyhouse.plans.telecom.extracts import landed_subscriber_lines, register_subscribers
 from tallyhouse.sources.catalog import create_empty_table, insert_by_position
 from tallyhouse.sources.delimited import COMMA, Dialect
-from tallyhouse.sources.landing import parse_records
+from tallyhouse.sources.landing import parse_records, with_block
 from tallyhouse.sources.scratch import materialize, output_path
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import file_fields, read_table
@@ -42,11 +42,12 @@ def append_landed_files(staging: StoredTable, lines: DataFrame) -> None:
     The table's own ``source_file`` column is the record of what is loaded, and all new files go in
     with one write, so a stop can leave no file half loaded.
     """
-    staged = staging.read()
-    # Written out, the list has a known size, so Spark broadcasts it if it is small.
-    loaded = materialize(staged.selectExpr("source_file AS file_name").distinct())
-    records = parse_records(lines.join(loaded, "file_name", "left_anti"), file_fields("subscribers"), COMMA)
-    if not records.isEmpty():
+    staged, blocks = staging.read(), with_block(lines)
+    loaded = staged.selectExpr("source_file AS file_name").distinct()
+    fresh = materialize(blocks.select("file_name", "block").distinct().join(loaded, "file_name", "left_anti"))
+    if not fresh.isEmpty():
+        fresh_lines = blocks.join(fresh, ["file_name", "block"], "left_semi")
+        records = parse_records(fresh_lines, file_fields("subscribers"), COMMA)
         staging.append(bind_by_position(records.select(*STAGED_FIELDS, "file_name"), staged.dtypes))
 
 

@@ -17,30 +17,36 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import small_table
 
 HEADER_LINE = 1
+LINES_PER_BLOCK = 1_000_000
+
+
+def with_block(lines: DataFrame) -> DataFrame:
+    """Add each line's ``block`` in its file. Joining on file and block keeps a huge file from being a hot key."""
+    return lines.withColumn("block", F.expr(f"line_no div {LINES_PER_BLOCK}"))
 
 
 def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Number the lines of all files under ``path``, which belong to one feed.
 
-    Spark reads a large file in blocks. Lines are numbered within their block, and each block is
-    then shifted by the number of lines in the blocks before it.
+    Spark reads a large file in splits. Lines are numbered within their split, and each split is
+    then shifted by the number of lines in the splits before it.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(path)
     lines = materialize(
         text.select(
             F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("read_order"),
             F.col("value").alias("raw_line"),
         )
     )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
+    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
     shifts = (
-        lines.groupBy("file_name", "block")
+        lines.groupBy("file_name", "split")
         .agg(F.count("*").alias("lines"), F.min("read_order").alias("first"))
-        .select("file_name", "block", (lines_before - F.col("first") + HEADER_LINE).alias("shift"))
+        .select("file_name", "split", (lines_before - F.col("first") + HEADER_LINE).alias("shift"))
     )
-    return lines.join(shifts, ["file_name", "block"]).select(
+    return lines.join(shifts, ["file_name", "split"]).select(
         "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), F.lit(feed).alias("feed"), "raw_line"
     )
 

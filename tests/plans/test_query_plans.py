@@ -1,6 +1,8 @@
 """The shapes of the physical plans on which the jobs' cost at scale depends."""
 
 import re
+from collections.abc import Iterator
+from statistics import median
 
 import pytest
 
@@ -17,6 +19,20 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def partition_bytes(step) -> Iterator[list[int]]:
+    """The size of each partition, for every shuffle in an executed plan."""
+    if step.nodeName() == "ShuffleQueryStage" and step.mapStats().isDefined():
+        yield list(step.mapStats().get().bytesByPartitionId())
+    if step.nodeName() == "AdaptiveSparkPlan":
+        below = [step.executedPlan()]
+    elif step.nodeName().endswith("QueryStage"):
+        below = [step.plan()]
+    else:
+        below = [step.children().apply(place) for place in range(step.children().size())]
+    for child in below:
+        yield from partition_bytes(child)
+
+
 def test_the_profile_reads_two_transaction_columns_and_sums_them_before_any_shuffle(spark, sample_dir, as_if_large):
     plan = plan_of(bank.account_profile_wide(spark, sample_dir))
     assert scanned_columns(plan).count(["account_id", "amount"]) == 1
@@ -59,13 +75,8 @@ def test_the_dispositions_of_a_hot_holder_are_split_among_tasks(spark, tmp_path,
             for number in range(30_000)
         ],
     )
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
     holdings = bank.account_holdings_profile(spark, data_dir)
     assert [(row.holder_count, row.card_count) for row in holdings.collect()] == [(0, 1)]
-    assert "SortMergeJoin(skew=true)" in plan_of(holdings)
+    large = [sizes for sizes in partition_bytes(holdings._jdf.queryExecution().executedPlan()) if sum(sizes) > 100_000]
+    assert large and all(max(sizes) < 2 * median(sizes) for sizes in large)
