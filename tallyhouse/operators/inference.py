@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def _narrowest_type(text: Column) -> Column:
     return (
         F.when(is_integer & text.try_cast("double").between(-(2**31), 2**31 - 1), 0)
         .when(is_integer & text.try_cast("bigint").isNotNull(), 1)
-        .when(text.rlike(_NUMBER), 2)
+        .when(text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) != math.inf), 2)
         .when(text.isNotNull(), 3)
     )
 

@@ -27,14 +27,16 @@ def _sum_before(partition: Column, sums: Mapping[int, int]) -> Column:
     return F.get(constant(list(starts), "array<bigint>"), partition.cast("int"))
 
 
-def with_position(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:
+def with_position(rows: DataFrame, order: Order, name: str = "place", keep_sorted: bool = False) -> DataFrame:
     """Number all rows from 1 in one global order.
 
     The rows are sorted into ranges and numbered within each. Only one count per range is collected,
     to shift those numbers. The sorted rows are stored first, as the ranges come from a sample and
-    would differ if they were computed again.
+    would differ if they were computed again. They go to Parquet, which can be read in part, unless
+    the result must ``keep_sorted``.
     """
-    numbered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    store = checkpoint if keep_sorted else materialize
+    numbered = store(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PARTITION_BIT)
     sizes = dict(numbered.groupBy(partition).count().collect())
     within_partition = F.col(name).bitwiseAND((1 << _PARTITION_BIT) - 1)

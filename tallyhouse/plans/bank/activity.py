@@ -77,7 +77,7 @@ def account_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def standing_orders_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All standing orders, numbered in one order by account as text (1, 10, 2; null first) and then by order."""
     orders = read_table(spark, data_dir, "bank_orders")
-    return with_position(orders, ["account_id", "order_id"]).select("place", *orders.columns)
+    return with_position(orders, ["account_id", "order_id"], keep_sorted=True).select("place", *orders.columns)
 
 
 def transaction_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

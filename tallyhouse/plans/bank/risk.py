@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tallyhouse.sources.files import fresh_path
 from tallyhouse.sources.scratch import output_path
 from tallyhouse.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 RISKY_LABELS = (RELIABILITY_LABELS["B"], RELIABILITY_LABELS["D"])
 RISK_FEATURES = FeatureSpec(one_hot=ACCOUNT_CATEGORIES, numeric=MEASURES)
 FLAG_ABOVE = 0.5
@@ -47,11 +51,18 @@ def borrower_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_auc(with_risk(test, fit_risk_model(training)).select(*PROFILE_KEY, "risky", "risk"), "risky", "risk")
 
 
-def non_borrower_risk_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the risk model, and store the scores that the saved copy gives every lending prospect."""
+def non_borrower_risk_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Store the score that a saved risk model gives every lending prospect.
+
+    Unless ``model_dir`` names an earlier one, a model is first fitted and saved under ``risk_models``.
+    """
     rows = modelling_rows(spark, data_dir)
-    training, _ = borrower_sides(rows)
-    model_dir = fresh_path(output_path(spark, output_dir, "risk_models"), "model")
-    fit_risk_model(training).save(spark, model_dir)
+    if model_dir is None:
+        training, _ = borrower_sides(rows)
+        model_dir = fresh_path(output_path(spark, output_dir, "risk_models"), "model")
+        fit_risk_model(training).save(spark, model_dir)
+        log.info("Saved the risk model in %s.", model_dir)
     scores = StoredTable(spark, output_path(spark, output_dir, "prospect_scores"))
     return scores.replace(score_prospects(rows, model_dir))

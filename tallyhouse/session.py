@@ -16,7 +16,6 @@ MAX_CONCURRENT_JOBS = 8
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step another shuffle.

@@ -12,11 +12,21 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import constant
 
-_CALL_PERIODS = ("day", "eve", "night", "intl")
-
+# The float columns of the usage extract, in file order.
 USAGE_MEASURES = (
     "number_vmail_messages",
-    *(f"total_{period}_{unit}" for period in _CALL_PERIODS for unit in ("minutes", "calls", "charge")),
+    "total_day_minutes",
+    "total_day_calls",
+    "total_day_charge",
+    "total_eve_minutes",
+    "total_eve_calls",
+    "total_eve_charge",
+    "total_night_minutes",
+    "total_night_calls",
+    "total_night_charge",
+    "total_intl_minutes",
+    "total_intl_calls",
+    "total_intl_charge",
     "number_customer_service_calls",
 )
 

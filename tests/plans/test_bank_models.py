@@ -256,6 +256,16 @@ def test_extracts_with_nothing_to_learn_still_give_whole_results(spark, rough_di
     assert len(list(tmp_path.glob("risk_models/*/classifier.json"))) == 1
 
 
+def test_a_saved_risk_model_scores_later_extracts_without_a_fit(spark, built_dir, tmp_path):
+    earlier = bank.non_borrower_risk_scoring(spark, built_dir, str(tmp_path)).collect()
+    (model_dir,) = tmp_path.glob("risk_models/*")
+    no_borrowers = write_extracts(tmp_path / "later", **{**learnable_bank(), "bank_loans": []})
+    later = bank.non_borrower_risk_scoring(spark, no_borrowers, model_dir=str(model_dir)).collect()
+    risks = {(row.account_id, row.total_amount): row.risk for row in later}
+    unchanged = [row for row in earlier if (row.account_id, row.total_amount) in risks]
+    assert len(unchanged) > 500 and all(risks[row.account_id, row.total_amount] == row.risk for row in unchanged)
+
+
 def test_empty_extracts_fail_no_model(spark, empty_dir):
     sizes = run_each(lambda report: len(report(spark, empty_dir).collect()), ROWS_WITHOUT_DATA)
     assert {report: size.result() for report, size in sizes.items()} == ROWS_WITHOUT_DATA
