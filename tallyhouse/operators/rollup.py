@@ -15,12 +15,25 @@ from tallyhouse.functions.columns import column, quoted
 from tallyhouse.functions.parsing import to_number
 
 
+def money_total(amount: str | Column) -> Column:
+    """The sum of doubles, with amounts in whole cents added exactly, as whole numbers.
+
+    A plain sum depends on the order of the rows, so equal totals would not tie and reruns would
+    differ. Unlike a decimal sum, this one also takes NaN and amounts of any size or precision.
+    """
+    amount = column(amount)
+    cents = F.rint(amount * 100)
+    in_cents = cents / 100 == amount
+    return F.zeroifnull(F.sum(F.when(in_cents, cents))) / 100 + F.sum(F.when(in_cents, 0.0).otherwise(amount))
+
+
 def count_and_total(rows: DataFrame, keys: Sequence[str], amount: str, count: str, total: str) -> DataFrame:
     """Per key, the ``count`` of rows and the ``total`` of their amounts.
 
     Null and unreadable amounts count as rows but add nothing; the total is null if none is readable.
     """
-    return rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias(count), F.sum(to_number(amount)).alias(total))
+    numbers = rows.withColumn(amount, to_number(amount))
+    return numbers.groupBy(*map(quoted, keys)).agg(F.count("*").alias(count), money_total(amount).alias(total))
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.parsing import is_finite
 from tallyhouse.operators.cleaning import cast_columns
 from tallyhouse.operators.lookup import salted_left_join
 from tallyhouse.operators.ranking import with_position
-from tallyhouse.operators.rollup import count_and_total, greatest_per_key
+from tallyhouse.operators.rollup import count_and_total, greatest_per_key, money_total
 from tallyhouse.operators.sketches import estimate_percentiles
 from tallyhouse.plans.bank.extracts import Bank
 from tallyhouse.plans.bank.profile import account_activity, of_known_accounts, with_district
@@ -61,15 +62,16 @@ def account_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     ``uncounted_rows`` are its transactions without a known direction or a usable amount.
     """
     bank = Bank.from_parquet(spark, data_dir)
-    counted = "direction IN ('credit', 'debit') AND amount IS NOT NULL AND NOT isnan(amount)"
+    direction, usable = F.col("direction"), is_finite("amount")
+
+    def total(kind: str) -> Column:
+        return F.zeroifnull(money_total(F.when(usable & (direction == kind), F.col("amount")))).alias(f"{kind}_total")
+
+    uncounted = F.count("*") - F.count_if(usable & direction.isin("credit", "debit"))
     flows = (
         cast_columns(bank["transactions"], {"amount": "double"})
         .groupBy("account_id")
-        .agg(
-            F.expr(f"sum(if({counted} AND direction = 'credit', amount, 0)) AS credit_total"),
-            F.expr(f"sum(if({counted} AND direction = 'debit', amount, 0)) AS debit_total"),
-            F.expr(f"count(*) - count_if({counted}) AS uncounted_rows"),
-        )
+        .agg(total("credit"), total("debit"), uncounted.alias("uncounted_rows"))
     )
     return of_known_accounts(flows, bank).withColumn("net_flow", F.col("credit_total") - F.col("debit_total"))
 

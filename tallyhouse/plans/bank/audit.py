@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.profiling import cleaning_report, with_share
 from tallyhouse.operators.quality import KeyColumn, broken_links, incomplete_rows
 from tallyhouse.operators.ranking import top_rows
+from tallyhouse.operators.rollup import money_total
 from tallyhouse.plans.bank.extracts import Bank
 from tallyhouse.plans.bank.profile import (
     ACTIVITY,
@@ -66,7 +67,8 @@ def region_reliability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("account_count"),
             F.avg("total_amount").alias("mean_amount"),
-            *(F.sum(figure).alias(figure) for figure in ACTIVITY),
+            F.sum("transaction_count").alias("transaction_count"),
+            money_total("total_amount").alias("total_amount"),
         )
     )
     shares = with_share(cells, "account_count", within="region", total="region_accounts", share="region_share")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.parsing import to_month, to_number
+from tallyhouse.operators.rollup import money_total
 from tallyhouse.plans.bank.extracts import Bank
 from tallyhouse.plans.bank.profile import ACTIVITY, NARROW_COLUMNS, PROFILE_KEY, account_attributes, with_district
 from tallyhouse.plans.bank.refresh import merge_transactions
@@ -49,16 +50,20 @@ def monthly_activity(transactions: DataFrame, account_regions: DataFrame) -> Dat
 
     They are rolled up by account and month before the join, so a busy account is no hot key in it.
     """
-    per_account = transactions.groupBy("account_id", to_month("booked_on").alias("booked_month")).agg(
-        F.count("*").alias("transaction_count"),
-        F.sum(to_number("amount")).alias("total_amount"),
-        F.max("delivery_no").alias("last_delivery"),
-    )
-    return (
-        per_account.join(account_regions, "account_id")
-        .groupBy("booked_month", "region")
-        .agg(*(F.sum(figure).alias(figure) for figure in ACTIVITY), F.max("last_delivery").alias("last_delivery"))
+    figures = [
+        F.sum("transaction_count").alias("transaction_count"),
+        money_total("total_amount").alias("total_amount"),
+        F.max("last_delivery").alias("last_delivery"),
+    ]
+    bookings = transactions.select(
+        "account_id",
+        to_month("booked_on").alias("booked_month"),
+        F.lit(1).alias("transaction_count"),
+        to_number("amount").alias("total_amount"),
+        F.col("delivery_no").alias("last_delivery"),
     )
+    per_account = bookings.groupBy("account_id", "booked_month").agg(*figures)
+    return per_account.join(account_regions, "account_id").groupBy("booked_month", "region").agg(*figures)
 
 
 def start_monthly_activity(

@@ -48,6 +48,13 @@ def test_unreadable_amounts_count_as_rows_only(table):
     assert_rows(count_and_total(rows, ["key"], "amount", "n", "total"), [(1, 2, 5.0), (2, 1, None), (3, 2, math.nan)])
 
 
+def test_money_adds_up_exactly_in_any_order_and_other_amounts_are_not_rounded(table):
+    amounts = {1: ["0.1", "0.2", "0.3"], 2: ["0.3", "0.2", "0.1"], 3: ["1e-9", "0"], 4: ["1e307"], 5: ["1", "0.125"]}
+    rows = table("key int, amount string", [(key, amount) for key in amounts for amount in amounts[key]])
+    totals = count_and_total(rows, ["key"], "amount", "n", "total").select("key", "total")
+    assert dict(totals.collect()) == {1: 0.6, 2: 0.6, 3: 1e-9, 4: 1e307, 5: 1.125}
+
+
 def test_the_greatest_row_ranks_nan_highest_and_null_lowest(table):
     versions = [(1, 1, 9.0), (1, 2, None), (2, 1, math.nan), (2, 1, 1e300), (3, 1, None), (3, 1, -5.0)]
     winners = greatest_per_key(table("key int, delivery int, x double", versions), ["key"], ["delivery", "x"])

@@ -39,6 +39,11 @@ def test_the_profile_reads_two_transaction_columns_and_sums_them_before_any_shuf
     assert plan.index("partial_sum") < plan.index("hashpartitioning")
 
 
+@pytest.mark.parametrize("report", [bank.account_profile_wide, bank.account_net_flow])
+def test_an_amount_is_parsed_once(spark, sample_dir, report):
+    assert plan_of(report(spark, sample_dir)).count("try_cast(amount") == 1
+
+
 @pytest.mark.parametrize(
     ("report", "most_shuffles"),
     [
