@@ -21,7 +21,7 @@ def hash_bucket(key: str | Column, seed: int = SPLIT_SEED) -> Column:
 
 
 def split_by_key(rows: DataFrame, key: str, percent: int = TRAINING_PERCENT, seed: int = SPLIT_SEED) -> DataFrame:
-    """Add a ``side`` that is the same on every run and cluster, and for all rows with one key."""
+    """Add a ``side`` that is the same on every run and cluster, and for all rows with one key. Null is for test."""
     return rows.withColumn("side", F.when(hash_bucket(key, seed) < percent, TRAINING).otherwise(TEST))
 
 

@@ -158,6 +158,8 @@ class StoredTable:
         return rows.select(*map(quoted, schema.names))
 
     def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
+        if kind == "changes" and self.exists() and rows.schema.simpleString() != self._schema.simpleString():
+            raise ValueError(f"{self.path} holds {self._schema.simpleString()}, not {rows.schema.simpleString()}.")
         version = _Version(next(self._free_numbers), kind, label)
         rows.write.partitionBy(*partition_by).parquet(self._folder(version.number))
         description = {"key": self._key, "schema": rows.schema.jsonValue()}

@@ -63,3 +63,6 @@ def test_misuse_is_reported(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).read()
     with pytest.raises(ValueError, match="key"):
         StoredTable(spark, str(tmp_path)).upsert(spark.range(1), "1")
+    StoredTable(spark, str(tmp_path)).append(spark.range(1))
+    with pytest.raises(ValueError, match="holds"):
+        StoredTable(spark, str(tmp_path)).append(spark.range(1).toDF("other"))
