@@ -1,7 +1,8 @@
 """Scans of delimited files with a header: as all text, with a declared schema, or with inferred types.
 
-A path names one file or a folder of them, with any extension and at any depth. Values arrive as
-written, untrimmed. An empty field is null, blank lines are skipped, and ragged lines are kept.
+A path names one file, or a folder of files with the same column order, with any extension and at any
+depth. Values arrive as written, untrimmed. An empty field is null, blank lines are skipped, and
+ragged lines are kept.
 """
 
 from __future__ import annotations

@@ -108,3 +108,25 @@ def test_the_whole_case_resumes_after_a_stop_without_redoing_a_stage(spark, samp
         rows = stored[model].collect()
         auc = brute_force.auc([row.label_index > 0 for row in rows], [row.predicted_index for row in rows])
         assert summary[model] == [len(test_labels), pytest.approx(auc)]
+
+
+def test_the_whole_case_accounts_for_every_row_of_rough_files(spark, rough_dir, tmp_path):
+    summary = bank.run_modelling(spark, write_bank_files(rough_dir, tmp_path / "files"), str(tmp_path / "output"))
+    as_delivered = {
+        name: [{column: value for column, value in row.items() if value != ""} for row in rows]
+        for name, rows in rough_extracts().items()
+    }
+    data_dir = write_extracts(tmp_path / "as delivered", **as_delivered)
+    split = sql_rows(sql.ACCOUNT_SPLIT, data_dir)
+    training, test = ([row["reliability"] for row in split if row["side"] == side] for side in ("training", "test"))
+    expected = {
+        "profile": len(sql_rows(sql.ACCOUNT_PROFILE_WIDE, data_dir)),
+        "model_input": len(split),
+        "audit": len(sql_rows(sql.ACCOUNT_AUDIT, data_dir)),
+        "training": len(training),
+        "test": len(test),
+        **dict.fromkeys(["logistic", "forest"], sum(label in training for label in test)),
+        "segments": test.count("No se presto"),
+    }
+    assert_rows(summary.drop("metric"), expected.items())
+    assert_rows(summary.dropna().select("stage"), [("logistic",), ("forest",), ("segments",)])
