@@ -172,6 +172,8 @@ def index_categories(rows: DataFrame, columns: Sequence[str], cap: int | None =
     Gives lists if they turn out short, and otherwise a table. Where the columns are known to have
     many categories, ``CategoryTable.fit`` saves the scan that finds this out.
     """
+    if not columns:
+        return CategoryList(rows.sparkSession, {})
     enough_to_tell = MAX_LISTED_CATEGORIES + 1
     fetched = enough_to_tell if cap is None else min(cap, enough_to_tell)
     head = top_rows_per_group(_category_counts(rows, columns), ["column_name"], _commonest_first(), fetched).collect()

@@ -132,6 +132,7 @@ class FeatureEncoder:
         columns = [*spec.one_hot, *spec.ordinal, *also_index]
         if spec.ordinal:
             return cls(spec, CategoryTable.fit(training, columns).with_ordinal_codes(spec.ordinal))
+        # The layout applies the cap in any case. Passing it on saves work, but must not cut off a label.
         return cls(spec, index_categories(training, columns, None if also_index else spec.cap))
 
     @property

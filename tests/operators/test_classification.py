@@ -52,6 +52,13 @@ def test_a_single_class_is_always_predicted(table, estimator):
         assert_rows(scored.select("predicted", "probabilities"), [("only", probabilities)] * 2)
 
 
+def test_columns_may_have_awkward_names_and_any_type(table):
+    rows = table("`T.kind` int, `Pago($)` int, label boolean", [(line % 2, line, line % 2 == 0) for line in range(21)])
+    spec = FeatureSpec(one_hot=["T.kind"], numeric=["Pago($)"])
+    scored = TrainingSet.prepare(rows, spec, "label").fit(random_forest()).score(rows)
+    assert_rows(scored.select("label", "predicted", "label_index").distinct(), [(True, "true", 0), (False, "false", 1)])
+
+
 def test_without_training_rows_nothing_is_predicted_and_no_row_is_lost(table):
     classifier = TrainingSet.prepare(table(CASES, []), SPEC, "outcome").fit(random_forest())
     assert_rows(classifier.score(table(CASES, separable(3, 1))).select("predicted", "probabilities"), [(None, [])])

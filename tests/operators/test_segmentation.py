@@ -37,7 +37,7 @@ def frame(table, lines):
 @pytest.fixture(params=["broadcast", "joined"])
 def either_way(request, monkeypatch):
     if request.param == "joined":
-        monkeypatch.setattr(features, "MAX_BROADCAST_WIDTH", 2)
+        monkeypatch.setattr(features, "MAX_BROADCAST_WIDTH", 0)
         monkeypatch.setattr(segmentation, "OUTLINE_CATEGORIES", 2)
 
 
@@ -55,6 +55,18 @@ def test_blobs_are_recovered_and_rated_exactly(table, either_way):
     assert segmenter.cost(frame(table, training)) == pytest.approx(within_blobs)
 
 
+@pytest.mark.parametrize(
+    "spec",
+    [FeatureSpec(numeric=["Pago($)"]), FeatureSpec(one_hot=["T.kind"]), FeatureSpec(ordinal=["T.kind"])],
+    ids=["numeric", "one_hot", "ordinal"],
+)
+def test_one_kind_of_feature_is_enough_whatever_its_name(table, either_way, spec):
+    rows = table("`line no.` int, `T.kind` int, `Pago($)` int", [(line, line % 3, line % 3) for line in range(12)])
+    rated = PointSet.prepare(rows, spec).fit(KMeansSettings(k=3)).assign_and_rate(rows, ["line no."]).collect()
+    assert len({segment for _, segment, _ in rated}) == len({(line % 3, segment) for line, segment, _ in rated}) == 3
+    assert rated[0].silhouette == pytest.approx(1)
+
+
 def test_identical_points_make_one_segment_without_a_silhouette(table, either_way):
     rows = table(LINES, [(number, "r", "a", 1.0) for number in range(4)])
     rated = PointSet.prepare(rows, SPEC).fit().assign_and_rate(rows, ["id"])
