@@ -31,6 +31,13 @@ def test_any_number_of_passes_equals_the_comparison_of_all_pairs(table, monkeypa
     assert_rows(grouping_silhouette(rows.repartition(2), list(groupings), ["x", "y"]), expected)
 
 
+def test_the_nearest_other_group_is_found_when_all_others_are_far_away(table):
+    lines = [(f"near {centre}", centre + step / 1000) for centre in (0, 10, 500) for step in range(1024)]
+    groups, positions = zip(*lines)
+    expected = [("kind", 3, len(lines), brute_force.silhouette(list(zip(positions)), groups))]
+    assert_rows(grouping_silhouette(table("kind string, x double", lines), ["kind"], ["x"]), expected)
+
+
 def test_identical_points_score_zero(table):
     rows = table("kind string, x float", [("a", 0.1)] * 7 + [("b", 0.1)] * 3)
     assert_rows(grouping_silhouette(rows, ["kind"], ["x"]), [("kind", 2, 10, 0.0)])
