@@ -10,6 +10,9 @@ from tallyhouse.functions.columns import column, quoted
 BROADCAST_BYTES = 32 << 20
 _HASH_ENTRY_BYTES = 64
 
+# How many times larger a table is taken to be in memory than in its compressed files.
+_DECOMPRESSION_FACTOR = 16
+
 SALTS = 4096
 
 
@@ -47,3 +50,11 @@ def salted_left_join(rows: DataFrame, table: DataFrame, key: str, row_id: str) -
     salted = rows.withColumn("_salt", F.pmod(F.hash(quoted(row_id)), F.lit(SALTS)))
     copies = salted.select(quoted(key), "_salt").distinct().join(table, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def join_dimension(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left-join a stored table with unique keys: broadcast if its files are small, and salted if not."""
+    stored_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored_bytes * _DECOMPRESSION_FACTOR <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, "left")
+    return salted_left_join(rows, table, key, row_id)

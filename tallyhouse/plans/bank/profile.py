@@ -11,6 +11,7 @@ from tallyhouse.functions.columns import all_of
 from tallyhouse.functions.parsing import is_number
 from tallyhouse.functions.recoding import recode
 from tallyhouse.operators.cleaning import cast_columns, drop_incomplete
+from tallyhouse.operators.lookup import join_dimension
 from tallyhouse.operators.rollup import count_and_total
 from tallyhouse.plans.bank.extracts import PROFILE_TABLES, Bank
 from tallyhouse.sources.catalog import define_view
@@ -64,13 +65,11 @@ def of_known_accounts(totals: DataFrame, bank: Bank) -> DataFrame:
     return totals.join(bank["accounts"], "account_id", "left_semi")
 
 
-def with_district(rows: DataFrame, bank: Bank) -> DataFrame:
-    """Add the region and figures of each row's ``district_id``; null where the district is unknown.
-
-    The district list does not grow with the bank. Spark sees that from its file size and broadcasts it.
-    """
+def with_district(accounts: DataFrame, bank: Bank) -> DataFrame:
+    """Add the region and figures of each account's district; null where the district is unknown."""
     figures = (f"{source} AS {name}" for name, source in DISTRICT_FIGURES.items())
-    return rows.join(bank["districts"].selectExpr("a1 AS district_id", "a3 AS region", *figures), "district_id", "left")
+    districts = bank["districts"].selectExpr("a1 AS district_id", "a3 AS region", *figures)
+    return join_dimension(accounts, districts, "district_id", row_id="account_id")
 
 
 def account_attributes(bank: Bank) -> DataFrame:

@@ -1,9 +1,13 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import lookup
 from tallyhouse.operators.lookup import salted_left_join
-from tests.comparing import assert_rows
+from tallyhouse.plans.bank import account_profile_wide
+from tallyhouse.plans.bank.sql import ACCOUNT_PROFILE_WIDE
+from tests.comparing import assert_matches_sql, assert_rows, plan_of
 
 
 def test_a_salted_join_equals_the_plain_one_and_spreads_a_hot_key_by_itself(spark, as_if_large, configure):
@@ -14,3 +18,12 @@ def test_a_salted_join_equals_the_plain_one_and_spreads_a_hot_key_by_itself(spar
     assert_rows(joined, rows.join(names, "key", "left").collect())
     tasks = Counter(task for task, _ in joined.select(F.spark_partition_id(), "name").collect())
     assert max(tasks.values()) < 1.2 * 6000 / 8
+
+
+@pytest.mark.parametrize(("budget", "broadcast"), [(lookup.BROADCAST_BYTES, True), (100, False)])
+def test_a_dimension_is_broadcast_only_within_the_budget(spark, rough_dir, as_if_large, monkeypatch, budget, broadcast):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", budget)
+    profile = account_profile_wide(spark, rough_dir)
+    plan = plan_of(profile)
+    assert ("BroadcastHashJoin" in plan, "_salt" in plan) == (broadcast, not broadcast)
+    assert_matches_sql(profile, ACCOUNT_PROFILE_WIDE, rough_dir)
