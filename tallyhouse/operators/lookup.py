@@ -52,9 +52,14 @@ def salted_left_join(rows: DataFrame, table: DataFrame, key: str, row_id: str) -
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the files of a stored table are small enough to broadcast it."""
+    stored_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return stored_bytes * _DECOMPRESSION_FACTOR <= BROADCAST_BYTES
+
+
 def join_dimension(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left-join a stored table with unique keys: broadcast if its files are small, and salted if not."""
-    stored_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if stored_bytes * _DECOMPRESSION_FACTOR <= BROADCAST_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), key, "left")
     return salted_left_join(rows, table, key, row_id)
