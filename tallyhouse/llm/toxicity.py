@@ -38,7 +38,8 @@ from tallyhouse.sources.scratch import briefly_materialized
 THRESHOLD = 0.7
 
 _FOLDS = 5
-_STEM_CHARS = 4
+# The first letters of a word stand for its other forms, which training may have missed.
+_STEM_CHARS = (4, 6)
 # A term counts this often at most in one example, so that no single text can teach it.
 _MAX_REPEATS = 3
 # The score of an ordinary word is at most this, so that every segment ends.
@@ -67,14 +68,13 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class _Tokens:
-    """The words of a batch: each one's text, its span there, and the hashes of the word and of its stem."""
+    """The words of a batch: each one's text and span. ``terms`` has a row of their hashes, and one per kind of stem."""
 
     counts: np.ndarray
     text: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    words: np.ndarray
-    stems: np.ndarray
+    terms: np.ndarray
 
     @staticmethod
     def of(texts: pa.Array) -> _Tokens:
@@ -86,10 +86,10 @@ class _Tokens:
         sums = np.zeros(len(points) + 1, np.uint64)
         np.cumsum(powers * points, out=sums[1:])
         rebase = powers[-1 - starts] * np.uint64(pow(_HASH_BASE, -len(points), 1 << 64))
-        words = (sums[ends] - sums[starts]) * rebase
-        stems = ~((sums[np.minimum(ends, starts + _STEM_CHARS)] - sums[starts]) * rebase)
+        term_ends = [ends, *(np.minimum(ends, starts + chars) for chars in _STEM_CHARS)]
+        terms = np.array([(sums[end] - sums[starts]) * rebase + (kind << 32) for kind, end in enumerate(term_ends)])
         text = owners(counts)
-        return _Tokens(counts, text, starts - bounds[text], ends - bounds[text], words, stems)
+        return _Tokens(counts, text, starts - bounds[text], ends - bounds[text], terms)
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -133,9 +133,9 @@ class Lexicon:
         return Lexicon(terms[telling], np.append(log_odds[telling], background))
 
     def segments(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first token, last token and score of every maximal segment. A word's stem stands in if it says more."""
-        places = (pc.index_in(pa.array(keys), pa.array(self.terms)) for keys in (tokens.words, tokens.stems))
-        scores = np.maximum(*(self.log_odds[place.fill_null(-1).to_numpy()] for place in places))
+        """The first token, last token and score of every maximal segment. A word scores as its most telling term."""
+        places = pc.index_in(tokens.terms.ravel(), pa.array(self.terms)).fill_null(-1).to_numpy()
+        scores = self.log_odds[places].reshape(tokens.terms.shape).max(axis=0)
         bounds = bounds_of(tokens.counts)
         found = [
             (bounds[text] + first, bounds[text] + last, score)
@@ -207,10 +207,11 @@ def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> list[float]:
 def _families(texts: pa.Array) -> pa.Array:
     """The least hash of each text's word triples, which near copies mostly share."""
     tokens = _Tokens.of(texts)
-    triples = scramble(tokens.words)
+    words = tokens.terms[0]
+    triples = scramble(words)
     for gap in (1, 2):
-        triples[gap:] = scramble(triples[gap:] + tokens.words[:-gap] * (tokens.text[gap:] == tokens.text[:-gap]))
-        triples[:gap] = scramble(triples[:gap])
+        triples[gap:] += words[:-gap] * (tokens.text[gap:] == tokens.text[:-gap])
+        triples = scramble(triples)
     least = np.full(len(texts), np.iinfo(np.int64).max)
     np.minimum.at(least, tokens.text, triples.view(np.int64))
     return pa.array(least)
@@ -231,8 +232,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batch["text"]):
             examples = batch[piece]
             tokens = _Tokens.of(examples["text"])
-            terms = np.concatenate([tokens.words, tokens.stems]).view(np.int64)
-            uses = pa.table({"term": terms, "text": np.tile(tokens.text, 2)})
+            uses = pa.table({"term": tokens.terms.ravel().view(np.int64), "text": np.tile(tokens.text, len(tokens.terms))})
             in_texts = uses.group_by(["term", "text"], use_threads=False).aggregate([([], "count_all")])
             groups = (2 * examples["fold"].to_numpy() + examples["toxic"].to_numpy())[in_texts["text"].to_numpy()]
             counts = np.minimum(in_texts["count_all"].to_numpy(), _MAX_REPEATS)
