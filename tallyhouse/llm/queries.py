@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.decontamination import find_leaks
 from tallyhouse.llm.embedding_dedup import embedding_groups
+from tallyhouse.llm.html_extraction import extract_main_text
 from tallyhouse.llm.line_dedup import remove_repeated_lines
+from tallyhouse.llm.lm_scoring import score_language
 from tallyhouse.llm.mixing import MixTarget, mix_sources
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.simhash import simhash_groups
@@ -32,6 +35,17 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its length in code points."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its span there and its number of edits."""
+    return find_leaks(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of the labelled documents, without the third of them that is held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(_fold(3) != 1)
@@ -83,3 +97,8 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, its group at four differing bits, and whether it is kept."""
     groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a unigram and a context-mixing model. A tenth is held out."""
+    return score_language(read_corpus_table(spark, data_dir, "documents"), held_out=_fold(10) == 0)
