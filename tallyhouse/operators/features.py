@@ -18,7 +18,7 @@ from tallyhouse.functions.vectors import one_hot
 from tallyhouse.operators.categories import INDEX_SCHEMA, CategoryIndex, CategoryTable, index_categories
 from tallyhouse.operators.profiling import summary_statistics
 from tallyhouse.sources.files import read_note, write_note
-from tallyhouse.sources.scratch import checkpoint, materialize
+from tallyhouse.sources.scratch import checkpoint
 
 # Wider vectors are handed to MLlib in sparse form.
 MAX_DENSE_WIDTH = 256
@@ -37,13 +37,19 @@ class FeatureSpec:
 
     ``one_hot`` columns get a slot per training category, or only for the ``cap`` commonest; any
     other value is all zeros. An ``ordinal`` column is one number, its category's code. ``numeric``
-    columns enter unscaled and must be finite.
+    columns enter unscaled and must be finite. ``growing`` names the one-hot column, if there is one,
+    whose categories multiply with the rows.
     """
 
     one_hot: Sequence[str] = ()
     ordinal: Sequence[str] = ()
     numeric: Sequence[str] = ()
     cap: int | None = None
+    growing: str | None = None
+
+    def __post_init__(self):
+        if self.growing and (self.growing not in self.one_hot or self.cap is not None):
+            raise ValueError(f"Only a one-hot column without a cap can grow, which {self.growing} is not.")
 
     @property
     def columns(self) -> list[str]:
@@ -105,18 +111,19 @@ class VectorLayout:
         )
 
     def with_vector(self, encoded: DataFrame, reused: bool = False) -> DataFrame:
-        """Add ``features``, the MLlib vector. Rows that will be ``reused`` are computed once and stored.
+        """Add ``features``, the MLlib vector, as a projection at any width. Only ``reused`` rows are stored.
 
-        Sparse vectors are always stored: they are written in the form that MLlib gives them in Parquet
-        and read back as vectors. ``VectorAssembler`` would describe every single slot in the schema.
+        A wide vector is sparse. Spark makes such a vector only when it reads one, so it is spelled as JSON and
+        read back in place; ``VectorAssembler`` would describe every single slot in the schema.
         """
-        known_width = {"ml_attr": {"num_attrs": self.width}}
         if self.width <= MAX_DENSE_WIDTH:
-            rows = encoded.select("*", array_to_vector(self.dense()).alias("features", metadata=known_width))
-            return checkpoint(rows) if reused else rows
-        stored_form = F.struct(F.lit(0), F.lit(self.width), *self.sparse()).cast(VectorUDT.sqlType().simpleString())
-        schema = StructType([*encoded.schema, StructField("features", VectorUDT(), metadata=known_width)])
-        return materialize(encoded.withColumn("features", stored_form), read_as=schema)
+            vector = array_to_vector(self.dense())
+        else:
+            parts = F.struct(F.lit(0), F.lit(self.width), *self.sparse()).cast(VectorUDT.sqlType().simpleString())
+            holder = StructType([StructField("vector", VectorUDT())])
+            vector = F.from_json(F.to_json(F.struct(parts.alias("vector"))), holder)["vector"]
+        rows = encoded.select("*", vector.alias("features", metadata={"ml_attr": {"num_attrs": self.width}}))
+        return checkpoint(rows) if reused else rows
 
 
 @dataclass(frozen=True)
@@ -162,14 +169,19 @@ class FeatureEncoder:
         return cls(spec, CategoryTable.from_table(table, [*spec.one_hot, *spec.ordinal]))
 
 
+def tasks_for_fit(spark: SparkSession, row_count: int) -> int:
+    """How many tasks an iterative fit on this many rows should have."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, row_count // MIN_ROWS_PER_TASK), -(-row_count // MAX_ROWS_PER_TASK))
+
+
 def arrange_for_fit(rows: DataFrame, row_count: int) -> DataFrame:
     """Spread training rows evenly over a suitable number of tasks, each in a fixed order.
 
     The spread ignores content, so many copies of one row do not pile up in one task. The order makes
     MLlib's seeded sampling repeatable.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, row_count // MIN_ROWS_PER_TASK), -(-row_count // MAX_ROWS_PER_TASK))
+    tasks = tasks_for_fit(rows.sparkSession, row_count)
     return rows.repartition(tasks).sortWithinPartitions(*map(quoted, rows.columns))
 
 

@@ -1,8 +1,8 @@
 """Segmenting rows with k-means on their feature vectors.
 
-MLlib does the whole fit as long as the centres are small enough to broadcast. Beyond that width it
-does the early iterations, on the numbers and the commonest categories, and the last ones run on all
-slots as joins (``WideCentres``). Either way the centres, assignments and ratings cover every category.
+The features decide the method, and the size of the data never does. Where no one-hot block grows with the
+data, MLlib fits and broadcasts the centres. Where one does, they stay in a table (``WideCentres``). Both
+see every slot from the start and in every iteration.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.stat import Summarizer
@@ -20,21 +21,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.centres import Centres
-from tallyhouse.operators.features import FeatureEncoder, FeatureSpec, VectorLayout, arrange_for_fit
-from tallyhouse.operators.wide_centres import WideCentres
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.operators.features import FeatureEncoder, FeatureSpec, VectorLayout, arrange_for_fit, tasks_for_fit
+from tallyhouse.operators.grouped_kmeans import GroupedKMeans
+from tallyhouse.operators.wide_centres import WideCentres, spread_out_points
+from tallyhouse.sources.scratch import checkpoint, materialize
+from tallyhouse.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# A wide fit starts on this many categories per block. Each one left out is on under 0.01% of the rows
-# and hardly moves a centre, so only the last iterations are worth the shuffles that it takes to see them.
-OUTLINE_CATEGORIES = 10_000
-MIN_FULL_ITERATIONS = 2
+# A growing category with more rows than this is a hot key: its slot is broadcast instead of its rows being grouped.
+MAX_GROUPED_ROWS = 256
+# The most slots that an iteration broadcasts for each centre.
+MAX_SHARED_SLOTS = 100_000
 
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """Euclidean k-means from a parallel k-means++ start."""
+    """Euclidean k-means from a k-means++ start."""
 
     k: int = 5
     seed: int = 1
@@ -140,22 +143,45 @@ class PointSet:
         encoder = FeatureEncoder.fit(training, spec)
         row_count = training.count()
         layout = encoder.layout
-        for_mllib = layout if layout.can_broadcast else layout.capped(OUTLINE_CATEGORIES)
-        points = arrange_for_fit(encoder.encode(training).select(*layout.columns), row_count)
-        return cls(encoder, row_count, for_mllib.with_vector(points, reused=True))
+        points = encoder.encode(training).select(*layout.columns)
+        if spec.growing:
+            return cls(encoder, row_count, materialize(points))
+        if not layout.can_broadcast:
+            raise ValueError(f"{layout.width} slots are too many to broadcast; name the growing column.")
+        return cls(encoder, row_count, layout.with_vector(arrange_for_fit(points, row_count), reused=True))
 
     def fit(self, settings: KMeansSettings = FIVE_SEGMENTS) -> Segmenter:
         """Fit the centres. There are fewer than ``k`` if there are fewer different points."""
-        layout = self.encoder.layout
         if not self.row_count:
             log.warning("No training rows; no row will get a segment.")
             return _UnfittedSegmenter(self.encoder)
-        if layout.can_broadcast:
+        if not self.encoder.spec.growing:
             return _BroadcastSegmenter(self.encoder, settings.estimator().fit(self.points))
-        outline = settings.estimator().setMaxIter(max(settings.iterations - MIN_FULL_ITERATIONS, 0)).fit(self.points)
-        centres = WideCentres.of(outline.transform(self.points), layout)
-        iterations_left = settings.iterations - outline.summary.numIter - 1
-        return _JoinSegmenter(self.encoder, centres.refined(self.points, iterations_left))
+        start = spread_out_points(self.points, self.encoder.layout, settings.k, settings.seed)
+        return self.fit_from(start, settings.iterations)
+
+    def fit_from(self, start: Sequence[Sequence[float]], iterations: int) -> Segmenter:
+        """Fit features with a growing column from some of their different points. An emptied centre stays put.
+
+        The points are shuffled once. Should the other blocks outgrow a broadcast as well, the same iterations
+        run as joins.
+        """
+        spec, layout, spark = self.encoder.spec, self.encoder.layout, self.points.sparkSession
+        growing, shared = spec.one_hot.index(spec.growing), [block.size for block in layout.blocks]
+        room = MAX_SHARED_SLOTS - sum(shared) + shared[growing]
+
+        def centres_of(members: DataFrame) -> WideCentres:
+            values = (F.col("point")[at].cast(kind).alias(name) for at, (name, kind) in enumerate(self.points.dtypes))
+            return WideCentres.of(members.select("segment", *values), layout)
+
+        if room < 0:
+            first = centres_of(small_table(spark, enumerate(start), "segment int, point array<double>"))
+            return _JoinSegmenter(self.encoder, first.refined(self.points, iterations))
+        is_hot = (F.col("column_name") == spec.growing) & (F.col("row_count") > MAX_GROUPED_ROWS)
+        shared[growing] = min(self.encoder.categories.table().where(is_hot).count(), room)
+        kmeans = GroupedKMeans(np.array(start, float), shared, growing)
+        groups = kmeans.group(self.points).repartition(tasks_for_fit(spark, self.row_count))
+        return _JoinSegmenter(self.encoder, centres_of(kmeans.fit(groups, iterations)))
 
     def total_cost(self) -> float:
         """The cost of a single segment: the sum of the points' squared distances to their mean."""

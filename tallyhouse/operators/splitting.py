@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,12 @@ def hash_bucket(key: str | Column, seed: int = SPLIT_SEED) -> Column:
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
 
 
-def split_by_key(rows: DataFrame, key: str, percent: int = TRAINING_PERCENT, seed: int = SPLIT_SEED) -> DataFrame:
+def split_by_key(rows: DataFrame, key: str, percent: float = TRAINING_PERCENT, seed: int = SPLIT_SEED) -> DataFrame:
     """Add a ``side`` that is the same on every run and cluster, and for all rows with one key. Null is for test."""
     return rows.withColumn("side", F.when(hash_bucket(key, seed) < percent, TRAINING).otherwise(TEST))
 
 
-def split_at_random(rows: DataFrame, percent: int = TRAINING_PERCENT, seed: int = SPLIT_SEED) -> DataFrame:
+def split_at_random(rows: DataFrame, percent: float = TRAINING_PERCENT, seed: int = SPLIT_SEED) -> DataFrame:
     """Add a ``side`` drawn for each row on its own. It repeats as long as the partitions hold the same rows.
 
     Sorting each partition first makes a retried task draw the same numbers for the same rows.
@@ -34,6 +36,25 @@ def split_at_random(rows: DataFrame, percent: int = TRAINING_PERCENT, seed: int
     return rows.sortWithinPartitions(*map(quoted, rows.columns)).withColumn("side", side)
 
 
+@dataclass(frozen=True)
+class Split:
+    """How a workflow divides its rows: by the hash of a key, or ``at_random``, each row on its own."""
+
+    training_percent: float = TRAINING_PERCENT
+    split_seed: int = SPLIT_SEED
+    at_random: bool = False
+
+    def apply(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``side``. A random split repeats for the same rows, seed and number of shuffle partitions."""
+        if not self.at_random:
+            return split_by_key(rows, key, self.training_percent, self.split_seed)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return split_at_random(rows.repartition(partitions, quoted(key)), self.training_percent, self.split_seed)
+
+
+BY_KEY = Split()
+
+
 def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training rows and the test rows of a split table."""
     return rows.where(F.col("side") == TRAINING), rows.where(F.col("side") == TEST)

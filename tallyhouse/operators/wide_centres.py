@@ -9,23 +9,48 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, constant, quoted
+from tallyhouse.functions.vectors import squared_distance
 from tallyhouse.operators.centres import pick_nearest
 from tallyhouse.operators.features import VectorLayout
 from tallyhouse.operators.lookup import look_up
 from tallyhouse.operators.silhouette import silhouette_score
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import briefly_materialized, materialize
 
 # Every row also falls into this block, whose single cell gathers the segment's numeric moments.
 _NUMBERS_BLOCK = 0
 
 
+def spread_out_points(points: DataFrame, layout: VectorLayout, k: int, seed: int) -> list[list[float]]:
+    """Draw up to ``k`` different points, each by its squared distance to those before it (k-means++).
+
+    A draw is an exponential race on a hash of the point, so it does not depend on the partitioning.
+    """
+    point = F.array(*(F.col(name).cast("double") for name in layout.columns))
+
+    def distance_to(other: Sequence[float]) -> Column:
+        unlike = sum((column(name) != index).cast("int") for (name, _), index in zip(layout.blocks, other))
+        return 2 * unlike + squared_distance(layout.numbers, other[len(layout.blocks) :])
+
+    drawn: list[list[float]] = []
+    nearest = F.lit(1.0)
+    for draw in range(k):
+        chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(draw), point), 12) + 0.5) / 2.0**52
+        (winner,) = points.agg(F.min_by(point, F.try_divide(-F.log(chance), nearest))).first()
+        if winner is None:
+            break
+        nearest = F.least(nearest, distance_to(winner)) if drawn else distance_to(winner)
+        drawn.append(winner)
+    return drawn
+
+
 class Centre(NamedTuple):
     """The part of a centre whose size does not depend on the data."""
 
@@ -49,11 +74,11 @@ class WideCentres:
     cells: DataFrame
 
     @classmethod
-    def of(cls, assigned: DataFrame, layout: VectorLayout) -> WideCentres:
+    def of(cls, assigned: DataFrame, layout: VectorLayout, store: Callable = materialize) -> WideCentres:
         """Take the mean of each ``segment`` of encoded rows, in one pass over them."""
         indexes = [f"if({quoted(name)} < {size}, {quoted(name)}, NULL)" for name, size in layout.blocks]
         numbers = [f"if(_block = {_NUMBERS_BLOCK}, double({quoted(name)}), NULL)" for name in layout.numbers]
-        cells = materialize(
+        cells = store(
             assigned.selectExpr("*", f"posexplode(array({', '.join(['0L', *indexes])})) AS (_block, _index)")
             .where(F.isnotnull("_index"))
             .groupBy("segment", "_block", "_index")
@@ -77,13 +102,22 @@ class WideCentres:
         return cls(layout, centres, cells)
 
     def refined(self, points: DataFrame, iterations: int) -> WideCentres:
-        """Run k-means from these centres. A segment that loses all its rows is given up."""
+        """Run k-means from these centres by joins. A segment that loses all its rows keeps its centre."""
         current = self
-        for _ in range(iterations):
-            previous, current = current, WideCentres.of(current.assign(points), self.layout)
-            if all(centre.is_close_to(previous.centres[segment]) for segment, centre in current.centres.items()):
-                break
-        return current
+        with ExitStack() as stored:
+
+            def store(cells: DataFrame) -> DataFrame:
+                return stored.enter_context(briefly_materialized(cells))
+
+            for _ in range(iterations):
+                with stored.pop_all():
+                    previous, current = current, WideCentres.of(current.assign(points), self.layout, store)
+                    if emptied := previous.centres.keys() - current.centres.keys():
+                        cells = current.cells.union(previous.cells.where(F.col("segment").isin(emptied)))
+                        current = WideCentres(self.layout, {**previous.centres, **current.centres}, store(cells))
+                if all(centre.is_close_to(previous.centres[segment]) for segment, centre in current.centres.items()):
+                    break
+            return replace(current, cells=materialize(current.cells))
 
     def assign(self, encoded: DataFrame) -> DataFrame:
         """Add each row's nearest centre as ``segment``, and the ``squared_distance`` to it."""

@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.categories import CategoryTable, count_by_side, index_categories, unseen_categories
 from tallyhouse.operators.features import FeatureEncoder, FeatureSpec
-from tallyhouse.operators.splitting import sides, split_at_random, split_by_key
+from tallyhouse.operators.splitting import BY_KEY, Split, sides, split_at_random
 from tallyhouse.plans.sales.ledger import MEASURES, read_clean_lines
 from tallyhouse.plans.sales.profile import LONG_TAILED_CATEGORIES
 from tallyhouse.sources.scratch import checkpoint
 
 LINE_FEATURES = FeatureSpec(
-    one_hot=("codigo", "material", "color", "item", "boleta", "marca"), ordinal=("cliente",), numeric=MEASURES
+    one_hot=("codigo", "material", "color", "item", "boleta", "marca"),
+    ordinal=("cliente",),
+    numeric=MEASURES,
+    growing="boleta",
 )
 FEATURE_CATEGORIES = (*LINE_FEATURES.one_hot, *LINE_FEATURES.ordinal)
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``side`` of a 70/30 split by line number."""
-    return split_by_key(lines, "line_id")
+def split_lines(lines: DataFrame, split: Split = BY_KEY) -> DataFrame:
+    """Add the ``side``: by default that of a 70/30 split by line number."""
+    return split.apply(lines, "line_id")
 
 
 def ledger_random_split(spark: SparkSession, data_dir: str) -> DataFrame:

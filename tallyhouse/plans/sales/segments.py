@@ -10,7 +10,7 @@ from tallyhouse.operators.features import FeatureSpec, standardize
 from tallyhouse.operators.profiling import long_form
 from tallyhouse.operators.segmentation import FIVE_SEGMENTS, KMeansSettings, PointSet, fit_centres
 from tallyhouse.operators.silhouette import grouping_silhouette
-from tallyhouse.operators.splitting import sides
+from tallyhouse.operators.splitting import BY_KEY, Split, sides
 from tallyhouse.plans.sales.features import FEATURE_CATEGORIES, LINE_FEATURES, split_lines
 from tallyhouse.plans.sales.ledger import MEASURES, read_clean_lines, run_ledger_cleaning
 from tallyhouse.plans.sales.profile import client_purchase_profile
@@ -25,9 +25,9 @@ NATURAL_GROUPINGS = ("almacen", "marca", "item", "material")
 CLIENT_MEASURES = ("line_count", "receipt_count", "total_pairs", "total_payment")
 
 
-def segment_lines(lines: DataFrame, spec: FeatureSpec, settings: KMeansSettings) -> DataFrame:
+def segment_lines(lines: DataFrame, spec: FeatureSpec, settings: KMeansSettings, split: Split = BY_KEY) -> DataFrame:
     """Split clean lines, fit encoders and centres on the training side, then assign and rate the test side."""
-    training, test = sides(split_lines(lines))
+    training, test = sides(split_lines(lines, split))
     return PointSet.prepare(training, spec).fit(settings).assign_and_rate(test, ["line_id"])
 
 
@@ -37,9 +37,11 @@ def run_ledger_segmentation(
     output_dir: str,
     dialect: Dialect = COMMA,
     settings: KMeansSettings = FIVE_SEGMENTS,
+    split: Split = BY_KEY,
 ) -> DataFrame:
     """From the sales file to each held-out line's segment and the silhouette of the result."""
-    return segment_lines(run_ledger_cleaning(spark, ledger_file, output_dir, dialect).lines, LINE_FEATURES, settings)
+    lines = run_ledger_cleaning(spark, ledger_file, output_dir, dialect).lines
+    return segment_lines(lines, LINE_FEATURES, settings, split)
 
 
 def ledger_capped_segmentation(

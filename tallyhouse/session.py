@@ -1,12 +1,13 @@
-"""The Spark session of the command line, and a way to run independent Spark jobs side by side."""
+"""The Spark session of the command line, and ways to send code to tasks and to run jobs side by side."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -32,6 +33,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def send_with_tasks(module: str) -> None:
+    """Let the code of a module or package travel with the tasks that run it, so executors need not have it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def run_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``work`` on each item from its own thread, and return the results in order.
 

@@ -47,6 +47,12 @@ def test_a_sparse_vector_keeps_every_bit(table):
     assert dict(layout.with_vector(rows).select("place", "features").collect()) == expected
 
 
+@pytest.mark.parametrize("width", [features.MAX_DENSE_WIDTH, features.MAX_DENSE_WIDTH + 1])
+def test_vectors_of_any_width_can_be_added_to_a_stream(spark, width):
+    stream = spark.readStream.format("rate").load()
+    assert VectorLayout([Block("value", width)], []).with_vector(stream).isStreaming
+
+
 def test_a_cap_treats_rare_categories_as_unseen(table):
     rows = table(SALES, [(1, "a", "x", 1.0), (2, "a", "x", 2.0), (3, "b", "x", 3.0)])
     encoder = FeatureEncoder.fit(rows, FeatureSpec(one_hot=["product"], numeric=["pairs"], cap=1))

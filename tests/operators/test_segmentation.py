@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import features, lookup, segmentation
 from tallyhouse.operators.centres import assign_nearest, refine_centres
 from tallyhouse.operators.features import FeatureEncoder, FeatureSpec
+from tallyhouse.operators.grouped_kmeans import GroupedKMeans
 from tallyhouse.operators.segmentation import KMeansSettings, PointSet, fit_centres
-from tallyhouse.operators.wide_centres import WideCentres
+from tallyhouse.operators.wide_centres import WideCentres, spread_out_points
 from tests import brute_force
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 LINES = "id int, receipt string, kind string, x double"
 SPEC = FeatureSpec(one_hot=["receipt", "kind"], numeric=["x"])
@@ -34,16 +36,17 @@ def frame(table, lines):
     return table(LINES, [list(line.values()) for line in lines])
 
 
-@pytest.fixture(params=["broadcast", "joined"])
-def either_way(request, monkeypatch):
+@pytest.fixture(params=["broadcast", "grouped", "joined"])
+def each_way(request, monkeypatch):
+    """Adapt features to one of the three ways in which centres are fitted."""
     if request.param == "joined":
-        monkeypatch.setattr(features, "MAX_BROADCAST_WIDTH", 0)
-        monkeypatch.setattr(segmentation, "OUTLINE_CATEGORIES", 2)
+        monkeypatch.setattr(segmentation, "MAX_SHARED_SLOTS", -1)
+    return lambda spec: spec if request.param == "broadcast" else replace(spec, growing=next(iter(spec.one_hot), None))
 
 
-def test_blobs_are_recovered_and_rated_exactly(table, either_way):
+def test_blobs_are_recovered_and_rated_exactly(table, each_way):
     training, test = blobs(330, gap=20), blobs(90, gap=20)
-    points = PointSet.prepare(frame(table, training), SPEC)
+    points = PointSet.prepare(frame(table, training), each_way(SPEC))
     segmenter = points.fit(KMeansSettings(k=3))
     rated = sorted(segmenter.assign_and_rate(frame(table, test), ["id"]).collect())
     assert len({row.segment for row in rated}) == len({(row.id % 3, row.segment) for row in rated}) == 3
@@ -60,16 +63,16 @@ def test_blobs_are_recovered_and_rated_exactly(table, either_way):
     [FeatureSpec(numeric=["Pago($)"]), FeatureSpec(one_hot=["T.kind"]), FeatureSpec(ordinal=["T.kind"])],
     ids=["numeric", "one_hot", "ordinal"],
 )
-def test_one_kind_of_feature_is_enough_whatever_its_name(table, either_way, spec):
+def test_one_kind_of_feature_is_enough_whatever_its_name(table, each_way, spec):
     rows = table("`line no.` int, `T.kind` int, `Pago($)` int", [(line, line % 3, line % 3) for line in range(12)])
-    rated = PointSet.prepare(rows, spec).fit(KMeansSettings(k=3)).assign_and_rate(rows, ["line no."]).collect()
+    rated = PointSet.prepare(rows, each_way(spec)).fit(KMeansSettings(k=3)).assign_and_rate(rows, ["line no."]).collect()
     assert len({segment for _, segment, _ in rated}) == len({(line % 3, segment) for line, segment, _ in rated}) == 3
     assert rated[0].silhouette == pytest.approx(1)
 
 
-def test_identical_points_make_one_segment_without_a_silhouette(table, either_way):
+def test_identical_points_make_one_segment_without_a_silhouette(table, each_way):
     rows = table(LINES, [(number, "r", "a", 1.0) for number in range(4)])
-    rated = PointSet.prepare(rows, SPEC).fit().assign_and_rate(rows, ["id"])
+    rated = PointSet.prepare(rows, each_way(SPEC)).fit().assign_and_rate(rows, ["id"])
     assert_rows(rated, [(number, 0, None) for number in range(4)])
 
 
@@ -103,6 +106,68 @@ def test_iterations_by_join_equal_those_on_dense_vectors(table, as_if_large, mon
     assert_rows(assigned, zip(range(len(lines)), segments.tolist(), distances.tolist()))
 
 
+def dense_kmeans(dense, start, iterations: int):
+    """Each point's segment and squared distance after so many iterations, and whether a centre was ever emptied."""
+    centres, emptied = dense[start], False
+    for _ in range(iterations):
+        members = brute_force.nearest(dense, centres)[0] == np.arange(len(centres))[:, None]
+        centres = [dense[rows].mean(axis=0) if rows.any() else centre for rows, centre in zip(members, centres)]
+        emptied |= not members.any(axis=1).all()
+    return *brute_force.nearest(dense, centres), emptied
+
+
+def check_against_dense_kmeans(table, lines, start: list[int], iterations: int):
+    points = PointSet.prepare(frame(table, lines), replace(SPEC, growing="receipt"))
+    encoded = points.encoder.encode(frame(table, lines))
+    coordinates = {number: point for number, *point in encoded.select("id", *points.encoder.layout.columns).collect()}
+    fitted = points.fit_from([list(map(float, coordinates[number])) for number in start], iterations)
+    dense = brute_force.design(lines, lines, SPEC.one_hot, SPEC.numeric)
+    segments, distances, emptied = dense_kmeans(dense, start, iterations)
+    assigned = fitted.centres.assign(encoded).select("id", "segment", "squared_distance")
+    assert_rows(assigned, zip(range(len(lines)), segments.tolist(), distances.tolist()))
+    return segments, emptied
+
+
+@pytest.mark.parametrize(("shared_slots", "iterations"), [(100, 20), (100, 1), (3, 20), (0, 2)])
+def test_rare_categories_decide_as_they_do_on_dense_vectors(table, monkeypatch, shared_slots, iterations):
+    monkeypatch.setattr(segmentation, "MAX_SHARED_SLOTS", shared_slots)
+    monkeypatch.setattr(segmentation, "MAX_GROUPED_ROWS", 10)
+    monkeypatch.setattr(features, "MAX_ROWS_PER_TASK", 70)
+    lines = [{**line, "kind": "a", "x": line["x"] / 5} for line in blobs(200, gap=0)]
+    segments, _ = check_against_dense_kmeans(table, lines, [0, 1, 2, 3], iterations)
+    common_only = np.array([[line["receipt"] == "hot", line["x"]] for line in lines])
+    assert (dense_kmeans(common_only, [0, 1, 2, 3], iterations)[0] != segments).sum() > 5
+
+
+@pytest.mark.parametrize("shared_slots", [100, 0])
+def test_an_emptied_centre_stays_where_it_was(table, monkeypatch, shared_slots):
+    monkeypatch.setattr(segmentation, "MAX_SHARED_SLOTS", shared_slots)
+    places = [0, 10, 100, 110, 110, 110, 110, 200]
+    lines = [{"id": number, "receipt": f"r{number}", "kind": "a", "x": float(x)} for number, x in enumerate(places)]
+    _, emptied = check_against_dense_kmeans(table, lines, [0, 1, 7], iterations=4)
+    assert emptied
+
+
+def test_iterations_on_grouped_points_shuffle_none_of_them(table):
+    kmeans = GroupedKMeans(np.array([[0.0, 1.0], [2.0, 9.0]]), shared=[1], growing=0)
+    groups = kmeans.group(table("receipt bigint, x double", [(0, 1.0), (0, 2.0), (1, 8.0), (1, 1.0), (2, 9.0)]))
+    assert sorted(len(row.points) // 2 for row in groups.collect()) == [1, 1, 1, 2]
+    assert "Exchange" not in plan_of(kmeans.fit(groups, iterations=5))
+
+
+def test_the_start_sees_every_slot_and_ignores_the_partitioning(table):
+    rows = table(LINES, [(number, f"r{number % 3}", "a", 1.0) for number in range(30)])
+    points = PointSet.prepare(rows, replace(SPEC, growing="receipt"))
+    start, again = (spread_out_points(points.points.repartition(n), points.encoder.layout, 5, seed=1) for n in (1, 4))
+    assert start == again and sorted(start) == [[0, 0, 1], [1, 0, 1], [2, 0, 1]]
+
+
+def test_centres_too_wide_to_broadcast_are_refused_and_never_cut(table, monkeypatch):
+    monkeypatch.setattr(features, "MAX_BROADCAST_WIDTH", 5)
+    with pytest.raises(ValueError, match="growing"):
+        PointSet.prepare(frame(table, blobs(30, gap=1)), SPEC)
+
+
 def test_a_segment_without_rows_attracts_none(table):
     lines = frame(table, blobs(30, gap=20))
     encoder = FeatureEncoder.fit(lines, SPEC)

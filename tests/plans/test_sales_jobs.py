@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tallyhouse.operators import features
+from tallyhouse.operators import segmentation
 from tallyhouse.plans import sales
 from tallyhouse.plans.sales import sql
 from tallyhouse.plans.sales.features import FEATURE_CATEGORIES
@@ -74,9 +74,9 @@ def test_the_random_split_covers_every_clean_line_once(spark, any_dir):
         assert abs(sum(row.side == "training" for row in part) - 0.7 * len(part)) <= 5 * math.sqrt(0.21 * len(part))
 
 
-@pytest.mark.parametrize("max_broadcast_width", [features.MAX_BROADCAST_WIDTH, 10])
-def test_from_the_sales_file_to_an_exact_silhouette(spark, rough_dir, tmp_path, monkeypatch, max_broadcast_width):
-    monkeypatch.setattr(features, "MAX_BROADCAST_WIDTH", max_broadcast_width)
+@pytest.mark.parametrize("shared_slots", [segmentation.MAX_SHARED_SLOTS, 10])
+def test_from_the_sales_file_to_an_exact_silhouette(spark, rough_dir, tmp_path, monkeypatch, shared_slots):
+    monkeypatch.setattr(segmentation, "MAX_SHARED_SLOTS", shared_slots)
     held_out = sql_rows(f"FROM ({sql.LEDGER_FEATURE_VECTORS}) WHERE side = 'test' ORDER BY line_id", rough_dir)
     points = np.zeros((len(held_out), held_out[0]["width"]))
     for point, line in zip(points, held_out):
