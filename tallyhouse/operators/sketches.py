@@ -65,14 +65,14 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float, error
     )
 
 
-def _merged_at_once(values: DataFrame, groups: Sequence[str], shares: list[float], error: float) -> DataFrame:
+def _summaries(values: DataFrame, groups: Sequence[str], shares: list[float], error: float) -> DataFrame:
     """Per group, the ``value_count`` and the ``_marks``: its values at the given shares."""
     marks = F.percentile_approx("_value", constant(shares, "array<double>"), math.ceil(10 / error))
     return values.groupBy(*groups).agg(F.count("_value").alias("value_count"), marks.alias("_marks"))
 
 
 def _merged_in_two_steps(values: DataFrame, groups: Sequence[str], shares: list[float], error: float) -> DataFrame:
-    """The same for many input splits, whose summaries Spark would merge in one task per group.
+    """The same without merging the summaries of all input splits in one task per group.
 
     Each merge group hands on evenly spaced marks, which stand for equal shares of its values. Their
     spacing takes half of the error, and their number does not depend on the data.
@@ -80,7 +80,7 @@ def _merged_in_two_steps(values: DataFrame, groups: Sequence[str], shares: list[
     steps = math.ceil(2 / error)
     even_shares = [step / steps for step in range(1, steps + 1)]
     weighted = (
-        _merged_at_once(values.withColumn("_group", _merge_group()), [*groups, "_group"], even_shares, error)
+        _summaries(values.withColumn("_group", _merge_group()), [*groups, "_group"], even_shares, error)
         .withColumn("_value", F.explode("_marks"))
         .groupBy(*groups, "_value")
         .agg(F.sum("value_count").alias("_weight"))
@@ -101,10 +101,9 @@ def estimate_percentiles(
     """
     groups = [quoted(name) for name in by]
     values = rows.select(*groups, F.when(is_finite(value), column(value)).alias("_value"))
-    merged = _merged_in_two_steps if values.rdd.getNumPartitions() > MERGE_GROUPS else _merged_at_once
     percentile = F.get(constant(list(percentiles), "array<int>"), "_place")
     return (
-        merged(values, groups, [percent / 100 for percent in percentiles], error)
+        _merged_in_two_steps(values, groups, [percent / 100 for percent in percentiles], error)
         .select(*groups, "value_count", F.posexplode("_marks").alias("_place", value))
         .select(*groups, percentile.alias("percentile"), "value_count", quoted(value))
     )

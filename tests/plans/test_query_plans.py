@@ -56,7 +56,7 @@ def test_an_amount_is_parsed_once(spark, sample_dir, report):
         (sales.ledger_approx_cardinality, 2),
         (sales.ledger_frequent_values, 2),
         (telecom.usage_summary_by_churn, 1),
-        (bank.transaction_amount_quantiles, 1),
+        (bank.transaction_amount_quantiles, 3),
     ],
 )
 def test_one_scan_and_few_shuffles(spark, sample_dir, as_if_large, report, most_shuffles):
