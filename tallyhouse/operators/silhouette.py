@@ -4,25 +4,22 @@ The mean squared distance from a point to the rows of a group is its squared dis
 mean plus the group's spread, the mean squared distance of its own rows to that mean.
 """
 
-import math
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.operators.lookup import BROADCAST_BYTES
-from tallyhouse.operators.profiling import long_form
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.lookup import join_dimension
+from tallyhouse.operators.ranking import top_rows_per_group
+from tallyhouse.sources.scratch import briefly_materialized
 from tallyhouse.sources.tables import small_table
 
-GROUPS_PER_PASS = 20_000
-_POINTS_PER_BLOCK = 512
+# Points are cut into slabs across their widest axis, this many to a deviation at the mean and ever wider beyond.
+# Even 10^15 points then fill fewer than 1,200 slabs.
+SLABS_PER_DEVIATION = 32
 
 
 def silhouette_score(own: Column, other: Column) -> Column:
@@ -33,100 +30,74 @@ def silhouette_score(own: Column, other: Column) -> Column:
     return F.when(own != other, (other - own) / F.greatest(own, other)).otherwise(0.0)
 
 
-def _pages(groups: Iterable[Row]) -> Iterator[list[Row]]:
-    """Cut a stream of groups into lists that are each small enough to broadcast."""
-    page, size = [], 0
-    for group in groups:
-        page.append(group)
-        size += len(group.category.encode()) + 8 * len(group.mean)
-        if len(page) >= GROUPS_PER_PASS or size >= BROADCAST_BYTES:
-            yield page
-            page, size = [], 0
-    if page:
-        yield page
+def _over_axes(term: str, axes: Sequence[str]) -> str:
+    return " + ".join(term.format(axis) for axis in axes)
 
 
-def _distances_to(page: Broadcast):
-    """A vectorised function for ``own`` and ``other`` among a page of groups; null where the page cannot tell.
+def _with_slab(points: DataFrame, axes: Sequence[str]) -> DataFrame:
+    moments = points.agg(*(F.struct(F.stddev_pop(axis), F.avg(axis)) for axis in axes)).first()
+    deviation, mean, axis = max((deviation or 0, mean or 0, axis) for (deviation, mean), axis in zip(moments, axes))
+    number = F.floor(F.asinh((F.col(axis) - mean) / (deviation or 1)) * SLABS_PER_DEVIATION)
+    return points.withColumn("slab", F.struct(F.col("group.grouping").alias("grouping"), number.alias("number")))
 
-    Its helpers are nested so that they travel with it, and executors need no copy of this package.
-    """
 
-    def candidates(points: np.ndarray, means: np.ndarray, spreads: np.ndarray) -> np.ndarray:
-        """Rule out each group that two others beat everywhere in the points' bounding box."""
-        below, above = points.min(axis=0) - means, means - points.max(axis=0)
-        at_least = (np.maximum(below, above).clip(min=0) ** 2).sum(axis=1) + spreads
-        at_most = (np.minimum(below, above) ** 2).sum(axis=1) + spreads
-        return np.flatnonzero(at_least <= np.partition(np.append(at_most, np.inf), 1)[1])
-
-    def nearest_other(points: np.ndarray, home: np.ndarray, means: np.ndarray, spreads: np.ndarray) -> np.ndarray:
-        nearest = np.empty(len(points))
-        along_widest_axis = np.argsort(points[:, np.ptp(points, axis=0).argmax()])
-        for block in np.array_split(along_widest_axis, math.ceil(len(points) / _POINTS_PER_BLOCK)):
-            near = candidates(points[block], means, spreads)
-            to_near = sum(np.subtract.outer(*axis) ** 2 for axis in zip(means[near].T, points[block].T))
-            nearest[block] = np.where(near[:, None] == home[block], np.inf, to_near + spreads[near, None]).min(axis=0)
-        return nearest
-
-    @F.arrow_udf("own double, other double")
-    def distances(category: pa.Array, position: pa.Array) -> pa.Array:
-        names, sizes, means, spreads = page.value
-        points = np.column_stack([axis.to_numpy() for axis in position.flatten()])
-        home = pc.index_in(category, names).fill_null(-1).to_numpy()
-        to_home = ((points - means[home]) ** 2).sum(axis=1) + spreads[home]
-        own = to_home * sizes[home] / np.where((home >= 0) & (sizes[home] > 1), sizes[home] - 1, np.nan)
-        found = [own, nearest_other(points, home, means, spreads)]
-        return pa.StructArray.from_arrays([pa.array(one, mask=~np.isfinite(one)) for one in found], ["own", "other"])
-
-    return distances
-
-
-def _compare_with(points: DataFrame, groupings: Sequence[str], page: Sequence[Row]) -> DataFrame:
-    """Update each grouping's ``own_<place>`` and ``other_<place>`` with what a page of groups shows."""
-    updates = {}
-    for place, grouping in enumerate(groupings):
-        if groups := [group for group in page if group.column_name == grouping]:
-            _, names, *moments = zip(*groups)
-            shared = points.sparkSession.sparkContext.broadcast((pa.array(names), *map(np.array, moments)))
-            found = _distances_to(shared)(quoted(grouping), "_position")
-            updates[f"own_{place}"] = F.coalesce(f"own_{place}", found["own"])
-            updates[f"other_{place}"] = F.least(f"other_{place}", found["other"])
-    return points.withColumns(updates)
+def _rivals(points: DataFrame, groups: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """For each slab, the groups that are not beaten by two others everywhere in the box around its points."""
+    limits = (F.expr(f"{limit}({axis}) AS {limit}_{axis}") for axis in axes for limit in ("min", "max"))
+    # Both broadcasts hold one row per slab.
+    boxes = F.broadcast(points.groupBy("slab").agg(*limits))
+    ranges = groups.join(boxes, F.col("group.grouping") == F.col("slab.grouping")).selectExpr(
+        "slab",
+        "group AS rival",
+        "spread",
+        *(f"mean_{axis}" for axis in axes),
+        f"spread + {_over_axes('pow(greatest(min_{0} - mean_{0}, mean_{0} - max_{0}, 0), 2)', axes)} AS at_least",
+        f"spread + {_over_axes('pow(greatest(mean_{0} - min_{0}, max_{0} - mean_{0}), 2)', axes)} AS at_most",
+    )
+    two_best = top_rows_per_group(ranges.select("slab", "at_most"), ["slab"], ["at_most"], 2)
+    bars = F.broadcast(two_best.groupBy("slab").agg(F.max("at_most").alias("bar")))
+    return ranges.join(bars, "slab").where("at_least <= bar").drop("at_least", "at_most", "bar")
+
+
+def _mean_scores(points: DataFrame, groups: DataFrame, rivals: DataFrame, axes: Sequence[str]) -> dict[int, float]:
+    distance = F.expr(f"spread + {_over_axes('pow({0} - mean_{0}, 2)', axes)}")
+    at_home = join_dimension(points.withColumn("position", F.xxhash64(*axes)), groups, "group", row_id="position")
+    own = F.try_divide(distance * F.col("size"), F.col("size") - 1).alias("own")
+    compared = (
+        join_dimension(at_home.select(*points.columns, "position", own), rivals, "slab", row_id="position")
+        .where("rival != group")
+        .groupBy("group", *axes, "weight", "own")
+        .agg(F.min(distance).alias("other"))
+    )
+    mean = F.sum(silhouette_score(F.col("own"), F.col("other")) * F.col("weight")) / F.sum("weight")
+    return dict(compared.groupBy("group.grouping").agg(mean).collect())
 
 
 def grouping_silhouette(rows: DataFrame, groupings: Sequence[str], coordinates: Sequence[str]) -> DataFrame:
     """Rate how well the values of each grouping column separate complete rows.
 
     Returns ``column_name``, ``group_count``, ``row_count`` and ``silhouette``, which is null with
-    fewer than two groups. The groups' means are broadcast in pages of a bounded size. One page
-    usually holds them all; each further one costs another pass over the rows, but no accuracy.
+    fewer than two groups. Equal points of a group are merged into one with a weight. The groups stay a
+    table, of any length, and a point meets only those that could be nearest somewhere in its slab.
     """
-    axes = [f"double({quoted(name)})" for name in coordinates]
-    groups = (
-        long_form(rows, groupings, "category", keep=coordinates)
-        .groupBy("column_name", "category")
-        .agg(
-            F.count("*").alias("size"),
-            F.array(*(F.expr(f"avg({axis})") for axis in axes)).alias("mean"),
-            F.expr(" + ".join(f"var_pop({axis})" for axis in axes)).alias("spread"),
-        )
+    axes = [f"x{place}" for place in range(len(coordinates))]
+    memberships = ", ".join(
+        f"struct({place} AS grouping, string({quoted(name)}) AS category)" for place, name in enumerate(groupings)
     )
-    places = range(len(groupings))
-    points = rows.selectExpr(
-        *(f"string({name}) AS {name}" for name in map(quoted, groupings)),
-        f"struct({', '.join(axes)}) AS _position",
-        *(f"double(NULL) AS {distance}_{place}" for place in places for distance in ("own", "other")),
+    positions = (f"double({quoted(name)}) AS {axis}" for name, axis in zip(coordinates, axes))
+    members = rows.selectExpr(f"explode(array({memberships})) AS group", *positions)
+    moments = members.groupBy("group").agg(
+        F.count("*").alias("size"),
+        F.expr(_over_axes("var_pop({0})", axes)).alias("spread"),
+        *(F.avg(axis).alias(f"mean_{axis}") for axis in axes),
     )
-    group_counts: Counter[str] = Counter()
-    for number, page in enumerate(_pages(groups.toLocalIterator())):
-        group_counts.update(group.column_name for group in page)
-        points = _compare_with(materialize(points) if number else points, groupings, page)
-
-    scores = [F.avg(silhouette_score(F.col(f"own_{place}"), F.col(f"other_{place}"))) for place in places]
-    row_count, *means = points.agg(F.count("*"), *scores).first()
-    report = [
-        (grouping, group_counts[grouping], row_count, mean if group_counts[grouping] > 1 else None)
-        for grouping, mean in zip(groupings, means)
-    ]
+    weighted = members.groupBy("group", *axes).agg(F.count("*").alias("weight"))
+    with briefly_materialized(moments) as groups, briefly_materialized(weighted) as distinct:
+        points = _with_slab(distinct, axes)
+        with briefly_materialized(_rivals(points, groups, axes)) as rivals:
+            scores = _mean_scores(points, groups, rivals, axes)
+        counted = groups.groupBy("group.grouping").agg(F.count("*"), F.sum("size")).collect()
+    counts = {place: sizes for place, *sizes in counted}
+    report = [(name, *counts.get(place, (0, 0)), scores.get(place)) for place, name in enumerate(groupings)]
     schema = "column_name string, group_count bigint, row_count bigint, silhouette double"
     return small_table(rows.sparkSession, report, schema)

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tallyhouse.operators import silhouette
+from tallyhouse.operators import lookup, silhouette
 from tallyhouse.operators.silhouette import grouping_silhouette
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -13,9 +13,10 @@ def test_a_case_worked_by_hand(table):
     assert grouping_silhouette(rows, ["kind"], ["x", "y"]).first() == ("kind", 3, 6, pytest.approx(0.812599146))
 
 
-@pytest.mark.parametrize("groups_per_pass", [20_000, 40])
-def test_any_number_of_passes_equals_the_comparison_of_all_pairs(table, monkeypatch, groups_per_pass):
-    monkeypatch.setattr(silhouette, "GROUPS_PER_PASS", groups_per_pass)
+@pytest.mark.parametrize(("slabs", "broadcast_bytes"), [(32, lookup.BROADCAST_BYTES), (1, 0)])
+def test_any_slabs_and_joins_equal_the_comparison_of_all_pairs(table, monkeypatch, slabs, broadcast_bytes):
+    monkeypatch.setattr(silhouette, "SLABS_PER_DEVIATION", slabs)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     dice = random.Random(6)
     points = [(3.0, 3.0) if number % 3 == 0 else (dice.uniform(0, 90), dice.gauss(0, 2)) for number in range(2500)]
     groupings = {
