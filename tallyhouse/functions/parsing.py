@@ -1,4 +1,4 @@
-"""Reading numbers, dates and field counts out of raw text.
+"""Reading numbers, dates and fields out of raw text.
 
 None of these expressions fails on bad input, whether or not the session is in ANSI mode.
 """
@@ -59,10 +59,14 @@ def convert(value: str | Column, data_type: str) -> Column:
     return column(value).try_cast(data_type)
 
 
+def to_day(text: str | Column) -> Column:
+    """The date of a real day written exactly ``yyyy-MM-dd``; null for any other text."""
+    return F.when(column(text).rlike(_ISO_DAY), column(text).try_cast("date"))
+
+
 def to_month(text: str | Column) -> Column:
-    """The ``yyyy-MM`` of a real day written exactly ``yyyy-MM-dd``; null for any other text."""
-    text = column(text)
-    return F.when(text.rlike(_ISO_DAY) & text.try_cast("date").isNotNull(), F.substring(text, 1, 7))
+    """The ``yyyy-MM`` of such a day; null for any other text."""
+    return F.when(to_day(text).isNotNull(), F.substring(column(text), 1, 7))
 
 
 def is_blank(line: str | Column) -> Column:
@@ -70,10 +74,26 @@ def is_blank(line: str | Column) -> Column:
     return F.trim(column(line)) == ""
 
 
+def _quoted_field(separator: str) -> str:
+    """A pattern for a whole field in quotes. Possessive quantifiers keep it from recursing once per character."""
+    other = f"[^{re.escape(separator)}]"
+    return f'"(?<!{other}")[^"]*+(?:""[^"]*+)*+"(?!{other})'
+
+
 def field_count(line: str | Column, separator: str) -> Column:
     """The number of fields in a line. A separator, which is one character, does not count inside quotes."""
-    line, other = column(line), f"[^{re.escape(separator)}]"
-    # Possessive quantifiers keep the matcher from recursing once per character of a long field.
-    quoted_field = f'"(?<!{other}")[^"]*+(?:""[^"]*+)*+"(?!{other})'
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, quoted_field, "")).otherwise(line)
+    line = column(line)
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _quoted_field(separator), "")).otherwise(line)
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(separator))) + 1
+
+
+def split_fields(line: str | Column, separator: str, wanted: int) -> Column:
+    """An array that starts with the line's first ``wanted`` fields, or all that it has, without their quotes."""
+    line, cut, in_quotes = column(line), re.escape(separator), _quoted_field(separator)
+
+    def unwrapped(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.rlike(rf"\A{in_quotes}"), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"{cut}({in_quotes}|[^{cut}]*+)"))
+    return F.when(line.contains('"'), F.transform(fields, unwrapped)).otherwise(F.split(line, cut, wanted + 1))

@@ -1,22 +1,28 @@
 """Scans of delimited files with a header: as all text, with a declared schema, or with inferred types.
 
 A path names one file, or a folder of files with the same column order, with any extension and at any
-depth. Values arrive as written, untrimmed. An empty field is null, blank lines are skipped, and
-ragged lines are kept.
+depth. Values arrive as written, untrimmed. An empty field is null, lines that are empty or only spaces
+are skipped, and all others are kept, however ragged. Files, streams and landed lines share one parser.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.functions.columns import quoted
+from tallyhouse.functions.parsing import is_blank, split_fields
 from tallyhouse.operators.cleaning import cast_columns
 from tallyhouse.operators.inference import infer_types
 
-# The parser fails on a line with more fields. Spark's own limit is within reach of one long unquoted memo.
+# Catalog tables and multiline files need Spark's CSV scan, which fails on a record with more fields than this.
 MAX_FIELDS = 1 << 18
 
 
@@ -31,8 +37,8 @@ class Dialect:
     separator: str = ","
     multiline: bool = False
 
-    def field_options(self) -> dict[str, str]:
-        """Spark's CSV options for splitting one line into fields."""
+    def file_options(self) -> dict[str, str]:
+        """Spark's CSV options for such files."""
         return {
             "sep": self.separator,
             "escape": '"',
@@ -40,12 +46,6 @@ class Dialect:
             "maxColumns": str(MAX_FIELDS),
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
-        }
-
-    def file_options(self) -> dict[str, str]:
-        """Spark's CSV options for whole files."""
-        return {
-            **self.field_options(),
             "header": "true",
             "multiLine": str(self.multiline).lower(),
             "recursiveFileLookup": "true",
@@ -61,9 +61,44 @@ def text_schema(names: Iterable[str]) -> str:
     return ", ".join(f"{quoted(name)} string" for name in names)
 
 
+def split_records(lines: DataFrame, names: Sequence[str], dialect: Dialect, keep: Sequence[str] = ()) -> DataFrame:
+    """Split each ``raw_line`` that is not blank into text fields, bound by position, beside the ``keep`` columns."""
+    # Exploding keeps Spark from copying the split into every later filter on a field.
+    fields = F.explode(F.array(split_fields("raw_line", dialect.separator, len(names)))).alias("_fields")
+    values = (f"nullif(get(_fields, {place}), '') AS {quoted(name)}" for place, name in enumerate(names))
+    return lines.where(~is_blank("raw_line")).select(*keep, fields).selectExpr(*keep, *values)
+
+
+def _after_headers(text: DataFrame) -> DataFrame:
+    """The lines of a text scan, as ``raw_line``, without each file's first. Only a number per line leaves the JVM."""
+
+    def opens_a_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        before = np.zeros(1, np.int64)
+        for batch in batches:
+            marks = np.append(before[-1:], batch.to_numpy())
+            yield pa.array((marks[1:] != marks[:-1]) & (marks[1:] != 0))
+            before = marks
+
+    first_split_of = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0L)")
+    is_header = F.arrow_udf(opens_a_file, "boolean").asNondeterministic()(first_split_of)
+    return text.select(F.col("value").alias("raw_line"), is_header.alias("is_header")).where("NOT is_header")
+
+
+def scan(reader: DataFrameReader | DataStreamReader, path: str, schema: str, dialect: Dialect) -> DataFrame:
+    """Read files, at once or as a stream, and bind their fields to a schema by position."""
+    declared = StructType.fromDDL(schema)
+    if dialect.multiline:
+        text = reader.schema(text_schema(declared.names)).options(**dialect.file_options()).csv(path)
+    else:
+        text = split_records(_after_headers(reader.text(path, recursiveFileLookup=True)), declared.names, dialect)
+    typed = (field for field in declared if field.dataType != StringType())
+    return cast_columns(text, {field.name: field.dataType.simpleString() for field in typed})
+
+
 def read_text(spark: SparkSession, path: str, dialect: Dialect = COMMA) -> DataFrame:
     """Read every column as text, named by the header."""
-    return spark.read.options(**dialect.file_options()).csv(path)
+    names = spark.read.options(**dialect.file_options()).csv(path).columns
+    return read_declared(spark, path, text_schema(names), dialect)
 
 
 def read_declared(spark: SparkSession, path: str, schema: str, dialect: Dialect = COMMA) -> DataFrame:
@@ -71,7 +106,7 @@ def read_declared(spark: SparkSession, path: str, schema: str, dialect: Dialect
 
     Missing fields and unreadable numbers are null and surplus fields are ignored; the line stays.
     """
-    return spark.read.schema(schema).options(**dialect.file_options()).csv(path)
+    return scan(spark.read, path, schema, dialect)
 
 
 def read_inferred(spark: SparkSession, path: str, dialect: Dialect = COMMA) -> DataFrame:

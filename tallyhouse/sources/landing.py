@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import field_count, is_blank
-from tallyhouse.sources.delimited import Dialect, text_schema
+from tallyhouse.functions.parsing import split_fields
+from tallyhouse.sources.delimited import Dialect, split_records
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import small_table
 
@@ -51,14 +51,9 @@ def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     )
 
 
-def _fields(names: Sequence[str], dialect: Dialect) -> Column:
-    return F.from_csv("raw_line", text_schema(names), dialect.field_options())
-
-
 def parse_records(lines: DataFrame, names: Sequence[str], dialect: Dialect) -> DataFrame:
     """Split every line but headers and blank ones into text fields, bound by position, beside ``file_name``."""
-    records = lines.where((F.col("line_no") != HEADER_LINE) & ~is_blank("raw_line"))
-    return records.select("file_name", _fields(names, dialect).alias("fields")).select("file_name", "fields.*")
+    return split_records(lines.where(F.col("line_no") != HEADER_LINE), names, dialect, keep=["file_name"])
 
 
 def first_header(lines: DataFrame, dialect: Dialect) -> list[str | None]:
@@ -66,6 +61,5 @@ def first_header(lines: DataFrame, dialect: Dialect) -> list[str | None]:
     found = lines.where(F.col("line_no") == HEADER_LINE).orderBy("file_name").select("raw_line").take(1)
     if not found:
         return []
-    header = small_table(lines.sparkSession, found, "raw_line string")
-    (width,) = header.select(field_count("raw_line", dialect.separator)).first()
-    return list(header.select(_fields([f"field_{place}" for place in range(width)], dialect)).first()[0])
+    fields = split_fields("raw_line", dialect.separator, wanted=len(found[0].raw_line))
+    return [name or None for name in small_table(lines.sparkSession, found, "raw_line string").select(fields).first()[0]]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.sources.delimited import Dialect
+from tallyhouse.sources.delimited import Dialect, scan
 from tallyhouse.sources.tables import SCHEMAS
 
 
@@ -25,8 +25,8 @@ class Pace:
 
 def watch(spark: SparkSession, inbox: str, extract: str, pace: Pace, dialect: Dialect | None = None) -> DataFrame:
     """The files arriving in a folder, with an extract's declared schema: Parquet, or delimited given a dialect."""
-    reader = spark.readStream.schema(SCHEMAS[extract]).option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.options(**dialect.file_options()).csv(inbox) if dialect else reader.parquet(inbox)
+    reader, schema = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch), SCHEMAS[extract]
+    return scan(reader, inbox, schema, dialect) if dialect else reader.schema(schema).parquet(inbox)
 
 
 def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
