@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import null_if_empty, to_number
 from tallyhouse.operators.cleaning import bind_by_position
-from tallyhouse.operators.rollup import greatest_per_key
 from tallyhouse.plans.telecom.extracts import landed_subscriber_lines, register_subscribers
 from tallyhouse.sources.catalog import create_empty_table, insert_by_position
 from tallyhouse.sources.delimited import COMMA, Dialect
+from tallyhouse.sources.deliveries import delivery_numbers, missing_deliveries
 from tallyhouse.sources.landing import parse_records, with_block
 from tallyhouse.sources.scratch import materialize, output_path
 from tallyhouse.sources.stored import StoredTable
@@ -66,18 +66,29 @@ def subscriber_staging_append(spark: SparkSession, data_dir: str, output_dir: st
     return staging.read()
 
 
-def _current_rows(delivery: DataFrame) -> DataFrame:
-    """One row per customer of a delivery: that with the greatest charge, and then the greatest gender."""
-    known = delivery.where(F.isnotnull("customer_id")).withColumn("charge", to_number("monthly_charges", "float"))
-    return greatest_per_key(known, ["customer_id"], ["delivery_no", "charge", "gender"]).selectExpr(
-        "customer_id", "gender", "charge", "delivery_no AS first_delivery", "delivery_no AS last_delivery"
+def _current_rows(subscribers: DataFrame) -> DataFrame:
+    """One row per customer: from the last delivery, that with the greatest charge and then the greatest gender."""
+    known = subscribers.where(F.isnotnull("customer_id")).withColumn("charge", to_number("monthly_charges", "float"))
+    winner = F.max(F.struct("delivery_no", "charge", "gender")).alias("last")
+    return (
+        known.groupBy("customer_id")
+        .agg(winner, F.min("delivery_no").alias("first_delivery"))
+        .selectExpr("customer_id", "last.gender", "last.charge", "first_delivery", "last.delivery_no AS last_delivery")
     )
 
 
-def apply_delivery(current: StoredTable, quarantine: StoredTable, subscribers: DataFrame, delivery_no: int) -> None:
-    """Upsert one delivery, once, and set its rows without a customer aside. A late one undoes no later one."""
-    delivery = subscribers.where(F.col("delivery_no") == delivery_no)
-    quarantine.append(delivery.where(F.isnull("customer_id")), str(delivery_no))
+def subscriber_staging_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One current row per subscriber, after upserting each delivery once into a stored table.
+
+    A late delivery undoes no later one. Rows without a customer are set aside in a quarantine.
+    """
+    subscribers = read_table(spark, data_dir, "subscribers")
+    numbers = delivery_numbers(subscribers)
+    current = StoredTable(spark, output_path(spark, output_dir, "current_subscribers"), key=["customer_id"])
+    quarantine = StoredTable(spark, output_path(spark, output_dir, "unidentified_subscribers"))
+    for rows, label, covers in missing_deliveries(quarantine, subscribers.where(F.isnull("customer_id")), numbers):
+        quarantine.append(rows, label, covers)
+
     later = F.expr("if(new.last_delivery > old.last_delivery, new, old)")
     when_matched = {
         "gender": later["gender"],
@@ -85,14 +96,6 @@ def apply_delivery(current: StoredTable, quarantine: StoredTable, subscribers: D
         "first_delivery": F.least("old.first_delivery", "new.first_delivery"),
         "last_delivery": F.greatest("old.last_delivery", "new.last_delivery"),
     }
-    current.upsert(_current_rows(delivery), str(delivery_no), when_matched)
-
-
-def subscriber_staging_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One current row per subscriber, after upserting every delivery in turn into a stored table."""
-    subscribers = read_table(spark, data_dir, "subscribers")
-    current = StoredTable(spark, output_path(spark, output_dir, "current_subscribers"), key=["customer_id"])
-    quarantine = StoredTable(spark, output_path(spark, output_dir, "unidentified_subscribers"))
-    for (delivery_no,) in sorted(subscribers.select("delivery_no").distinct().collect()):
-        apply_delivery(current, quarantine, subscribers, delivery_no)
+    for rows, label, covers in missing_deliveries(current, subscribers, numbers):
+        current.upsert(_current_rows(rows), label, when_matched, covers)
     return current.read() if current.exists() else _current_rows(subscribers)

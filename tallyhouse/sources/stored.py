@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhouse.functions.columns import all_of, quoted
-from tallyhouse.sources.files import list_names, read_note, write_note
+from tallyhouse.operators.lookup import is_small
+from tallyhouse.sources.files import list_names, read_note, stored_bytes, write_note
 from tallyhouse.sources.scratch import briefly_materialized
 
 _VERSION = "table_version"
 
+# A table is rewritten only once its changes have grown to this share of its last whole write.
+REWRITE_SHARE = 0.25
+
 
 def added_up(names: Sequence[str]) -> dict[str, Column]:
     """Upsert rules that add new sums to stored ones. As with ``sum``, the result is null only if both are."""
@@ -25,7 +29,7 @@ def added_up(names: Sequence[str]) -> dict[str, Column]:
 
 
 class _Version(NamedTuple):
-    """A finished write: the ``whole`` table, or ``changes`` to what came before."""
+    """A finished write: the ``whole`` table, ``changes`` to what came before, or all such changes ``folded``."""
 
     number: int
     kind: str
@@ -49,8 +53,9 @@ class StoredTable:
     carries a label, such as a delivery or batch number, is skipped if that label is already there.
     Nothing is ever deleted; ``superseded`` names the folders that a retention policy may remove.
 
-    With a ``key`` the table takes upserts. They write only the changed rows, and once there are
-    ``compact_after`` of them the table is rewritten as a whole, which bounds the cost of reading.
+    With a ``key`` the table takes upserts, which write only the changed rows. A read sorts those alone and
+    leaves out their keys from the rest. Every ``compact_after`` upserts the changes are folded into one write,
+    or, if they have reached ``REWRITE_SHARE`` of the table's bytes, into the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = 16):
@@ -58,6 +63,7 @@ class StoredTable:
         self.path = path
         self._key = list(key)
         self._schema = StructType()
+        self._covered: list[str] = []
         self._compact_after = compact_after
         self._versions = [_Version.from_marker(name) for name in list_names(spark, f"{path}/_versions")]
         self._free_numbers = count(max(self._begun(), default=0) + 1)
@@ -65,6 +71,7 @@ class StoredTable:
             described = json.loads(read_note(spark, self._marker_path(self._versions[-1])))
             self._key = described["key"] or self._key
             self._schema = StructType.fromJson(described["schema"])
+            self._covered = described.get("covered", [])
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -74,6 +81,10 @@ class StoredTable:
         """The labels of the finished writes, oldest first."""
         return [version.label for version in self._versions if version.label]
 
+    def holds(self, label: str) -> bool:
+        """Whether a finished write had this label, or covered it."""
+        return label in self._covered or label in self.labels()
+
     def superseded(self) -> list[str]:
         """The folders of replaced and abandoned writes, which no new reader needs."""
         live = {version.number for version in self._live()}
@@ -82,44 +93,65 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it stood when this object was made or last wrote to it."""
-        rows = self._scan()
-        if self._key and len(self._live()) > 1:
-            rows = rows.withColumn(_VERSION, F.row_number().over(self._newest_first())).where(f"{_VERSION} = 1")
-        return rows.drop(_VERSION)
+        if not self.exists():
+            raise FileNotFoundError(f"No finished write in {self.path}.")
+        base, *later = self._live()
+        if not (self._key and later):
+            return self._scan(self._live()).drop(_VERSION)
+        unchanged = self._with_keys_of(self._scan([base]), self._scan(later), "left_anti")
+        return unchanged.drop(_VERSION).union(self._latest(later))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
         self._write(rows, "whole", "", partition_by)
         return self.read()
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows, leaving the stored ones in place."""
-        if label not in self.labels():
-            self._write(rows, "changes", label)
+    def append(self, rows: DataFrame, label: str = "", covers: Sequence[str] = ()) -> None:
+        """Add rows, leaving the stored ones in place. ``covers`` names further labels whose rows are among these."""
+        if not self.holds(label):
+            self._write(rows, "changes", label, covers=covers)
 
-    def upsert(self, rows: DataFrame, label: str, when_matched: Mapping[str, Column] | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, label: str, when_matched: Mapping[str, Column] | None = None, covers: Sequence[str] = ()
+    ) -> None:
         """Insert rows with new keys and update the others. ``rows`` holds each key once; null is a key too.
 
         ``when_matched`` gives a column's updated value in terms of the structs ``old`` and ``new``.
-        The columns that it leaves out take their new value.
+        The columns that it leaves out take their new value. ``covers`` is as for ``append``.
         """
         if not self._key:
             raise ValueError("An upsert needs a table with a key.")
-        if label in self.labels():
+        if self.holds(label):
             return
         if not self.exists():
-            self._write(rows, "whole", label)
+            self._write(rows, "whole", label, covers=covers)
             return
-        # With their true size known, Spark broadcasts a few changed keys instead of shuffling the table.
+        # With their true size known, a few changed keys are broadcast instead of the table being shuffled.
         with briefly_materialized(rows) as changes:
-            self._write(self._merged(changes, when_matched or {}), "changes", label)
+            self._write(self._merged(changes, when_matched or {}), "changes", label, covers=covers)
         if len(self._live()) > self._compact_after:
+            self._compact()
+
+    def _compact(self) -> None:
+        base_bytes, *changed_bytes = (stored_bytes(self.spark, self._folder(live.number)) for live in self._live())
+        if sum(changed_bytes) >= REWRITE_SHARE * base_bytes:
             self.replace(self.read())
+        else:
+            self._write(self._latest(self._live()[1:]), "folded", "")
+
+    def _with_keys_of(self, rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+        keys = stored.select(F.struct(*map(quoted, self._key)).alias("_key"))
+        same_key = all_of(F.col(quoted(name)).eqNullSafe(F.col("_key")[name]) for name in self._key)
+        return rows.join(F.broadcast(keys) if is_small(stored) else keys, same_key, how)
+
+    def _latest(self, versions: Sequence[_Version]) -> DataFrame:
+        rows = self._scan(versions)
+        if len(versions) > 1:
+            rows = rows.withColumn(_VERSION, F.row_number().over(self._newest_first())).where(f"{_VERSION} = 1")
+        return rows.drop(_VERSION)
 
     def _merged(self, rows: DataFrame, when_matched: Mapping[str, Column]) -> DataFrame:
-        stored = self._scan()
-        same_key = all_of(stored[name].eqNullSafe(rows[name]) for name in map(quoted, self._key))
-        touched = stored.join(rows, same_key, "left_semi")
+        touched = self._with_keys_of(self._scan(self._live()), rows, "left_semi")
         incoming = self._versions[-1].number + 1
         record = F.struct(*map(quoted, rows.columns))
         paired = (
@@ -136,8 +168,11 @@ class StoredTable:
         return Window.partitionBy(*map(quoted, self._key)).orderBy(F.desc(_VERSION))
 
     def _live(self) -> list[_Version]:
-        wholes = [place for place, version in enumerate(self._versions) if version.kind == "whole"]
-        return self._versions[max(wholes, default=0) :]
+        live: list[_Version] = []
+        for version in self._versions:
+            del live[{"whole": 0, "folded": 1, "changes": len(live)}[version.kind] :]
+            live.append(version)
+        return live
 
     def _begun(self) -> list[int]:
         names = list_names(self.spark, self.path)
@@ -149,20 +184,22 @@ class StoredTable:
     def _marker_path(self, version: _Version) -> str:
         return f"{self.path}/_versions/{version.marker}"
 
-    def _scan(self) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(f"No finished write in {self.path}.")
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         schema = StructType([*self._schema, StructField(_VERSION, IntegerType())])
-        folders = (self._folder(version.number) for version in self._live())
+        folders = (self._folder(version.number) for version in versions)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows.select(*map(quoted, schema.names))
 
-    def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = (), covers: Sequence[str] = ()
+    ) -> None:
         if kind == "changes" and self.exists() and rows.schema.simpleString() != self._schema.simpleString():
             raise ValueError(f"{self.path} holds {self._schema.simpleString()}, not {rows.schema.simpleString()}.")
         version = _Version(next(self._free_numbers), kind, label)
-        rows.write.partitionBy(*partition_by).parquet(self._folder(version.number))
-        description = {"key": self._key, "schema": rows.schema.jsonValue()}
+        ordered = rows.sortWithinPartitions(*map(quoted, self._key)) if self._key else rows
+        ordered.write.partitionBy(*partition_by).parquet(self._folder(version.number))
+        covered = [*self._covered, *covers]
+        description = {"key": self._key, "schema": rows.schema.jsonValue(), "covered": covered}
         write_note(self.spark, self._marker_path(version), json.dumps(description))
         self._versions.append(version)
-        self._schema = rows.schema
+        self._schema, self._covered = rows.schema, covered

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +60,27 @@ def test_compaction_changes_no_row_and_forgets_no_label(spark, table, tmp_path,
     assert len(stored.superseded()) == 3
 
 
+def test_small_upserts_neither_shuffle_nor_rewrite_a_large_table(spark, tmp_path, as_if_large):
+    stored = StoredTable(spark, str(tmp_path), key=["id"], compact_after=3)
+    stored.replace(spark.range(100_000).selectExpr("id", "0L AS total"))
+    for batch in range(4):
+        stored.upsert(spark.range(batch + 1, numPartitions=1).selectExpr("id", "1L AS total"), str(batch), added_up(["total"]))
+    rows = StoredTable(spark, str(tmp_path)).read()
+    assert_rows(rows.where("total > 0"), [(0, 4), (1, 3), (2, 2), (3, 1)])
+    assert rows.count() == 100_000
+    assert stored.superseded() == [f"{tmp_path}/table_version={number}" for number in (2, 3, 4)]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", plan) and plan.count("Exchange hashpartitioning") == 1
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+
+
+def test_one_write_can_cover_several_labels(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).append(spark.range(3), "3", covers=["1", "2"])
+    for label in "4321":
+        StoredTable(spark, str(tmp_path)).append(spark.range(1), label)
+    assert StoredTable(spark, str(tmp_path)).read().count() == 4
+
+
 def test_misuse_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
