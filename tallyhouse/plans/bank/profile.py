@@ -88,7 +88,7 @@ def account_attributes(bank: Bank) -> DataFrame:
     )
 
 
-def profile_of(transactions: DataFrame, attributes: DataFrame) -> DataFrame:
+def profile_of(activity: DataFrame, attributes: DataFrame) -> DataFrame:
     """One row per known account with transactions and per reliability label, with the ``WIDE_COLUMNS``.
 
     The figures are those of pairing every transaction with every loan of its account, so two loans
@@ -97,12 +97,12 @@ def profile_of(transactions: DataFrame, attributes: DataFrame) -> DataFrame:
     largest table, and its busiest account, out of every join.
     """
     paired = {figure: F.col(figure) * F.col("pairings") for figure in ACTIVITY}
-    return account_activity(transactions).join(attributes, "account_id").withColumns(paired).select(*WIDE_COLUMNS)
+    return activity.join(attributes, "account_id").withColumns(paired).select(*WIDE_COLUMNS)
 
 
 def build_profile(bank: Bank) -> DataFrame:
     """The profile of all the bank's transactions."""
-    return profile_of(bank["transactions"], account_attributes(bank))
+    return profile_of(account_activity(bank["transactions"]), account_attributes(bank))
 
 
 def typed_profile(profile: DataFrame) -> DataFrame:

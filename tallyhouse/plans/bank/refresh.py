@@ -1,50 +1,49 @@
-"""Keeping a stored account profile current without reading old transactions again."""
+"""Keeping an account profile current without reading old transactions again.
+
+Only each account's activity is stored. Its labels come from the loans as they are when the profile is read,
+so a repaid loan, or an account that is opened late, leaves no stale row behind.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.bank.extracts import Bank
-from tallyhouse.plans.bank.profile import ACTIVITY, PROFILE_KEY, account_attributes, profile_of
+from tallyhouse.plans.bank.profile import ACTIVITY, PROFILE_KEY, account_activity, account_attributes
+from tallyhouse.sources.deliveries import delivery_numbers, missing_deliveries
 from tallyhouse.sources.scratch import output_path
 from tallyhouse.sources.stored import StoredTable, added_up
 
 
-def merge_transactions(profile: StoredTable, transactions: DataFrame, attributes: DataFrame, merge_no: int) -> None:
-    """Add transactions to the stored profile, unless the merge of this number is already in it.
+def merge_transactions(activity: StoredTable, transactions: DataFrame, label: str, covers: Sequence[str] = ()) -> None:
+    """Add transactions to the stored activity, unless the merge of this label is already in it.
 
-    Each row keeps the ``merge_no`` that last changed it and its ``previous_count`` before that.
-    Transactions count under the loans that their account has at the time of the merge.
+    Each account keeps the ``last_merge`` that changed it and its ``previous_count`` before that.
     """
-    changes = profile_of(transactions, attributes).selectExpr("*", "0L AS previous_count", f"{merge_no}L AS merge_no")
-    profile.upsert(changes, str(merge_no), {**added_up(ACTIVITY), "previous_count": F.col("old.transaction_count")})
-
-
-def merge_deliveries(profile: StoredTable, bank: Bank, through: int) -> None:
-    """Merge the deliveries after the last merged one, up to and including ``through``."""
-    fresh = bank["transactions"].where(F.col("delivery_no") <= through)
-    if profile.exists():
-        merged_through = max(map(int, profile.labels()))
-        if merged_through >= through:
-            return
-        fresh = fresh.where(F.col("delivery_no") > merged_through)
-    merge_transactions(profile, fresh, account_attributes(bank), through)
+    changes = account_activity(transactions).withColumns({"previous_count": F.expr("0L"), "last_merge": F.lit(label)})
+    activity.upsert(changes, label, {**added_up(ACTIVITY), "previous_count": F.col("old.transaction_count")}, covers)
 
 
 def account_profile_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the newest delivery into the stored profile and tell what it did to each row.
+    """Merge the newest delivery into the stored profile and tell what the last merge did to each row.
 
-    Earlier deliveries are read only if the stored profile lacks them, as on the first run.
+    Earlier deliveries are read only if the stored profile lacks them: on the first run, or when one comes late.
     """
     bank = Bank.from_parquet(spark, data_dir)
-    profile = StoredTable(spark, output_path(spark, output_dir, "merged_profile"), PROFILE_KEY)
-    newest = bank["transactions"].agg(F.max("delivery_no")).first()[0] or 0
-    merge_deliveries(profile, bank, through=newest - 1)
-    merge_deliveries(profile, bank, through=newest)
-
-    untouched = F.col("merge_no") != newest
+    transactions = bank["transactions"]
+    activity = StoredTable(spark, output_path(spark, output_dir, "merged_activity"), ["account_id"])
+    for delivery in missing_deliveries(activity, transactions, delivery_numbers(transactions)):
+        merge_transactions(activity, *delivery)
+    if not activity.exists():
+        merge_transactions(activity, transactions, "nothing delivered")
+
+    untouched = F.col("last_merge") != activity.labels()[-1]
     outcome = F.when(untouched, "unchanged").when(F.col("previous_count") == 0, "inserted").otherwise("updated")
-    previous_count = F.when(untouched, F.col("transaction_count")).otherwise(F.col("previous_count"))
-    outcomes = profile.read().withColumns({"previous_count": previous_count, "outcome": outcome})
-    return outcomes.select(*PROFILE_KEY, *ACTIVITY, "previous_count", "outcome")
+    figures = {name: F.col(name) for name in ACTIVITY}
+    figures["previous_count"] = F.when(untouched, F.col("transaction_count")).otherwise(F.col("previous_count"))
+    paired = ((figure * F.col("pairings")).alias(name) for name, figure in figures.items())
+    labelled = activity.read().join(account_attributes(bank), "account_id")
+    return labelled.select(*PROFILE_KEY, *paired, outcome.alias("outcome"))

@@ -9,40 +9,35 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.parsing import to_month, to_number
 from tallyhouse.operators.rollup import money_total
 from tallyhouse.plans.bank.extracts import Bank
-from tallyhouse.plans.bank.profile import ACTIVITY, NARROW_COLUMNS, PROFILE_KEY, account_attributes, with_district
+from tallyhouse.plans.bank.profile import ACTIVITY, NARROW_COLUMNS, account_attributes, profile_of, with_district
 from tallyhouse.plans.bank.refresh import merge_transactions
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable, added_up
 from tallyhouse.streaming.runner import Pace, start, watch
 
 
-def _profile_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/live_profile", PROFILE_KEY)
+def _activity_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{output_dir}/live_activity", ["account_id"])
 
 
 def _months_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/monthly_activity", ["booked_month", "region"])
 
 
-def start_account_profile(
-    spark: SparkSession, inbox: str, data_dir: str, output_dir: str, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Upsert the accounts that each batch of transactions changes into a stored profile.
-
-    Accounts, loans and districts are read from ``data_dir`` and joined once, when the stream starts.
-    """
-    attributes = materialize(account_attributes(Bank.from_parquet(spark, data_dir)))
-    profile = _profile_table(spark, output_dir)
+def start_account_profile(spark: SparkSession, inbox: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
+    """Upsert the count and total of the accounts that each batch of transactions changes into a stored table."""
+    activity = _activity_table(spark, output_dir)
 
     def merge(transactions: DataFrame, batch_no: int) -> None:
-        merge_transactions(profile, transactions, attributes, batch_no)
+        merge_transactions(activity, transactions, str(batch_no))
 
-    return start(watch(spark, inbox, "bank_transactions", pace).writeStream.foreachBatch(merge), profile.path, pace)
+    return start(watch(spark, inbox, "bank_transactions", pace).writeStream.foreachBatch(merge), activity.path, pace)
 
 
-def read_account_profile(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The eight-column profile as of the last finished batch."""
-    return _profile_table(spark, output_dir).read().select(*NARROW_COLUMNS)
+def read_account_profile(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The eight-column profile as of the last finished batch, under the accounts and loans now in ``data_dir``."""
+    attributes = account_attributes(Bank.from_parquet(spark, data_dir))
+    return profile_of(_activity_table(spark, output_dir).read(), attributes).select(*NARROW_COLUMNS)
 
 
 def monthly_activity(transactions: DataFrame, account_regions: DataFrame) -> DataFrame:

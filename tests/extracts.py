@@ -224,6 +224,12 @@ def rough_extracts(seed: int = 11) -> dict[str, Rows]:
     return {**tables, "landing_lines": landed}
 
 
+def with_loans_repaid(tables: dict[str, Rows]) -> dict[str, Rows]:
+    """The same extracts after every loan that was running well has been repaid."""
+    loans = [{**loan, "status": "A"} if loan["status"] == "C" else loan for loan in tables["bank_loans"]]
+    return {**tables, "bank_loans": loans}
+
+
 def learnable_bank(seed: int = 3) -> dict[str, Rows]:
     """Bank extracts in which busy accounts borrow and unemployment spoils loans, with odd rows among them.
 
