@@ -5,6 +5,7 @@ from tallyhouse.plans.telecom.churn import (
     churn_logistic_coefficients,
     churn_measure_auc,
     churn_roc_curve,
+    usage_measure_correlations,
 )
 from tallyhouse.plans.telecom.extracts import load_subscriber_files, load_usage_files, subscriber_file_inference
 from tallyhouse.plans.telecom.profile import (
@@ -37,5 +38,6 @@ __all__ = [
     "subscriber_staging_upsert",
     "subscriber_value_counts",
     "usage_histograms_by_churn",
+    "usage_measure_correlations",
     "usage_summary_by_churn",
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,18 @@ from tallyhouse.functions.parsing import is_finite
 from tallyhouse.functions.recoding import index_in
 from tallyhouse.operators.classification import ESTIMATORS, TrainingSet
 from tallyhouse.operators.cleaning import drop_incomplete
+from tallyhouse.operators.correlation import pairwise_correlations
 from tallyhouse.operators.explanation import logistic_coefficients
 from tallyhouse.operators.features import FeatureSpec
 from tallyhouse.operators.metrics import area_under_roc, roc_curve, with_auc
 from tallyhouse.operators.profiling import long_form, union_all
 from tallyhouse.operators.splitting import sides, split_by_key
 from tallyhouse.session import run_concurrently
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import USAGE_MEASURES, one_row_each, read_table
 
+log = logging.getLogger(__name__)
+
 NO_YES = ("no", "yes")
 _FLOAT_MAX = 3.4028235e38
 
@@ -58,6 +64,12 @@ def churn_roc_curve(
     return roc_curve(_labelled_usage(spark, data_dir), _churned(), score, steps)
 
 
+def usage_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every pair of usage measures, which shows those that repeat each other."""
+    correlations = pairwise_correlations(read_table(spark, data_dir, "call_usage"), USAGE_MEASURES)
+    return correlations.withColumnsRenamed({"column_a": "measure_a", "column_b": "measure_b"})
+
+
 def churn_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a minute, a service call and the international plan each change the odds of churn."""
     rows = _labelled_usage(spark, data_dir).withColumn("international_plan", index_in("international_plan", NO_YES))
@@ -67,11 +79,16 @@ def churn_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
 def churn_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out phone line's probability of leaving under logistic regression and a forest, with their AUCs.
 
-    No model can learn from an infinite measure; a held-out line with one is scored at the largest float.
+    No model can learn from an infinite measure. Training rows with one are left out and their number is
+    logged; a held-out line with one is scored at the largest float.
     """
-    training, test = sides(split_by_key(drop_incomplete(_labelled_usage(spark, data_dir)), "account"))
+    split = split_by_key(drop_incomplete(_labelled_usage(spark, data_dir)), "account")
+    training, test = sides(materialize(split.select("account", "side", "churn", *CHURN_FEATURES.columns)))
     finite = training.where(all_of(map(is_finite, USAGE_MEASURES)))
     prepared = TrainingSet.prepare(finite, CHURN_FEATURES, "churn", NO_YES)
+    left_out = training.count() - prepared.row_count
+    level = logging.WARNING if left_out else logging.INFO
+    log.log(level, "Left out %d training rows with an infinite measure.", left_out)
     clamped = {name: F.expr(f"least(greatest({name}, -{_FLOAT_MAX}), {_FLOAT_MAX})") for name in USAGE_MEASURES}
 
     def held_out_scores(model: str) -> DataFrame:

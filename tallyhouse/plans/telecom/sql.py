@@ -1,5 +1,7 @@
 """The telecom reports in DuckDB SQL, written for plainness rather than scale. The tests compare the two."""
 
+from itertools import combinations
+
 from tallyhouse.plans.sql import fields, for_each, landed_records, number
 from tallyhouse.sources.tables import USAGE_MEASURES
 
@@ -107,3 +109,10 @@ SELECT step, row_count, cut.score AS threshold,
        (SELECT avg((s.score >= cut.score)::INT) FROM scored s WHERE s.churn = 'yes') AS true_positive_rate,
        (SELECT avg((s.score >= cut.score)::INT) FROM scored s WHERE s.churn = 'no') AS false_positive_rate
 FROM steps JOIN scored cut ON place = (step * row_count + 99) // 100"""
+
+USAGE_MEASURE_CORRELATIONS = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS measure_a, '{b}' AS measure_b, count(*) AS row_count,
+               CASE WHEN count(DISTINCT {a}) > 1 AND count(DISTINCT {b}) > 1 THEN corr({a}, {b}) END AS correlation
+        FROM call_usage WHERE NOT regexp_matches({a}::VARCHAR || {b}::VARCHAR, 'nan|inf')"""
+    for a, b in combinations(sorted(USAGE_MEASURES), 2)
+)
