@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column, quoted
 from tallyhouse.functions.parsing import to_number
 
+# ``money_total`` of the column ``{0}``, for statements that must be text.
+MONEY_TOTAL_SQL = """zeroifnull(sum(if(rint({0} * 100) / 100 = {0}, rint({0} * 100), NULL))) / 100
+    + sum(if(rint({0} * 100) / 100 = {0}, 0D, {0}))"""
+
 
 def money_total(amount: str | Column) -> Column:
-    """The sum of doubles, with amounts in whole cents added exactly, as whole numbers.
+    """The sum of doubles, with amounts in whole cents added as whole numbers, which is exact below 2^53 cents.
 
     A plain sum depends on the order of the rows, so equal totals would not tie and reruns would
     differ. Unlike a decimal sum, this one also takes NaN and amounts of any size or precision.

@@ -4,6 +4,7 @@ from tallyhouse.plans.bank.activity import (
     account_holdings_profile,
     account_net_flow,
     account_totals_deduplicated,
+    loan_prior_activity,
     standing_orders_sorted,
     transaction_amount_quantiles,
 )
@@ -29,6 +30,7 @@ from tallyhouse.plans.bank.profile import (
     borrower_cohorts,
     run_account_profile,
 )
+from tallyhouse.plans.bank.publishing import account_profile_publishing
 from tallyhouse.plans.bank.refresh import account_profile_merge
 from tallyhouse.plans.bank.reliability import (
     borrower_reliability_classification,
@@ -48,6 +50,7 @@ from tallyhouse.plans.bank.segments import (
     non_borrower_standardized_segments,
     segment_count_sweep,
 )
+from tallyhouse.plans.bank.trials import random_split_models
 
 __all__ = [
     "account_audit",
@@ -58,6 +61,7 @@ __all__ = [
     "account_net_flow",
     "account_one_hot",
     "account_profile_merge",
+    "account_profile_publishing",
     "account_profile_wide",
     "account_split",
     "account_totals_deduplicated",
@@ -67,10 +71,12 @@ __all__ = [
     "borrower_risk_scores",
     "load_transaction_files",
     "loan_fanout_audit",
+    "loan_prior_activity",
     "non_borrower_risk_scoring",
     "non_borrower_segment_profiles",
     "non_borrower_segmentation",
     "non_borrower_standardized_segments",
+    "random_split_models",
     "region_reliability_summary",
     "reliability_baseline_auc",
     "reliability_class_metrics",

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import is_finite
+from tallyhouse.functions.parsing import is_finite, to_day
+from tallyhouse.functions.recoding import recode
 from tallyhouse.operators.cleaning import cast_columns
 from tallyhouse.operators.lookup import salted_left_join
 from tallyhouse.operators.ranking import with_position
 from tallyhouse.operators.rollup import count_and_total, greatest_per_key, money_total
 from tallyhouse.operators.sketches import estimate_percentiles
 from tallyhouse.plans.bank.extracts import Bank
-from tallyhouse.plans.bank.profile import account_activity, of_known_accounts, with_district
+from tallyhouse.plans.bank.profile import (
+    NEVER_BORROWED,
+    RELIABILITY_LABELS,
+    USAGE_LABELS,
+    account_activity,
+    of_known_accounts,
+    with_district,
+)
 from tallyhouse.sources.tables import read_table
 
 AMOUNT_PERCENTILES = (1, 25, 50, 75, 90, 99)
@@ -76,6 +84,40 @@ def account_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return of_known_accounts(flows, bank).withColumn("net_flow", F.col("credit_total") - F.col("debit_total"))
 
 
+def loan_prior_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan of a known account with the activity booked before it was granted, which later rows cannot leak into.
+
+    The account's other transactions count as ``later``, or as ``undated`` where either date is not a real day.
+    Transactions and loans are each reduced to one row per account and day before they meet, so a busy account
+    is no hot key.
+    """
+    bank = Bank.from_parquet(spark, data_dir)
+    booked = bank["transactions"].withColumn("booked", to_day("booked_on"))
+    daily = count_and_total(booked, ["account_id", "booked"], "amount", "count", "total")
+    loans = bank["loans"].withColumn("grant", F.struct("account_id", to_day("granted_on").alias("granted")))
+    is_prior = F.col("booked") < F.col("granted")
+
+    def count(kind: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(kind, F.col("count"))))
+
+    grants = loans.select("grant.*").distinct().join(with_district(bank["accounts"], bank), "account_id")
+    histories = (
+        grants.join(daily, "account_id", "left")
+        .groupBy("account_id", "granted", recode("frequency", USAGE_LABELS).alias("usage"), "region")
+        .agg(
+            count(is_prior).alias("prior_count"),
+            money_total(F.when(is_prior, F.col("total"))).alias("prior_amount"),
+            count(~is_prior).alias("later_count"),
+            count(is_prior.isNull()).alias("undated_count"),
+        )
+    )
+    figures = histories.columns[2:]
+    by_grant = histories.select(F.struct("account_id", "granted").alias("grant"), *figures)
+    reliability = recode("status", RELIABILITY_LABELS, NEVER_BORROWED).alias("reliability")
+    known = salted_left_join(loans, by_grant, "grant", row_id="loan_id").where(F.isnotnull("prior_count"))
+    return known.select("loan_id", "account_id", "granted_on", reliability, *figures)
+
+
 def standing_orders_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All standing orders, numbered in one order by account as text (1, 10, 2; null first) and then by order."""
     orders = read_table(spark, data_dir, "bank_orders")

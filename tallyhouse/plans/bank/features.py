@@ -9,7 +9,7 @@ from tallyhouse.functions.vectors import one_hot
 from tallyhouse.operators.categories import count_by_side, index_categories
 from tallyhouse.operators.features import FeatureEncoder, FeatureSpec
 from tallyhouse.operators.ranking import top_rows
-from tallyhouse.operators.splitting import hash_bucket, sides, split_by_key
+from tallyhouse.operators.splitting import BY_KEY, Split, hash_bucket, sides
 from tallyhouse.plans.bank.profile import MEASURES, PROFILE_KEY, RELIABILITY_LABELS, account_model_input
 from tallyhouse.sources.scratch import checkpoint
 
@@ -19,14 +19,14 @@ ACCOUNT_CATEGORIES = ("usage", "region")
 ACCOUNT_FEATURES = FeatureSpec(one_hot=ACCOUNT_CATEGORIES, numeric=("account_number", *MEASURES))
 
 
-def split_accounts(model_input: DataFrame) -> DataFrame:
-    """Add the ``side`` of a 70/30 split that keeps all rows of an account together."""
-    return split_by_key(model_input, "account_id")
+def split_accounts(model_input: DataFrame, split: Split = BY_KEY) -> DataFrame:
+    """Add the ``side``: by default that of a 70/30 split that keeps all rows of an account together."""
+    return split.apply(model_input, "account_id")
 
 
-def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def modelling_rows(spark: SparkSession, data_dir: str, split: Split = BY_KEY) -> DataFrame:
     """The split model input, computed once, so that no later pass goes back to the transactions."""
-    return checkpoint(split_accounts(account_model_input(spark, data_dir)))
+    return checkpoint(split_accounts(account_model_input(spark, data_dir), split))
 
 
 def account_split(spark: SparkSession, data_dir: str) -> DataFrame:

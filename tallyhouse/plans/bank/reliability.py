@@ -20,7 +20,7 @@ from tallyhouse.operators.classification import ESTIMATORS, Classifier, Training
 from tallyhouse.operators.explanation import held_out_reliance, impurity_importance
 from tallyhouse.operators.metrics import ConfusionMatrix, share
 from tallyhouse.operators.profiling import union_all
-from tallyhouse.operators.splitting import hash_bucket, rows_per_side, sides
+from tallyhouse.operators.splitting import BY_KEY, Split, hash_bucket, rows_per_side, sides
 from tallyhouse.plans.bank.features import ACCOUNT_CATEGORIES, ACCOUNT_FEATURES, modelling_rows
 from tallyhouse.plans.bank.profile import PROFILE_KEY, is_borrower
 from tallyhouse.session import run_concurrently
@@ -71,9 +71,9 @@ def _held_out_scores(spark: SparkSession, data_dir: str, model: str) -> DataFram
     return prepare_training(training).fit(ESTIMATORS[model]()).score(test)
 
 
-def reliability_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def reliability_classification(spark: SparkSession, data_dir: str, split: Split = BY_KEY) -> DataFrame:
     """Compare the two models on one split: each held-out account's true and predicted class, and the AUC."""
-    trials = try_both_models(*sides(modelling_rows(spark, data_dir)))
+    trials = try_both_models(*sides(modelling_rows(spark, data_dir, split)))
     return union_all(trial.predictions() for trial in trials)
 
 

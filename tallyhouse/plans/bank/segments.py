@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.centres import assign_nearest
 from tallyhouse.operators.features import standardize
 from tallyhouse.operators.segmentation import FIVE_SEGMENTS, KMeansSettings, PointSet, fit_centres
-from tallyhouse.operators.splitting import sides
+from tallyhouse.operators.splitting import BY_KEY, Split, sides
 from tallyhouse.plans.bank.features import ACCOUNT_FEATURES, modelling_rows
 from tallyhouse.plans.bank.profile import MEASURES, is_borrower
 from tallyhouse.session import run_concurrently
@@ -36,13 +36,13 @@ def segment_non_borrowers(training: DataFrame, test: DataFrame, settings: KMeans
 
 
 def non_borrower_segmentation(
-    spark: SparkSession, data_dir: str, settings: KMeansSettings = FIVE_SEGMENTS
+    spark: SparkSession, data_dir: str, settings: KMeansSettings = FIVE_SEGMENTS, split: Split = BY_KEY
 ) -> DataFrame:
     """Each held-out non-borrower's segment, with the silhouette of the result.
 
     The features are unscaled, so money moved and district size all but decide the segments.
     """
-    return segment_non_borrowers(*sides(modelling_rows(spark, data_dir)), settings)
+    return segment_non_borrowers(*sides(modelling_rows(spark, data_dir, split)), settings)
 
 
 def non_borrower_segment_profiles(

@@ -1,17 +1,19 @@
 """The bank reports in DuckDB SQL, written for plainness rather than scale. The tests compare the two."""
 
-from tallyhouse.plans.sql import bucket, for_each, number, profile_sections, side
+from tallyhouse.plans.sql import bucket, day, for_each, number, profile_sections, side
 
 _DISTRICT_FIGURES = ("average_salary", "entrepreneurs", "inhabitants", "urbanisation", "unemployment", "crimes")
 _MEASURES = ("transaction_count", "total_amount", *_DISTRICT_FIGURES)
 
+_LABELS = """
+    CASE l.status WHEN 'A' THEN 'Excelente candidato' WHEN 'B' THEN 'Inconfiable' WHEN 'C' THEN 'Confiable'
+                  WHEN 'D' THEN 'Dudoso' ELSE 'No se presto' END AS reliability,
+    CASE a.frequency WHEN 'POPLATEK MESICNE' THEN 'Uso mensual' WHEN 'POPLATEK TYDNE' THEN 'Uso semanal'
+                     WHEN 'POPLATEK PO OBRATU' THEN 'Frecuente' END AS usage"""
+
 _PROFILE = f"""
 WITH pairings AS (
-    SELECT t.account_id, {number("t.amount")} AS amount, t.delivery_no,
-           CASE l.status WHEN 'A' THEN 'Excelente candidato' WHEN 'B' THEN 'Inconfiable' WHEN 'C' THEN 'Confiable'
-                         WHEN 'D' THEN 'Dudoso' ELSE 'No se presto' END AS reliability,
-           CASE a.frequency WHEN 'POPLATEK MESICNE' THEN 'Uso mensual' WHEN 'POPLATEK TYDNE' THEN 'Uso semanal'
-                            WHEN 'POPLATEK PO OBRATU' THEN 'Frecuente' END AS usage,
+    SELECT t.account_id, {number("t.amount")} AS amount, t.delivery_no, {_LABELS},
            a3 AS region, a11 AS average_salary, a14 AS entrepreneurs, a4 AS inhabitants, a10 AS urbanisation,
            a13 AS unemployment, a16 AS crimes
     FROM bank_transactions t
@@ -203,3 +205,26 @@ SELECT count(label_index) AS scored_rows, count(*) - count(label_index) AS skipp
        avg((SELECT avg((sign(tried.predicted - n.predicted) + 1) / 2) FROM tried n WHERE n.label_index = 0))
            FILTER (label_index > 0) AS auc
 FROM tried"""
+
+ACCOUNT_PROFILE_PUBLISHING = f"""{_PROFILE}, earlier AS (
+    SELECT account_id, count(*) AS transaction_count, sum(amount) AS total_amount,
+           * EXCLUDE (account_id, amount, delivery_no)
+    FROM pairings WHERE delivery_no < (SELECT max(delivery_no) FROM bank_transactions) GROUP BY ALL
+)
+SELECT 'delivered' AS reading, * FROM profile
+UNION ALL BY NAME SELECT 'redefined' AS reading, * FROM earlier
+UNION ALL BY NAME SELECT 'defined' AS reading, * EXCLUDE ({", ".join(_DISTRICT_FIGURES[2:])}) FROM earlier"""
+
+LOAN_PRIOR_ACTIVITY = f"""
+WITH pairs AS (
+    SELECT loan_id, account_id, granted_on, {_LABELS}, a3 AS region, trans_id, {number("t.amount")} AS moved,
+           {day("booked_on")} < {day("granted_on")} AS is_prior
+    FROM bank_loans l
+    JOIN bank_accounts a USING (account_id)
+    LEFT JOIN bank_transactions t USING (account_id)
+    LEFT JOIN bank_districts ON a1 = district_id
+)
+SELECT loan_id, account_id, granted_on, reliability, usage, region,
+       count(*) FILTER (is_prior) AS prior_count, sum(moved) FILTER (is_prior) AS prior_amount,
+       count(*) FILTER (NOT is_prior) AS later_count, count(trans_id) FILTER (is_prior IS NULL) AS undated_count
+FROM pairs GROUP BY ALL"""

@@ -8,6 +8,11 @@ def number(text: str, data_type: str = "DOUBLE") -> str:
     return f"(CASE WHEN regexp_full_match({text}, '{_NUMBER}') THEN TRY_CAST({text} AS {data_type}) END)"
 
 
+def day(text: str) -> str:
+    """Text read as a real day written yyyy-MM-dd; else null."""
+    return f"(CASE WHEN {text} SIMILAR TO '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' THEN TRY_CAST({text} AS DATE) END)"
+
+
 def bucket(key: str) -> str:
     """A key's hash bucket, from 0 to 99."""
     return f"(('0x' || substr(md5('42:' || {key}), 1, 8))::BIGINT % 100)::INT"

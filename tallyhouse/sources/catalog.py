@@ -65,6 +65,11 @@ def define_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(quoted(name))
 
 
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a view in the catalog, where every session finds it. The query may name only tables."""
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {query}")
+
+
 def list_tables(spark: SparkSession) -> DataFrame:
     """The tables and views that can be read by name: ``table_name`` and ``is_temporary``."""
     return spark.sql("SHOW TABLES").selectExpr("tableName AS table_name", "isTemporary AS is_temporary")

@@ -1,16 +1,25 @@
+import math
 from bisect import bisect_left, bisect_right
 
 import pytest
 
 from tallyhouse.plans import bank
-from tallyhouse.plans.bank import sql
+from tallyhouse.plans.bank import publishing, sql
 from tallyhouse.plans.bank.extracts import BANK_TABLES
 from tallyhouse.plans.bank.modelling import STAGES
 from tallyhouse.plans.sql import number
 from tallyhouse.sources.stored import StoredTable
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows, sql_rows
-from tests.extracts import arrow_schema, read_rows, rough_extracts, write_delimited, write_extracts, write_lines
+from tests.extracts import (
+    arrow_schema,
+    read_rows,
+    rough_extracts,
+    with_loans_repaid,
+    write_delimited,
+    write_extracts,
+    write_lines,
+)
 from tests.stopping import Stop, stop_before_commit
 
 
@@ -74,6 +83,49 @@ def test_a_stopped_or_repeated_merge_counts_nothing_twice_and_needs_no_old_deliv
         assert_matches_sql(bank.account_profile_merge(spark, newest_only, output), sql.ACCOUNT_PROFILE_MERGE, rough_dir)
 
 
+def test_the_stored_profile_takes_in_a_late_delivery_and_follows_a_repaid_loan(spark, rough_dir, tmp_path):
+    tables, output = rough_extracts(), str(tmp_path / "output")
+    late = sorted({row["delivery_no"] for row in tables["bank_transactions"]})[-2]
+    on_time = {**tables, "bank_transactions": [row for row in tables["bank_transactions"] if row["delivery_no"] != late]}
+    figures = "account_id", "reliability", "transaction_count", "total_amount"
+    profile = f"SELECT {', '.join(figures)} FROM ({sql.ACCOUNT_PROFILE_WIDE})"
+    before = write_extracts(tmp_path / "before", **on_time)
+    repaid = write_extracts(tmp_path / "repaid", **with_loans_repaid(tables))
+    for data_dir in (before, rough_dir, repaid):
+        assert_matches_sql(bank.account_profile_merge(spark, data_dir, output).select(*figures), profile, data_dir)
+
+
+def test_another_session_reads_the_published_view_and_a_rerun_doubles_nothing(spark, rough_dir, tmp_path):
+    for _ in range(2):
+        bank.account_profile_publishing(spark, rough_dir, str(tmp_path))
+    other = spark.newSession()
+    assert other.catalog.getTable(publishing.PROFILE_VIEW).tableType == "VIEW"
+    assert_matches_sql(other.table(publishing.PROFILE_VIEW), sql.ACCOUNT_PROFILE_WIDE, rough_dir)
+
+
+def test_net_flow_worked_by_hand(spark, tmp_path):
+    moves = [("1", "credit", "10.10"), ("1", "credit", "-0.10"), ("1", "debit", "2.50"), ("1", "debit", "?")]
+    moves += [("1", "Credit", "7"), ("2", "debit", "NaN"), ("2", "debit", "4"), ("unknown", "credit", "1")]
+    transactions = [dict(zip(("account_id", "direction", "amount"), move)) for move in moves]
+    accounts = [{"account_id": account} for account in "123"]
+    flows = bank.account_net_flow(spark, write_extracts(tmp_path, bank_transactions=transactions, bank_accounts=accounts))
+    assert_rows(flows, [("1", 10.0, 2.5, 2, 7.5), ("2", 0.0, 4.0, 1, -4.0)])
+
+
+def test_prior_activity_worked_by_hand(spark, tmp_path):
+    booked = [("2024-01-01", "5"), ("2024-01-01", "?"), ("2024-02-01", "7"), ("2024-03-01", "NaN"), ("2024-02-30", "1")]
+    granted = [("1", "2024-02-01"), ("1", "2024-02-01"), ("1", "2024-12-31"), ("1", "?"), ("2", None), ("9", None)]
+    data_dir = write_extracts(
+        tmp_path,
+        bank_accounts=[{"account_id": "1"}, {"account_id": "2"}],
+        bank_transactions=[{"account_id": "1", "booked_on": day, "amount": amount} for day, amount in booked],
+        bank_loans=[{"loan_id": loan, "account_id": owner, "granted_on": day} for loan, (owner, day) in enumerate(granted)],
+    )
+    histories = bank.loan_prior_activity(spark, data_dir)
+    expected = [(0, 2, 5.0, 2, 1), (1, 2, 5.0, 2, 1), (2, 4, math.nan, 0, 1), (3, 0, None, 0, 5), (4, 0, None, 0, 0)]
+    assert_rows(histories.select("loan_id", *histories.columns[-4:]), expected)
+
+
 def test_amount_quantiles_stand_near_their_ranks(spark, any_dir):
     amounts = f"SELECT channel, {number('amount')} AS x FROM bank_transactions"
     channels = sql_rows(f"SELECT channel, list(x ORDER BY x) xs FROM ({amounts}) WHERE isfinite(x) GROUP BY 1", any_dir)

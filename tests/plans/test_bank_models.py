@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from itertools import product
 from typing import NamedTuple
@@ -5,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pytest
 
+from tallyhouse.operators.splitting import Split
 from tallyhouse.plans import bank
 from tallyhouse.plans.bank import sql
 from tallyhouse.plans.bank.features import ACCOUNT_FEATURES
@@ -34,6 +36,7 @@ ROWS_WITHOUT_DATA = {
     bank.non_borrower_segment_profiles: 5,
     bank.non_borrower_standardized_segments: 0,
     bank.segment_count_sweep: 7,
+    bank.random_split_models: 0,
 }
 
 
@@ -142,6 +145,48 @@ def test_borrowers_can_be_classified_alone(rows_of, accounts):
     check_predictions(rows_of(bank.borrower_reliability_classification), accounts.cohort(borrowers=True))
 
 
+def test_held_out_rows_with_an_unseen_label_are_counted(spark, tmp_path, caplog):
+    tables = learnable_bank()
+    for loan in tables["bank_loans"]:
+        loan["status"] = "A" if brute_force.bucket(loan["account_id"]) < 90 else "B"
+    data_dir = write_extracts(tmp_path, **tables)
+    unseen = Accounts.read(data_dir).values("reliability").count("Inconfiable")
+    bank.reliability_classification(spark, data_dir)
+    reports = [f"{model}: left out {unseen} test rows whose label training lacks." for model in MODELS]
+    assert unseen and sorted(caplog.messages) == sorted(reports)
+
+
+def test_models_on_random_splits_are_rated_on_exactly_their_held_out_rows(rows_of, accounts):
+    rows = {model: [] for model in (*MODELS, "segments")}
+    for row in rows_of(bank.random_split_models):
+        rows[row.model].append(row)
+    assert [row.side for row in rows["logistic"]] == [row.side for row in rows["forest"]]
+    for model, found in rows.items():
+        cohort = accounts if model in MODELS else accounts.cohort(borrowers=False)
+        assert [(row.account_id, row.reliability) for row in found] == cohort.keys()
+        training, test = (Accounts([a for a, row in zip(cohort.rows, found) if row.side == s]) for s in ("training", "test"))
+        assert abs(len(training.rows) - 0.7 * len(found)) <= 5 * math.sqrt(0.21 * len(found))
+        assert len(set(training.keys()) ^ set(cohort.sides()[0].keys())) > 0.3 * len(found)
+        labels, rated = training.labels(), [row for row in found if row.prediction is not None]
+        assert [row[1:3] for row in rated] == test.where(lambda row: row["reliability"] in labels).keys()
+        predictions = [row.prediction for row in rated]
+        if model in MODELS:
+            metric = brute_force.auc([row.reliability != labels[0] for row in rated], predictions)
+        else:
+            metric = brute_force.silhouette(test.design(training), predictions)
+        assert metric >= 0.55 and [row.metric for row in found] == pytest.approx([metric] * len(found))
+
+
+def test_a_random_split_follows_its_seed_and_share(spark, built_dir):
+    def held_out(seed: int) -> set[str]:
+        segments = bank.non_borrower_segmentation(spark, built_dir, split=Split(20, seed, at_random=True))
+        return {row.account_id for row in segments.collect()}
+
+    first = held_out(1)
+    assert first == held_out(1) != held_out(2)
+    assert len(first) == pytest.approx(0.8 * len(Accounts.read(built_dir).cohort(borrowers=False).rows), rel=0.1)
+
+
 def test_confusion_counts_and_class_metrics_follow_from_the_predictions(rows_of, accounts):
     training, test = accounts.sides()
     labels, actual = training.labels(), Counter(test.values("reliability"))
