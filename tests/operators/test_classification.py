@@ -29,6 +29,14 @@ def training(table):
     return TrainingSet.prepare(table(CASES, separable(1, 300)), SPEC, "outcome")
 
 
+@each_model
+def test_a_fit_spread_over_several_tasks_recovers_the_classes(table, monkeypatch, estimator):
+    monkeypatch.setattr(features, "MAX_ROWS_PER_TASK", 75)
+    spread = TrainingSet.prepare(table(CASES, separable(1, 300)), SPEC, "outcome")
+    assert spread.examples.select(F.spark_partition_id()).distinct().count() == 4
+    assert spread.fit(estimator()).score(table(CASES, separable(2, 100))).where("predicted = outcome").count() >= 98
+
+
 @each_model
 def test_separable_classes_are_recovered_and_survive_saving(spark, table, training, estimator, tmp_path):
     classifier = training.fit(estimator())
