@@ -48,9 +48,9 @@ _STEP_GRAMS = 512
 _LEARNING_RATE = 0.05
 _PREDICTED_AT_ONCE = 4096
 
-_BLOCK_BYTES = 128
+BLOCK_BYTES = 128
 _BLOCKS_AT_ONCE = 32
-_ONLINE_RATE = 2e-4
+ONLINE_RATE = 2e-4
 
 
 def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +112,7 @@ class ContextMixingModel:
     table_bits: int
     parameters: np.ndarray
 
-    def _evidence(self, grams: np.ndarray) -> np.ndarray:
+    def evidence(self, grams: np.ndarray) -> np.ndarray:
         """By gram and bit, the refined logit and each context's logit, all in favour of the bit's true value.
 
         One more gram follows that costs nothing and teaches nothing, to fill a text's last block.
@@ -134,10 +134,10 @@ class ContextMixingModel:
         """
         grams, bounds = _grams(words)
         encoded = pa.array(grams).dictionary_encode()
-        evidence = self._evidence(encoded.dictionary.to_numpy())
+        evidence = self.evidence(encoded.dictionary.to_numpy())
         sizes = np.diff(bounds)
-        filled = np.insert(encoded.indices.to_numpy(), np.repeat(bounds[1:], -sizes % _BLOCK_BYTES), len(evidence) - 1)
-        blocks, block_counts = filled.reshape(-1, _BLOCK_BYTES), -(-sizes // _BLOCK_BYTES)
+        filled = np.insert(encoded.indices.to_numpy(), np.repeat(bounds[1:], -sizes % BLOCK_BYTES), len(evidence) - 1)
+        blocks, block_counts = filled.reshape(-1, BLOCK_BYTES), -(-sizes // BLOCK_BYTES)
         first_blocks, longest_first, nats = bounds_of(block_counts), np.argsort(-sizes), np.zeros(len(sizes))
         for start in range(0, len(sizes), _BLOCKS_AT_ONCE):
             texts = longest_first[start : start + _BLOCKS_AT_ONCE]
@@ -150,7 +150,7 @@ class ContextMixingModel:
                 odds_against = np.exp(np.minimum(inputs @ -weights, 2 * _MAX_LOGIT)).transpose(0, 2, 1)
                 inverse_chance = odds_against + 1
                 nats[texts] += np.log(inverse_chance).sum(axis=(1, 2))
-                weights[:, 1:, 0] += _ONLINE_RATE * ((odds_against / inverse_chance) @ inputs)[:, 0, 1:]
+                weights[:, 1:, 0] += ONLINE_RATE * ((odds_against / inverse_chance) @ inputs)[:, 0, 1:]
         return nats / math.log(2), sizes
 
 

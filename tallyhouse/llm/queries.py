@@ -73,7 +73,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, the longest of the crawl's rules that fits, and the verdict."""
     rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
-    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules).drop("listed")
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules).drop("canonical_url", "listed")
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
