@@ -25,14 +25,19 @@ from tallyhouse.sources.scratch import checkpoint
 
 send_with_tasks(__name__)
 
+Batches = Iterator[pa.RecordBatch]
+
+# A summary has a row for each centre: the rows that moved in, all its rows, its sum of squared counts over the
+# grouped categories, then its sums of numbers, and last its counts in the shared slots.
+_MOVED, _ROWS, _SQUARES, _NUMBERS = range(4)
+
 
 @dataclass(frozen=True)
 class GroupedKMeans:
     """A fit from the points in ``start``. A point lists its category number in each block, and then its numbers.
 
     ``shared`` tells for each block how many of its first categories are broadcast. That is all of them, except
-    in block ``growing``. A summary has a row for each centre with its count of rows that moved in, its count of
-    rows, its sum of squared counts over the grouped categories, its sums of numbers, and its shared counts.
+    in block ``growing``.
     """
 
     start: np.ndarray
@@ -55,7 +60,7 @@ class GroupedKMeans:
             parts = groups.mapInArrow(partial(self._summarize, history=history), "place long, value double")
             places, sums = parts.groupBy("place").sum("value").toArrow().columns
             summary.flat[places.to_numpy()] = sums.to_numpy()
-            if not summary[:, 0].any():
+            if not summary[:, _MOVED].any():
                 break
             history = [*history, groups.sparkSession.sparkContext.broadcast(summary)]
         return groups.mapInArrow(partial(self._list_members, history=history), "point array<double>, segment int")
@@ -63,7 +68,7 @@ class GroupedKMeans:
     @property
     def _slot_starts(self) -> np.ndarray:
         """Where each block's counts start in a summary. A block ends with one slot for all that it does not share."""
-        return np.cumsum([3 + self.start.shape[1] - len(self.shared), *(size + 1 for size in self.shared)])
+        return np.cumsum([_NUMBERS + self.start.shape[1] - len(self.shared), *(size + 1 for size in self.shared)])
 
     def _replay(self, groups: pa.ListArray, history: Sequence[Broadcast]) -> tuple[np.ndarray, ...]:
         """The points, their slots and their groups' starts; by centre, its members before and after the last step."""
@@ -78,33 +83,33 @@ class GroupedKMeans:
         members, distances = np.zeros_like(chosen), np.empty(chosen.shape)
         for summary in history:
             for centre, sums in enumerate(summary.value):
-                if rows := sums[1]:
+                if rows := sums[_ROWS]:
                     members[centre], means = chosen[centre], sums / rows
                     alike = np.repeat(np.add.reduceat(members[centre] & is_grouped, firsts), sizes) / rows
                     alike += means[slots].sum(axis=0)
-                    squared_shares = means[2] / rows + (means[slot_starts[0] :] ** 2).sum()
-                    gaps = numbers - means[3 : slot_starts[0], None]
+                    squared_shares = means[_SQUARES] / rows + (means[slot_starts[0] :] ** 2).sum()
+                    gaps = numbers - means[_NUMBERS : slot_starts[0], None]
                     distances[centre] = (gaps**2).sum(axis=0) + squared_shares - 2 * alike
             chosen = distances.argmin(axis=0) == np.arange(len(self.start))[:, None]
         return points, slots, firsts, members, chosen
 
-    def _summarize(self, batches: Iterator[pa.RecordBatch], history: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
+    def _summarize(self, batches: Batches, history: Sequence[Broadcast]) -> Batches:
         summary = np.zeros((len(self.start), self._slot_starts[-1]))
         for batch in batches:
             points, slots, firsts, members, chosen = self._replay(batch["points"], history)
             is_grouped = points[:, self.growing] >= self.shared[self.growing]
             for sums, before, now in zip(summary, members, chosen, strict=True):
                 squared_counts = (np.add.reduceat(now & is_grouped, firsts) ** 2.0).sum()
-                moments = [(now & ~before).sum(), now.sum(), squared_counts, *points[now, len(self.shared) :].sum(axis=0)]
-                sums[: len(moments)] += moments
+                sums[[_MOVED, _ROWS, _SQUARES]] += (now & ~before).sum(), now.sum(), squared_counts
+                sums[_NUMBERS : self._slot_starts[0]] += points[now, len(self.shared) :].sum(axis=0)
                 sums += np.bincount(slots[:, now].ravel(), minlength=len(sums))
         summary[:, self._slot_starts[1:] - 1] = 0
         places = np.flatnonzero(summary)
         yield pa.record_batch({"place": places, "value": summary.flat[places]})
 
-    def _list_members(self, batches: Iterator[pa.RecordBatch], history: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
+    def _list_members(self, batches: Batches, history: Sequence[Broadcast]) -> Batches:
         for batch in batches:
             points, _, _, members, _ = self._replay(batch["points"], history)
             segments, rows = np.nonzero(members)
-            lists = pa.FixedSizeListArray.from_arrays(points[rows].ravel(), points.shape[1]).cast(pa.list_(pa.float64()))
+            lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * points.shape[1], points[rows].ravel())
             yield pa.record_batch({"point": lists, "segment": segments.astype(np.int32)})

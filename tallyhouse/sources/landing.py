@@ -62,4 +62,5 @@ def first_header(lines: DataFrame, dialect: Dialect) -> list[str | None]:
     if not found:
         return []
     fields = split_fields("raw_line", dialect.separator, wanted=len(found[0].raw_line))
-    return [name or None for name in small_table(lines.sparkSession, found, "raw_line string").select(fields).first()[0]]
+    (names,) = small_table(lines.sparkSession, found, "raw_line string").select(fields).first()
+    return [name or None for name in names]

@@ -65,7 +65,8 @@ def test_blobs_are_recovered_and_rated_exactly(table, each_way):
 )
 def test_one_kind_of_feature_is_enough_whatever_its_name(table, each_way, spec):
     rows = table("`line no.` int, `T.kind` int, `Pago($)` int", [(line, line % 3, line % 3) for line in range(12)])
-    rated = PointSet.prepare(rows, each_way(spec)).fit(KMeansSettings(k=3)).assign_and_rate(rows, ["line no."]).collect()
+    segmenter = PointSet.prepare(rows, each_way(spec)).fit(KMeansSettings(k=3))
+    rated = segmenter.assign_and_rate(rows, ["line no."]).collect()
     assert len({segment for _, segment, _ in rated}) == len({(line % 3, segment) for line, segment, _ in rated}) == 3
     assert rated[0].silhouette == pytest.approx(1)
 

@@ -86,10 +86,10 @@ def test_a_stopped_or_repeated_merge_counts_nothing_twice_and_needs_no_old_deliv
 def test_the_stored_profile_takes_in_a_late_delivery_and_follows_a_repaid_loan(spark, rough_dir, tmp_path):
     tables, output = rough_extracts(), str(tmp_path / "output")
     late = sorted({row["delivery_no"] for row in tables["bank_transactions"]})[-2]
-    on_time = {**tables, "bank_transactions": [row for row in tables["bank_transactions"] if row["delivery_no"] != late]}
+    on_time = [row for row in tables["bank_transactions"] if row["delivery_no"] != late]
     figures = "account_id", "reliability", "transaction_count", "total_amount"
     profile = f"SELECT {', '.join(figures)} FROM ({sql.ACCOUNT_PROFILE_WIDE})"
-    before = write_extracts(tmp_path / "before", **on_time)
+    before = write_extracts(tmp_path / "before", **{**tables, "bank_transactions": on_time})
     repaid = write_extracts(tmp_path / "repaid", **with_loans_repaid(tables))
     for data_dir in (before, rough_dir, repaid):
         assert_matches_sql(bank.account_profile_merge(spark, data_dir, output).select(*figures), profile, data_dir)
@@ -108,8 +108,8 @@ def test_net_flow_worked_by_hand(spark, tmp_path):
     moves += [("1", "Credit", "7"), ("2", "debit", "NaN"), ("2", "debit", "4"), ("unknown", "credit", "1")]
     transactions = [dict(zip(("account_id", "direction", "amount"), move)) for move in moves]
     accounts = [{"account_id": account} for account in "123"]
-    flows = bank.account_net_flow(spark, write_extracts(tmp_path, bank_transactions=transactions, bank_accounts=accounts))
-    assert_rows(flows, [("1", 10.0, 2.5, 2, 7.5), ("2", 0.0, 4.0, 1, -4.0)])
+    data_dir = write_extracts(tmp_path, bank_transactions=transactions, bank_accounts=accounts)
+    assert_rows(bank.account_net_flow(spark, data_dir), [("1", 10.0, 2.5, 2, 7.5), ("2", 0.0, 4.0, 1, -4.0)])
 
 
 def test_prior_activity_worked_by_hand(spark, tmp_path):
@@ -119,7 +119,9 @@ def test_prior_activity_worked_by_hand(spark, tmp_path):
         tmp_path,
         bank_accounts=[{"account_id": "1"}, {"account_id": "2"}],
         bank_transactions=[{"account_id": "1", "booked_on": day, "amount": amount} for day, amount in booked],
-        bank_loans=[{"loan_id": loan, "account_id": owner, "granted_on": day} for loan, (owner, day) in enumerate(granted)],
+        bank_loans=[
+            {"loan_id": loan, "account_id": owner, "granted_on": day} for loan, (owner, day) in enumerate(granted)
+        ],
     )
     histories = bank.loan_prior_activity(spark, data_dir)
     expected = [(0, 2, 5.0, 2, 1), (1, 2, 5.0, 2, 1), (2, 4, math.nan, 0, 1), (3, 0, None, 0, 5), (4, 0, None, 0, 0)]

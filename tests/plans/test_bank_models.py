@@ -164,7 +164,10 @@ def test_models_on_random_splits_are_rated_on_exactly_their_held_out_rows(rows_o
     for model, found in rows.items():
         cohort = accounts if model in MODELS else accounts.cohort(borrowers=False)
         assert [(row.account_id, row.reliability) for row in found] == cohort.keys()
-        training, test = (Accounts([a for a, row in zip(cohort.rows, found) if row.side == s]) for s in ("training", "test"))
+        training, test = (
+            Accounts([account for account, row in zip(cohort.rows, found) if row.side == side])
+            for side in ("training", "test")
+        )
         assert abs(len(training.rows) - 0.7 * len(found)) <= 5 * math.sqrt(0.21 * len(found))
         assert len(set(training.keys()) ^ set(cohort.sides()[0].keys())) > 0.3 * len(found)
         labels, rated = training.labels(), [row for row in found if row.prediction is not None]

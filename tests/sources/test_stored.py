@@ -64,7 +64,8 @@ def test_small_upserts_neither_shuffle_nor_rewrite_a_large_table(spark, tmp_path
     stored = StoredTable(spark, str(tmp_path), key=["id"], compact_after=3)
     stored.replace(spark.range(100_000).selectExpr("id", "0L AS total"))
     for batch in range(4):
-        stored.upsert(spark.range(batch + 1, numPartitions=1).selectExpr("id", "1L AS total"), str(batch), added_up(["total"]))
+        changes = spark.range(batch + 1, numPartitions=1).selectExpr("id", "1L AS total")
+        stored.upsert(changes, str(batch), added_up(["total"]))
     rows = StoredTable(spark, str(tmp_path)).read()
     assert_rows(rows.where("total > 0"), [(0, 4), (1, 3), (2, 2), (3, 1)])
     assert rows.count() == 100_000
