@@ -37,6 +37,13 @@ def _cut_points(values: np.ndarray) -> np.ndarray:
     return np.append((levels[1:] + levels[:-1]) / 2, np.full(_BINS - len(levels) + 1, np.inf)).astype(np.float32)
 
 
+def _best_test(cells: np.ndarray, weights: list[np.ndarray], shape: tuple[int, int, int]) -> tuple[int, int]:
+    """The feature and bin at which a split of all leaves gains most. ``shape`` is leaves by features by bins."""
+    pull, mass = (np.bincount(cells.ravel(), by, np.prod(shape)).reshape(shape).cumsum(axis=2) for by in weights)
+    gain = pull**2 / (mass + _RIDGE) + (pull[..., -1:] - pull) ** 2 / (mass[..., -1:] - mass + _RIDGE)
+    return np.unravel_index(gain.sum(axis=0).argmax(), shape[1:])
+
+
 def fit_boosted_trees(
     columns: np.ndarray,
     labels: np.ndarray,
@@ -49,8 +56,9 @@ def fit_boosted_trees(
     """Minimise the logistic loss by Newton steps. Each tree picks its tests on rows drawn by their current error."""
     random = np.random.default_rng(seed)
     cuts = np.array([_cut_points(values) for values in columns])
-    bins = np.column_stack([cut.searchsorted(values).astype(np.uint8) for cut, values in zip(cuts, columns, strict=True)])
-    model = BoostedTrees(np.zeros((trees, depth), int), np.zeros((trees, depth), np.float32), np.zeros((trees, 2**depth)))
+    bins = np.column_stack(list(map(np.searchsorted, cuts, columns))).astype(np.uint8)
+    tests = (trees, depth)
+    model = BoostedTrees(np.zeros(tests, int), np.zeros(tests, np.float32), np.zeros((trees, 2**depth)))
     margins = np.zeros(len(labels))
     for tree in range(trees):
         chance = 1 / (1 + np.exp(-margins))
@@ -61,10 +69,7 @@ def fit_boosted_trees(
         weights = [np.repeat(values[drawn] / odds[drawn], len(columns)) for values in (slope, curvature)]
         leaf = np.zeros(len(labels), int)
         for level in range(depth):
-            keys = (cells + leaf[drawn, None] * cuts.size).ravel()
-            pull, mass = (np.bincount(keys, by, cuts.size << level).reshape(-1, *cuts.shape).cumsum(2) for by in weights)
-            gain = pull**2 / (mass + _RIDGE) + (pull[..., -1:] - pull) ** 2 / (mass[..., -1:] - mass + _RIDGE)
-            feature, cut = np.unravel_index(gain.sum(axis=0).argmax(), cuts.shape)
+            feature, cut = _best_test(cells + leaf[drawn, None] * cuts.size, weights, (2**level, *cuts.shape))
             model.features[tree, level], model.thresholds[tree, level] = feature, cuts[feature, cut]
             leaf += leaf + (columns[feature] > cuts[feature, cut])
         pull, mass = (np.bincount(leaf, values, 2**depth) for values in (slope, curvature))

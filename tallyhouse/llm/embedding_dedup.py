@@ -40,7 +40,7 @@ _ROUNDING = 1e-4
 
 @dataclass(frozen=True)
 class CosineSettings:
-    """Vectors link from the cosine ``threshold`` on. A pair just at it is missed with a chance of ``miss_rate`` at most.
+    """Vectors link from the cosine ``threshold`` on. ``miss_rate`` bounds the chance of missing a link.
 
     ``cell_rows`` and ``part_rows`` are the usual and the greatest number of vectors on one side of a comparison.
     """

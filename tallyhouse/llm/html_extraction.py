@@ -33,7 +33,8 @@ def composed_examples(spark: SparkSession, count: int = 1200) -> DataFrame:
             html, main_blocks = zip(*map(compose_page, seeds["id"].to_pylist()), strict=True)
             yield pa.record_batch({"html": html, "main_blocks": main_blocks})
 
-    return spark.range(count, numPartitions=count // 200 + 1).mapInArrow(compose, "html string, main_blocks array<string>")
+    numbers = spark.range(count, numPartitions=count // 200 + 1)
+    return numbers.mapInArrow(compose, "html string, main_blocks array<string>")
 
 
 def _blocks_by_page(outline: Outline, chosen: np.ndarray) -> list[list[str]]:
@@ -54,7 +55,8 @@ def self_labelled_examples(pages: DataFrame, max_pages: int = 200, html: str = "
     """Labelled pages from a crawl: of a sample of ``max_pages``, those whose markup declares exactly one article."""
     texts = pages.select(text_or_empty(html).alias("html"))
     sample = texts.orderBy(F.xxhash64("html")).limit(max_pages)
-    return sample.withColumn("main_blocks", map_texts("html", _declared_blocks, "array<string>")).where("size(main_blocks) > 0")
+    labelled = sample.withColumn("main_blocks", map_texts("html", _declared_blocks, "array<string>"))
+    return labelled.where("size(main_blocks) > 0")
 
 
 def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +65,7 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         outline = Outline.of(examples["html"].to_pylist())
         wanted = dict(zip(outline.roots.tolist(), map(set, examples["main_blocks"].to_pylist()), strict=True))
         is_text = outline.kind == TEXT
-        is_main = is_text & [text in wanted[root] for text, root in zip(outline.texts, outline.root.tolist(), strict=True)]
+        is_main = is_text & [text in wanted[root] for text, root in zip(outline.texts, outline.root, strict=True)]
         has_text = outline.subtree_sums(is_text) > 0
         rows = node_features(outline).T[has_text]
         features = list_array(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())

@@ -1,4 +1,4 @@
-"""What the boosted trees know about a node: its subtree, names, depth, siblings, and place beside the page's landmarks."""
+"""The features of a node: its subtree, names, depth, siblings, and place beside the page's landmarks."""
 
 from __future__ import annotations
 

@@ -24,6 +24,9 @@ class _Composer:
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
+    def pick(self, *options):
+        return self.random.choice(options)
+
     def maybe(self, probability: float, part: Callable[[], str]) -> str:
         return part() if self.chance(probability) else ""
 
@@ -35,13 +38,14 @@ class _Composer:
         return " ".join("".join(self.random.choices(string.ascii_lowercase, k=5)) for _ in range(count))
 
     def prose(self, high: int = 120) -> str:
-        return self.words(self.random.choice((1, 8, 8)), high) + "." * self.chance(0.9)
+        return self.words(self.pick(1, 8, 8), high) + "." * self.chance(0.9)
 
     def main(self, text: str) -> str:
         """Note a block of the main text, and give some of its words inline markup."""
         self.main_blocks.append(text)
         first, space, rest = text.partition(" ")
-        return self.random.choice(("{}", "{}", "{}", "<b>{}</b>", '<a href="/">{}</a>' if rest else "{}")).format(first) + space + rest
+        markup = self.pick("{}", "{}", "{}", "<b>{}</b>", '<a href="/">{}</a>' if rest else "{}")
+        return markup.format(first) + space + rest
 
     def box(self, part: str, inner: str) -> str:
         """Wrap a part of the page, which gets the same class wherever it recurs."""
@@ -69,14 +73,15 @@ class _Composer:
         return self.box("menu", self.links())
 
     def header(self) -> str:
-        logo = self.random.choice(("<h1>{}</h1>", "<div>{}</div>", "{}")).format(self.link())
-        return self.box("header", logo + self.maybe(0.4, lambda: f"<p>{self.prose(14)}</p>") + self.maybe(0.6, self.menu))
+        logo = self.pick("<h1>{}</h1>", "<div>{}</div>", "{}").format(self.link())
+        motto = self.maybe(0.4, lambda: f"<p>{self.prose(14)}</p>")
+        return self.box("header", logo + motto + self.maybe(0.6, self.menu))
 
     def footer(self) -> str:
         return self.box("footer", self.maybe(0.5, self.links) + self.several(1, 2, lambda: self.line(self.prose(50))))
 
     def notice(self) -> str:
-        return self.box("notice", self.line(self.prose(60)) + self.random.choice(("", "<button>ok</button>", self.link())))
+        return self.box("notice", self.line(self.prose(60)) + self.pick("", "<button>ok</button>", self.link()))
 
     def advert(self) -> str:
         return self.box("advert", self.link(12) if self.chance(0.3) else self.line(self.prose(40)))
@@ -96,8 +101,8 @@ class _Composer:
         return self.box("sidebar", self.several(1, 2, lambda: self.caption() + self.random.choice(widgets)()))
 
     def comments(self) -> str:
-        layout = self.random.choice(("<div>{}</div><p>{}</p>", "<b>{}</b><p>{}</p>", "<p><b>{}</b> {}</p>", "<p>{1}</p>"))
-        wrap = self.random.choice(("<li>{}</li>", "<article>{}</article>", *[self.box("reader", "{}")] * 3))
+        layout = self.pick("<div>{}</div><p>{}</p>", "<b>{}</b><p>{}</p>", "<p><b>{}</b> {}</p>", "<p>{1}</p>")
+        wrap = self.pick("<li>{}</li>", "<article>{}</article>", *[self.box("reader", "{}")] * 3)
         author = self.link if self.chance(0.5) else lambda: self.words(1, 4)
         thread = self.several(1, 6, lambda: wrap.format(layout.format(author(), self.prose())))
         thread = f"<ol>{thread}</ol>" if wrap.startswith("<li>") else thread
@@ -117,19 +122,19 @@ class _Composer:
             lambda: f"<pre>{self.main(self.words(2, 30))}</pre>",
             lambda: f"<table>{self.several(1, 3, row)}</table>",
         )
-        return self.random.choice((*own, own[0], self.advert, self.advert, self.form, self.sidebar, self.detail))()
+        return self.pick(*own, own[0], self.advert, self.advert, self.form, self.sidebar, self.detail)()
 
     def paragraphs(self) -> str:
-        style = self.random.choice((*["<p>{}</p>"] * 8, self.box("paragraph", "{}"), "{}<p></p>"))
+        style = self.pick(*["<p>{}</p>"] * 8, self.box("paragraph", "{}"), "{}<p></p>")
 
         def run() -> str:
-            count = self.random.choice((1, 3, 6, 10))
+            count = self.pick(1, 3, 6, 10)
             return self.several(1, count, lambda: style.format(self.main(self.prose())) + self.maybe(0.15, self.insert))
 
         return self.several(2, 4, lambda: self.box("section", run())) if self.chance(0.2) else run()
 
     def headline(self, title: str) -> str:
-        return self.maybe(0.9, lambda: "<h{0}>{1}</h{0}>".format(self.random.choice((1, 1, 1, 2)), self.main(title)))
+        return self.maybe(0.9, lambda: "<h{0}>{1}</h{0}>".format(self.pick(1, 1, 1, 2), self.main(title)))
 
     def article(self, title: str) -> str:
         if (self.semantic or self.named) and self.chance(0.06):
@@ -149,20 +154,20 @@ class _Composer:
 
     def page(self) -> str:
         title = self.words(1, 14) + "." * self.chance(0.2)
-        head = self.random.choice((title, title, f"{title} | {self.words(1, 3)}", self.words(1, 6), ""))
+        head = self.pick(title, title, f"{title} | {self.words(1, 3)}", self.words(1, 6), "")
         if self.chance(0.08):
             return f"<title>{head}</title>{self.article(title) if self.chance(0.5) else self.paragraphs()}"
         if self.chance(0.08):
             return f"<title>{head}</title>{self.table_layout(title)}"
         column = self.maybe(0.2, self.menu) + self.maybe(0.3, self.advert) + self.article(title)
         column += self.maybe(0.2, self.sidebar) + self.maybe(0.45, self.comments) + self.maybe(0.15, self.advert)
-        column = self.random.choice((column, self.box("column", column), f"<main>{column}</main>" if self.semantic else column))
+        column = self.pick(column, self.box("column", column), f"<main>{column}</main>" if self.semantic else column)
         columns = self.random.sample([column, self.maybe(0.6, self.sidebar)], 2)
         middle = "<table><tr><td>{}<td>{}</table>".format(*columns) if self.chance(0.08) else "".join(columns)
-        middle = self.random.choice(("{}", "{}", self.box("row", "{}"), '<div class="has-sidebar">{}</div>')).format(middle)
+        middle = self.pick("{}", "{}", self.box("row", "{}"), '<div class="has-sidebar">{}</div>').format(middle)
         body = self.maybe(0.3, self.notice) + self.maybe(0.7, self.header) + self.maybe(0.5, self.menu) + middle
         body += self.maybe(0.2, self.form) + self.maybe(0.9, self.footer) + self.maybe(0.2, self.notice)
-        for _ in range(self.random.choice((0, 0, 1, 2, 6))):
+        for _ in range(self.pick(0, 0, 1, 2, 6)):
             body = f"<form>{body}</form>" if self.chance(0.03) else self.box("wrapper", body)
         return f"<title>{head}</title>{body}"
 

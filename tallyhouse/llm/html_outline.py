@@ -27,7 +27,9 @@ _BLOCK_TAGS = {
 _KINDS = {tag: kind for kind, tags in _BLOCK_TAGS.items() for tag in tags.split()}
 # Elements without an end tag, those whose content is not text that the page shows, and form controls.
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
-_SILENT = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_SILENT = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _CONTROLS = frozenset("button input select textarea".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}

@@ -120,7 +120,9 @@ class Lexicon:
     log_odds: np.ndarray
 
     @staticmethod
-    def from_counts(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray, tested: int, settings) -> Lexicon:
+    def from_counts(
+        terms: np.ndarray, counts: np.ndarray, totals: np.ndarray, tested: int, settings: ToxicitySettings
+    ) -> Lexicon:
         """From each term's (clean, toxic) counts, keep those that chance would not make among ``tested`` terms."""
         shares = (totals + 1) / (totals + 1).sum()
         smoothed = np.log(counts / shares + settings.prior)
@@ -148,7 +150,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ExtremeValueLaw:
-    """A clean text of ``n`` words is expected to hold ``rate * n * exp(-decay * s)`` segments that score above ``s``."""
+    """A clean text of ``n`` words holds on average ``rate * n * exp(-decay * s)`` segments above the score ``s``."""
 
     rate: float
     decay: float
@@ -232,7 +234,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batch["text"]):
             examples = batch[piece]
             tokens = _Tokens.of(examples["text"])
-            uses = pa.table({"term": tokens.terms.ravel().view(np.int64), "text": np.tile(tokens.text, len(tokens.terms))})
+            terms = tokens.terms.view(np.int64)
+            uses = pa.table({"term": terms.ravel(), "text": np.tile(tokens.text, len(terms))})
             in_texts = uses.group_by(["term", "text"], use_threads=False).aggregate([([], "count_all")])
             groups = (2 * examples["fold"].to_numpy() + examples["toxic"].to_numpy())[in_texts["text"].to_numpy()]
             counts = np.minimum(in_texts["count_all"].to_numpy(), _MAX_REPEATS)

@@ -26,8 +26,8 @@ def prose(seed: object, words: int) -> str:
 
 def rant(seed: object, words: int) -> str:
     """Prose in which every eighth word is an insult."""
-    dice = random.Random(str(seed))
-    return " ".join(word if place % 8 else dice.choice(INSULTS) for place, word in enumerate(prose(seed, words).split()))
+    dice, plain = random.Random(str(seed)), prose(seed, words).split()
+    return " ".join(word if place % 8 else dice.choice(INSULTS) for place, word in enumerate(plain))
 
 
 def words_of(text: str | None) -> list[str]:

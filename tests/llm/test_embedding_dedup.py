@@ -21,7 +21,7 @@ def all_pairs(rows) -> list[tuple]:
     units = unit(vectors.astype(np.float32).astype(float))
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
     least = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(vec, links, least[vec], least[vec] == vec) for vec, links in zip(ids.tolist(), linked.sum(axis=1).tolist())]
+    return [(vec, int(links.sum()), least[vec], least[vec] == vec) for vec, links in zip(least, linked)]
 
 
 def families(size: int) -> list[tuple]:
@@ -54,7 +54,8 @@ def test_odd_vectors_link_with_nothing(table):
     rows = [(number, vector, "a") for number, vector in enumerate(unusable)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], "a"), (None, [1.0, 2.0], "a")]
     linking = [(30, [1e300, 2e300], "a"), (31, [1e-300, 2e-300], "a"), (32, [1.0, 2.0], "a"), (32, [1.0, 2.0], "a")]
-    vectors = table("vec_id long, embedding array<double>, label string", [*rows, *linking, (40, [3.0], "a"), (41, [1.0], "a")])
+    one_dimensional = [(40, [3.0], "a"), (41, [1.0], "a")]
+    vectors = table("vec_id long, embedding array<double>, label string", rows + linking + one_dimensional)
     expected = [(vec, 0, vec, True) for vec, _, _ in rows] + [(vec, 3, 30, vec == 30) for vec, _, _ in linking]
     found = embedding_groups(vectors.selectExpr("*", "0 AS node", "'x' AS n_links", "0 AS content"))
     assert_rows(found, [*expected, (40, 1, 40, True), (41, 1, 40, False)])

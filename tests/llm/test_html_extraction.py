@@ -59,8 +59,8 @@ def test_blocks_are_decoded_and_hidden_text_is_left_out():
     assert blocks(page) == ["a&b <i> 😀 unbroken line", "c", "d", "e", "f"]
 
 
-fragments = "<div> </div> <p> </p> <li> <td> <h1> <nav> </nav> <a#href=x> </a> <svg> <i#hidden> </i> <!-- <![ < &# & x ."
-soup = st.lists(st.sampled_from(fragments.split()), max_size=30).map(lambda parts: "".join(parts).replace("#h", " h"))
+fragments = "<div>|</div>|<p>|</p>|<li>|<td>|<h1>|<nav>|</nav>|<a href=x>|</a>|<svg>|<i hidden>|</i>|<!--|<![|<|&#|x|."
+soup = st.lists(st.sampled_from(fragments.split("|")), max_size=30).map("".join)
 
 
 @settings(deadline=None)

@@ -40,7 +40,7 @@ def test_odd_rows_and_clashing_columns(table):
     rows = [(1, None), (2, ""), (3, "a\nb\nc"), (3, "a\nb\nc"), (None, "a\nb\nc\nd"), (4, "\n\n\n\n\n")]
     docs = table(DOCS, rows).selectExpr("*", "'old' AS n_lines", "7 AS _starts", "8 AS id")
     expected = [(1, None, 0, 0), (2, "", 1, 0), *[(3, "a\nb\nc", 3, 0)] * 2, (None, "d", 4, 3), (4, "\n" * 5, 6, 0)]
-    assert_rows(remove_repeated_lines(docs), [(doc, text, lines, 7, 8, removed) for doc, text, lines, removed in expected])
+    assert_rows(remove_repeated_lines(docs), [(*row, 7, 8, removed) for *row, removed in expected])
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 

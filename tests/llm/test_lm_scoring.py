@@ -80,7 +80,7 @@ def test_held_out_prose_is_cheaper_than_scrambled_letters_and_is_never_learned(t
 
 
 def test_odd_rows_and_words_beyond_the_broadcast(table, as_if_large):
-    texts = [None, "", " \t", "The the THE É é", "unseen\x0bwords", prose("long", 100_000), prose(1, 50), prose(1, 50)]
+    texts = [None, "", " \t", "The the THE É é", "unseen\x0bwords", prose("long", 100_000), *[prose(1, 50)] * 2]
     rows = [(doc, text, doc in (1, 4)) for doc, text in enumerate(texts)]
     docs = table(MARKED, rows).selectExpr("*", "if(doc_id < 6, doc_id, NULL) AS key", "0 AS score", "0 AS id")
     scored = score_language(docs, F.nullif("held_out", F.lit(True)), key="key", table_bits=12, common_words=3)

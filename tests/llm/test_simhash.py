@@ -43,7 +43,8 @@ def test_the_query_equals_the_comparison_of_all_pairs(spark, sample_dir):
 
 def test_odd_texts_and_keys(table):
     long_text = prose("long", 200_000)
-    texts = [None, "", " \t\n", "One", "one  TWO three", "ÉTÉ été", "a b c d e", "x " * 600, long_text, long_text + " end"]
+    texts = [None, "", " \t\n", "One", "one  TWO three", "ÉTÉ été", "a b c d e", "x " * 600]
+    texts += [long_text, f"{long_text} end"]
     rows = [*enumerate(texts), (3, "One"), (None, "One")]
     prints = dict(enumerate(map(simhash, texts)))
     least = components(prints)

@@ -65,7 +65,8 @@ def test_new_forms_count_and_words_of_one_copied_text_do_not(model):
 
 
 def test_odd_rows_and_clashing_columns(table, model):
-    clean, toxic = [(1, None), (2, ""), (None, "?!"), (3, prose("c", 50)), (3, prose("c", 50))], [(4, rant("t", 50))] * 2
+    clean = [(1, None), (2, ""), (None, "?!"), (3, prose("c", 50)), (3, prose("c", 50))]
+    toxic = [(4, rant("t", 50))] * 2
     docs = table(DOCS, clean + toxic).selectExpr("*", "'old' AS score", "'mine' AS _verdict")
     scored = score_toxicity(docs, model)
     expected = [(doc, "mine", doc == 4, int(doc == 4)) for doc, _ in clean + toxic]
