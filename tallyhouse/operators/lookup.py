@@ -52,10 +52,14 @@ def salted_left_join(rows: DataFrame, table: DataFrame, key: str, row_id: str) -
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def file_bytes(table: DataFrame) -> int:
+    """The size of a stored table's files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether the files of a stored table are small enough to broadcast it."""
-    stored_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return stored_bytes * _DECOMPRESSION_FACTOR <= BROADCAST_BYTES
+    """Whether a stored table is small enough to broadcast."""
+    return file_bytes(table) * _DECOMPRESSION_FACTOR <= BROADCAST_BYTES
 
 
 def join_dimension(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
