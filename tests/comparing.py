@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.tables import SCHEMAS, table_path
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
-    """Run SQL in an in-process DuckDB that has the extracts as views."""
+    """Run SQL in an in-process DuckDB that has the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection.sql(sql)
 
 
