@@ -19,16 +19,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tallies import merge_tallies
-from tallyhouse.llm.texts import Words, bounds_of, list_array, pieces, scramble
+from tallyhouse.llm.texts import Words, bounds_of, pieces, scramble
 from tallyhouse.sources.scratch import briefly_materialized
 
-PIECE_BYTES = 4 << 20
+# A piece of text takes about thirty times its size in memory. The larger it is, the more of its grams repeat.
+PIECE_BYTES = 3 << 20
 
 _ORDERS = (1, 2, 3, 4, 5)
 _GRAM_BYTES = max(_ORDERS) + 1
@@ -43,6 +42,7 @@ _MAX_LOGIT = 12
 _MAP_KNOTS = 2 * _MAX_LOGIT + 2
 
 _SEGMENT = 1 << 15
+_SEGMENTS = "start long, counts binary"
 _STREAM_GRAMS = 250_000
 _STEP_GRAMS = 512
 _LEARNING_RATE = 0.05
@@ -69,6 +69,17 @@ def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return grams, bounds + np.arange(len(bounds))
 
 
+def _blocks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different grams, each text's places among them in whole blocks, and each text's number of bytes.
+
+    A text's last block is filled up with the place after the last gram.
+    """
+    grams, bounds = _grams(words)
+    encoded, sizes = pa.array(grams).dictionary_encode(), np.diff(bounds)
+    filled = np.insert(encoded.indices.to_numpy(), np.repeat(bounds[1:], -sizes % BLOCK_BYTES), len(encoded.dictionary))
+    return encoded.dictionary.to_numpy(), filled.reshape(-1, BLOCK_BYTES), sizes
+
+
 def _decisions(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By gram and bit: the bit's value and the bits before it in its byte; by order as well, its slot."""
     marked = (grams >> 8 * (_GRAM_BYTES - 1)).astype(np.int64)[:, None] | 256
@@ -132,12 +143,8 @@ class ContextMixingModel:
 
         Texts advance side by side, block by block. A block is scored first and learned from afterwards.
         """
-        grams, bounds = _grams(words)
-        encoded = pa.array(grams).dictionary_encode()
-        evidence = self.evidence(encoded.dictionary.to_numpy())
-        sizes = np.diff(bounds)
-        filled = np.insert(encoded.indices.to_numpy(), np.repeat(bounds[1:], -sizes % BLOCK_BYTES), len(evidence) - 1)
-        blocks, block_counts = filled.reshape(-1, BLOCK_BYTES), -(-sizes // BLOCK_BYTES)
+        grams, blocks, sizes = _blocks(words)
+        evidence, block_counts = self.evidence(grams), -(-sizes // BLOCK_BYTES)
         first_blocks, longest_first, nats = bounds_of(block_counts), np.argsort(-sizes), np.zeros(len(sizes))
         for start in range(0, len(sizes), _BLOCKS_AT_ONCE):
             texts = longest_first[start : start + _BLOCKS_AT_ONCE]
@@ -146,7 +153,8 @@ class ContextMixingModel:
             for step in range(block_counts[texts[0]]):
                 texts = texts[block_counts[texts] > step]
                 weights = weights[: len(texts)]
-                inputs = evidence.take(blocks[first_blocks[texts] + step], axis=0).reshape(len(texts), -1, weights.shape[1])
+                inputs = evidence.take(blocks[first_blocks[texts] + step], axis=0)
+                inputs = inputs.reshape(len(texts), 8 * BLOCK_BYTES, -1)
                 odds_against = np.exp(np.minimum(inputs @ -weights, 2 * _MAX_LOGIT)).transpose(0, 2, 1)
                 inverse_chance = odds_against + 1
                 nats[texts] += np.log(inverse_chance).sum(axis=(1, 2))
@@ -159,7 +167,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = np.unique(_grams(Words.of(texts))[0], return_counts=True)
         return pa.table({"gram": grams.view(np.int64), "count": counts})
 
-    return merge_tallies(tally(batch["text"][piece]) for batch in batches for piece in pieces(batch["text"], PIECE_BYTES))
+    columns = (batch["text"] for batch in batches)
+    return merge_tallies(tally(texts[piece]) for texts in columns for piece in pieces(texts, PIECE_BYTES))
+
+
+def _segment(start: int, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"start": [start], "counts": [counts.astype(np.float32).tobytes()]})
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch], table_bits: int) -> Iterator[pa.RecordBatch]:
@@ -170,16 +183,21 @@ def _count_slots(batches: Iterator[pa.RecordBatch], table_bits: int) -> Iterator
         repeats = np.broadcast_to(batch["count"].to_numpy()[:, None].astype(float), slots.shape)
         np.add.at(counts, (2 * slots + bits).ravel(), repeats.ravel())
     for start in range(0, len(counts), _SEGMENT):
-        if (segment := counts[start : start + _SEGMENT]).any():
-            yield pa.record_batch({"start": [start], "counts": list_array(np.array([0, len(segment)]), segment)})
+        if counts[start : start + _SEGMENT].any():
+            yield _segment(start, counts[start : start + _SEGMENT])
+
+
+def _add_segments(key: tuple[pa.Scalar, ...], shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    arrays = (np.frombuffer(share.as_buffer(), np.float32) for batch in shares for share in batch["counts"])
+    yield _segment(key[0].as_py(), sum(array.astype(float) for array in arrays))
 
 
 def _context_counts(grams: DataFrame, table_bits: int) -> np.ndarray:
-    shares = grams.mapInArrow(partial(_count_slots, table_bits=table_bits), "start long, counts array<double>")
-    summed = shares.groupBy("start").agg(vector_to_array(Summarizer.sum(array_to_vector("counts")), "float32"))
+    """The table of all tasks' counts. Spark adds it up segment by segment, so it is collected only once."""
+    shares = grams.mapInArrow(partial(_count_slots, table_bits=table_bits), _SEGMENTS)
     counts = np.zeros(2 * len(_ORDERS) << table_bits, np.float32)
-    for start, segment in zip(*summed.toArrow().columns, strict=True):
-        counts[start.as_py() :][:_SEGMENT] = segment.values.to_numpy()
+    for start, segment in shares.groupBy("start").applyInArrow(_add_segments, _SEGMENTS).collect():
+        counts[start : start + _SEGMENT] = np.frombuffer(segment, np.float32)
     return counts.reshape(-1, 2)
 
 
@@ -197,7 +215,8 @@ def _learn_stream(stream: pa.Table, counts: np.ndarray, table_bits: int) -> np.n
         others = np.maximum(counts.take(slots, axis=0) - np.stack([1 - bits, bits], axis=-1).astype(np.float32), 0)
         predicted = _Prediction(others[..., 0], others[..., 1], nodes, *_weights_and_knots(parameters))
         mixer_error, map_error = (
-            (occurrences[step, None] * (bits - _squash(logits))).ravel() for logits in (predicted.mixed, predicted.refined)
+            (occurrences[step, None] * (bits - _squash(logits))).ravel()
+            for logits in (predicted.mixed, predicted.refined)
         )
         knot, beyond = predicted.knot.ravel(), predicted.beyond.ravel()
         towards_knots = np.append(map_error * (1 - beyond), map_error * beyond)

@@ -25,6 +25,8 @@ from tallyhouse.sources.scratch import materialize
 
 SMOOTHING = 0.1
 
+# Only words with such a share of the corpus that there can be this many for each place compete for the broadcast.
+_CONTENDERS_PER_PLACE = 64
 _SCORES = "struct<words long, known long, gain double, rare array<long>, bits double, bytes long>"
 
 
@@ -88,14 +90,16 @@ def score_language(
 
     tallies = rows.drop("id").mapInArrow(_count_words, "word long, trained long, seen long")
     vocabulary = materialize(tallies.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("trained", "seen"))))
-    commonest = vocabulary.orderBy(F.desc("seen"), "word").limit(common_words).drop("seen").toArrow()
+    sums = (F.zeroifnull(F.sum(name)) for name in ("trained", "seen"))
+    different, words, all_words = vocabulary.agg(F.count_if(F.col("trained") > 0), *sums).first()
+    contenders = vocabulary.where(F.col("seen") >= all_words / (_CONTENDERS_PER_PLACE * common_words))
+    commonest = contenders.orderBy(F.desc("seen"), "word").limit(common_words).drop("seen").toArrow()
     score = partial(_score, model=model, common=docs.sparkSession.sparkContext.broadcast(commonest.combine_chunks()))
     read = rows.select("id", "held_out", map_texts("text", score, _SCORES, PIECE_BYTES).alias("scores"))
     scored = materialize(read.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", "scores.*"))
 
     ends = scored.where("NOT held_out").count()
-    different, words = vocabulary.where("trained > 0").agg(F.count("*"), F.sum("trained")).first()
-    train_tokens = (words or 0) + ends
+    train_tokens = words + ends
     unknown = math.log10(SMOOTHING / (train_tokens + SMOOTHING * (different + (ends > 0) + 1)))
     rare_words = scored.select("row", F.explode("rare").alias("word")).join(vocabulary.where("trained > 0"), "word")
     rare = rare_words.groupBy("row").agg(

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-_HELD_ROWS = 1 << 21
+_HELD_ROWS = 1 << 20
 _BATCH_ROWS = 1 << 16
 
 
@@ -17,16 +17,18 @@ def sum_by_first_column(tallies: Sequence[pa.Table]) -> pa.Table:
     order = np.argsort(keys)
     keys = keys[order]
     firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return pa.table([keys[firsts], *(np.add.reduceat(count[order], firsts) for count in counts)], tallies[0].column_names)
+    sums = (np.add.reduceat(count[order], firsts) for count in counts)
+    return pa.table([keys[firsts], *sums], tallies[0].column_names)
 
 
 def merge_tallies(tallies: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Merge a task's tables of an integer key and its counts, passing them on whenever too many rows are held."""
+    """Merge a task's tables of an integer key and its counts, passing them on once merging frees too little."""
     held: list[pa.Table] = []
     for tally in tallies:
         if sum(map(len, held)) > _HELD_ROWS:
-            yield from sum_by_first_column(held).to_batches(_BATCH_ROWS)
-            held = []
+            held = [sum_by_first_column(held)]
+            if len(held[0]) > 0.75 * _HELD_ROWS:
+                yield from held.pop().to_batches(_BATCH_ROWS)
         held.append(tally)
     if held:
         yield from sum_by_first_column(held).to_batches(_BATCH_ROWS)

@@ -33,7 +33,10 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts. A run exceeds ``piece_bytes`` by one text at most."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)
     cuts = np.flatnonzero(np.diff(ends // piece_bytes)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+        # Arrow would keep what it has freed, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
