@@ -104,6 +104,7 @@ def estimate_percentiles(
     percentile = F.get(constant(list(percentiles), "array<int>"), "_place")
     return (
         _merged_in_two_steps(values, groups, [percent / 100 for percent in percentiles], error)
+        .where("value_count > 0")
         .select(*groups, "value_count", F.posexplode("_marks").alias("_place", value))
         .select(*groups, percentile.alias("percentile"), "value_count", quoted(value))
     )
