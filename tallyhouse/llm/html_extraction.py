@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.boosting import BoostedTrees, fit_boosted_trees
 from tallyhouse.llm.html_features import node_features
 from tallyhouse.llm.html_layouts import compose_page
-from tallyhouse.llm.html_outline import PART_WORDS, TEXT, Outline
+from tallyhouse.llm.html_outline import CONTENT_PARTS, TEXT, Outline, part_mask
 from tallyhouse.llm.texts import list_array, map_texts, pieces, text_or_empty
 
-_ARTICLE, _CONTENT = (1 << list(PART_WORDS).index(part) for part in ("article", "content"))
 
-
-def composed_examples(spark: SparkSession, count: int = 1200) -> DataFrame:
+def composed_examples(spark: SparkSession, count: int = 3000) -> DataFrame:
     """Labelled pages (``html``, ``main_blocks``) made up in many layouts, with and without telling markup."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,7 +31,7 @@ def composed_examples(spark: SparkSession, count: int = 1200) -> DataFrame:
             html, main_blocks = zip(*map(compose_page, seeds["id"].to_pylist()), strict=True)
             yield pa.record_batch({"html": html, "main_blocks": main_blocks})
 
-    numbers = spark.range(count, numPartitions=count // 200 + 1)
+    numbers = spark.range(count, numPartitions=count // 400 + 1)
     return numbers.mapInArrow(compose, "html string, main_blocks array<string>")
 
 
@@ -46,7 +44,7 @@ def _blocks_by_page(outline: Outline, chosen: np.ndarray) -> list[list[str]]:
 def _declared_blocks(pages: pa.Array) -> pa.Array:
     """The text of each page's one declared article, without the other parts nested in it; else nothing."""
     outline = Outline.of(pages.to_pylist())
-    articles, chrome = outline.parts & _ARTICLE > 0, outline.parts & ~(_ARTICLE | _CONTENT) > 0
+    articles, chrome = outline.parts & part_mask("article") > 0, outline.parts & ~part_mask(*CONTENT_PARTS) > 0
     declared = (outline.ancestor_sums(articles) > 0) & (outline.subtree_sums(articles)[outline.root] == 1)
     return pa.array(_blocks_by_page(outline, declared & (outline.ancestor_sums(chrome) == 0)), pa.list_(pa.string()))
 

@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import numpy as np
 
-from tallyhouse.llm.html_outline import BOX, CELL, HEADING, HEADLINE, ITEM, PARAGRAPH, PART_WORDS, TEXT, Outline
+from tallyhouse.llm.html_outline import (
+    BOX,
+    CELL,
+    CONTENT_PARTS,
+    HEADING,
+    HEADLINE,
+    ITEM,
+    PARAGRAPH,
+    PART_WORDS,
+    TEXT,
+    Outline,
+    part_mask,
+)
 
 # Marks with which a sentence ends.
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»)")
-_CONTENT_PARTS = ("article", "content")
 
 
 def _group_sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -30,8 +41,8 @@ class _Measures:
         self.in_heading = self.within(np.isin(outline.kind, (HEADLINE, HEADING)))
         stops = np.fromiter((text.endswith(_SENTENCE_ENDS) for text in outline.texts), bool)
         self.sentences = outline.subtree_sums(stops & ~self.in_heading & (self.own_prose > 0))
-        self.named = {part: (outline.parts >> bit & 1) > 0 for bit, part in enumerate(PART_WORDS)}
-        self.chrome = np.any([named for part, named in self.named.items() if part not in _CONTENT_PARTS], axis=0)
+        self.named = {part: outline.parts & part_mask(part) > 0 for part in PART_WORDS}
+        self.chrome = outline.parts & ~part_mask(*CONTENT_PARTS) > 0
 
     def within(self, marked: np.ndarray) -> np.ndarray:
         return self.outline.ancestor_sums(marked) > 0
@@ -109,10 +120,14 @@ def _landmarks(measures: _Measures) -> dict[str, np.ndarray]:
     densest = measures.best_of_page(held)
     free_sentences = outline.subtree_sums((measures.sentences > 0) & (free_prose > 0))
     story = measures.best_of_page((outline.depth + 1) * (above_headline & (free_sentences > 0)))
-    passed = np.cumsum(headline)
+    passed, page = np.cumsum(headline), measures.page
+    nesting, is_sentence = outline.ancestor_sums(measures.chrome), (measures.sentences > 0) & (outline.kind == TEXT)
+    pure_chrome = measures.chrome & (outline.parts & part_mask(*CONTENT_PARTS) == 0)
     in_article = measures.within(measures.named["article"] & ~in_chrome)
     return {
         "in_chrome": in_chrome,
+        "chrome_beyond_least": nesting - np.minimum.reduceat(np.where(is_sentence, nesting, 99), outline.roots)[page],
+        "in_pure_chrome": measures.within(pure_chrome & ~above_headline),
         "in_article": in_article,
         "holds_article": measures.holding(in_article),
         "page_has_article": measures.holding(in_article)[outline.root],

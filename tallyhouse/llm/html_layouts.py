@@ -6,7 +6,7 @@ import random
 import string
 from collections.abc import Callable
 
-from tallyhouse.llm.html_outline import PART_WORDS
+from tallyhouse.llm.html_outline import CONTENT_PARTS, PART_WORDS
 
 # The elements that HTML offers for parts of a page.
 _SEMANTIC_TAGS = {"article": "article", "menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
@@ -43,16 +43,22 @@ class _Composer:
     def main(self, text: str) -> str:
         """Note a block of the main text, and give some of its words inline markup."""
         self.main_blocks.append(text)
+        if self.chance(0.02):
+            return f'<a href="/">{text}</a>'
         first, space, rest = text.partition(" ")
         markup = self.pick("{}", "{}", "{}", "<b>{}</b>", '<a href="/">{}</a>' if rest else "{}")
         return markup.format(first) + space + rest
 
-    def box(self, part: str, inner: str) -> str:
+    def box(self, part: str, inner: str, tag: str = "div") -> str:
         """Wrap a part of the page, which gets the same class wherever it recurs."""
         if part not in self._classes:
             telling = self.named and part in PART_WORDS and self.chance(0.85)
             self._classes[part] = self.random.choice(PART_WORDS[part].split()) if telling else self.words(1, 1)
-        tag = _SEMANTIC_TAGS.get(part, "div") if self.semantic else "div"
+            if telling and self.chance(0.15):
+                # As in "comment-body" or "post author-ann", a name may hold a word of the opposite meaning.
+                opposite = [other for other in PART_WORDS if (other in CONTENT_PARTS) != (part in CONTENT_PARTS)]
+                self._classes[part] += "-" + self.pick(*PART_WORDS[self.pick(*opposite)].split())
+        tag = _SEMANTIC_TAGS.get(part, tag) if self.semantic else tag
         return f'<{tag} class="{self._classes[part]}">{inner}</{tag}>'
 
     def line(self, text: str) -> str:
@@ -84,6 +90,8 @@ class _Composer:
         return self.box("notice", self.line(self.prose(60)) + self.pick("", "<button>ok</button>", self.link()))
 
     def advert(self) -> str:
+        if self.named and self.chance(0.2):
+            return self.box("advert", self.prose(40), tag="p")
         return self.box("advert", self.link(12) if self.chance(0.3) else self.line(self.prose(40)))
 
     def form(self) -> str:
@@ -101,8 +109,8 @@ class _Composer:
         return self.box("sidebar", self.several(1, 2, lambda: self.caption() + self.random.choice(widgets)()))
 
     def comments(self) -> str:
-        layout = self.pick("<div>{}</div><p>{}</p>", "<b>{}</b><p>{}</p>", "<p><b>{}</b> {}</p>", "<p>{1}</p>")
-        wrap = self.pick("<li>{}</li>", "<article>{}</article>", *[self.box("reader", "{}")] * 3)
+        layout = self.pick("<div>{}</div><p>{}</p>", "<b>{}</b><p>{}</p>", "<p><b>{}</b> {}</p>", "<b>{}</b> {}", "<p>{1}")
+        wrap = self.pick("<li>{}</li>", "<article>{}</article>", "<p>{}", *[self.box("reader", "{}")] * 3)
         author = self.link if self.chance(0.5) else lambda: self.words(1, 4)
         thread = self.several(1, 6, lambda: wrap.format(layout.format(author(), self.prose())))
         thread = f"<ol>{thread}</ol>" if wrap.startswith("<li>") else thread

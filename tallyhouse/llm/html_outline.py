@@ -37,7 +37,8 @@ _ENDED_BY["tr"] = ("td", "th", "tr")
 
 # Words that tag names, classes, ids and roles commonly use for each part of a page.
 PART_WORDS = {
-    "article": "article main post entry story",
+    "article": "article post entry story",
+    "main": "main",
     "content": "content body text prose",
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topnav skip",
     "header": "header masthead topbar logo",
@@ -49,6 +50,7 @@ PART_WORDS = {
     "comment": "comment comments commentlist reply replies respond responses discussion",
     "detail": "byline meta share sharing social tags author",
 }
+CONTENT_PARTS = ("article", "main", "content")
 _PART_BITS = {word: 1 << bit for bit, words in enumerate(PART_WORDS.values()) for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
@@ -111,12 +113,8 @@ class _PageReader(HTMLParser):
 
     def _start_block(self, tag: str, attributes: dict) -> int:
         self._end_run()
-        parts = _PART_BITS.get(tag, 0)
-        if attributes or "-" in tag:
-            names = " ".join(filter(None, [tag, *map(attributes.get, ("class", "id", "role", "itemprop"))]))
-            for word in _NAME_WORD.findall(names):
-                parts |= _PART_BITS.get(word.lower(), 0)
-        return self._add_node(_KINDS.get(tag, BOX), parts, (tag, (attributes.get("class") or "").partition(" ")[0]))
+        look = (tag, (attributes.get("class") or "").partition(" ")[0])
+        return self._add_node(_KINDS.get(tag, BOX), _named_parts(tag, attributes), look)
 
     def handle_starttag(self, tag, attrs):
         if tag in _KINDS:
@@ -131,7 +129,7 @@ class _PageReader(HTMLParser):
             return
         if parent is None or tag in _SILENT or (attributes and _is_hidden(attributes)):
             self._open.append((tag, None))
-        elif tag in _KINDS or "-" in tag:
+        elif tag in _KINDS or "-" in tag or _named_parts(tag, attributes) & _PART_BITS["advert"]:
             self._open.append((tag, self._start_block(tag, attributes)))
         else:
             self._marks += 1
@@ -159,6 +157,19 @@ class _PageReader(HTMLParser):
             self.title = self.title or " ".join(data.split())
 
 
+def part_mask(*parts: str) -> int:
+    """The bits that stand for these keys of ``PART_WORDS``."""
+    return sum(1 << list(PART_WORDS).index(part) for part in parts)
+
+
+def _named_parts(tag: str, attributes: dict) -> int:
+    parts = _PART_BITS.get(tag, 0)
+    for name in filter(None, ["-" in tag and tag, *map(attributes.get, ("class", "id", "role", "itemprop"))]):
+        for word in _NAME_WORD.findall(name):
+            parts |= _PART_BITS.get(word.lower(), 0)
+    return parts
+
+
 def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
