@@ -20,6 +20,7 @@ from tallyhouse.llm.boosting import BoostedTrees, fit_boosted_trees
 from tallyhouse.llm.html_features import node_features
 from tallyhouse.llm.html_layouts import compose_page
 from tallyhouse.llm.html_outline import CONTENT_PARTS, TEXT, Outline, part_mask
+from tallyhouse.llm.tables import bounded_sample
 from tallyhouse.llm.texts import list_array, map_texts, pieces, text_or_empty
 
 
@@ -51,8 +52,7 @@ def _declared_blocks(pages: pa.Array) -> pa.Array:
 
 def self_labelled_examples(pages: DataFrame, max_pages: int = 200, html: str = "html") -> DataFrame:
     """Labelled pages from a crawl: of a sample of ``max_pages``, those whose markup declares exactly one article."""
-    texts = pages.select(text_or_empty(html).alias("html"))
-    sample = texts.orderBy(F.xxhash64("html")).limit(max_pages)
+    sample = bounded_sample(pages.select(text_or_empty(html).alias("html")), "html", max_pages)
     labelled = sample.withColumn("main_blocks", map_texts("html", _declared_blocks, "array<string>"))
     return labelled.where("size(main_blocks) > 0")
 

@@ -1,11 +1,15 @@
-"""The corpus tables, and working columns that cannot clash with a caller's own."""
+"""The corpus tables, bounded samples of them, and working columns that cannot clash with a caller's own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookup import file_bytes
 from tallyhouse.sources.tables import table_path
 
+_MAX_SPREAD_BYTES = 64 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the corpus tables. They may have more columns than these.
@@ -19,6 +23,23 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a small stored table out to all cores if it has fewer files than those, before costly work on each row."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_cramped = file_bytes(table) <= _MAX_SPREAD_BYTES and len(table.inputFiles()) < cores
+    return table.repartition(cores) if is_cramped else table
+
+
+def bounded_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
+    """Up to ``size`` different rows: those whose ``by`` has the lowest hashes.
+
+    A filter first leaves about four times as many. Otherwise every task would pass on its own lowest.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(by), 1)
+    likely = rows.where(draw / 2.0**63 <= 4 * size / max(rows.count(), 1))
+    return likely.distinct().orderBy(draw, *rows.columns).limit(size)
+
+
 def spare_names(rows: DataFrame, *purposes: str) -> list[str]:
     """A column name for each purpose that ``rows`` does not have."""
     prefix = "_"

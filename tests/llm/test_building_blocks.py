@@ -6,10 +6,12 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import tallies
 from tallyhouse.llm.cells import compare_within_cells
 from tallyhouse.llm.components import Forest, connected_components
+from tallyhouse.llm.tables import bounded_sample
 from tallyhouse.llm.texts import Words, pieces
 from tests.llm.corpus import smallest_reachable, words_of
 
@@ -46,6 +48,12 @@ def test_tallies_add_up_however_often_they_are_passed_on(monkeypatch):
     assert totals == {-1: 9, 0: 21, **dict.fromkeys(range(1, 9), 3)}
 
 
+def test_a_bounded_sample_is_the_different_rows_with_the_lowest_hashes(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    lowest = rows.distinct().orderBy(F.shiftrightunsigned(F.xxhash64("id"), 1)).take(50)
+    assert bounded_sample(rows, "id", 50).collect() == lowest
+
+
 def test_components_of_a_long_path_a_hub_and_repeated_links(table):
     path = random.Random(1).sample(range(-20, 20), 40)
     links = [*pairwise(path), *((500, leaf) for leaf in range(100, 400)), (700, 700), (800, 801), (801, 800)]
