@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
-from tallyhouse.llm.tables import spare_names
+from tallyhouse.llm.tables import bounded_sample, spare_names
 from tallyhouse.llm.texts import (
     bounds_of,
     list_array,
@@ -221,8 +221,8 @@ def _families(texts: pa.Array) -> pa.Array:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """A bounded sample of labelled texts, one for each family of near copies, dealt into folds."""
-    known = labels.where("id IS NOT NULL AND toxic IN (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
-    sample = docs.join(F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(max_examples)), "id")
+    known = bounded_sample(labels.where("id IS NOT NULL AND toxic IN (0, 1)"), "id", max_examples)
+    sample = docs.join(F.broadcast(known.groupBy("id").agg(F.max("toxic").alias("toxic"))), "id")
     families = sample.withColumn("family", map_texts("text", _families, "long")).groupBy("family", "toxic")
     chosen = families.agg(F.min("text").alias("text"))
     return chosen.selectExpr("make_valid_utf8(text) AS text", "toxic", f"pmod(family, {_FOLDS}) AS fold")
