@@ -13,7 +13,7 @@ from tallyhouse.llm.lm_scoring import score_language
 from tallyhouse.llm.mixing import MixTarget, mix_sources
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.simhash import simhash_groups
-from tallyhouse.llm.tables import read_corpus_table
+from tallyhouse.llm.tables import read_corpus_table, spread
 from tallyhouse.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tallyhouse.sources.tables import small_table
@@ -35,26 +35,30 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_corpus_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text and its length in code points."""
-    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    extracted = extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its span there and its number of edits."""
-    return find_leaks(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
+    return find_leaks(_spread_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of the labelled documents, without the third of them that is held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(_fold(3) != 1)
-    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+    return fit_toxicity(_spread_documents(spark, data_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, the decision, and its number of toxic passages."""
-    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    scored = score_toxicity(_spread_documents(spark, data_dir), toxicity_model(spark, data_dir))
     return scored.select(
         "doc_id",
         (_fold(3) == 1).alias("held_out"),
@@ -95,10 +99,10 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, its group at four differing bits, and whether it is kept."""
-    groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = simhash_groups(_spread_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a unigram and a context-mixing model. A tenth is held out."""
-    return score_language(read_corpus_table(spark, data_dir, "documents"), held_out=_fold(10) == 0)
+    return score_language(_spread_documents(spark, data_dir), held_out=_fold(10) == 0)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm.decontamination import LeakSettings, drop_leaked, find_leaks
 from tallyhouse.llm.edit_search import best_end
 from tallyhouse.llm.queries import benchmark_leaks
+from tallyhouse.llm.tables import read_corpus_table
 from tests.comparing import assert_rows, plan_of
 from tests.extracts import read_rows
 from tests.llm.corpus import DOCS, prose
@@ -87,10 +88,15 @@ def test_empty_tables(table):
     assert drop_leaked(table(DOCS, [(1, prose(1, 30))]), table(ITEMS, [])).count() == 1
 
 
-def test_the_query_finds_every_verbatim_item_without_a_shuffle(spark, sample_dir):
+def test_the_query_finds_every_verbatim_item(spark, sample_dir):
     texts = {row["doc_id"]: normalised(row["text"]) for row in read_rows(sample_dir, "documents")}
     items = {row["item_id"]: normalised(row["text"]) for row in read_rows(sample_dir, "benchmark")}
     verbatim = [(doc, item) for doc in texts for item in items if items[item] in texts[doc]]
     leaks = benchmark_leaks(spark, sample_dir)
-    assert verbatim and "Exchange" not in plan_of(leaks)
+    assert verbatim
     assert_rows(leaks.where("edits = 0").select("doc_id", "item_id"), verbatim)
+
+
+def test_the_search_shuffles_nothing(spark, sample_dir):
+    docs, benchmark = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    assert "Exchange" not in plan_of(find_leaks(docs, benchmark)) + plan_of(drop_leaked(docs, benchmark))

@@ -13,6 +13,7 @@ from tallyhouse.llm.html_features import node_features
 from tallyhouse.llm.html_layouts import compose_page
 from tallyhouse.llm.html_outline import TEXT, Outline
 from tallyhouse.llm.queries import page_texts
+from tallyhouse.llm.tables import read_corpus_table
 from tests.comparing import assert_rows, plan_of
 from tests.extracts import read_rows
 
@@ -125,12 +126,14 @@ def test_an_empty_table(table):
     assert extract_main_text(table(PAGES, [])).count() == 0
 
 
-def test_the_query_returns_each_declared_article_without_a_shuffle(spark, sample_dir):
+def test_the_query_returns_each_declared_article(spark, sample_dir):
     expected = []
     for page in read_rows(sample_dir, "pages"):
         article = re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page["page_id"], page["url"], text, len(text)))
-    extracted = page_texts(spark, sample_dir)
-    assert "Exchange" not in plan_of(extracted)
-    assert_rows(extracted, expected)
+    assert_rows(page_texts(spark, sample_dir), expected)
+
+
+def test_extraction_shuffles_nothing(spark, sample_dir, model):
+    assert "Exchange" not in plan_of(extract_main_text(read_corpus_table(spark, sample_dir, "pages"), model))
