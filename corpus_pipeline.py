@@ -17,7 +17,7 @@ from tallyhouse.llm.mixing import MixTarget, mix_sources
 from tallyhouse.llm.queries import SHARDS, toxicity_model
 from tallyhouse.llm.sharding import assign_shards, gather_shards
 from tallyhouse.llm.simhash import SimHashSettings, drop_near_duplicates
-from tallyhouse.llm.tables import read_corpus_table
+from tallyhouse.llm.tables import read_corpus_table, spread
 from tallyhouse.llm.toxicity import drop_toxic
 from tallyhouse.sources.scratch import briefly_materialized, materialize
 
@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A lost executor therefore costs part of one stage at most. A result is freed once the next is written.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = spread(read_corpus_table(spark, sf_dir, "documents"))
     *filters, (_, last) = STAGES
     with ExitStack() as stored:
         for _, stage in filters:
