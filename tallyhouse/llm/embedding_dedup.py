@@ -6,8 +6,9 @@ estimates their cosine without bias and with a known error. Only pairs whose con
 the threshold are recomputed exactly.
 
 So that the work does not grow with the square of a label, vectors meet only if they lie on the same
-sides of a set of random hyperplanes, in any of as many sets as the allowed miss rate requires. Tasks
-pass on a count and one link per vector, never the pairs.
+sides of a set of random hyperplanes, in any of as many sets as the allowed miss rate requires. They meet
+as bare codes first; a vector itself follows only into the cells where another code is close to its own.
+Tasks pass on a count and one link per vector, never the pairs.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import accumulate
 from statistics import NormalDist
 
 import numpy as np
@@ -31,7 +33,7 @@ from tallyhouse.llm.texts import list_array, scramble
 from tallyhouse.operators.lookup import join_dimension
 from tallyhouse.sources.scratch import briefly_materialized, materialize
 
-_ENCODED = "node long, copies long, vector {}, code array<tinyint>, factor double, buckets array<long>"
+_ENCODED = "node long, copies long, vector {}, code array<tinyint>, factor double, buckets array<long>, width int"
 _TILE_ROWS = 512
 
 # Estimates are made in single precision; this covers their rounding.
@@ -55,11 +57,31 @@ class CosineSettings:
         if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1):
             raise ValueError("The threshold and the miss rate must lie between 0 and 1.")
 
+    @property
+    def parting_chance(self) -> float:
+        """The chance that a random hyperplane passes between two vectors at the threshold."""
+        return math.acos(self.threshold) / math.pi
+
+    @property
+    def risk(self) -> float:
+        """The share of the miss rate that each step may use: the buckets, the bare codes and the estimates."""
+        return self.miss_rate / 3
+
+    def most_differing_bits(self, width: int) -> int:
+        """The binomial quantile of the bits in which the codes of linked vectors differ."""
+        chance = self.parting_chance
+
+        def exactly(bits: int) -> float:
+            ways = math.lgamma(width + 1) - math.lgamma(bits + 1) - math.lgamma(width - bits + 1)
+            return math.exp(ways + bits * math.log(chance) + (width - bits) * math.log1p(-chance))
+
+        return sum(at_most < 1 - self.risk for at_most in accumulate(map(exactly, range(width))))
+
     def hyperplanes(self, vectors: int) -> tuple[int, int]:
-        """How many sets of how many hyperplanes cut this many vectors into cells, for half of the miss rate."""
+        """How many sets of how many hyperplanes cut this many vectors into cells."""
         planes = math.ceil(math.log2(max(vectors / self.cell_rows, 1)))
-        parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** planes
-        return (math.ceil(math.log(self.miss_rate / 2, parted)) if planes else 1), planes
+        parted = 1 - (1 - self.parting_chance) ** planes
+        return (math.ceil(math.log(self.risk, parted)) if planes else 1), planes
 
 
 @dataclass(frozen=True)
@@ -85,16 +107,19 @@ class Quantizer:
     def estimate(codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> np.ndarray:
         """Unbiased estimates of the cosines between coded vectors (rows) and rotated ones (columns)."""
         width = rotated.shape[1]
-        signs = np.unpackbits(codes, axis=1, count=width).astype(np.float32) * 2 - 1
-        return (signs / (factors[:, None] * math.sqrt(width)).astype(np.float32)) @ rotated.T
+        return (_signs(codes, width) / (factors[:, None] * math.sqrt(width)).astype(np.float32)) @ rotated.T
 
     def lowest_estimate(self, factors: np.ndarray, width: int) -> np.ndarray:
-        """For each code, the estimate below which a true link falls with half of the miss rate at most."""
-        threshold, deviations = self.settings.threshold, -NormalDist().inv_cdf(self.settings.miss_rate / 2)
+        """For each code, the confidence bound below which the estimate of a true link does not fall."""
+        threshold, deviations = self.settings.threshold, -NormalDist().inv_cdf(self.settings.risk)
         variance = np.maximum(1 / factors**2 - 1, 0) * (1 - threshold**2) / max(width - 1, 1)
         return threshold - deviations * np.sqrt(variance) - _ROUNDING
 
 
+def _signs(codes: np.ndarray, width: int) -> np.ndarray:
+    return np.unpackbits(codes, axis=1, count=width).astype(np.float32) * 2 - 1
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
@@ -121,14 +146,30 @@ def _encode(batches: Iterator[pa.RecordBatch], quantizer: Quantizer, sets: int,
             sides = np.column_stack([(units @ normal > 0) @ (1 << np.arange(planes)) for normal in normals])
             buckets = scramble(sides.astype(np.uint64)).view(np.int64) ^ rows["peers"].to_numpy()[:, None]
             coded = {"code": _lists(codes.view(np.int8)), "factor": factors, "buckets": _lists(buckets)}
+            coded["width"] = np.full(len(rows), width, np.int32)
             yield pa.record_batch({name: rows[name] for name in ("node", "copies", "vector")} | coded)
 
 
+def _close_codes(cell: pa.Table, left: np.ndarray, right: np.ndarray, settings: CosineSettings) -> pa.Table:
+    """The vectors, with this meeting's set of hyperplanes, whose code is close to another in their bucket."""
+    shared, bucket = cell["cell"][0].as_py(), cell["bucket"].to_numpy()
+    signs = _signs(_matrix(cell["code"]).view(np.uint8), shared["width"])
+    least_agreement = shared["width"] - 2 * settings.most_differing_bits(shared["width"])
+    is_close, partners = np.zeros(len(cell), bool), signs[right].T
+    for start in range(0, len(left), _TILE_ROWS):
+        tile = left[start : start + _TILE_ROWS]
+        close = signs[tile] @ partners >= least_agreement
+        close &= (bucket[tile, None] == bucket[right]) & (tile[:, None] != right)
+        is_close[tile] |= close.any(axis=1)
+        is_close[right] |= close.any(axis=0)
+    return pa.table({"node": cell["node"], "plane_set": np.full(len(cell), shared["plane_set"])}).filter(is_close)
+
+
 def _count_links(cell: pa.Table, left: np.ndarray, right: np.ndarray, quantizer: Quantizer) -> pa.Table:
     """Each linked vector's number of links in this meeting, and the smallest vector that they connect it to."""
     nodes, copies, factors = (cell[name].to_numpy() for name in ("node", "copies", "factor"))
     units, codes = _unit_vectors(cell["vector"]), _matrix(cell["code"]).view(np.uint8)
-    *earlier_buckets, bucket = _matrix(cell["buckets"]).T[: cell["plane_set"][0].as_py() + 1]
+    *earlier_buckets, bucket = _matrix(cell["buckets"]).T[: cell["cell"][0]["plane_set"].as_py() + 1]
     rotated, lowest = quantizer.rotate(units[right]), quantizer.lowest_estimate(factors, units.shape[1])
     forest, links = Forest(nodes), np.zeros(len(nodes), np.int64)
     for start in range(0, len(left), _TILE_ROWS):
@@ -150,22 +191,35 @@ def _count_links(cell: pa.Table, left: np.ndarray, right: np.ndarray, quantizer:
     return pa.table({"node": nodes, "other": forest.smallest(), "links": links}).filter(links > 0)
 
 
+def _in_cells(dealt: DataFrame, count: int, settings: CosineSettings) -> DataFrame:
+    """Replace the ``plane_set`` of ``count`` vectors by their ``bucket`` and ``cell`` in it.
+
+    Small buckets share a cell, so that many small labels do not make as many calls.
+    """
+    slot = F.pmod(F.xxhash64("bucket"), F.lit(count // settings.cell_rows + 1)).alias("slot")
+    bucketed = dealt.withColumn("bucket", F.expr("buckets[int(plane_set)]"))
+    return bucketed.withColumn("cell", F.struct("plane_set", "width", slot)).drop("plane_set", "width")
+
+
 def _links(distinct: DataFrame, settings: CosineSettings) -> DataFrame:
     """Partial link counts and spanning links of the different vectors."""
     total, largest = distinct.groupBy("peers").count().agg(F.sum("count"), F.max("count")).first()
     sets, planes = settings.hyperplanes(largest or 0)
     quantizer = Quantizer(settings)
-    encoded = distinct.drop("content").mapInArrow(
-        partial(_encode, quantizer=quantizer, sets=sets, planes=planes),
-        _ENCODED.format(distinct.schema["vector"].dataType.simpleString()),
-    )
-    dealt = materialize(encoded).select("*", F.posexplode("buckets").alias("plane_set", "bucket"))
-    # Small buckets share a cell, so that many small labels do not make as many calls.
-    slot = F.pmod(F.xxhash64("bucket"), F.lit((total or 0) // settings.cell_rows + 1))
-    cell = F.struct("plane_set", F.size("vector").alias("width"), slot.alias("slot"))
+    schema = _ENCODED.format(distinct.schema["vector"].dataType.simpleString())
+    encode = partial(_encode, quantizer=quantizer, sets=sets, planes=planes)
+    encoded = materialize(distinct.drop("content").mapInArrow(encode, schema))
+
+    everywhere = encoded.withColumn("plane_set", F.explode(F.sequence(F.lit(0), F.lit(sets - 1))))
+    codes = _in_cells(everywhere, total or 0, settings).select("cell", "node", "bucket", "code")
+    screen = partial(_close_codes, settings=settings)
+    close = compare_within_cells(codes, screen, "node long, plane_set long", settings.part_rows)
+    suspects = materialize(close.groupBy("node").agg(F.collect_set("plane_set").alias("plane_set")))
+
+    where_close = encoded.join(suspects, "node").withColumn("plane_set", F.explode("plane_set"))
+    vectors = _in_cells(where_close, suspects.count(), settings).drop("bucket")
     compare = partial(_count_links, quantizer=quantizer)
-    cells = dealt.withColumn("cell", cell).drop("bucket")
-    return compare_within_cells(cells, compare, "node long, other long, links long", settings.part_rows)
+    return compare_within_cells(vectors, compare, "node long, other long, links long", settings.part_rows)
 
 
 def embedding_groups(
