@@ -10,14 +10,16 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
+from tallyhouse.llm.sharding import is_prime
 from tallyhouse.llm.tables import spare_names
 from tallyhouse.llm.texts import text_or_empty
-from tallyhouse.operators.lookup import is_small
+from tallyhouse.operators.lookup import join_dimension
 from tallyhouse.sources.scratch import briefly_materialized, materialize
 
 _BISECTIONS = 50
@@ -80,38 +82,45 @@ def _with_quotas(blocks: DataFrame, target: MixTarget) -> DataFrame:
     sources = blocks.groupBy("source").agg(F.sum("tokens").alias("size"))
     sources_by_size = dict(sources.groupBy("size").count().collect())
     exponent = choose_exponent(sources_by_size, target)
-    mass = math.fsum(count * size**exponent for size, count in sources_by_size.items()) or 1.0
-    budget = target.budget * sum(size * count for size, count in sources_by_size.items())
+    mass = math.fsum(number * size**exponent for size, number in sources_by_size.items()) or 1.0
+    budget = target.budget * sum(size * number for size, number in sources_by_size.items())
     weight = F.pow("size", F.lit(exponent)) / mass
     quota = F.least(F.round(weight * budget).cast("long"), F.floor(F.col("size") * float(target.max_epochs)))
     sized = blocks.withColumn("size", F.sum("tokens").over(Window.partitionBy("source")))
     return sized.withColumns({"weight": weight, "quota": quota})
 
 
-def _schedule(draws: DataFrame, target: MixTarget) -> DataFrame:
-    """One row for each use of a block: its epoch, where it starts in its source's quota, and how much is ``taken``.
+def _turn(block: Column, source: Column, epoch: Column, block_count: int, seed: int) -> Column:
+    """A block's place in its source's permutation for an epoch: a random offset and stride, modulo a prime."""
+    offset, stride = (F.xxhash64(F.lit(seed), F.lit(purpose), source, epoch) for purpose in ("offset", "stride"))
+    return F.pmod(offset % block_count + block * (F.pmod(stride, F.lit(block_count - 1)) + 1), F.lit(block_count))
 
-    The block in which a quota runs out is taken up to its ``last_draw``: as far as at least half of a
-    document still fits. For all others that is null.
+
+def _stops(draws: DataFrame, block_count: int, target: MixTarget) -> DataFrame:
+    """One row per source, with its ``weight`` and the ``epoch`` and ``turn`` of the block in which its quota runs out.
+
+    That block is taken up to its ``last_draw``, if any: as far as at least half of a document still fits.
+    ``share`` is the part of its tokens that the quota has room for.
     """
-    blocks = _with_quotas(draws.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), target)
-    uses = blocks.selectExpr("*", "explode(sequence(0, int(quota DIV size))) AS epoch")
-    shuffled = F.xxhash64(F.lit(target.seed), "source", "epoch", "block")
-    so_far = F.sum("tokens").over(Window.partitionBy("source", "epoch").orderBy(shuffled, "block"))
-    started = uses.withColumn("start", F.expr("epoch * size - tokens") + so_far).where("start < quota")
-    budgeted = materialize(started.selectExpr("*", "least(tokens, quota - start) AS taken"))
-
-    cut_short = budgeted.where("taken < tokens").select("source", "block", "epoch", "taken")
-    members = draws.join(cut_short, ["source", "block"]).groupBy(*cut_short.columns, "draw")
-    in_block = Window.partitionBy("source", "block").orderBy("draw")
-    cuts = (
-        members.agg(F.sum("tokens").alias("tokens"))
-        .withColumn("middle", F.sum("tokens").over(in_block) - F.col("tokens") / 2)
-        .where("middle <= taken")
-        .groupBy("source", "block", "epoch")
-        .agg(F.max("draw").alias("last_draw"))
+    dealt = draws.withColumn("block", F.pmod("draw", F.lit(block_count)))
+    blocks = _with_quotas(dealt.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), target)
+    spent = F.sum("tokens").over(Window.partitionBy("source").orderBy("turn")) - F.col("tokens")
+    last_blocks = materialize(
+        blocks.withColumn("epoch", F.expr("int(quota DIV size)"))
+        .withColumn("turn", _turn(F.col("block"), F.col("source"), F.col("epoch"), block_count, target.seed))
+        .withColumn("room", F.col("quota") % F.col("size") - spent)
+        .where("0 <= room AND room < tokens")
+        .selectExpr("source", "block", "weight", "epoch", "turn", "room", "room / tokens AS share")
+    )
+    middle = F.sum("tokens").over(Window.partitionBy("source", "block").orderBy("draw")) - F.col("tokens") / 2
+    return (
+        dealt.join(last_blocks, ["source", "block"])
+        .groupBy(*last_blocks.columns, "draw")
+        .agg(F.sum("tokens").alias("tokens"))
+        .withColumn("fits", middle <= F.col("room"))
+        .groupBy(*last_blocks.columns)
+        .agg(F.expr("max(draw) FILTER (WHERE fits) AS last_draw"))
     )
-    return budgeted.join(cuts, ["source", "block", "epoch"], "left").where("taken = tokens OR last_draw IS NOT NULL")
 
 
 def mix_sources(
@@ -120,12 +129,13 @@ def mix_sources(
     """The mix: each document once for every epoch that uses it, with all its columns.
 
     Added or replaced are ``n_tokens``, its source's ``weight``, the ``epoch`` from 0, and a ``position``
-    from 0 to 1. In the order of positions, any stretch of the mix has the target weights. Each source meets
+    from 0 to 1. In the order of positions, any long stretch has the target weights. Each source meets
     its quota to within half a document, and no document is used two times more than another of its source.
     The result depends on the seed, but not on the partitioning.
 
-    A source has as many blocks as the root of the row count, which bounds every window, however large one
-    source is. Texts are not shuffled unless the schedule of blocks is too large to broadcast.
+    A source has about as many blocks as the root of the row count, which bounds every window, however large one
+    source is. A document needs only its source's row to know its uses, so no text is shuffled unless there are
+    too many sources to broadcast.
 
     Null is a source of its own, and a null or empty text is one token. Rows equal in key, which may be null,
     and in text are used or left out together. An empty table gives an empty mix.
@@ -133,17 +143,20 @@ def mix_sources(
     origin = F.xxhash64(column(source).cast("string"))
     draw = F.xxhash64(F.lit(target.seed), column(key), text_or_empty(text))
     with briefly_materialized(docs.select(origin, draw, count_tokens(text)).toDF("source", "draw", "tokens")) as draws:
-        block_count = F.lit(math.isqrt(draws.count()) + 1)
-        schedule = materialize(_schedule(draws.withColumn("block", F.pmod("draw", block_count)), target))
-
-    drawn, tokens, planned = spare_names(docs, "draw", "tokens", "use")
-    uses, use = schedule.select(F.struct("*").alias(planned)), F.col(planned)
-    in_block = (origin == use["source"]) & (F.pmod(drawn, block_count) == use["block"])
-    in_quota = use["last_draw"].isNull() | (F.col(drawn) <= use["last_draw"])
-    mixed = docs.withColumns({drawn: draw, tokens: count_tokens(text)}).join(
-        uses.hint("broadcast" if is_small(schedule) else "shuffle_hash"), in_block & in_quota
-    )
-    within_block = F.pmod(F.xxhash64(drawn, use["epoch"]), F.lit(_FRACTION_STEPS)) / _FRACTION_STEPS
-    position = (use["start"] + within_block * use["taken"]) / use["quota"]
-    added = {"n_tokens": F.col(tokens), "weight": use["weight"], "epoch": use["epoch"], "position": position}
-    return mixed.withColumns(added).drop(drawn, tokens, planned)
+        block_count = next(filter(is_prime, count(math.isqrt(draws.count()))))
+        stops = materialize(_stops(draws, block_count, target))
+
+    working = hashed, drawn, tokens, stopped, epoch = spare_names(docs, "source", "draw", "tokens", "stop", "epoch")
+    described = docs.withColumns({hashed: origin, drawn: draw, tokens: count_tokens(text)})
+    by_source, stop = stops.select(F.col("source").alias(hashed), F.struct("*").alias(stopped)), F.col(stopped)
+    uses = join_dimension(described, by_source, hashed, row_id=drawn)
+    uses = uses.withColumn(epoch, F.explode(F.sequence(F.lit(0), stop["epoch"])))
+
+    turn = _turn(F.pmod(drawn, F.lit(block_count)), F.col(hashed), F.col(epoch), block_count, target.seed)
+    step, last_step = F.col(epoch) * block_count + turn, stop["epoch"] * block_count + stop["turn"]
+    in_quota = (step < last_step) | ((step == last_step) & (F.col(drawn) <= stop["last_draw"]))
+    within_block = F.pmod(F.xxhash64(drawn, epoch), F.lit(_FRACTION_STEPS)) / _FRACTION_STEPS
+    length = last_step + stop["share"]
+    position = (step + within_block * F.least(length - step, F.lit(1))) / length
+    added = {"n_tokens": F.col(tokens), "weight": stop["weight"], "epoch": F.col(epoch), "position": position}
+    return uses.where(in_quota).withColumns(added).drop(*working)

@@ -18,7 +18,8 @@ DEFAULT_SLOTS = 65537
 MAX_SLOTS = 1 << 21
 
 
-def _is_prime(number: int) -> bool:
+def is_prime(number: int) -> bool:
+    """Whether every stride visits all of this many places."""
     return number > 1 and all(number % divisor for divisor in range(2, math.isqrt(number) + 1))
 
 
@@ -36,7 +37,7 @@ def fill_slots(shards: int | Iterable[int], slots: int = DEFAULT_SLOTS) -> list[
     or retiring a shard moves few slots among the others, as long as ``slots`` stays the same.
     """
     numbers = sorted(set(range(shards) if isinstance(shards, int) else shards))
-    if not (0 < len(numbers) <= slots <= MAX_SLOTS and _is_prime(slots)):
+    if not (0 < len(numbers) <= slots <= MAX_SLOTS and is_prime(slots)):
         raise ValueError(f"There must be a shard, and slots must be a prime from the shard count up to {MAX_SLOTS}.")
     table: list = [None] * slots
     turns = cycle([(shard, _preferences(shard, slots)) for shard in numbers])
