@@ -57,17 +57,24 @@ def self_labelled_examples(pages: DataFrame, max_pages: int = 200, html: str = "
     return labelled.where("size(main_blocks) > 0")
 
 
+def _is_scored(outline: Outline) -> np.ndarray:
+    """Marks the texts, and the elements in which several meet. A mere wrapper would repeat its child's evidence."""
+    is_text = outline.kind == TEXT
+    feeds_parent = (outline.subtree_sums(is_text) > 0) & (outline.depth > 0)
+    return is_text | (np.bincount(outline.parent, feeds_parent, len(is_text)) > 1)
+
+
 def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The features of every node that has text, and whether any of that is main text."""
+    """The features of every scored node, and whether it holds any main text."""
     for examples in (batch[piece] for batch in batches for piece in pieces(batch["html"])):
         outline = Outline.of(examples["html"].to_pylist())
         wanted = dict(zip(outline.roots.tolist(), map(set, examples["main_blocks"].to_pylist()), strict=True))
         is_text = outline.kind == TEXT
         is_main = is_text & [text in wanted[root] for text, root in zip(outline.texts, outline.root, strict=True)]
-        has_text = outline.subtree_sums(is_text) > 0
-        rows = node_features(outline).T[has_text]
+        scored = _is_scored(outline)
+        rows = node_features(outline).T[scored]
         features = list_array(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
-        yield pa.record_batch({"features": features, "main": outline.subtree_sums(is_main)[has_text] > 0})
+        yield pa.record_batch({"features": features, "main": outline.subtree_sums(is_main)[scored] > 0})
 
 
 def fit_extractor(examples: DataFrame, max_nodes: int = 100_000) -> BoostedTrees:
@@ -104,7 +111,9 @@ def decode(outline: Outline, log_odds: np.ndarray) -> np.ndarray:
 
 def _main_texts(pages: pa.Array, model: BoostedTrees) -> pa.Array:
     outline = Outline.of(pages.to_pylist())
-    kept = decode(outline, model.log_odds(node_features(outline)))
+    scored, log_odds = _is_scored(outline), np.zeros(len(outline.kind))
+    log_odds[scored] = model.log_odds(node_features(outline).compress(scored, axis=1))
+    kept = decode(outline, log_odds)
     return pa.array(map(" ".join, _blocks_by_page(outline, kept)), pa.string())
 
 
