@@ -6,10 +6,6 @@ import random
 import re
 import string
 
-import duckdb
-
-from tallyhouse.sources.tables import table_path
-
 DOCS = "doc_id long, text string"
 
 # Made-up words that stand in for insults.
@@ -42,10 +38,3 @@ def smallest_reachable(nodes, links) -> dict:
         for a, b in unequal:
             label[a] = label[b] = min(label[a], label[b])
     return label
-
-
-def corpus_sql(sql: str, data_dir: str, *names: str) -> list[tuple]:
-    connection = duckdb.connect()
-    for name in names:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
-    return connection.sql(sql).fetchall()

@@ -5,8 +5,8 @@ import pytest
 from tallyhouse.llm import sql
 from tallyhouse.llm.line_dedup import remove_repeated_lines
 from tallyhouse.llm.queries import line_dedup
-from tests.comparing import assert_rows, plan_of
-from tests.llm.corpus import DOCS, corpus_sql
+from tests.comparing import assert_matches_sql, assert_rows, plan_of
+from tests.llm.corpus import DOCS
 
 
 def one_by_one(rows, width: int) -> list[tuple]:
@@ -52,4 +52,4 @@ def test_a_very_long_text(table):
 def test_the_query_matches_its_sql_without_python(spark, sample_dir):
     result = line_dedup(spark, sample_dir)
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
-    assert_rows(result, corpus_sql(sql.DEDUPLICATED_LINES, sample_dir, "documents"))
+    assert_matches_sql(result, sql.DEDUPLICATED_LINES, sample_dir)
