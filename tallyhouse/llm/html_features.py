@@ -75,7 +75,8 @@ def _structure(measures: _Measures) -> dict[str, np.ndarray]:
     outline = measures.outline
     repeated = (_group_sums(outline.twin, measures.blocks > 1) > 1) & np.isin(outline.kind, (BOX, ITEM))
     siblings = _group_sums(outline.parent, measures.blocks > 0)
-    position = measures.blocks_before - measures.blocks_before[outline.root]
+    # All paragraphs of a box share its place, so the end of a long article does not look like a footer.
+    before = measures.blocks_before[outline.holder] - measures.blocks_before[outline.root]
     return {
         "is_text": outline.kind == TEXT,
         "is_box": outline.kind == BOX,
@@ -84,7 +85,8 @@ def _structure(measures: _Measures) -> dict[str, np.ndarray]:
         "in_item": measures.within(outline.kind == ITEM),
         "in_cell": outline.kind[outline.holder] == CELL,
         "depth": outline.depth,
-        "position": position / np.maximum(measures.blocks[outline.root], 1),
+        "blocks_before_holder": before,
+        "blocks_after_holder": measures.blocks[outline.root] - measures.blocks[outline.holder] - before,
         "siblings": siblings,
         "holder_twins": _group_sums(outline.twin, measures.blocks > 0)[outline.holder],
         "holder_is_repeated": repeated[outline.holder],
@@ -113,7 +115,7 @@ def _landmarks(measures: _Measures) -> dict[str, np.ndarray]:
     outline = measures.outline
     headline = _headline(measures)
     above_headline = measures.holding(headline)
-    # A name such as "has-sidebar" on a wrapper of the whole article says nothing about what is inside.
+    # A name such as "sidebar-left" on a wrapper of the whole article says nothing about what is inside.
     in_chrome = measures.within(measures.chrome & ~above_headline)
     free_prose = measures.own_prose * (~in_chrome & ~measures.in_heading)
     held = np.bincount(outline.holder, free_prose, len(headline))

@@ -49,7 +49,7 @@ class _Composer:
         markup = self.pick("{}", "{}", "{}", "<b>{}</b>", '<a href="/">{}</a>' if rest else "{}")
         return markup.format(first) + space + rest
 
-    def box(self, part: str, inner: str, tag: str = "div") -> str:
+    def box(self, part: str, inner: str) -> str:
         """Wrap a part of the page, which gets the same class wherever it recurs."""
         if part not in self._classes:
             telling = self.named and part in PART_WORDS and self.chance(0.85)
@@ -58,7 +58,7 @@ class _Composer:
                 # As in "comment-body" or "post author-ann", a name may hold a word of the opposite meaning.
                 opposite = [other for other in PART_WORDS if (other in CONTENT_PARTS) != (part in CONTENT_PARTS)]
                 self._classes[part] += "-" + self.pick(*PART_WORDS[self.pick(*opposite)].split())
-        tag = _SEMANTIC_TAGS.get(part, tag) if self.semantic else tag
+        tag = _SEMANTIC_TAGS.get(part, "div") if self.semantic else "div"
         return f'<{tag} class="{self._classes[part]}">{inner}</{tag}>'
 
     def line(self, text: str) -> str:
@@ -90,8 +90,8 @@ class _Composer:
         return self.box("notice", self.line(self.prose(60)) + self.pick("", "<button>ok</button>", self.link()))
 
     def advert(self) -> str:
-        if self.named and self.chance(0.2):
-            return self.box("advert", self.prose(40), tag="p")
+        if self.named and self.chance(0.3):
+            return f'<p class="{self.pick("ad", "promo", "notice")}">{self.prose(40)}</p>'
         return self.box("advert", self.link(12) if self.chance(0.3) else self.line(self.prose(40)))
 
     def form(self) -> str:
@@ -136,7 +136,7 @@ class _Composer:
         style = self.pick(*["<p>{}</p>"] * 8, self.box("paragraph", "{}"), "{}<p></p>")
 
         def run() -> str:
-            count = self.pick(1, 3, 6, 10)
+            count = 80 if self.chance(0.02) else self.pick(1, 3, 6, 10)
             return self.several(1, count, lambda: style.format(self.main(self.prose())) + self.maybe(0.15, self.insert))
 
         return self.several(2, 4, lambda: self.box("section", run())) if self.chance(0.2) else run()
@@ -172,7 +172,7 @@ class _Composer:
         column = self.pick(column, self.box("column", column), f"<main>{column}</main>" if self.semantic else column)
         columns = self.random.sample([column, self.maybe(0.6, self.sidebar)], 2)
         middle = "<table><tr><td>{}<td>{}</table>".format(*columns) if self.chance(0.08) else "".join(columns)
-        middle = self.pick("{}", "{}", self.box("row", "{}"), '<div class="has-sidebar">{}</div>').format(middle)
+        middle = self.pick(*["{}", self.box("row", "{}")] * 8, '<div class="sidebar-left">{}</div>').format(middle)
         body = self.maybe(0.3, self.notice) + self.maybe(0.7, self.header) + self.maybe(0.5, self.menu) + middle
         body += self.maybe(0.2, self.form) + self.maybe(0.9, self.footer) + self.maybe(0.2, self.notice)
         for _ in range(self.pick(0, 0, 1, 2, 6)):

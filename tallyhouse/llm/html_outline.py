@@ -52,6 +52,8 @@ PART_WORDS = {
 }
 CONTENT_PARTS = ("article", "main", "content")
 _PART_BITS = {word: 1 << bit for bit, words in enumerate(PART_WORDS.values()) for word in words.split()}
+# Class names such as "has-sidebar" tell what is near an element, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -165,7 +167,7 @@ def part_mask(*parts: str) -> int:
 def _named_parts(tag: str, attributes: dict) -> int:
     parts = _PART_BITS.get(tag, 0)
     for name in filter(None, ["-" in tag and tag, *map(attributes.get, ("class", "id", "role", "itemprop"))]):
-        for word in _NAME_WORD.findall(name):
+        for word in _NAME_WORD.findall(_MODIFIER.sub("", name)):
             parts |= _PART_BITS.get(word.lower(), 0)
     return parts
 
