@@ -3,9 +3,10 @@
 Each bit of a text is predicted from the counts under several hashed contexts: the last one to five bytes.
 A logistic mixer combines these predictions with a set of weights chosen by a gate, namely the bit's place in
 its byte and how many of the contexts are well known. An adaptive probability map refines the result. Last,
-each text's own correction of the weights is learned online, from the bytes of that text already scored.
+a second mixer, which learns online from the bytes of the text already scored, blends that with the shortest
+context. It makes the model more cautious in a text unlike the corpus.
 
-Up to that correction, a prediction depends only on a byte and the five before it. Spark therefore counts
+Up to that last step, a prediction depends only on a byte and the five before it. Spark therefore counts
 these grams over the whole corpus, and all further training works on the counted table.
 """
 
@@ -26,8 +27,8 @@ from tallyhouse.llm.tallies import merge_tallies
 from tallyhouse.llm.texts import Words, bounds_of, pieces, scramble
 from tallyhouse.sources.scratch import briefly_materialized
 
-# A piece of text takes about thirty times its size in memory. The larger it is, the more of its grams repeat.
-PIECE_BYTES = 3 << 20
+# A piece of text takes about twenty times its size in memory. The larger it is, the more of its grams repeat.
+PIECE_BYTES = 3_500_000
 
 _ORDERS = (1, 2, 3, 4, 5)
 _GRAM_BYTES = max(_ORDERS) + 1
@@ -46,7 +47,7 @@ _SEGMENTS = "start long, counts binary"
 _STREAM_GRAMS = 250_000
 _STEP_GRAMS = 512
 _LEARNING_RATE = 0.05
-_PREDICTED_AT_ONCE = 4096
+_PREDICTED_AT_ONCE = 1024
 
 BLOCK_BYTES = 128
 _BLOCKS_AT_ONCE = 32
@@ -124,18 +125,18 @@ class ContextMixingModel:
     parameters: np.ndarray
 
     def evidence(self, grams: np.ndarray) -> np.ndarray:
-        """By gram and bit, the refined logit and each context's logit, all in favour of the bit's true value.
+        """By gram and bit, the refined logit and that of the shortest context, both in favour of the bit's true value.
 
         One more gram follows that costs nothing and teaches nothing, to fill a text's last block.
         """
-        evidence = np.zeros((len(grams) + 1, 8, 1 + len(_ORDERS)), np.float32)
+        evidence = np.zeros((len(grams) + 1, 8, 2), np.float32)
         evidence[-1, :, 0] = 4 * _MAX_LOGIT
         for start in range(0, len(grams), _PREDICTED_AT_ONCE):
             bits, nodes, slots = _decisions(grams[start : start + _PREDICTED_AT_ONCE], self.table_bits)
             counts = self.counts.value.take(slots, axis=0)
             predicted = _Prediction(counts[..., 0], counts[..., 1], nodes, *_weights_and_knots(self.parameters))
-            logits = np.concatenate([predicted.refined[None], predicted.inputs]) * (2 * bits - 1).astype(np.float32)
-            evidence[start : start + len(bits)] = logits.transpose(1, 2, 0)
+            signs, rows = (2 * bits - 1).astype(np.float32), evidence[start : start + len(bits)]
+            rows[..., 0], rows[..., 1] = signs * predicted.refined, signs * predicted.inputs[0]
         return evidence
 
     def code_lengths(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -148,17 +149,16 @@ class ContextMixingModel:
         first_blocks, longest_first, nats = bounds_of(block_counts), np.argsort(-sizes), np.zeros(len(sizes))
         for start in range(0, len(sizes), _BLOCKS_AT_ONCE):
             texts = longest_first[start : start + _BLOCKS_AT_ONCE]
-            weights = np.zeros((len(texts), evidence.shape[2], 1), np.float32)
-            weights[:, 0] = 1
+            weights = np.tile(np.array([[[1], [0]]], np.float32), (len(texts), 1, 1))
             for step in range(block_counts[texts[0]]):
                 texts = texts[block_counts[texts] > step]
                 weights = weights[: len(texts)]
-                inputs = evidence.take(blocks[first_blocks[texts] + step], axis=0)
-                inputs = inputs.reshape(len(texts), 8 * BLOCK_BYTES, -1)
-                odds_against = np.exp(np.minimum(inputs @ -weights, 2 * _MAX_LOGIT)).transpose(0, 2, 1)
+                inputs = evidence.take(blocks[first_blocks[texts] + step], axis=0).reshape(len(texts), -1, 2)
+                inputs = np.stack([inputs[..., 0], inputs[..., 1]], axis=1)
+                odds_against = np.exp(np.minimum((inputs * -weights).sum(axis=1), 2 * _MAX_LOGIT))
                 inverse_chance = odds_against + 1
-                nats[texts] += np.log(inverse_chance).sum(axis=(1, 2))
-                weights[:, 1:, 0] += ONLINE_RATE * ((odds_against / inverse_chance) @ inputs)[:, 0, 1:]
+                nats[texts] += np.log(inverse_chance).sum(axis=1)
+                weights += ONLINE_RATE * (inputs @ (odds_against / inverse_chance)[..., None])
         return nats / math.log(2), sizes
 
 

@@ -34,14 +34,14 @@ def model(table):
 def code_length_bit_by_bit(model, text: str) -> float:
     spelled = ("\n" * 5 + "".join(f"{word} " for word in words_of(text)) + "\n").encode()
     grams = np.array([int.from_bytes(spelled[at : at + 6], "little") for at in range(len(spelled) - 5)], np.uint64)
-    weights, learned, bits = np.eye(6)[0], np.zeros(6), 0.0
+    weights, learned, bits = np.eye(2)[0], np.zeros(2), 0.0
     for number, byte in enumerate(model.evidence(grams)[:-1], 1):
         for logits in byte:
             chance = 1 / (1 + math.exp(-logits @ weights))
             bits -= math.log2(chance)
-            learned[1:] += context_mixing.ONLINE_RATE * (1 - chance) * logits[1:]
+            learned += context_mixing.ONLINE_RATE * (1 - chance) * logits
         if number % context_mixing.BLOCK_BYTES == 0:
-            weights = np.eye(6)[0] + learned
+            weights = np.eye(2)[0] + learned
     return bits
 
 
