@@ -18,8 +18,9 @@ from tallyhouse.llm.html_outline import (
     part_mask,
 )
 
-# Marks with which a sentence ends.
+# Marks with which a sentence ends, and the length from which a block counts as one without them.
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»)")
+_SENTENCE_CHARS = 100
 
 
 def _group_sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -40,6 +41,7 @@ class _Measures:
         self.blocks_before = np.cumsum(outline.kind == TEXT) - (outline.kind == TEXT)
         self.in_heading = self.within(np.isin(outline.kind, (HEADLINE, HEADING)))
         stops = np.fromiter((text.endswith(_SENTENCE_ENDS) for text in outline.texts), bool)
+        stops |= self.own_prose >= _SENTENCE_CHARS
         self.sentences = outline.subtree_sums(stops & ~self.in_heading & (self.own_prose > 0))
         self.named = {part: outline.parts & part_mask(part) > 0 for part in PART_WORDS}
         self.chrome = outline.parts & ~part_mask(*CONTENT_PARTS) > 0
@@ -122,13 +124,14 @@ def _landmarks(measures: _Measures) -> dict[str, np.ndarray]:
     densest = measures.best_of_page(held)
     free_sentences = outline.subtree_sums((measures.sentences > 0) & (free_prose > 0))
     story = measures.best_of_page((outline.depth + 1) * (above_headline & (free_sentences > 0)))
-    passed, page = np.cumsum(headline), measures.page
+    passed = np.cumsum(headline)
     nesting, is_sentence = outline.ancestor_sums(measures.chrome), (measures.sentences > 0) & (outline.kind == TEXT)
+    least_nesting = np.minimum.reduceat(np.where(is_sentence, nesting, np.inf), outline.roots)[measures.page]
     pure_chrome = measures.chrome & (outline.parts & part_mask(*CONTENT_PARTS) == 0)
     in_article = measures.within(measures.named["article"] & ~in_chrome)
     return {
         "in_chrome": in_chrome,
-        "chrome_beyond_least": nesting - np.minimum.reduceat(np.where(is_sentence, nesting, 99), outline.roots)[page],
+        "chrome_beyond_least": np.maximum(nesting - least_nesting, -1),
         "in_pure_chrome": measures.within(pure_chrome & ~above_headline),
         "in_article": in_article,
         "holds_article": measures.holding(in_article),

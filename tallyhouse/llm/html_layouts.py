@@ -109,7 +109,9 @@ class _Composer:
         return self.box("sidebar", self.several(1, 2, lambda: self.caption() + self.random.choice(widgets)()))
 
     def comments(self) -> str:
-        layout = self.pick("<div>{}</div><p>{}</p>", "<b>{}</b><p>{}</p>", "<p><b>{}</b> {}</p>", "<b>{}</b> {}", "<p>{1}")
+        layout = self.pick(
+            "<div>{}</div><p>{}</p>", "<b>{}</b><p>{}</p>", "<p><b>{}</b> {}</p>", "<b>{}</b> {}", "<p>{1}"
+        )
         wrap = self.pick("<li>{}</li>", "<article>{}</article>", "<p>{}", *[self.box("reader", "{}")] * 3)
         author = self.link if self.chance(0.5) else lambda: self.words(1, 4)
         thread = self.several(1, 6, lambda: wrap.format(layout.format(author(), self.prose())))

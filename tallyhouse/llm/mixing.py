@@ -130,7 +130,7 @@ def mix_sources(
 
     Added or replaced are ``n_tokens``, its source's ``weight``, the ``epoch`` from 0, and a ``position``
     from 0 to 1. In the order of positions, any long stretch has the target weights. Each source meets
-    its quota to within half a document, and no document is used two times more than another of its source.
+    its quota to within half a document, and the uses of its documents differ by one at most.
     The result depends on the seed, but not on the partitioning.
 
     A source has about as many blocks as the root of the row count, which bounds every window, however large one
