@@ -38,6 +38,8 @@ class _Measures:
         self.own_prose = own_chars - outline.link_chars
         self.chars, self.prose = outline.subtree_sums(own_chars), outline.subtree_sums(self.own_prose)
         self.blocks = outline.subtree_sums(outline.kind == TEXT)
+        # However many wrappers enclose all of a page, they put nothing deeper than anything else.
+        self.is_inner = self.blocks < self.blocks[outline.root]
         self.blocks_before = np.cumsum(outline.kind == TEXT) - (outline.kind == TEXT)
         self.in_heading = self.within(np.isin(outline.kind, (HEADLINE, HEADING)))
         stops = np.fromiter((text.endswith(_SENTENCE_ENDS) for text in outline.texts), bool)
@@ -86,7 +88,7 @@ def _structure(measures: _Measures) -> dict[str, np.ndarray]:
         "in_paragraph": measures.within(outline.kind == PARAGRAPH),
         "in_item": measures.within(outline.kind == ITEM),
         "in_cell": outline.kind[outline.holder] == CELL,
-        "depth": outline.depth,
+        "depth": outline.ancestor_sums(measures.is_inner),
         "blocks_before_holder": before,
         "blocks_after_holder": measures.blocks[outline.root] - measures.blocks[outline.holder] - before,
         "siblings": siblings,
@@ -140,7 +142,7 @@ def _landmarks(measures: _Measures) -> dict[str, np.ndarray]:
         "holds_headline": above_headline,
         "holder_holds_headline": above_headline[outline.holder],
         "after_headline": passed > passed[outline.root],
-        "boxes_off_headline": outline.ancestor_sums((outline.kind == BOX) & ~above_headline),
+        "boxes_off_headline": outline.ancestor_sums((outline.kind == BOX) & measures.is_inner & ~above_headline),
         "in_story": measures.within(story),
         "holds_densest": measures.holding(densest),
         "in_densest": measures.within(densest),
