@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
@@ -28,6 +29,23 @@ SMOOTHING = 0.1
 # Only words with such a share of the corpus that there can be this many for each place compete for the broadcast.
 _CONTENDERS_PER_PLACE = 64
 _SCORES = "struct<words long, known long, gain double, rare array<long>, bits double, bytes long>"
+_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE_BYTES * 7 // 8),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """For one block, let Spark read and send about a piece of text at a time. Its own batches crowd out the model."""
+    before = {name: spark.conf.get(name) for name in _BATCH_SETTINGS}
+    try:
+        for name, value in _BATCH_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,18 +103,18 @@ def score_language(
     each byte costs eight bits. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = docs.select(column(key), F.coalesce(held_out, F.lit(True)), F.make_valid_utf8(text_or_empty(text)))
-    rows = rows.toDF("id", "held_out", "text")
-    model = fit_context_mixing(rows.where("NOT held_out"), table_bits)
-
-    tallies = rows.drop("id").mapInArrow(_count_words, "word long, trained long, seen long")
-    vocabulary = materialize(tallies.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("trained", "seen"))))
-    sums = (F.zeroifnull(F.sum(name)) for name in ("trained", "seen"))
-    different, words, all_words = vocabulary.agg(F.count_if(F.col("trained") > 0), *sums).first()
-    contenders = vocabulary.where(F.col("seen") >= all_words / (_CONTENDERS_PER_PLACE * common_words))
-    commonest = contenders.orderBy(F.desc("seen"), "word").limit(common_words).drop("seen").toArrow()
-    score = partial(_score, model=model, common=docs.sparkSession.sparkContext.broadcast(commonest.combine_chunks()))
-    read = rows.select("id", "held_out", map_texts("text", score, _SCORES, PIECE_BYTES).alias("scores"))
-    scored = materialize(read.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", "scores.*"))
+    rows, spark = rows.toDF("id", "held_out", "text"), docs.sparkSession
+    with _small_batches(spark):
+        model = fit_context_mixing(rows.where("NOT held_out"), table_bits)
+        tallies = rows.drop("id").mapInArrow(_count_words, "word long, trained long, seen long")
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("trained", "seen")]
+        vocabulary = materialize(tallies.groupBy("word").agg(*sums))
+        different, words, all_words = vocabulary.agg(F.count_if(F.col("trained") > 0), *sums).first()
+        contenders = vocabulary.where(F.col("seen") >= all_words / (_CONTENDERS_PER_PLACE * common_words))
+        commonest = contenders.orderBy(F.desc("seen"), "word").limit(common_words).drop("seen").toArrow()
+        score = partial(_score, model=model, common=spark.sparkContext.broadcast(commonest.combine_chunks()))
+        read = rows.select("id", "held_out", map_texts("text", score, _SCORES, PIECE_BYTES).alias("scores"))
+        scored = materialize(read.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", "scores.*"))
 
     ends = scored.where("NOT held_out").count()
     train_tokens = words + ends
