@@ -29,11 +29,13 @@ from tallyhouse.sources.scratch import briefly_materialized
 
 # A piece of text takes about twenty times its size in memory. The larger it is, the more of its grams repeat.
 PIECE_BYTES = 3_500_000
+TABLE_BITS = 19
 
 _ORDERS = (1, 2, 3, 4, 5)
 _GRAM_BYTES = max(_ORDERS) + 1
 _END = ord("\n")
 _PSEUDO_COUNT = 0.2
+_MAX_COUNT = np.iinfo(np.uint16).max
 _BITS = np.arange(8)
 
 # A context counts once towards the gate from the first of these counts on, and twice from the second.
@@ -86,7 +88,8 @@ def _decisions(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarr
     marked = (grams >> 8 * (_GRAM_BYTES - 1)).astype(np.int64)[:, None] | 256
     nodes = marked >> (8 - _BITS)
     contexts = np.stack([grams >> 8 * (_GRAM_BYTES - 1 - order) & (1 << 8 * order) - 1 for order in _ORDERS])
-    rows = (scramble(contexts) >> (64 - table_bits)).astype(np.int64) + (np.arange(len(_ORDERS))[:, None] << table_bits)
+    widths = table_bits + np.arange(len(_ORDERS), dtype=np.uint64)[:, None]
+    rows = (scramble(contexts) >> (64 - widths) | 1 << widths).astype(np.int64)
     return marked >> (7 - _BITS) & 1, nodes, rows[:, :, None] ^ nodes
 
 
@@ -118,7 +121,10 @@ def _weights_and_knots(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """``counts`` holds the zeros and ones of ``2 ** table_bits`` slots for each order; 8 bytes a slot."""
+    """``counts`` holds the zeros and ones of every slot, in 4 bytes.
+
+    The shortest context has ``2 ** table_bits`` slots. Longer ones take more values, so each has twice as many.
+    """
 
     counts: Broadcast
     table_bits: int
@@ -133,7 +139,7 @@ class ContextMixingModel:
         evidence[-1, :, 0] = 4 * _MAX_LOGIT
         for start in range(0, len(grams), _PREDICTED_AT_ONCE):
             bits, nodes, slots = _decisions(grams[start : start + _PREDICTED_AT_ONCE], self.table_bits)
-            counts = self.counts.value.take(slots, axis=0)
+            counts = self.counts.value.take(slots, axis=0).astype(np.float32)
             predicted = _Prediction(counts[..., 0], counts[..., 1], nodes, *_weights_and_knots(self.parameters))
             signs, rows = (2 * bits - 1).astype(np.float32), evidence[start : start + len(bits)]
             rows[..., 0], rows[..., 1] = signs * predicted.refined, signs * predicted.inputs[0]
@@ -172,32 +178,35 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _segment(start: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"start": [start], "counts": [counts.astype(np.float32).tobytes()]})
+    return pa.record_batch({"start": [start], "counts": [counts.tobytes()]})
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch], table_bits: int) -> Iterator[pa.RecordBatch]:
     """One task's share of the context counts, as the segments of the table that it touched."""
-    counts = np.zeros(2 * len(_ORDERS) << table_bits)
+    counts = np.zeros(2 << (table_bits + len(_ORDERS)))
     for batch in batches:
         bits, _, slots = _decisions(batch["gram"].to_numpy().view(np.uint64), table_bits)
         repeats = np.broadcast_to(batch["count"].to_numpy()[:, None].astype(float), slots.shape)
         np.add.at(counts, (2 * slots + bits).ravel(), repeats.ravel())
     for start in range(0, len(counts), _SEGMENT):
         if counts[start : start + _SEGMENT].any():
-            yield _segment(start, counts[start : start + _SEGMENT])
+            yield _segment(start, counts[start : start + _SEGMENT].astype(np.float32))
 
 
 def _add_segments(key: tuple[pa.Scalar, ...], shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of a segment's shares. A slot whose counts are too large to store is scaled down, keeping its odds."""
     arrays = (np.frombuffer(share.as_buffer(), np.float32) for batch in shares for share in batch["counts"])
-    yield _segment(key[0].as_py(), sum(array.astype(float) for array in arrays))
+    slots = sum(array.astype(float) for array in arrays).reshape(-1, 2)
+    excess = (np.maximum(*slots.T) / _MAX_COUNT).clip(min=1)
+    yield _segment(key[0].as_py(), np.rint(slots / excess[:, None]).astype(np.uint16))
 
 
 def _context_counts(grams: DataFrame, table_bits: int) -> np.ndarray:
     """The table of all tasks' counts. Spark adds it up segment by segment, so it is collected only once."""
     shares = grams.mapInArrow(partial(_count_slots, table_bits=table_bits), _SEGMENTS)
-    counts = np.zeros(2 * len(_ORDERS) << table_bits, np.float32)
+    counts = np.zeros(2 << (table_bits + len(_ORDERS)), np.uint16)
     for start, segment in shares.groupBy("start").applyInArrow(_add_segments, _SEGMENTS).collect():
-        counts[start : start + _SEGMENT] = np.frombuffer(segment, np.float32)
+        counts[start : start + _SEGMENT] = np.frombuffer(segment, np.uint16)
     return counts.reshape(-1, 2)
 
 
@@ -229,14 +238,14 @@ def _learn_stream(stream: pa.Table, counts: np.ndarray, table_bits: int) -> np.n
     return parameters
 
 
-def fit_context_mixing(training: DataFrame, table_bits: int = 20) -> ContextMixingModel:
+def fit_context_mixing(training: DataFrame, table_bits: int = TABLE_BITS) -> ContextMixingModel:
     """Learn from every byte of the column ``text``, which must not be null. Without any, each bit has a chance of half.
 
     The grams are dealt by hash into streams of bounded length. Each stream trains a mixer and a map of its
     own, and Spark averages them.
     """
-    if not 8 <= table_bits <= 24:
-        raise ValueError("table_bits must be from 8 to 24, which bounds the broadcast table at 640 MB.")
+    if not 8 <= table_bits <= 22:
+        raise ValueError("table_bits must be from 8 to 22, which bounds the broadcast table at 512 MB.")
     tallies = training.select("text").mapInArrow(_count_grams, "gram long, count long")
     with briefly_materialized(tallies.groupBy("gram").agg(F.sum("count").alias("count"))) as grams:
         counts = training.sparkSession.sparkContext.broadcast(_context_counts(grams, table_bits))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
-from tallyhouse.llm.context_mixing import PIECE_BYTES, ContextMixingModel, fit_context_mixing
+from tallyhouse.llm.context_mixing import PIECE_BYTES, TABLE_BITS, ContextMixingModel, fit_context_mixing
 from tallyhouse.llm.tallies import merge_tallies
 from tallyhouse.llm.texts import Words, list_array, map_texts, owners, pieces, struct_array, text_or_empty
 from tallyhouse.sources.scratch import materialize
@@ -85,7 +85,7 @@ def score_language(
     held_out: Column,
     key: str = "doc_id",
     text: str = "text",
-    table_bits: int = 20,
+    table_bits: int = TABLE_BITS,
     common_words: int = 1 << 18,
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score every whole text.

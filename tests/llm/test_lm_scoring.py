@@ -89,6 +89,11 @@ def test_odd_rows_and_words_beyond_the_broadcast(table, as_if_large):
     assert all(-math.inf < row.score < 0 for row in scored.collect())
 
 
+def test_counts_too_large_to_store_keep_their_odds(table):
+    model = fit_context_mixing(table(DOCS, [(1, "ab " * 300_000), (2, "ac " * 100_000)]), table_bits=12)
+    assert [65_535, 21_845] in model.counts.value.tolist()
+
+
 def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(table):
     scored = score_language(table(DOCS, [(1, "ab")]), F.lit(True), table_bits=8).first()
     assert scored == pytest.approx((1, True, 2, 0, 0, 0, -32 * math.log10(2), 32, 8))
@@ -102,3 +107,4 @@ def test_the_query_matches_the_unigram_sql_and_compresses_held_out_text(spark, s
     assert_rows(scored.select(*BASE_COLUMNS), unigram_scores(rows))
     held_out = "\n".join(" ".join(words_of(text)) for _, text, is_held_out in rows if is_held_out).encode()
     assert scored.where("held_out").agg(F.sum("total_bits")).first()[0] < 0.85 * 8 * len(zlib.compress(held_out, 9))
+    assert scored.where("held_out").agg(F.sum("score") > F.sum("base_score")).first()[0]
