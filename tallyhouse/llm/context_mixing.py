@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,8 @@ _MAP_KNOTS = 2 * _MAX_LOGIT + 2
 
 _SEGMENT = 1 << 15
 _SEGMENTS = "start long, counts binary"
+_SHARE = np.dtype([("place", np.uint16), ("count", np.float32)])
+_CODEC = "zstd"
 _STREAM_GRAMS = 250_000
 _STEP_GRAMS = 512
 _LEARNING_RATE = 0.05
@@ -121,15 +123,21 @@ def _weights_and_knots(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """``counts`` holds the zeros and ones of every slot, in 4 bytes.
+    """The context counts, compressed for the broadcast, and the parameters of the mixer and the map.
 
     The shortest context has ``2 ** table_bits`` slots. Longer ones take more values, so each has twice as many.
     """
 
-    counts: Broadcast
+    packed_counts: Broadcast
     table_bits: int
     parameters: np.ndarray
 
+    @cached_property
+    def counts(self) -> np.ndarray:
+        """The zeros and ones of every slot, in 4 bytes."""
+        table = pa.decompress(self.packed_counts.value, 4 << (self.table_bits + len(_ORDERS)), _CODEC, asbytes=True)
+        return np.frombuffer(table, np.uint16).reshape(-1, 2)
+
     def evidence(self, grams: np.ndarray) -> np.ndarray:
         """By gram and bit, the refined logit and that of the shortest context, both in favour of the bit's true value.
 
@@ -139,7 +147,7 @@ class ContextMixingModel:
         evidence[-1, :, 0] = 4 * _MAX_LOGIT
         for start in range(0, len(grams), _PREDICTED_AT_ONCE):
             bits, nodes, slots = _decisions(grams[start : start + _PREDICTED_AT_ONCE], self.table_bits)
-            counts = self.counts.value.take(slots, axis=0).astype(np.float32)
+            counts = self.counts.take(slots, axis=0).astype(np.float32)
             predicted = _Prediction(counts[..., 0], counts[..., 1], nodes, *_weights_and_knots(self.parameters))
             signs, rows = (2 * bits - 1).astype(np.float32), evidence[start : start + len(bits)]
             rows[..., 0], rows[..., 1] = signs * predicted.refined, signs * predicted.inputs[0]
@@ -182,21 +190,23 @@ def _segment(start: int, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch], table_bits: int) -> Iterator[pa.RecordBatch]:
-    """One task's share of the context counts, as the segments of the table that it touched."""
+    """One task's share of the context counts, by segment of the table and without the zeros."""
     counts = np.zeros(2 << (table_bits + len(_ORDERS)))
     for batch in batches:
         bits, _, slots = _decisions(batch["gram"].to_numpy().view(np.uint64), table_bits)
         repeats = np.broadcast_to(batch["count"].to_numpy()[:, None].astype(float), slots.shape)
         np.add.at(counts, (2 * slots + bits).ravel(), repeats.ravel())
     for start in range(0, len(counts), _SEGMENT):
-        if counts[start : start + _SEGMENT].any():
-            yield _segment(start, counts[start : start + _SEGMENT].astype(np.float32))
+        if len(places := np.flatnonzero(counts[start : start + _SEGMENT] > 0)):
+            yield _segment(start, np.rec.fromarrays([places, counts[start + places]], _SHARE))
 
 
 def _add_segments(key: tuple[pa.Scalar, ...], shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sum of a segment's shares. A slot whose counts are too large to store is scaled down, keeping its odds."""
-    arrays = (np.frombuffer(share.as_buffer(), np.float32) for batch in shares for share in batch["counts"])
-    slots = sum(array.astype(float) for array in arrays).reshape(-1, 2)
+    counts = np.zeros(_SEGMENT)
+    for share in (np.frombuffer(share.as_buffer(), _SHARE) for batch in shares for share in batch["counts"]):
+        counts[share["place"]] += share["count"]
+    slots = counts.reshape(-1, 2)
     excess = (np.maximum(*slots.T) / _MAX_COUNT).clip(min=1)
     yield _segment(key[0].as_py(), np.rint(slots / excess[:, None]).astype(np.uint16))
 
@@ -206,7 +216,7 @@ def _context_counts(grams: DataFrame, table_bits: int) -> np.ndarray:
     shares = grams.mapInArrow(partial(_count_slots, table_bits=table_bits), _SEGMENTS)
     counts = np.zeros(2 << (table_bits + len(_ORDERS)), np.uint16)
     for start, segment in shares.groupBy("start").applyInArrow(_add_segments, _SEGMENTS).collect():
-        counts[start : start + _SEGMENT] = np.frombuffer(segment, np.uint16)
+        counts[start : start + _SEGMENT] = np.frombuffer(segment, np.uint16)[: len(counts)]
     return counts.reshape(-1, 2)
 
 
@@ -248,14 +258,15 @@ def fit_context_mixing(training: DataFrame, table_bits: int = TABLE_BITS) -> Con
         raise ValueError("table_bits must be from 8 to 22, which bounds the broadcast table at 512 MB.")
     tallies = training.select("text").mapInArrow(_count_grams, "gram long, count long")
     with briefly_materialized(tallies.groupBy("gram").agg(F.sum("count").alias("count"))) as grams:
-        counts = training.sparkSession.sparkContext.broadcast(_context_counts(grams, table_bits))
+        packed = pa.compress(_context_counts(grams, table_bits), _CODEC, asbytes=True)
+        untrained = ContextMixingModel(training.sparkSession.sparkContext.broadcast(packed), table_bits, _untrained())
 
         def learn(stream: pa.Table) -> pa.Table:
-            return pa.table({"parameters": [_learn_stream(stream, counts.value, table_bits)]})
+            return pa.table({"parameters": [_learn_stream(stream, untrained.counts, table_bits)]})
 
         streams = grams.withColumn("stream", F.pmod(F.xxhash64("gram"), F.lit(grams.count() // _STREAM_GRAMS + 1)))
         learned = streams.groupBy("stream").applyInArrow(learn, "parameters array<float>")
         places, means = learned.select(F.posexplode("parameters")).groupBy("pos").avg("col").toArrow().columns
     parameters = _untrained()
     parameters[places.to_numpy()] = means.to_numpy()
-    return ContextMixingModel(counts, table_bits, parameters)
+    return replace(untrained, parameters=parameters)

@@ -91,7 +91,7 @@ def test_odd_rows_and_words_beyond_the_broadcast(table, as_if_large):
 
 def test_counts_too_large_to_store_keep_their_odds(table):
     model = fit_context_mixing(table(DOCS, [(1, "ab " * 300_000), (2, "ac " * 100_000)]), table_bits=12)
-    assert [65_535, 21_845] in model.counts.value.tolist()
+    assert [65_535, 21_845] in model.counts.tolist()
 
 
 def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(table):
