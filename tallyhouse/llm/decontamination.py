@@ -1,7 +1,7 @@
 """Finding benchmark items that have leaked into a corpus, also with edits.
 
 The benchmark is indexed in blocks of bounded size. Each block's hash tables are broadcast, and every task
-searches its own documents and verifies its own candidates, so the corpus is never shuffled.
+searches its own documents and verifies its own candidates, so the search never shuffles the corpus.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
 from tallyhouse.llm.edit_search import SHORTEST_WINDOW, HashTable, Walk, best_end, build_tables, grams_of
+from tallyhouse.llm.tables import spare_names
 from tallyhouse.llm.texts import bounds_of, list_array, lower_code_points, map_texts, struct_array, text_or_empty
+from tallyhouse.operators.lookup import is_small
 from tallyhouse.operators.ranking import with_running_counts
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import materialize
 
 _SPACE = ord(" ")
 # Whether each code point up to the last white space is one. The last entry stands for all higher ones.
@@ -157,10 +159,24 @@ def find_leaks(
 
 
 def drop_leaked(
-    docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings(), text: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    settings: LeakSettings = LeakSettings(),
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_leaks`` finds nothing."""
-    for number, passages in enumerate(_searches(benchmark, text, settings)):
-        # With the rows stored between blocks, a task holds the tables of one block only.
-        docs = (checkpoint(docs) if number else docs).where(F.size(passages) == 0)
-    return docs
+    """The rows, unchanged, in which ``find_leaks`` finds nothing.
+
+    The benchmark's last block filters the rows as they are read. Any others store only the keys and text
+    hashes of what they find, so the corpus is never copied, and a much-copied text is no hot key.
+    """
+    *earlier, last = _searches(benchmark, text, settings)
+    clean = docs.where(F.size(last) == 0)
+    if not earlier:
+        return clean
+    (leaked,) = spare_names(docs, "leaked")
+    identity = F.struct(column(key).alias("id"), F.xxhash64(text_or_empty(text)).alias("version"))
+    found = (docs.where(F.size(passages) > 0).select(identity.alias(leaked)) for passages in earlier)
+    stored = materialize(reduce(DataFrame.union, found).distinct())
+    stored = stored.hint("broadcast" if is_small(stored) else "shuffle_hash")
+    return clean.join(stored, identity == F.col(leaked), "left_anti")

@@ -10,6 +10,7 @@ from tallyhouse.llm.decontamination import LeakSettings, drop_leaked, find_leaks
 from tallyhouse.llm.edit_search import best_end
 from tallyhouse.llm.queries import benchmark_leaks
 from tallyhouse.llm.tables import read_corpus_table
+from tallyhouse.sources.scratch import materialize
 from tests.comparing import assert_rows, plan_of
 from tests.extracts import read_rows
 from tests.llm.corpus import DOCS, prose
@@ -79,6 +80,16 @@ def test_odd_rows_in_one_block_or_several(table, block_chars):
     assert_rows(drop_leaked(docs, benchmark, LeakSettings(block_chars=block_chars)), [(*row, "mine") for row in clean])
 
 
+def test_many_blocks_copy_no_text_and_spare_a_clean_text_with_a_leaked_key(table, without_broadcasts):
+    items = [prose(("item", number), 30) for number in range(4)]
+    clean = [(doc, prose(("clean", doc), 200)) for doc in (0, 1, 2, 3, None)]
+    leaked = [(number or None, f"{prose(number, 50)} {item}") for number, item in enumerate(items)]
+    docs = materialize(table(DOCS, clean + leaked * 2))
+    kept = drop_leaked(docs, table(ITEMS, enumerate(items)), LeakSettings(block_chars=100))
+    assert_rows(kept, clean)
+    assert set(docs.inputFiles()) < set(kept.inputFiles())
+
+
 def test_a_text_that_repeats_one_letter_is_matched_once(table):
     assert_rows(find_leaks(table(DOCS, [(1, "a" * 100_000)]), table(ITEMS, [(7, "a" * 200)])), [(1, 7, 0, 0, 200)])
 
