@@ -13,7 +13,7 @@ these grams over the whole corpus, and all further training works on the counted
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -53,6 +53,12 @@ _STEP_GRAMS = 512
 _LEARNING_RATE = 0.05
 _PREDICTED_AT_ONCE = 1024
 
+REMEMBERED_GRAMS = 1 << 20
+_LOOKED_UP_AT_ONCE = 1 << 15
+_INDEX_BITS = 22
+# The multiplier of Fibonacci hashing: 2^64 over the golden ratio.
+_INDEX_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 BLOCK_BYTES = 128
 _BLOCKS_AT_ONCE = 32
 ONLINE_RATE = 2e-4
@@ -74,17 +80,6 @@ def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return grams, bounds + np.arange(len(bounds))
 
 
-def _blocks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different grams, each text's places among them in whole blocks, and each text's number of bytes.
-
-    A text's last block is filled up with the place after the last gram.
-    """
-    grams, bounds = _grams(words)
-    encoded, sizes = pa.array(grams).dictionary_encode(), np.diff(bounds)
-    filled = np.insert(encoded.indices.to_numpy(), np.repeat(bounds[1:], -sizes % BLOCK_BYTES), len(encoded.dictionary))
-    return encoded.dictionary.to_numpy(), filled.reshape(-1, BLOCK_BYTES), sizes
-
-
 def _decisions(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By gram and bit: the bit's value and the bits before it in its byte; by order as well, its slot."""
     marked = (grams >> 8 * (_GRAM_BYTES - 1)).astype(np.int64)[:, None] | 256
@@ -121,6 +116,47 @@ def _weights_and_knots(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return parameters[: len(_ORDERS) * _GATES].reshape(-1, _GATES), parameters[len(_ORDERS) * _GATES :]
 
 
+class _Memory:
+    """The ``evidence`` of the grams that a task has met, which its later texts mostly repeat. The filler is last.
+
+    A gram that finds no place in the index is computed again, and a full memory starts afresh.
+    """
+
+    def __init__(self):
+        self._forget()
+
+    def _forget(self) -> None:
+        self._index = np.zeros(1 << _INDEX_BITS, np.int32)
+        # Row 0 stands for a gram that is not known.
+        self._grams, self.evidence = np.zeros(1, np.uint64), np.zeros((2, 8, 2), np.float32)
+
+    @staticmethod
+    def _places(grams: np.ndarray) -> np.ndarray:
+        return (grams * _INDEX_MULTIPLIER >> (64 - _INDEX_BITS)).view(np.int64)
+
+    def _known_rows(self, grams: np.ndarray) -> np.ndarray:
+        rows = self._index.take(self._places(grams), mode="wrap")
+        return rows * (self._grams.take(rows, mode="wrap") == grams)
+
+    def rows_of(self, grams: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Each gram's row of ``evidence``, after computing those that are missing."""
+        if len(self._grams) > REMEMBERED_GRAMS:
+            self._forget()
+        parts = np.array_split(grams, len(grams) // _LOOKED_UP_AT_ONCE + 1)
+        rows, held = np.concatenate([self._known_rows(part) for part in parts]), len(self._grams)
+        missed = np.flatnonzero(rows == 0)
+        encoded = pa.array(grams[missed]).dictionary_encode()
+        new, rows[missed] = encoded.dictionary.to_numpy(), encoded.indices.to_numpy() + held
+        self._grams = np.append(self._grams, new)
+        self.evidence.resize((len(self._grams) + 1, 8, 2), refcheck=False)
+        self.evidence[held:] = compute(new)
+        # Of two grams with one place, the first met keeps it, as that is likely the commoner.
+        places, firsts = np.unique(self._places(new), return_index=True)
+        is_free = self._index[places] == 0
+        self._index[places[is_free]] = firsts[is_free] + held
+        return rows
+
+
 @dataclass(frozen=True)
 class ContextMixingModel:
     """The context counts, compressed for the broadcast, and the parameters of the mixer and the map.
@@ -138,6 +174,10 @@ class ContextMixingModel:
         table = pa.decompress(self.packed_counts.value, 4 << (self.table_bits + len(_ORDERS)), _CODEC, asbytes=True)
         return np.frombuffer(table, np.uint16).reshape(-1, 2)
 
+    @cached_property
+    def _memory(self) -> _Memory:
+        return _Memory()
+
     def evidence(self, grams: np.ndarray) -> np.ndarray:
         """By gram and bit, the refined logit and that of the shortest context, both in favour of the bit's true value.
 
@@ -153,13 +193,19 @@ class ContextMixingModel:
             rows[..., 0], rows[..., 1] = signs * predicted.refined, signs * predicted.inputs[0]
         return evidence
 
+    def _blocks(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's rows of remembered evidence, filled up to whole blocks, and each text's number of bytes."""
+        grams, bounds = _grams(words)
+        rows, sizes = self._memory.rows_of(grams, self.evidence), np.diff(bounds)
+        return np.insert(rows, np.repeat(bounds[1:], -sizes % BLOCK_BYTES), -1).reshape(-1, BLOCK_BYTES), sizes
+
     def code_lengths(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each text's total bits and bytes. No text affects another's.
 
         Texts advance side by side, block by block. A block is scored first and learned from afterwards.
         """
-        grams, blocks, sizes = _blocks(words)
-        evidence, block_counts = self.evidence(grams), -(-sizes // BLOCK_BYTES)
+        blocks, sizes = self._blocks(words)
+        evidence, block_counts = self._memory.evidence, -(-sizes // BLOCK_BYTES)
         first_blocks, longest_first, nats = bounds_of(block_counts), np.argsort(-sizes), np.zeros(len(sizes))
         for start in range(0, len(sizes), _BLOCKS_AT_ONCE):
             texts = longest_first[start : start + _BLOCKS_AT_ONCE]

@@ -1,6 +1,7 @@
 import math
 import random
 import zlib
+from dataclasses import replace
 
 import duckdb
 import numpy as np
@@ -51,6 +52,15 @@ def test_texts_scored_together_get_the_bits_of_each_alone(model):
     assert bits == pytest.approx([code_length_bit_by_bit(model, text) for text in texts], rel=1e-4)
 
 
+@pytest.mark.parametrize("remembered", [1, 1500, 1 << 20])
+def test_earlier_batches_change_no_score(model, monkeypatch, remembered):
+    monkeypatch.setattr(context_mixing, "REMEMBERED_GRAMS", remembered)
+    seasoned = replace(model)
+    for seed in (1, 2, 1, 3):
+        words = Words.of(pa.array([prose(seed, 300), ""]))
+        assert seasoned.code_lengths(words)[0].tolist() == replace(model).code_lengths(words)[0].tolist()
+
+
 @pytest.mark.parametrize("history", [b"ta te", b"\n\n\n\n\n", b"#?~!\xc3"])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, history):
     grams = np.array([int.from_bytes(history + bytes([byte]), "little") for byte in range(256)], np.uint64)
