Read the sales file once in ledger_cleaning_job

Symptom: ledger_cleaning_job read the whole sales file a second time, and then the stored table, only to count the lines before and after cleaning.
Evidence: On 1 million lines it read 5,857,886 rows and 336 MB of CSV in 10 stages with 3 exchanges, at 899 CPU s/GB and an executor peak of 1,032 MB.
Fix: Observe both counts while the clean lines are written. The write runs in a clone of the session, because Spark 4.1 cannot score two-class MLlib models in a session that has observed a metric.
Effect: at 1 GB of input CPU 333 -> 352 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.25 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1131 -> 1309 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.70 -> 13.54 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 345 -> 325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import RequiredFields, cast_columns, rename_columns
+from tallyhouse.session import in_cloned_session
 from tallyhouse.sources.catalog import register_delimited
 from tallyhouse.sources.delimited import COMMA, Dialect, read_declared, text_schema
 from tallyhouse.sources.scratch import output_path
@@ -96,12 +97,16 @@ def register_ledger(spark: SparkSession, ledger_file: str, dialect: Dialect = CO
 def run_ledger_cleaning(
     spark: SparkSession, ledger_file: str, output_dir: str, dialect: Dialect = COMMA
 ) -> CleanedLedger:
-    """From the sales file to the stored table ``clean_lines``. A rerun replaces the table."""
+    """From the sales file to the stored table ``clean_lines``. A rerun replaces the table.
+
+    The lines are counted on their way to the table, so the file is read once.
+    """
     ledger = register_ledger(spark, ledger_file, dialect)
-    lines = StoredTable(spark, f"{output_dir}/clean_lines").replace(clean_lines(ledger))
-    # Counting parses no field. Observing the write would be cheaper still, but in Spark 4.1 that
-    # breaks the caller's own two-class MLlib models for the rest of the session.
-    cleaned = CleanedLedger(lines, ledger.count(), lines.count())
+    before, after = Observation(), Observation()
+    line_count = F.count("*").alias("lines")
+    clean = clean_lines(in_cloned_session(ledger).observe(before, line_count)).observe(after, line_count)
+    lines = StoredTable(spark, f"{output_dir}/clean_lines").replace(clean)
+    cleaned = CleanedLedger(lines, before.get["lines"], after.get["lines"])
     log.info("The ledger has %d lines before cleaning and %d after.", cleaned.lines_before, cleaned.lines_after)
     return cleaned
 

@@ -1,4 +1,4 @@
-"""The Spark session of the command line, and ways to send code to tasks and to run jobs side by side."""
+"""The Spark session of the command line, and ways to clone a session, send code to tasks and run jobs side by side."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,6 +33,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def in_cloned_session(rows: DataFrame) -> DataFrame:
+    """The same rows, computed by a copy of their session that has its settings, tables and listeners.
+
+    Observe metrics only on such rows. Spark 4.1 cannot serialise a session that has ever observed one,
+    which would break the caller's own two-class MLlib models for the rest of that session.
+    """
+    spark = rows.sparkSession
+    dataset = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(dataset.ofRows(spark._jsparkSession.cloneSession(), rows._jdf.logicalPlan()), spark)
+
+
 def send_with_tasks(module: str) -> None:
     """Let the code of a module or package travel with the tasks that run it, so executors need not have it."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -1,8 +1,11 @@
 import math
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from tallyhouse.operators import segmentation
 from tallyhouse.plans import sales
@@ -10,11 +13,13 @@ from tallyhouse.plans.sales import sql
 from tallyhouse.plans.sales.features import FEATURE_CATEGORIES
 from tallyhouse.plans.sales.ledger import CATEGORIES, FILE_HEADERS, MEASURES
 from tallyhouse.plans.sales.segments import CLIENT_MEASURES, DESCRIBING_CATEGORIES
+from tallyhouse.sources.delimited import Dialect
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import file_fields
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows, sql_rows
 from tests.extracts import read_rows, write_delimited, write_lines
+from tests.running import bytes_read
 
 
 def write_ledger_file(data_dir, folder, fields=("line_id", *file_fields("shoe_ledger"))) -> str:
@@ -31,6 +36,37 @@ def test_cleaning_counts_its_lines_and_a_rerun_replaces_them(spark, any_dir, tmp
     assert (before, after) == (len(read_rows(any_dir, "shoe_ledger")), lines.count())
 
 
+def test_cleaning_reads_the_sales_file_once(spark, sample_dir, tmp_path):
+    ledger_file = write_ledger_file(sample_dir, tmp_path)
+    earlier = bytes_read(spark)
+    sales.run_ledger_cleaning(spark, ledger_file, str(tmp_path / "output"))
+    assert 1 <= (bytes_read(spark) - earlier) / os.path.getsize(ledger_file) < 1.5
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_cleaning_counts_repeated_ragged_and_unnumbered_lines(spark, tmp_path, multiline):
+    # Made up for the test: sales lines with deliberate faults.
+    header = ",".join(["line_id", *CATEGORIES, "pares", "T.cajas", "Pago($)", "Total($)", "Desc($)"])
+    texts = "a,b,c,d,e,f,g, "
+    kept = [f"1,{texts},1,2,3,4,5", f"1,{texts},1,2,3,4,5", f",{texts},1,2,3", f"?,{texts},1,2,3,?,NaN,surplus"]
+    dropped = [f"2,{texts},NaN,2,3,4,5", f"3,{texts},1,2,$3,4,5", "4,,b,c,d,e,f,g,h,1,2,3,4,5", "5,a", "," * 13]
+    for lines, line_ids in [([*kept, *dropped], [1, 1, None, None]), (dropped, [])]:
+        ledger_file = write_lines(tmp_path / f"{len(lines)} lines.csv", header, "", *lines)
+        cleaned = sales.run_ledger_cleaning(spark, ledger_file, str(tmp_path / "output"), Dialect(multiline=multiline))
+        assert_rows(cleaned.lines, [(line_id, *texts.split(","), 1.0, 2.0, 3.0) for line_id in line_ids])
+        assert (cleaned.lines_before, cleaned.lines_after) == (len(lines), len(line_ids))
+
+
+def test_cleaning_follows_the_settings_of_its_session_and_leaves_it_fit_for_models(spark, rough_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    lines = sales.run_ledger_cleaning(session, write_ledger_file(rough_dir, tmp_path), str(tmp_path / "output")).lines
+    assert {name.split(".")[-2] for name in lines.inputFiles()} == {"gz"}
+    labelled = lines.selectExpr("pares", "pmod(line_id, 2) AS label")
+    rows = VectorAssembler(inputCols=["pares"], outputCol="features").transform(labelled)
+    assert len(LogisticRegression(maxIter=1).fit(rows).transform(rows).collect()) == lines.count()
+
+
 def test_an_export_without_line_numbers_gets_them(spark, rough_dir, tmp_path):
     ledger_file = write_ledger_file(rough_dir, tmp_path, file_fields("shoe_ledger"))
     cleaned = sales.run_ledger_cleaning(spark, ledger_file, str(tmp_path / "output"))

@@ -22,6 +22,11 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """All that a local application has read from files so far."""
+    return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def run_each(work: Callable, items: Iterable) -> dict[object, Future]:
     """Finish the work on all items, several at a time. A failure surfaces only in the test that asks for it."""
     with ThreadPoolExecutor(6) as pool:
